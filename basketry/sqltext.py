@@ -11,11 +11,20 @@ from importlib.resources import files
 
 def load_sql(name: str) -> str:
     """One self-contained statement, such as ``load_sql("analytics/headline_totals")``."""
+    return with_definitions(_statement(name))
+
+
+def with_definitions(statement: str) -> str:
+    """Make a statement self-contained by spelling out the definitions and statements it uses."""
     definitions = (files("basketry") / "definitions.sql").read_text(encoding="utf-8")
-    return f"{definitions}SELECT * FROM {_subquery(name)}"
+    return f"{definitions}SELECT * FROM {_subquery(statement)}"
+
+
+def _statement(name: str) -> str:
+    package, stem = name.split("/")
+    return (files("basketry") / package / "sql" / f"{stem}.sql").read_text(encoding="utf-8")
 
 
-def _subquery(name: str) -> str:
-    package, statement = name.split("/")
-    text = (files("basketry") / package / "sql" / f"{statement}.sql").read_text(encoding="utf-8")
-    return "(\n" + re.sub(r"\$\{(\w+/\w+)\}", lambda inner: _subquery(inner[1]), text) + ")"
+def _subquery(statement: str) -> str:
+    expanded = re.sub(r"\$\{(\w+/\w+)\}", lambda used: _subquery(_statement(used[1])), statement)
+    return f"(\n{expanded}\n)"
