@@ -17,7 +17,8 @@ from pyspark.sql.types import DataType, DoubleType, LongType, StringType
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
-_SHORT_INTEGERS = r"\A[0-9]{1,18}+(?:,[0-9]{1,18}+)*+\z"
+# Up to 18 digits always fit 64 bits, so only the value of a longer number needs a look.
+_SHORT_DIGITS = "[0-9]{1,18}+"
 
 
 class Kind(IntEnum):
@@ -31,26 +32,43 @@ class Kind(IntEnum):
 
 
 WIDEST_KIND = {LongType(): Kind.INTEGER, DoubleType(): Kind.DECIMAL, StringType(): Kind.TEXT}
+_PLAIN_FIELD = {
+    Kind.INTEGER: rf'(?:{_SHORT_DIGITS}|"{_SHORT_DIGITS}"|""|)',
+    Kind.DECIMAL: rf'(?:{_SHORT_DIGITS}(?:\.[0-9]++)?|"{_SHORT_DIGITS}(?:\.[0-9]++)?"|""|)',
+    Kind.TEXT: _FIELD,
+}
+
+
+def raw_fields(line: Column) -> Column:
+    """The fields of a well-quoted line, with their quotes."""
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(line.contains('"'), quoted_fields).otherwise(F.split(line, ","))
 
 
 def split_record(line: Column) -> Column:
     """The unquoted fields of a line, or null if it has a stray or unclosed quote."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_RECORD), F.transform(quoted_fields, _unquote)
-    )
+    return F.when(line.rlike(_RECORD), F.transform(raw_fields(line), _unquote))
 
 
-def record_shape(line: Column) -> Column:
-    """The :class:`Kind` of each field of a line, or null if its quoting is wrong.
+def skeleton(line: Column) -> Column:
+    """The line with 0 for every short run of digits, which leaves its shape as it is.
 
-    A file has few distinct shapes however long it is, so counting shapes shrinks it to a handful
-    of rows before any shuffle, without needing to know its header.
+    A file of numbers has few distinct skeletons however long it is. Counting them shrinks it to a
+    handful of rows before any shuffle, and only those are then parsed field by field.
     """
-    all_integers = F.array_repeat(F.lit(Kind.INTEGER.value), F.size(F.split(line, ",")))
-    return F.when(line.rlike(_SHORT_INTEGERS), all_integers).otherwise(
-        F.transform(split_record(line), _kind)
-    )
+    return F.regexp_replace(line, f"(?<![0-9]){_SHORT_DIGITS}(?![0-9])", "0")
+
+
+def record_shape(line: Column) -> Column:
+    """The :class:`Kind` of each field of a line, or null if its quoting is wrong."""
+    return F.transform(split_record(line), _kind)
+
+
+def plain_record_pattern(widest_kinds: Column) -> Column:
+    """A regular expression that matches nearly all sound records of these columns, and no other."""
+    patterns = F.lit([_PLAIN_FIELD.get(kind, "") for kind in Kind])
+    fields = F.array_join(F.transform(widest_kinds, lambda kind: patterns[kind]), ",")
+    return F.concat(F.lit(r"\A"), fields, F.lit(r"\z"))
 
 
 def first_misfit(shape: Column, widest_kinds: Column) -> Column:
@@ -67,9 +85,11 @@ def record_fault(shape: Column, widest_kinds: Column) -> Column:
     )
 
 
-def typed_value(field: Column, data_type: DataType) -> Column:
+def typed_value(raw_field: Column, data_type: DataType) -> Column:
     """A checked field as a value: empty text stays empty, an empty number is null."""
-    return field if data_type == StringType() else F.nullif(field, F.lit("")).cast(data_type)
+    if data_type == StringType():
+        return _unquote(raw_field)
+    return F.when(~raw_field.isin("", '""'), _unquote(raw_field).cast(data_type))
 
 
 def _unquote(field: Column) -> Column:

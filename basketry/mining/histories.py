@@ -15,7 +15,7 @@ from basketry.operators.baskets import (
     with_users,
 )
 from basketry.operators.minhash import similar_sets
-from basketry.operators.pairs import tiled_pairs
+from basketry.operators.pairs import tiles
 from basketry.operators.scans import Scan, Scanner, per_group
 from basketry.sources.lake import lake_star
 from basketry.sources.scratch import materialize
@@ -24,30 +24,18 @@ from basketry.star import Star
 
 def substitutes(star: Star, min_users: int = 3) -> DataFrame:
     """Pairs in which one product left a user's basket just as another of its aisle came in."""
-    steps = basket_sequences(star.orders, star.lines).select(
-        "user_id",
-        "order_id",
-        F.array_except("previous_products", "products").alias("dropped"),
-        F.array_except("products", "previous_products").alias("added"),
-    )
-    changes = steps.select(
-        "user_id",
-        "order_id",
-        F.size("dropped").alias("drop_count"),
-        F.posexplode(F.concat("dropped", "added")).alias("place", "product_id"),
-    )
-    was_dropped = F.col("place") < F.col("drop_count")
-    per_aisle = (
-        changes.join(main_aisles(star.products), "product_id")
-        .groupBy("user_id", "order_id", "aisle_id")
-        .agg(
-            F.collect_list(F.when(was_dropped, F.col("product_id"))).alias("dropped"),
-            F.collect_list(F.when(~was_dropped, F.col("product_id"))).alias("added"),
-        )
-    )
+    steps, aisles = basket_sequences(star.orders, star.lines), main_aisles(star.products)
+
+    def only_in(basket: str, other: str, name: str) -> DataFrame:
+        product = F.explode(F.array_except(basket, other)).alias("product_id")
+        shelved = steps.select("order_id", "user_id", product).join(aisles, "product_id")
+        return shelved.withColumnRenamed("product_id", name)
+
+    dropped = only_in("previous_products", "products", "from_product_id")
+    added = only_in("products", "previous_products", "to_product_id")
     return (
-        tiled_pairs(per_aisle, "dropped", "added")
-        .groupBy(F.col("a").alias("from_product_id"), F.col("b").alias("to_product_id"), "aisle_id")
+        dropped.join(added.hint("merge"), ["order_id", "aisle_id", "user_id"])
+        .groupBy("from_product_id", "to_product_id", "aisle_id")
         .agg(F.count("*").alias("switches"), F.count_distinct("user_id").alias("users"))
         .where(F.col("users") >= min_users)
     )
@@ -80,7 +68,12 @@ def purchase_sequences(star: Star, min_users: int = 10, min_support: float = 0.0
         .agg(F.collect_list(F.struct("product_id", "first", "last")).alias("spans"))
     )
     profiles = materialize(profiles, "profiles")
-    in_order = tiled_pairs(profiles, "spans", "spans").where("a.first < b.last")
+    in_order = (
+        tiles(profiles, "spans")
+        .withColumn("a", F.explode("tile_rows"))
+        .withColumn("b", F.explode("tile_columns"))
+        .where("a.first < b.last")
+    )
     pairs = frequent(in_order.selectExpr("a.product_id AS a", "b.product_id AS b"))
     pairs = materialize(pairs, "frequent_pairs")
 

@@ -97,13 +97,14 @@ def cart_moves(lines: DataFrame, column: str) -> DataFrame:
     A cart is an order's distinct positions and products, sorted by both. ``moves`` counts the
     steps from one entry to the next.
     """
-    order = ["add_to_cart_order", "product_id"]
-
-    def steps(some_lines: DataFrame, scanner: Scanner) -> DataFrame:
-        entries = some_lines.select("order_id", *order, F.col(column).alias("target")).distinct()
-        return scanner(entries, Scan(["order_id"], order, previous={"source": F.col("target")}))
-
-    moves = per_group(lines, "order_id", steps).where(F.col("source").isNotNull())
+    entries = lines.selectExpr(
+        "order_id", "add_to_cart_order AS place", "product_id", f"{column} AS target"
+    )
+    before = {"source": "target", "place_before": "place", "product_before": "product_id"}
+    previous = {name: F.col(value) for name, value in before.items()}
+    along_the_cart = Scan(["order_id"], ["place", "product_id"], previous=previous)
+    steps = per_group(entries, "order_id", lambda some, scanner: scanner(some, along_the_cart))
+    moves = steps.where("place != place_before OR product_id != product_before")
     return moves.groupBy("source", "target").agg(F.count("*").alias("moves"))
 
 

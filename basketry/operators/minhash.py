@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.operators.pairs import TILE_SIDE, tiled_pairs
+from basketry.operators.pairs import TILE_SIDE
+from basketry.session import shuffle_partitions
 from basketry.sources.scratch import materialize
 
 
@@ -85,5 +86,10 @@ def _bucket_mates(entries: DataFrame) -> DataFrame:
     )
     visits = gathered.selectExpr("*", "explode(sequence(part, parts - 1)) AS host_part")
     hosts = gathered.selectExpr("bucket", "part AS host_part", "entries AS host_entries")
-    mates = tiled_pairs(visits.join(hosts, ["bucket", "host_part"]), "entries", "host_entries")
+    mates = (
+        visits.join(hosts, ["bucket", "host_part"])
+        .repartition(shuffle_partitions(entries.sparkSession), "bucket", "part", "host_part")
+        .withColumn("a", F.explode("entries"))
+        .withColumn("b", F.explode("host_entries"))
+    )
     return mates.where("part < host_part OR a.id < b.id")

@@ -1,13 +1,18 @@
 """Counting what occurs together, in pieces of bounded size.
 
-The work is quadratic in the size of a group, so three things keep it in check without losing a
+The work is quadratic in the size of a group, so four things keep it in check without losing a
 pair: products too rare to reach the threshold are removed first, the very largest baskets only
-confirm pairs that others proposed, and what remains is cut into small tiles that are spread over
-all tasks.
+confirm pairs that others proposed, what remains is cut into small tiles that are spread over all
+tasks, and each task hands on counts per product rather than a row per pair.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,29 +23,29 @@ from basketry.sources.scratch import materialize
 TILE_SIDE = 64
 GIANT_BASKET = 1_000
 MOST_GIANTS_SET_ASIDE = 100
+# These two bound a task's memory: the tile cells counted at once, and the stripes added at once.
+CELLS_PER_STEP = 4_000_000
+STRIPE_GROUPS_PER_TASK = 16
 
 
-def tiled_pairs(groups: DataFrame, left: str, right: str, ascending: bool = False) -> DataFrame:
-    """Pair each element ``a`` of one array with each ``b`` of another, beside the other columns.
+def tiles(groups: DataFrame, members: str, upper_half: bool = False) -> DataFrame:
+    """Cut the square of each ``members`` array with itself into ``tile_rows`` and ``tile_columns``.
 
-    With ``ascending``, both names are the same sorted array and only pairs with a < b come out.
+    With ``upper_half``, the tiles wholly below the diagonal are left out.
     """
-    others = [name for name in groups.columns if name not in (left, right)]
-    first_column = "row_start" if ascending else "1"
-    tiles = (
-        groups.where(f"size({left}) > 0 AND size({right}) > {int(ascending)}")
-        .selectExpr("*", f"explode(sequence(1, size({left}), {TILE_SIDE})) AS row_start")
-        .selectExpr("*", f"explode(sequence({first_column}, size({right}), {TILE_SIDE})) AS start")
+    leftmost = "top" if upper_half else "1"
+    cut = (
+        groups.where(F.size(members) > int(upper_half))
+        .selectExpr("*", f"explode(sequence(1, size({members}), {TILE_SIDE})) AS top")
+        .selectExpr("*", f"explode(sequence({leftmost}, size({members}), {TILE_SIDE})) AS left")
         .select(
-            *others,
-            F.slice(left, F.col("row_start"), TILE_SIDE).alias("tile_rows"),
-            F.slice(right, F.col("start"), TILE_SIDE).alias("tile_columns"),
+            F.hash(*groups.drop(members).columns, "top", "left").alias("tile"),
+            F.slice(members, F.col("top"), TILE_SIDE).alias("tile_rows"),
+            F.slice(members, F.col("left"), TILE_SIDE).alias("tile_columns"),
         )
     )
     # The count is fixed because Spark would merge tasks by input size, unaware of the fan-out.
-    spread = tiles.repartition(shuffle_partitions(groups.sparkSession), *tiles.columns)
-    pairs = spread.withColumn("a", F.explode("tile_rows")).withColumn("b", F.explode("tile_columns"))
-    return (pairs.where("a < b") if ascending else pairs).select(*others, "a", "b")
+    return cut.repartition(shuffle_partitions(groups.sparkSession), "tile").drop("tile")
 
 
 def baskets_of_common_products(lines: DataFrame, min_baskets: int) -> DataFrame:
@@ -50,22 +55,18 @@ def baskets_of_common_products(lines: DataFrame, min_baskets: int) -> DataFrame:
     return materialize(baskets(lines.join(common, "product_id", "left_semi")), "baskets")
 
 
-def shared_baskets(lines: DataFrame, min_baskets: int) -> DataFrame:
+def shared_baskets(lines: DataFrame, min_baskets: int, giant_size: int = GIANT_BASKET) -> DataFrame:
     """Every two products ``a`` < ``b`` that share at least ``min_baskets`` baskets.
 
     ``baskets`` is the exact number they share; ``baskets_a`` and ``baskets_b`` hold each of them.
     """
     order_baskets = baskets_of_common_products(lines, min_baskets)
     # With fewer than min_baskets set aside, any pair that counts also occurs in another basket.
-    giants = _largest_orders(order_baskets, min(min_baskets - 1, MOST_GIANTS_SET_ASIDE))
+    giants = _largest_orders(order_baskets, giant_size, min(min_baskets - 1, MOST_GIANTS_SET_ASIDE))
     is_giant = F.col("order_id").isin(giants)
     ordinary = order_baskets.where(~is_giant).withColumn("products", F.sort_array("products"))
-    pairs = (
-        tiled_pairs(ordinary, "products", "products", ascending=True)
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("baskets"))
-        .where(F.col("baskets") >= min_baskets - len(giants))
-    )
+    stripes = _count_stripes(tiles(ordinary, "products", upper_half=True))
+    pairs = _add_stripes(stripes, min_baskets - len(giants))
     if giants:
         pairs = _add_baskets(pairs, order_baskets.where(is_giant))
     sales = orders_per_product(order_baskets)
@@ -83,9 +84,67 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select("baskets", F.inline(F.array(straight, mirrored)))
 
 
-def _largest_orders(order_baskets: DataFrame, at_most: int) -> list[int]:
+def _count_stripes(basket_tiles: DataFrame) -> DataFrame:
+    """Partial counts: for a product ``a``, its higher ``partners`` and how often it met each."""
+
+    def stripes_of(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows, columns = batch["tile_rows"], batch["tile_columns"]
+        coded = pa.concat_arrays([rows.flatten(), columns.flatten()]).dictionary_encode()
+        products, codes = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
+        tile_of_row = rows.value_parent_indices().to_numpy()
+        widths = columns.value_lengths().to_numpy()
+        cells = widths[tile_of_row]
+        shifts = len(cells) + np.cumsum(widths)[tile_of_row] - np.cumsum(cells)
+        a = np.repeat(codes[: len(cells)], cells)
+        b = codes[np.arange(len(a)) + np.repeat(shifts, cells)]
+        ids = products.to_numpy()
+        met, meetings = np.unique((a << 32 | b)[ids[a] < ids[b]], return_counts=True)
+        starts = np.flatnonzero(np.diff(met >> 32, prepend=-1))
+        offsets = np.append(starts, len(met)).astype(np.int32)
+        return pa.record_batch(
+            {
+                "a": products.take(met[starts] >> 32),
+                "partners": pa.ListArray.from_arrays(offsets, products.take(met & 0xFFFFFFFF)),
+                "meetings": pa.ListArray.from_arrays(offsets, meetings.astype(np.int32)),
+            }
+        )
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells = pc.multiply(*(side.value_lengths() for side in batch.columns)).to_numpy()
+            starts = np.flatnonzero(np.diff(np.cumsum(cells) // CELLS_PER_STEP, prepend=-1))
+            for start, end in zip(starts, [*starts[1:], len(batch)]):
+                yield stripes_of(batch[start:end])
+
+    return basket_tiles.mapInArrow(count, "a bigint, partners array<bigint>, meetings array<int>")
+
+
+def _add_stripes(stripes: DataFrame, min_baskets: int) -> DataFrame:
+    """The pairs whose partial counts add up to ``min_baskets``; no other pair becomes a row."""
+
+    def summed(parts: list[pa.Table]) -> pa.Table:
+        by_pair = pa.concat_tables(parts).group_by(["a", "b"], use_threads=False)
+        return by_pair.aggregate([("baskets", "sum")]).rename_columns({"baskets_sum": "baskets"})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = []
+        for batch in batches:
+            partners, meetings = batch["partners"], batch["meetings"].flatten().cast(pa.int64())
+            a = batch["a"].take(partners.value_parent_indices())
+            parts.append(pa.table({"a": a, "b": partners.flatten(), "baskets": meetings}))
+            if sum(map(len, parts[1:])) > max(CELLS_PER_STEP, len(parts[0])):
+                parts = [summed(parts)]
+        yield from summed(parts).filter(pc.field("baskets") >= min_baskets).to_batches()
+
+    tasks = shuffle_partitions(stripes.sparkSession)
+    grouped = stripes.withColumn("group", F.pmod(F.xxhash64("a"), tasks * STRIPE_GROUPS_PER_TASK))
+    by_group = grouped.repartition(tasks, "group").groupBy("group")
+    return by_group.applyInArrow(add, "a bigint, b bigint, baskets bigint")
+
+
+def _largest_orders(order_baskets: DataFrame, above: int, at_most: int) -> list[int]:
     sizes = order_baskets.select("order_id", F.size("products").alias("size"))
-    giants = sizes.where(F.col("size") > GIANT_BASKET).orderBy(F.desc("size")).take(at_most)
+    giants = sizes.where(F.col("size") > above).orderBy(F.desc("size")).take(at_most)
     return [giant.order_id for giant in giants]
 
 

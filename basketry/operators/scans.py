@@ -22,11 +22,12 @@ Values = Mapping[str, Column]
 
 @dataclass(frozen=True)
 class Scan:
-    """Columns to add to rows that are grouped by ``keys`` and sorted, without ties, by ``order``.
+    """Columns to add to rows that are grouped by ``keys`` and sorted by ``order``.
 
     Each mapping goes from a new column's name to the value it is computed from: ``running`` sums
     up to and including the row, ``total`` and ``lowest`` cover the whole group, and ``previous``
-    and ``following`` look at the neighbouring row. Summed values must not be null.
+    and ``following`` look at the neighbouring row. Summed values must not be null, and only
+    copies of a row may tie with it.
     """
 
     keys: Sequence[str]
@@ -44,12 +45,15 @@ Scanner = Callable[[DataFrame, Scan], DataFrame]
 def per_group(
     rows: DataFrame, key: str, compute: Callable[[DataFrame, Scanner], DataFrame]
 ) -> DataFrame:
-    """Run ``compute``, which treats each value of ``key`` on its own, with a suitable scanner."""
+    """Run ``compute`` with a suitable scanner.
+
+    It must treat each value of ``key`` on its own and give the same result without repeated rows.
+    """
     crowded = crowded_rows(rows, key)
     if crowded is None:
         return compute(rows, window_scan)
     ordinary = compute(rows.where(~crowded), window_scan)
-    return ordinary.unionByName(compute(rows.where(crowded), block_scan))
+    return ordinary.unionByName(compute(rows.where(crowded).distinct(), block_scan))
 
 
 def whole_table_scanner(rows: DataFrame) -> Scanner:

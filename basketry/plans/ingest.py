@@ -12,7 +12,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketry.functions.csv_fields import record_fault, record_shape, split_record, typed_value
+from basketry.functions.csv_fields import (
+    raw_fields,
+    record_fault,
+    record_shape,
+    skeleton,
+    split_record,
+    typed_value,
+)
 from basketry.functions.measures import total
 from basketry.schemas import ENTITIES, ORDERS, PRODUCTS, Entity
 from basketry.session import in_parallel
@@ -86,6 +93,8 @@ def _contents(landing: Landing, entities: Sequence[Entity]) -> DataFrame:
     shapes = (
         landing.lines(entities)
         .withColumn("serial", F.monotonically_increasing_id())
+        .groupBy("path", "split_start", skeleton(line).alias("line_text"))
+        .agg(F.count("*").alias("lines"), F.min("serial").alias("serial"))
         .groupBy(
             "path",
             "split_start",
@@ -93,7 +102,7 @@ def _contents(landing: Landing, entities: Sequence[Entity]) -> DataFrame:
             record_shape(line).alias("shape"),
             F.when(line.rlike(COULD_BE_HEADER), line).alias("text"),
         )
-        .agg(F.count("*").alias("lines"), F.min("serial").alias("serial"))
+        .agg(F.sum("lines").alias("lines"), F.min("serial").alias("serial"))
         .withColumn("file_name", landing.file_name(F.col("path")))
     )
     from_the_top = Window.partitionBy("file_name").orderBy("path", "split_start", "serial")
@@ -125,7 +134,7 @@ def _records(landing: Landing, verdicts: DataFrame, entity: Entity) -> DataFrame
         landing.lines([entity])
         .join(layouts, "path")
         .where((line != "") & (line != F.col("header")))
-        .select("places", split_record(line).alias("fields"))
+        .select("places", raw_fields(line).alias("fields"))
     )
     values = [
         typed_value(F.expr(f"fields[places[{index}] - 1]"), field.dataType).alias(field.name)

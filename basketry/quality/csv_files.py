@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from basketry.functions.csv_fields import (
     Kind,
     first_misfit,
+    plain_record_pattern,
     record_fault,
     record_shape,
+    skeleton,
     split_record,
 )
 from basketry.functions.measures import total
@@ -37,15 +39,21 @@ def bad_lines(lines: DataFrame) -> DataFrame:
 
     A file with an unsound header is listed by that line alone, as its records have no meaning.
     """
-    entity = entity_of(F.col("file_name"))
-    headers = _headers(lines).where(entity.isNotNull())
-    headers = headers.withColumn("kinds", widest_kinds(entity, F.col("columns")))
-    is_header, kinds = F.col("line_no") == F.col("header_no"), F.col("kinds")
+    entity, line, kinds = entity_of(F.col("file_name")), F.col("line_text"), F.col("kinds")
+    headers = (
+        _headers(lines)
+        .where(entity.isNotNull())
+        .withColumn("kinds", widest_kinds(entity, F.col("columns")))
+        .withColumn("plain", plain_record_pattern(kinds))
+    )
+    is_header = F.col("line_no") == F.col("header_no")
+    # Unlike ``rlike``, this function compiles its pattern only when it changes from row to row.
+    unusual = (line != "") & (F.regexp_instr(line, F.col("plain")) == 0)
     suspects = lines.join(headers, "file_name").where(
-        F.when(kinds.isNull(), is_header).otherwise(~is_header & (F.col("line_text") != ""))
+        F.when(kinds.isNull(), is_header).otherwise(~is_header & unusual)
     )
     # Unfolding a one-element array keeps Spark from repeating the parse inside every condition.
-    shaped = suspects.withColumn("shape", F.explode(F.array(record_shape(F.col("line_text")))))
+    shaped = suspects.withColumn("shape", F.explode(F.array(record_shape(line))))
     reason = F.when(is_header, "bad_header").otherwise(record_fault(F.col("shape"), kinds))
     offender = F.col("columns")[first_misfit(F.col("shape"), kinds) - 1]
     return shaped.where(reason.isNotNull()).select(
@@ -66,11 +74,13 @@ def quarantine_bad_lines(lines: DataFrame, quarantine_folder: str) -> DataFrame:
 def inferred_types(lines: DataFrame) -> DataFrame:
     """The narrowest type that fits all values of each file's columns, to reveal schema drift."""
     headers = _headers(lines).where(F.col("file_name").endswith(".csv") & (F.col("header") != ""))
+    line = F.col("line_text")
     shapes = (
         lines.join(headers, "file_name")
-        .where((F.col("line_no") != F.col("header_no")) & (F.col("line_text") != ""))
-        .groupBy("file_name", record_shape(F.col("line_text")).alias("shape"))
+        .where((F.col("line_no") != F.col("header_no")) & (line != ""))
+        .groupBy("file_name", skeleton(line).alias("line_text"))
         .agg(F.count("*").alias("values"), F.max(F.size("columns")).alias("width"))
+        .withColumn("shape", record_shape(line))
         .where(F.size("shape") == F.col("width"))
     )
     kinds = shapes.select("file_name", "values", F.posexplode("shape").alias("index", "kind"))
