@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators.scans import Scan, Scanner, per_group
-from basketry.operators.tables import top_per_group
+from basketry.operators.tables import top_per_group, union_all
 from basketry.operators.versions import newest, overlay
 from basketry.plans.ingest import csv_products_to_lake
 from basketry.schemas import MESSAGE_VERSION, PRODUCT_FEED, PRODUCT_SCHEMA
@@ -30,7 +30,7 @@ def update_product_history(warehouse: Warehouse, products: DataFrame, messages:
     with warehouse.change() as draft:
         first_call = PRODUCT_HISTORY not in draft
         known = _initial_states(products) if first_call else draft.read(PRODUCT_STATES)
-        states = newest(sent.unionByName(known, allowMissingColumns=True), ["product_id", "sent_at"])
+        states = newest(union_all([sent, known]), ["product_id", "sent_at"])
         states = draft.replace(PRODUCT_STATES, states)
         if first_call:
             history = product_versions(states)

@@ -49,9 +49,9 @@ def run_elt(
     return file_report
 
 
-def build_steps(lake: Lake, warehouse: Warehouse, strict: bool = False) -> dict[str, Step]:
+def build_steps(lake: Lake, strict: bool = False) -> dict[str, Step]:
     """What writes each table of a full build, with every table after its inputs."""
-    fact_step = partial(load_fact, lake=lake, warehouse=warehouse, strict=strict)
+    fact_step = partial(load_fact, lake=lake, strict=strict)
     return {
         **{name: partial(load_dimension, lake=lake, name=name) for name in DIMENSIONS},
         **{name: partial(fact_step, fact=fact) for name, fact in FACTS.items()},
@@ -76,6 +76,9 @@ def run_build(
         if build is None or build["id"] != build_id:
             build = {"id": build_id, "runs": 0, "finished": {}}
         draft.notes[BUILD_NOTE] = {**build, "runs": build["runs"] + 1}
+    if build["finished"]:
+        # The last run may have stopped between publishing a table and switching its view.
+        warehouse.register_views()
     for table, step in steps.items():
         if table in build["finished"]:
             logger.info("%s was finished in run %s", table, build["finished"][table])

@@ -31,52 +31,58 @@ ATTEMPT_SCHEMA = (
 def load_star(
     spark: SparkSession, lake_folder: str, warehouse_name: str, strict: bool = False
 ) -> None:
-    """Replace three dimensions and two facts, which are published together.
+    """Replace three dimensions, two staging views and two facts, all published together.
 
     Rows that lack a required value go to the fact's quarantine table or, if ``strict``, fail the
     whole load.
     """
-    lake, warehouse = Lake(spark, lake_folder), Warehouse(spark, warehouse_name)
-    with warehouse.change() as draft:
-        facts = [partial(load_fact, draft, lake, warehouse, f, strict) for f in FACTS.values()]
+    lake = Lake(spark, lake_folder)
+    with Warehouse(spark, warehouse_name).change() as draft:
+        facts = [partial(load_fact, draft, lake, fact, strict) for fact in FACTS.values()]
         dimensions = [partial(load_dimension, draft, lake, name) for name in DIMENSIONS]
         in_parallel(spark, facts + dimensions)
 
 
 def load_dimension(draft: Draft, lake: Lake, name: str) -> None:
     """Copy a dimension from the lake, uncleaned and with the schema that it has there."""
-    draft.replace(name, lake.spark.read.parquet(*lake.locations(DIMENSIONS[name])))
+    draft.replace(name, lake.spark.sql(lake.sql(DIMENSIONS[name])))
 
 
-def load_fact(
-    draft: Draft, lake: Lake, warehouse: Warehouse, fact: Fact, strict: bool = False
-) -> None:
+def load_fact(draft: Draft, lake: Lake, fact: Fact, strict: bool = False) -> None:
     """Replace a fact with what its staging view shows of the lake."""
-    replace_fact(draft, fact, stage(lake, warehouse, fact), strict)
+    replace_fact(draft, fact, stage(draft, lake, fact), strict)
 
 
-def stage(lake: Lake, warehouse: Warehouse, fact: Fact) -> DataFrame:
+def stage(draft: Draft, lake: Lake, fact: Fact) -> DataFrame:
     """Define the fact's staging view over the lake's files, copying nothing, and read it."""
     selects = []
-    for entity in fact.entities:
-        for location in lake.locations(entity):
-            columns = lossless_columns(lake.spark.read.parquet(location).schema, fact.schema)
-            selects.append(f"SELECT {', '.join(columns)} FROM parquet.`{location}`")
-    warehouse.define_view(fact.staging, " UNION ALL ".join(selects))
-    return lake.spark.table(f"{warehouse.name}.{fact.staging}")
+    for source in map(lake.sql, fact.entities):
+        columns = lossless_columns(lake.spark.sql(source).schema, fact.schema)
+        selects.append(f"SELECT {', '.join(columns)} FROM ({source})")
+    draft.notes[fact.staging] = " UNION ALL ".join(selects)
+    return lake.spark.sql(draft.notes[fact.staging])
+
+
+def create_fact(warehouse: Warehouse, fact: Fact) -> None:
+    """Publish a fact with its columns and types but no rows, unless it exists."""
+    with warehouse.change() as draft:
+        if fact.name not in draft:
+            store_fact(draft, fact, local_frame(warehouse.spark, [], fact.schema))
 
 
 def replace_fact(draft: Draft, fact: Fact, staged: DataFrame, strict: bool = False) -> None:
     """Check the types and required values of ``staged`` rows and make them the fact's content."""
     rows = staged.selectExpr(lossless_columns(staged.schema, fact.schema))
     complete = is_complete(fact.schema)
+    writes = [partial(store_fact, draft, fact, rows.where(complete))]
     if strict:
         if bad_rows := rows.where(~complete).count():
             raise RequiredValueError(fact.name, bad_rows)
         draft.drop(fact.quarantine)
     else:
-        draft.replace(fact.quarantine, rows.where(~complete).hint("rebalance"))
-    store_fact(draft, fact, rows.where(complete))
+        rejected = rows.where(~complete).hint("rebalance")
+        writes.append(partial(draft.replace, fact.quarantine, rejected))
+    in_parallel(draft.spark, writes)
 
 
 def store_fact(draft: Draft, fact: Fact, rows: DataFrame) -> DataFrame:
@@ -103,9 +109,7 @@ def reload_strictly(warehouse: Warehouse, fact: Fact, messages: DataFrame) -> Da
     One missing required value fails its delivery whole; the table then stays as it was.
     """
     spark = warehouse.spark
-    with warehouse.change() as draft:
-        if fact.name not in draft:
-            replace_fact(draft, fact, local_frame(spark, [], fact.schema), strict=True)
+    create_fact(warehouse, fact)
     attempts = []
     for day, delivery in daily_deliveries(messages).items():
         try:
@@ -165,9 +169,14 @@ def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(listings)
 
 
+def stage_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A lake's orders, nulls and repeats included, read through their staging view."""
+    return _staged(spark, data_dir, FACT_ORDER)
+
+
 def stage_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """A lake's prior and train lines, read through one staging view."""
-    return stage(Lake(spark, data_dir), scratch_warehouse(spark), FACT_LINE)
+    return _staged(spark, data_dir, FACT_LINE)
 
 
 def load_fact_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,5 +199,12 @@ def warehouse_with_fact(spark: SparkSession, lake_folder: str, fact: Fact) -> Wa
     """A scratch warehouse into which one fact has been loaded."""
     warehouse = scratch_warehouse(spark)
     with warehouse.change() as draft:
-        load_fact(draft, Lake(spark, lake_folder), warehouse, fact)
+        load_fact(draft, Lake(spark, lake_folder), fact)
     return warehouse
+
+
+def _staged(spark: SparkSession, lake_folder: str, fact: Fact) -> DataFrame:
+    warehouse = scratch_warehouse(spark)
+    with warehouse.change() as draft:
+        stage(draft, Lake(spark, lake_folder), fact)
+    return spark.table(f"{warehouse.name}.{fact.staging}")

@@ -48,9 +48,6 @@ def apply_delivery(draft: Draft, fact: Fact, messages: DataFrame) -> DataFrame:
     A message older than one already applied changes nothing. Incomplete ones are quarantined.
     """
     complete = is_complete(fact.schema)
-    rejected = messages.where(~complete)
-    if fact.feed_quarantine in draft:
-        rejected = rejected.join(draft.read(fact.feed_quarantine), "feed_id", "left_anti")
     offered = messages.where(complete).select(*fact.schema.names, *MESSAGE_VERSION)
     if fact.corrections in draft:
         offered = offered.unionByName(draft.read(fact.corrections))
@@ -61,7 +58,7 @@ def apply_delivery(draft: Draft, fact: Fact, messages: DataFrame) -> DataFrame:
         draft.spark,
         [
             lambda: draft.replace(fact.corrections, winners),
-            lambda: rejected.isEmpty() or draft.append(fact.feed_quarantine, rejected),
+            lambda: _quarantine(draft, fact, messages.where(~complete)),
         ],
     )
     return corrections
@@ -73,10 +70,12 @@ def fold_corrections(draft: Draft, fact: Fact) -> None:
         return
     key = list(fact.key)
     corrections = draft.read(fact.corrections)
-    replaced = draft.read(fact.name).join(corrections, key, "left_semi")
-    replaced = materialize(replaced.select(*key, fact.range_column).distinct(), "replaced")
-    entered = corrections.select(fact.ranges.column(fact.range_id).alias(fact.range_column))
-    touched = partitions_in(entered.union(replaced.select(fact.range_column)), fact.range_column)
+    entered = partitions_in(corrections, fact.ranges.column(fact.range_id))
+    # Unless the key fixes the range, a correction may take its row out of any other range.
+    stored = draft.read(fact.name, entered if fact.range_id in key else None)
+    replaced = stored.join(corrections, key, "left_semi").select(*key, fact.range_column)
+    replaced = materialize(replaced.distinct(), "replaced")
+    touched = {*entered, *partitions_in(replaced, fact.range_column)}
     if touched:
         rows = in_ranges(read_fact(draft, fact, touched), fact)
         log = _merge_log(draft, fact, replaced.select(key).distinct())
@@ -102,6 +101,14 @@ def with_provenance(release: Release, fact: Fact) -> DataFrame:
     return logged.fillna({"origin": "kept"})
 
 
+def _quarantine(draft: Draft, fact: Fact, rejected: DataFrame) -> None:
+    if rejected.isEmpty():
+        return
+    if fact.feed_quarantine in draft:
+        rejected = rejected.join(draft.read(fact.feed_quarantine), "feed_id", "left_anti")
+    draft.append(fact.feed_quarantine, rejected)
+
+
 def _merge_log(draft: Draft, fact: Fact, replaced_keys: DataFrame) -> DataFrame:
     entries = (
         draft.read(fact.corrections)

@@ -16,7 +16,7 @@ from basketry.errors import StaleReportsError
 from basketry.operators.baskets import purchases
 from basketry.operators.tables import add_up, partitions_in
 from basketry.operators.versions import overlay
-from basketry.plans.merge import apply_delivery
+from basketry.plans.merge import apply_delivery, fold_corrections
 from basketry.plans.reports import (
     PRODUCT_LINES,
     REORDER_REPORT,
@@ -29,7 +29,7 @@ from basketry.plans.reports import (
     user_report_rows,
     warehouse_with_reports,
 )
-from basketry.schemas import FACT_LINE, FACT_ORDER, LINE_FEED, ORDER_FEED, Fact
+from basketry.schemas import FACT_LINE, FACT_ORDER, FACTS, LINE_FEED, ORDER_FEED, Fact
 from basketry.session import in_parallel
 from basketry.sources.feeds import read_feed
 from basketry.sources.scratch import materialize
@@ -72,6 +72,14 @@ def refresh_reports(
         draft.notes.update(dict.fromkeys(REPORTS, star_fingerprint(draft)))
 
 
+def fold_facts(warehouse: Warehouse) -> None:
+    """Write both facts' open corrections into their files; current reports stay current."""
+    with warehouse.change() as draft:
+        current = [name for name in REPORTS if draft.notes.get(name) == star_fingerprint(draft)]
+        in_parallel(draft.spark, [partial(fold_corrections, draft, f) for f in FACTS.values()])
+        draft.notes.update(dict.fromkeys(current, star_fingerprint(draft)))
+
+
 def _correct_fact(
     draft: Draft, fact: Fact, messages: DataFrame, order_ids: DataFrame
 ) -> tuple[DataFrame, DataFrame]:

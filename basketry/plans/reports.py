@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.measures import line_totals, percentage, reorder_rate, total
 from basketry.operators.baskets import baskets, each_product, purchases
-from basketry.operators.skew import crowded_rows, salted_join
+from basketry.operators.skew import crowded_keys, salted_join
 from basketry.operators.tables import union_all
 from basketry.plans.load import load_star
 from basketry.schemas import DIMENSIONS, FACT_ORDER, FACTS, LINE_SCHEMA, ORDER_SCHEMA
@@ -26,6 +26,7 @@ WIDE_LINES = "order_lines_wide"
 
 CATALOG_COLUMNS = ["product_name", "aisle", "aisle_id", "department", "department_id"]
 USER_REPORT_KEY = ["product_id", *CATALOG_COLUMNS, "user_id"]
+USER_REPORT_COLUMNS = [*USER_REPORT_KEY, "num_order"]
 
 
 def with_catalog(rows: DataFrame, star: Star) -> DataFrame:
@@ -42,14 +43,12 @@ def with_catalog(rows: DataFrame, star: Star) -> DataFrame:
 
 def user_report(star: Star) -> DataFrame:
     """In how many distinct orders each user bought each product."""
-    bought = purchases(star.orders, star.lines)
-    counts = bought.groupBy("product_id", "user_id").agg(F.count("*").alias("num_order"))
-    return user_report_rows(counts, star)
+    return user_report_rows(_orders_per_product_and_user(star), star)
 
 
 def user_report_rows(counts: DataFrame, star: Star) -> DataFrame:
     """Dress ``num_order`` per product and user as report rows. Names join last, after counting."""
-    return with_catalog(counts, star).select(*USER_REPORT_KEY, "num_order")
+    return with_catalog(counts, star).select(USER_REPORT_COLUMNS)
 
 
 def reorder_report(star: Star) -> DataFrame:
@@ -88,7 +87,7 @@ def product_line_totals(lines: DataFrame) -> DataFrame:
 
 def wide_lines(star: Star) -> DataFrame:
     """Every line beside each distinct version of its order, product, aisle and department."""
-    crowded = crowded_rows(star.lines, "order_id")
+    crowded = crowded_keys(star.lines, "order_id")
     with_orders = salted_join(star.lines, star.orders.distinct(), "order_id", crowded)
     catalog = ["product_name", "aisle_id", "aisle", "department_id", "department"]
     return with_catalog(with_orders, star).select(
@@ -106,7 +105,9 @@ def rebuild_reports(spark: SparkSession, warehouse_name: str) -> None:
 def store_user_report(draft: Draft) -> None:
     """Store the first report by user range, and the line totals that the second one needs."""
     star = stored_star(draft)
-    report = by_user_range(user_report(star))
+    # Only the narrow counts are shuffled into ranges; the names join on the way to the files.
+    counts = by_user_range(_orders_per_product_and_user(star))
+    report = with_catalog(counts, star).select(*USER_REPORT_COLUMNS, FACT_ORDER.range_column)
     in_parallel(
         draft.spark,
         [
@@ -159,6 +160,11 @@ def report_summary(release: Release) -> DataFrame:
     )
 
 
+def _orders_per_product_and_user(star: Star) -> DataFrame:
+    bought = purchases(star.orders, star.lines)
+    return bought.groupBy("product_id", "user_id").agg(F.count("*").alias("num_order"))
+
+
 def rpt_order_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`user_report` of a lake."""
     return user_report(lake_star(spark, data_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basketry.functions.measures import total
 from basketry.operators.baskets import with_users
 from basketry.plans.load import store_fact
-from basketry.schemas import FACT_LINE, FACT_ORDER
+from basketry.schemas import DIMENSIONS, FACT_LINE, FACT_ORDER
 from basketry.sources.lake import lake_star
 from basketry.sources.scratch import materialize
 from basketry.sources.warehouse import Warehouse, scratch_warehouse
@@ -30,6 +30,13 @@ def write_sample(star: Star, target: Warehouse, share: float = 0.1, seed: int =
         store_fact(draft, FACT_LINE, star.lines.join(order_ids, "order_id", "left_semi"))
 
 
+def copy_dimensions(star: Star, target: Warehouse) -> None:
+    """Give ``target`` the whole catalog, so that reports can be built there."""
+    with target.change() as draft:
+        for name in DIMENSIONS:
+            draft.replace(name, star.table(name))
+
+
 def history_sizes(star: Star) -> DataFrame:
     """Each user's number of order rows and of lines in those orders."""
     line_counts = star.lines.groupBy("order_id").agg(F.count("*").alias("line_count"))

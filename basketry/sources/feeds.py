@@ -12,9 +12,14 @@ from basketry.sources.files import Files
 from basketry.sources.scratch import scratch_folder
 
 
+def read_messages(spark: SparkSession, location: str, feed: Feed) -> DataFrame:
+    """The messages in a Parquet file, or in those of a folder at any depth."""
+    return spark.read.schema(feed.schema).parquet(location, recursiveFileLookup=True)
+
+
 def read_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """All messages of the feed recorded in ``folder``."""
-    return spark.read.schema(feed.schema).parquet(f"{folder}/{feed.name}.parquet")
+    """All messages of the feed recorded in the snapshot ``folder``."""
+    return read_messages(spark, f"{folder}/{feed.name}.parquet", feed)
 
 
 def delivery_folders(messages: DataFrame) -> dict[date, str]:

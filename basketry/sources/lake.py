@@ -27,21 +27,26 @@ class Lake:
         self._raw = raw_zone(spark, folder).latest()
         self._folder = self._raw.root.removesuffix("/raw")
 
-    def locations(self, entity: Entity) -> list[str]:
-        """The Parquet files or folders that hold an entity."""
-        if not self._raw.tables:
-            return [f"{self._folder}/{entity.table}.parquet"]
-        return [f"{self._raw.root}/{folder}" for folder in self._raw.table(entity.name).folders]
-
     def read(self, *entities: Entity) -> DataFrame:
         """All rows of entities that share a schema, with columns matched by name."""
-        locations = [location for entity in entities for location in self.locations(entity)]
+        locations = [location for entity in entities for location in self._locations(entity)]
         return self.spark.read.schema(entities[0].schema).parquet(*locations)
 
+    def sql(self, entity: Entity) -> str:
+        """A plain SQL query for an entity's rows, with the columns and types of its files."""
+        if self._raw.tables:
+            return self._raw.sql(entity.name)
+        return f"SELECT * FROM parquet.`{self._locations(entity)[0]}`"
+
     def star(self) -> Star:
         """The rows that a warehouse load would store, read in place."""
         return Star(self._star_table)
 
+    def _locations(self, entity: Entity) -> list[str]:
+        if not self._raw.tables:
+            return [f"{self._folder}/{entity.table}.parquet"]
+        return [f"{self._raw.root}/{folder}" for folder in self._raw.table(entity.name).folders]
+
     def _star_table(self, name: str) -> DataFrame:
         if name in DIMENSIONS:
             return self.read(DIMENSIONS[name])

@@ -1,4 +1,4 @@
-"""Intermediate data, kept in the cluster's shared checkpoint folder so that it outlives executors."""
+"""Intermediate data, kept in the cluster's shared checkpoint folder to outlive executors."""
 
 from __future__ import annotations
 

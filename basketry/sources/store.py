@@ -14,10 +14,12 @@ Nothing is ever deleted or modified in place.
 from __future__ import annotations
 
 import json
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from datetime import date
+from functools import lru_cache
 from typing import Any
 from uuid import uuid4
 
@@ -28,7 +30,7 @@ from basketry.errors import ConcurrentChangeError, MissingTableError
 from basketry.sources.files import Files
 from basketry.sources.scratch import local_frame
 
-Partition = int | date | None
+Partition = int | date | str | None
 
 # The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -42,12 +44,17 @@ class StoredTable:
     folders: list[str]
     partition_column: str | None
 
+    @property
+    def partitions(self) -> list[str]:
+        """The partition of each folder of a partitioned table, as text."""
+        return [_partition_of(folder) for folder in self.folders]
+
     def folders_of(self, partitions: Iterable[Partition] | None) -> list[str]:
         """The folders that hold the given partitions, or all folders."""
         if partitions is None:
             return self.folders
         wanted = {NULL_PARTITION if value is None else str(value) for value in partitions}
-        return [folder for folder in self.folders if folder.rpartition("=")[2] in wanted]
+        return [folder for folder in self.folders if _partition_of(folder) in wanted]
 
 
 @dataclass
@@ -71,13 +78,27 @@ class Release:
     def read(self, name: str, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """A table's rows. Given ``partitions``, no other partition is even listed."""
         table = self.table(name)
-        return self._scan(name, table.schema, table.folders_of(partitions))
+        return _scan(self.spark, self.root, name, table.schema, *table.folders_of(partitions))
 
-    def _scan(self, name: str, schema: str, folders: list[str]) -> DataFrame:
-        if not folders:
-            return local_frame(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
-        return reader.parquet(*(f"{self.root}/{folder}" for folder in folders)).drop("write_id")
+    def sql(self, name: str) -> str:
+        """A plain SQL query for a table's rows, which any session can run without this library."""
+        table = self.table(name)
+        types = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(table.schema)}
+        if not table.folders:
+            nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in types.items())
+            return f"SELECT {nulls} WHERE false"
+        columns = ", ".join(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in types.items())
+        if not table.partition_column:
+            return f"SELECT {columns} FROM parquet.`{self.root}/{{{','.join(table.folders)}}}`"
+        current = defaultdict(list)
+        for folder in table.folders:
+            current[folder.rpartition("/")[0]].append(f"'{_partition_of(folder)}'")
+        value = f"coalesce(CAST({table.partition_column} AS string), '{NULL_PARTITION}')"
+        return " UNION ALL ".join(
+            f"SELECT {columns} FROM parquet.`{self.root}/{write}`"
+            f" WHERE {value} IN ({', '.join(partitions)})"
+            for write, partitions in current.items()
+        )
 
 
 class Draft(Release):
@@ -85,44 +106,55 @@ class Draft(Release):
 
     def declare(self, name: str, schema: StructType | str) -> None:
         """Create an empty table, so that readers find it, unless the table exists."""
-        ddl = schema if isinstance(schema, str) else schema.toNullable().toDDL()
+        ddl = schema if isinstance(schema, str) else _ddl(schema)
         self.tables.setdefault(name, StoredTable(ddl, [], None))
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the table's whole content and return them as stored."""
-        return self._write(name, rows, partition_by, kept=[])
+        self._write(name, rows, partition_by, kept=[])
+        return self.read(name)
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Add ``rows`` to the table, creating it if needed, and return them as stored."""
+        """Add ``rows`` to the table, creating it if needed, and return just them as stored."""
         kept = self.tables[name].folders if name in self else []
-        return self._write(name, rows, partition_by, kept)
+        written = self._write(name, rows, partition_by, kept)
+        return _scan(self.spark, self.root, name, self.tables[name].schema, *written)
 
     def replace_partitions(
         self, name: str, rows: DataFrame, partition_by: str, partitions: Iterable[Partition]
-    ) -> DataFrame:
+    ) -> None:
         """Make ``rows`` the content of the given partitions and leave all others unwritten."""
-        kept = []
-        if name in self:
-            outdated = set(self.tables[name].folders_of(partitions))
-            kept = [folder for folder in self.tables[name].folders if folder not in outdated]
-        return self._write(name, rows, partition_by, kept)
+        table = self.table(name)
+        outdated = set(table.folders_of(partitions))
+        kept = [folder for folder in table.folders if folder not in outdated]
+        self._write(name, rows, partition_by, kept)
+
+    def compact(self, name: str) -> None:
+        """Rewrite into few files whatever part of a table several appends have added to."""
+        table = self.table(name)
+        if column := table.partition_column:
+            appends = Counter(table.partitions)
+            if scattered := [partition for partition, count in appends.items() if count > 1]:
+                rows = self.read(name, scattered).hint("rebalance", column)
+                self.replace_partitions(name, rows, column, scattered)
+        elif len(table.folders) > 1:
+            self.replace(name, self.read(name).hint("rebalance"))
 
     def drop(self, name: str) -> None:
-        """Leave a table out of the release, if it is there."""
+        """Leave a table out of the release, if it is there. Its files stay."""
         self.tables.pop(name, None)
 
     def _write(
         self, name: str, rows: DataFrame, partition_by: str | None, kept: list[str]
-    ) -> DataFrame:
+    ) -> list[str]:
         folder = f"{name}/write_id=r{self.number}-{uuid4().hex[:12]}"
         target = f"{self.root}/{folder}"
         rows.write.parquet(target, partitionBy=partition_by)
         written = [folder]
         if partition_by:
             written = [f"{folder}/{part}" for part in Files(self.spark, target).names(target)]
-        schema = rows.schema.toNullable().toDDL()
-        self.tables[name] = StoredTable(schema, kept + written, partition_by)
-        return self._scan(name, schema, written)
+        self.tables[name] = StoredTable(_ddl(rows.schema), kept + written, partition_by)
+        return written
 
 
 class TableStore:
@@ -132,13 +164,18 @@ class TableStore:
         self.spark = spark
         self._files = Files(spark, root)
         self.root = self._files.qualified(root)
+        published = self._files.names(f"{self.root}/_releases")
+        self._newest_seen = int(published[-1].removesuffix(".json")) if published else 0
 
     def latest(self) -> Release:
         """The newest release; before the first one, an empty release numbered 0."""
-        published = self._files.names(f"{self.root}/_releases")
-        if not published:
+        number = self._newest_seen
+        while self._files.exists(self._release_path(number + 1)):
+            number += 1
+        self._newest_seen = number
+        if not number:
             return Release(self.spark, self.root, 0, {}, {})
-        record = json.loads(self._files.read_text(f"{self.root}/_releases/{published[-1]}"))
+        record = json.loads(self._files.read_text(self._release_path(number)))
         tables = {name: StoredTable(**table) for name, table in record["tables"].items()}
         return Release(self.spark, self.root, record["number"], tables, record["notes"])
 
@@ -173,7 +210,27 @@ class TableStore:
         tables = {name: asdict(table) for name, table in draft.tables.items()}
         record = json.dumps({"number": draft.number, "tables": tables, "notes": draft.notes})
         try:
-            self._files.create_text(f"{self.root}/_releases/{draft.number:012d}.json", record)
+            self._files.create_text(self._release_path(draft.number), record)
         except FileExistsError as clash:
             message = f"{self.root} moved on from release {base.number} during this change"
             raise ConcurrentChangeError(message) from clash
+
+    def _release_path(self, number: int) -> str:
+        return f"{self.root}/_releases/{number:012d}.json"
+
+
+@lru_cache(maxsize=16)
+def _scan(spark: SparkSession, root: str, name: str, schema: str, *folders: str) -> DataFrame:
+    """Written folders never change, so one listing of their files serves the reads that follow."""
+    if not folders:
+        return local_frame(spark, [], schema)
+    reader = spark.read.schema(schema).option("basePath", f"{root}/{name}")
+    return reader.parquet(*(f"{root}/{folder}" for folder in folders)).drop("write_id")
+
+
+def _ddl(schema: StructType) -> str:
+    return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+
+
+def _partition_of(folder: str) -> str:
+    return folder.rpartition("=")[2]

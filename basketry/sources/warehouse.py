@@ -7,19 +7,17 @@ need nothing from this library.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterable
 from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from basketry.operators.versions import overlay
 from basketry.schemas import FACTS, Fact
 from basketry.session import in_parallel
 from basketry.sources.scratch import scratch_folder
-from basketry.sources.store import NULL_PARTITION, Draft, Release, TableStore
+from basketry.sources.store import Draft, Release, TableStore
 from basketry.star import Star
 
 
@@ -48,21 +46,32 @@ class Warehouse(TableStore):
         self.spark.sql(f"{'ALTER' if exists else 'CREATE'} VIEW {self.name}.{view} AS {query}")
 
     def register_views(self) -> None:
-        """Point all views at the newest release, as a session without a metastore must."""
-        release = self.latest()
-        self._register(release, release.tables)
+        """Point all views at the newest release, as a new session without a metastore must."""
+        self._switch_views(self._view_queries(self.latest()))
 
     def _publish(self, draft: Draft, base: Release) -> None:
         super()._publish(draft, base)
-        changed = [name for name in draft.tables if _sources(draft, name) != _sources(base, name)]
-        self._register(draft, changed)
-        for name in base.tables.keys() - draft.tables.keys():
+        before, after = self._view_queries(base), self._view_queries(draft)
+        self._switch_views(dict(after.items() - before.items()))
+        for name in before.keys() - after.keys():
             self.spark.sql(f"DROP VIEW IF EXISTS {self.name}.{name}")
 
-    def _register(self, release: Release, names: Iterable[str]) -> None:
-        internal = {fact.corrections for fact in FACTS.values()}
-        views = {name: _view_sql(release, name) for name in names if name not in internal}
-        in_parallel(self.spark, [partial(self.define_view, *view) for view in views.items()])
+    def _switch_views(self, queries: dict[str, str]) -> None:
+        switches = {name: partial(self.define_view, name, query) for name, query in queries.items()}
+        # A fact's view reads the view of its corrections, which therefore comes first.
+        first = [switches.pop(f.corrections) for f in FACTS.values() if f.corrections in switches]
+        in_parallel(self.spark, first)
+        in_parallel(self.spark, switches.values())
+
+    def _view_queries(self, release: Release) -> dict[str, str]:
+        queries = {name: release.sql(name) for name in release.tables}
+        for fact in FACTS.values():
+            if fact.staging in release.notes:
+                queries[fact.staging] = release.notes[fact.staging]
+            if fact.corrections in release:
+                corrections = f"{self.name}.{fact.corrections}"
+                queries[fact.name] = _corrected_sql(fact, queries[fact.name], corrections)
+        return queries
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
@@ -77,7 +86,9 @@ def stored_star(release: Release) -> Star:
     )
 
 
-def read_fact(release: Release, fact: Fact, ranges: Iterable[int | None] | None = None) -> DataFrame:
+def read_fact(
+    release: Release, fact: Fact, ranges: Iterable[int | None] | None = None
+) -> DataFrame:
     """A fact's current rows: its files, in the given ranges only, under all open corrections."""
     stored = release.read(fact.name, ranges).select(fact.schema.names)
     if fact.corrections not in release:
@@ -85,41 +96,11 @@ def read_fact(release: Release, fact: Fact, ranges: Iterable[int | None] | None
     return overlay(stored, release.read(fact.corrections), fact.key)
 
 
-def _sources(release: Release, name: str) -> list:
-    tables = [name, FACTS[name].corrections] if name in FACTS else [name]
-    return [release.tables.get(table) for table in tables]
-
-
-def _view_sql(release: Release, name: str) -> str:
-    fact = FACTS.get(name)
-    if fact is None or fact.corrections not in release:
-        return _scan_sql(release, name)
+def _corrected_sql(fact: Fact, stored: str, corrections: str) -> str:
     columns = ", ".join(fact.schema.names)
     return f"""
-        WITH stored AS ({_scan_sql(release, name)}),
-             corrections AS ({_scan_sql(release, fact.corrections)})
         SELECT {columns}, {fact.range_column}
-        FROM stored LEFT ANTI JOIN corrections USING ({", ".join(fact.key)})
+        FROM ({stored}) LEFT ANTI JOIN {corrections} USING ({", ".join(fact.key)})
         UNION ALL
-        SELECT {columns}, {fact.ranges.sql(fact.range_id)} FROM corrections
+        SELECT {columns}, {fact.ranges.sql(fact.range_id)} FROM {corrections}
     """
-
-
-def _scan_sql(release: Release, name: str) -> str:
-    table = release.table(name)
-    types = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(table.schema)}
-    if not table.folders:
-        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {column}" for column, kind in types.items())
-        return f"SELECT {nulls} WHERE false"
-    columns = ", ".join(f"CAST({column} AS {kind}) AS {column}" for column, kind in types.items())
-    filters = dict.fromkeys(table.folders, "true")
-    if table.partition_column:
-        live = defaultdict(list)
-        for folder in table.folders:
-            live[folder.rpartition("/")[0]].append(repr(folder.rpartition("=")[2]))
-        value = f"coalesce(CAST({table.partition_column} AS string), '{NULL_PARTITION}')"
-        filters = {folder: f"{value} IN ({', '.join(values)})" for folder, values in live.items()}
-    return " UNION ALL ".join(
-        f"SELECT {columns} FROM parquet.`{release.root}/{folder}` WHERE {condition}"
-        for folder, condition in filters.items()
-    )

@@ -16,24 +16,24 @@ class Star:
     """
 
     def __init__(self, open_table: Callable[[str], DataFrame]):
-        self._open_table = open_table
+        self.table = open_table
 
     @cached_property
     def orders(self) -> DataFrame:
-        return self._open_table("fact_order")
+        return self.table("fact_order")
 
     @cached_property
     def lines(self) -> DataFrame:
-        return self._open_table("fact_order_product")
+        return self.table("fact_order_product")
 
     @cached_property
     def products(self) -> DataFrame:
-        return self._open_table("dim_product")
+        return self.table("dim_product")
 
     @cached_property
     def aisles(self) -> DataFrame:
-        return self._open_table("dim_aisle")
+        return self.table("dim_aisle")
 
     @cached_property
     def departments(self) -> DataFrame:
-        return self._open_table("dim_department")
+        return self.table("dim_department")
