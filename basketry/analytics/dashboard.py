@@ -13,6 +13,7 @@ from basketry.functions.measures import (
     total,
 )
 from basketry.operators.baskets import baskets, each_product, orders_per_product, with_users
+from basketry.operators.bitsets import members, sets_of, united
 from basketry.operators.tables import top_per_group, union_all
 from basketry.plans.reports import product_line_totals, reorder_report
 from basketry.sources.lake import lake_star
@@ -51,11 +52,10 @@ def orders_by_weekday(star: Star) -> DataFrame:
 def orders_by_department(star: Star) -> DataFrame:
     """How many distinct orders and users reach each department."""
     reached = _departments_per_order(star)
-    department = F.explode("departments").alias("department_id")
-    orders = _with_known_order(reached, star).select(department, "order_id")
-    users = with_users(reached, star.orders).select(department, "user_id").distinct()
+    orders = _with_known_order(reached, star)
+    users = united(with_users(reached, star.orders), "user_id")
     counts = (
-        union_all([orders, users])
+        members(union_all([orders, users]), "department_id")
         .groupBy("department_id")
         .agg(F.count("order_id").alias("orders"), F.count("user_id").alias("users"))
     )
@@ -91,14 +91,10 @@ def top_products(star: Star, size: int = 10) -> DataFrame:
 def top_products_per_aisle(star: Star, size: int = 5) -> DataFrame:
     """Each aisle's best sellers, and the share of the aisle's baskets that hold them."""
     placed = star.products.select("product_id", "aisle_id").dropna().distinct()
-    order_baskets = baskets(star.lines)
-    visits = (
-        order_baskets.select("order_id", each_product())
-        .join(placed, "product_id")
-        .groupBy("aisle_id")
-        .agg(F.count_distinct("order_id").alias("visits"))
-    )
-    sales = orders_per_product(order_baskets).join(placed, "product_id")
+    shelved_lines = star.lines.join(sets_of(placed, "product_id", "aisle_id"), "product_id")
+    visited = members(united(shelved_lines, "order_id"), "aisle_id")
+    visits = visited.groupBy("aisle_id").agg(F.count("*").alias("visits"))
+    sales = orders_per_product(baskets(star.lines)).join(placed, "product_id")
     best = top_per_group(sales, "aisle_id", [F.desc("orders"), "product_id"], size)
     return best.join(visits, "aisle_id").selectExpr(
         "aisle_id", "rank", "product_id", "orders", "orders / visits AS aisle_share"
@@ -154,9 +150,12 @@ def _orders_by(orders: DataFrame, column: str) -> DataFrame:
 
 
 def _departments_per_order(star: Star) -> DataFrame:
-    placed = star.products.select("product_id", "department_id").dropna().distinct()
-    departments = F.collect_set("department_id").alias("departments")
-    return star.lines.join(placed, "product_id").groupBy("order_id").agg(departments)
+    """The set of each order's departments, in which null stands for any department."""
+    placed = star.products.dropna(subset=["product_id", "department_id"]).selectExpr(
+        "product_id", "explode(array(department_id, NULL)) AS department_id"
+    )
+    per_product = sets_of(placed, "product_id", "department_id")
+    return united(star.lines.join(per_product, "product_id"), "order_id")
 
 
 def _with_known_order(per_order: DataFrame, star: Star) -> DataFrame:
@@ -164,7 +163,7 @@ def _with_known_order(per_order: DataFrame, star: Star) -> DataFrame:
 
 
 def _tree_entries(product_sets: DataFrame, placed: DataFrame, walker: str, name: str) -> DataFrame:
-    """Count the walkers that reach each leaf, by the depth of the first node that is new to them."""
+    """Count the walkers that reach each leaf, by the depth of the first node new to them."""
     walk = Window.partitionBy(walker).orderBy(CATEGORY_PATH)
     entered_at = F.when(F.lag("product_id").over(walk).isNull(), 0)
     for depth, column in enumerate(CATEGORY_PATH, start=1):
@@ -181,14 +180,9 @@ def _tree_entries(product_sets: DataFrame, placed: DataFrame, walker: str, name:
 def _cube_cells(visits: DataFrame, member: str) -> DataFrame:
     """One row for each cell of the cube that an order or user counts in."""
     weekday, hour = TIME_SLOT
-    periods = [[member, weekday, hour], [member, weekday], [member, hour], [member]]
-    per_period = (
-        visits.select(member, *TIME_SLOT, F.explode("departments").alias("department_id"))
-        .groupingSets(periods, member, *TIME_SLOT)
-        .agg(F.collect_set("department_id").alias("departments"))
-    )
-    each_and_all = F.explode(F.array_append("departments", F.lit(None).cast("bigint")))
-    return per_period.select(member, *TIME_SLOT, each_and_all.alias("department_id"))
+    periods = [[member, "word", *period] for period in ([weekday, hour], [weekday], [hour], [])]
+    per_period = visits.groupingSets(periods, *periods[0]).agg(F.bit_or("bits").alias("bits"))
+    return members(per_period, "department_id")
 
 
 def dash_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.measures import line_totals, reorder_rate, summed_line_totals, usable_gap
 from basketry.operators.baskets import basket_sequences, baskets
+from basketry.operators.skew import by_group_size
 from basketry.operators.tables import size_histogram
 from basketry.schemas import LONGEST_GAP
 from basketry.sources.lake import lake_star
@@ -14,20 +15,8 @@ from basketry.star import Star
 
 
 def cart_sequences(star: Star) -> DataFrame:
-    """Every order's products, repeats included, in the sequence in which they went into the cart.
-
-    Copies of a line travel as one counted row and are only spelled out in the final list.
-    """
-    entries = star.lines.groupBy("order_id", "add_to_cart_order", "product_id").agg(
-        F.count("*").alias("copies"), F.count_if(F.col("reordered") == 1).alias("repeats")
-    )
-    cart = F.sort_array(F.collect_list(F.struct("add_to_cart_order", "product_id", "copies")))
-    runs = F.transform(cart, lambda run: F.array_repeat(run.product_id, run.copies.cast("int")))
-    return entries.groupBy("order_id").agg(
-        F.flatten(runs).alias("product_ids"),
-        F.sum("copies").alias("line_count"),
-        F.sum("repeats").alias("reordered_lines"),
-    )
+    """Every order's products, repeats included, as they went into the cart."""
+    return by_group_size(star.lines, "order_id", _listed_carts, _counted_carts)
 
 
 def basket_sizes(star: Star) -> DataFrame:
@@ -95,6 +84,29 @@ def basket_overlaps(star: Star) -> DataFrame:
     return counts.withColumn("jaccard", F.expr("kept / (kept + added + dropped)"))
 
 
+def _listed_carts(lines: DataFrame) -> DataFrame:
+    cart = F.sort_array(F.collect_list(F.struct("add_to_cart_order", "product_id")))
+    return lines.groupBy("order_id").agg(
+        cart["product_id"].alias("product_ids"),
+        F.count("*").alias("line_count"),
+        F.count_if(F.col("reordered") == 1).alias("reordered_lines"),
+    )
+
+
+def _counted_carts(lines: DataFrame) -> DataFrame:
+    """Copies of a line travel as one counted row and are only spelled out in the final list."""
+    entries = lines.groupBy("order_id", "add_to_cart_order", "product_id").agg(
+        F.count("*").alias("copies"), F.count_if(F.col("reordered") == 1).alias("repeats")
+    )
+    cart = F.sort_array(F.collect_list(F.struct("add_to_cart_order", "product_id", "copies")))
+    runs = F.transform(cart, lambda run: F.array_repeat(run.product_id, run.copies.cast("int")))
+    return entries.groupBy("order_id").agg(
+        F.flatten(runs).alias("product_ids"),
+        F.sum("copies").alias("line_count"),
+        F.sum("repeats").alias("reordered_lines"),
+    )
+
+
 def order_cart_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`cart_sequences` of a lake."""
     return cart_sequences(lake_star(spark, data_dir))

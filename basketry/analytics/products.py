@@ -13,7 +13,7 @@ from basketry.operators.baskets import (
     orders_per_product,
 )
 from basketry.operators.scans import Scan, Scanner, per_group, whole_table_scanner
-from basketry.operators.skew import crowded_rows, salted_join
+from basketry.operators.skew import crowded_keys, salted_join
 from basketry.sources.lake import lake_star
 from basketry.sources.scratch import materialize
 from basketry.star import Star
@@ -59,7 +59,7 @@ def repurchase_days(star: Star) -> DataFrame:
 
     def intervals(orders: DataFrame, scanner: Scanner) -> DataFrame:
         timeline = order_timeline(orders, scanner)
-        crowded = crowded_rows(orders, "order_id")
+        crowded = crowded_keys(orders, "order_id")
         bought = salted_join(timeline, baskets(star.lines), "order_id", crowded).select(
             "user_id", "position", F.col("days_since_first").alias("day"), each_product()
         )

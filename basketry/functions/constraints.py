@@ -36,4 +36,5 @@ def _lossless(field: StructField, found: DataType) -> str:
         raise SchemaMismatchError(f"{name} is {source} but must be {target}")
     converted = f"try_cast({name} AS {target})"
     complaint = f"concat('{name} cannot hold ', {name}, ' as {target}')"
-    return f"if(try_cast({converted} AS {source}) <=> {name}, {converted}, raise_error({complaint}))"
+    unchanged = f"try_cast({converted} AS {source}) <=> {name}"
+    return f"if({unchanged}, {converted}, raise_error({complaint}))"

@@ -99,7 +99,8 @@ def common_itemsets(star: Star, min_baskets: int = 30, min_support: float = 0.00
             occurrences.join(levels[-1], "product_ids", "left_semi")
             .withColumn("next", F.explode("products"))
             .where("next > last")
-            .selectExpr("products", "next AS last", "array_append(product_ids, next) AS product_ids")
+            .withColumn("product_ids", F.array_append("product_ids", F.col("next")))
+            .selectExpr("products", "next AS last", "product_ids")
         )
     return union_all(levels).select(
         "product_ids",

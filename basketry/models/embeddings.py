@@ -43,7 +43,7 @@ def embed_products(star: Star, dimensions: int = 16) -> DataFrame:
     return sold.withColumn("length", length).select("product_id", embedding)
 
 
-def related_products(embeddings: DataFrame, size: int = 5) -> DataFrame:
+def nearest_products(embeddings: DataFrame, size: int = 5) -> DataFrame:
     """Each embedded product's nearest other products, by cosine ``similarity``."""
     embedded = embeddings.where(F.exists("embedding", lambda x: x != 0))
     queries = embedded.selectExpr(
@@ -56,3 +56,8 @@ def related_products(embeddings: DataFrame, size: int = 5) -> DataFrame:
 def product_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`embed_products` of a lake."""
     return embed_products(lake_star(spark, data_dir))
+
+
+def related_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`nearest_products` by the embeddings of a lake."""
+    return nearest_products(materialize(product_embeddings(spark, data_dir), "embeddings"))

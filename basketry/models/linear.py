@@ -21,10 +21,11 @@ RIDGE = 1e-5
 def fit_weights(
     examples: DataFrame, features: Mapping[str, str], label: Column, family: str
 ) -> DataFrame:
-    """Fit a ``gaussian`` or ``binomial`` model on named SQL expressions; no examples, no weights."""
+    """Fit a ``gaussian`` or ``binomial`` model on named SQL expressions, given any examples."""
     values = F.expr(f"CAST(array({', '.join(features.values())}) AS array<double>)")
+    labelled = examples.select(values.alias("values"), label.cast("double").alias("label"))
     weights = []
-    with cached(examples.select(values.alias("values"), label.cast("double").alias("label"))) as rows:
+    with cached(labelled) as rows:
         if rows.count():
             learner = GeneralizedLinearRegression(family=family, regParam=RIDGE, tol=1e-4)
             model = learner.fit(rows.withColumn("features", array_to_vector("values")))

@@ -45,7 +45,8 @@ def find_missions(warehouse: Warehouse, star: Star, topics: int = 10) -> DataFra
     leading_terms = model.describeTopics(PRODUCTS_SHOWN).selectExpr(
         "topic", "inline(arrays_zip(termIndices, termWeights)) AS (term, probability)"
     )
-    described = leading_terms.join(local_frame(spark, vocabulary, "term int, product_id long"), "term")
+    terms = local_frame(spark, vocabulary, "term int, product_id bigint")
+    described = leading_terms.join(terms, "term")
     with warehouse.change() as draft:
         draft.replace(MISSION_PRODUCTS, described.select("topic", "product_id", "probability"))
 

@@ -14,7 +14,6 @@ from basketry.sources.scratch import materialize
 from basketry.sources.warehouse import Warehouse, scratch_warehouse
 from basketry.star import Star
 
-RECOMMENDATIONS = "recommendations"
 RECOMMENDATION_QUALITY = "recommendation_quality"
 
 # Added to every product's buyers, so that a handful of them cannot define a taste.
@@ -22,7 +21,7 @@ DAMPING_BUYERS = 10
 
 
 def recommend(warehouse: Warehouse, star: Star, size: int = 10, tastes: int = 12) -> DataFrame:
-    """Store and return each user's best new products, learned from prior orders alone.
+    """Each user's best new products, learned from prior orders alone.
 
     The user-by-product matrix is scaled so that heavy buyers and best sellers do not dominate,
     and reduced to a few tastes. Every product that the user lacks is then a candidate. How often
@@ -41,14 +40,15 @@ def recommend(warehouse: Warehouse, star: Star, size: int = 10, tastes: int = 12
     )
     factors = column_factors(entries, tastes)
     profiles = weighted_sums(entries, factors, "column", "row", tastes).toDF("id", "vector")
-    items = factors.toDF("product_id", "vector").join(buyers, "product_id")
-    items = items.select(
-        F.col("product_id").alias("item"), F.transform("vector", lambda x: x * scale).alias("vector")
+    items = (
+        factors.toDF("item", "vector")
+        .join(buyers.withColumnRenamed("product_id", "item"), "item")
+        .withColumn("vector", F.transform("vector", lambda x: x * scale))
     )
     queries = users.withColumnRenamed("products", "excluded").join(profiles, "id")
     lists = best_matches(queries, items, size).toDF("user_id", "rank", "product_id", "score")
+    lists = materialize(lists, "recommendations")
     with warehouse.change() as draft:
-        lists = draft.replace(RECOMMENDATIONS, lists)
         draft.replace(RECOMMENDATION_QUALITY, _hit_rates(lists, users, buyers, size))
     return lists
 

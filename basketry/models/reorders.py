@@ -36,6 +36,13 @@ FEATURES = {
 }
 
 
+def forecast_reorders(warehouse: Warehouse, star: Star) -> DataFrame:
+    """Train and store the model, then score every target with it."""
+    candidates = reorder_candidates(star)
+    train_reorder_model(warehouse, candidates, star.lines)
+    return score_reorders(warehouse, candidates)
+
+
 def reorder_candidates(star: Star) -> DataFrame:
     """One row per target and product of its user's prior orders, with what is known about both."""
     targets = materialize(_targets(star.orders), "targets")
@@ -128,8 +135,5 @@ def _quality(scored: DataFrame) -> DataFrame:
 
 
 def predict_reorders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the model on a lake, store it in a scratch warehouse and score every target."""
-    star, warehouse = lake_star(spark, data_dir), scratch_warehouse(spark)
-    candidates = reorder_candidates(star)
-    train_reorder_model(warehouse, candidates, star.lines)
-    return score_reorders(warehouse, candidates)
+    """:func:`forecast_reorders` of a lake, with the model in a scratch warehouse."""
+    return forecast_reorders(scratch_warehouse(spark), lake_star(spark, data_dir))

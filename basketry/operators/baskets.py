@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.measures import usable_gap
 from basketry.operators.scans import Scan, Scanner, per_group
-from basketry.operators.skew import crowded_rows, salted_join
+from basketry.operators.skew import crowded_keys, salted_join
 
 
 def baskets(lines: DataFrame, *measures: Column) -> DataFrame:
@@ -44,9 +44,12 @@ def with_users(
     ``measures`` aggregate the order rows of one user and order, and rows that differ in the ``by``
     columns stay apart. With ``how="left"``, orders that have no row in ``per_order`` stay.
     """
-    keys = ["order_id", "user_id", *by]
+    keys, crowded = ["order_id", "user_id", *by], crowded_keys(orders, "order_id")
+    if not crowded:
+        # This one shuffle serves both the grouping and the join.
+        orders = orders.repartition("order_id")
     owners = orders.groupBy(keys).agg(*measures) if measures else orders.select(keys).distinct()
-    return salted_join(owners, per_order, "order_id", crowded_rows(orders, "order_id"), how)
+    return salted_join(owners, per_order, "order_id", crowded, how)
 
 
 def purchases(orders: DataFrame, lines: DataFrame, *measures: Column) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,47 +11,73 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.operators.tables import top_per_group, union_all
-from basketry.sources.scratch import local_frame
+from basketry.operators.tables import top_per_group
 
 MATCH_SCHEMA = "id bigint, rank int, item bigint, score double"
-ITEMS_PER_SHARD = 200_000
+# The most vectors that one task, or the driver, holds at a time.
+VECTORS_PER_SHARD = 200_000
 ITEMS_PER_STEP = 256
 
+Batches = Iterable[pa.RecordBatch]
+
 
 def best_matches(
-    queries: DataFrame, items: DataFrame, size: int, items_per_shard: int = ITEMS_PER_SHARD
+    queries: DataFrame, items: DataFrame, size: int, shard_size: int = VECTORS_PER_SHARD
 ) -> DataFrame:
     """For each query's ``id``, the ``size`` best of all items outside its ``excluded`` array.
 
-    Queries and items each have a ``vector``; items are named by ``item``. Tasks receive the items
-    in shards of bounded size, and the shards' winners are ranked against each other.
+    Queries and items each have a ``vector``; items are named by ``item``. Items that fit one shard
+    are broadcast. Beyond that, shards of queries and of items meet in a shuffle, and the winners
+    of the item shards are ranked against each other.
     """
-    shards = math.ceil(items.count() / items_per_shard)
-    if shards <= 1:
-        return _search(queries, items, size)
-    shard = F.pmod(F.xxhash64("item"), shards)
-    winners = union_all(_search(queries, items.where(shard == n), size) for n in range(shards))
+    queries, items = queries.select("id", "vector", "excluded"), items.select("item", "vector")
+    search = _searcher(size)
+    item_shards = math.ceil(items.count() / shard_size)
+    if item_shards <= 1:
+        all_items = queries.sparkSession.sparkContext.broadcast(items.toArrow().to_batches())
+        return queries.mapInArrow(lambda batches: search(batches, all_items.value), MATCH_SCHEMA)
+    query_shards = math.ceil(queries.count() / shard_size) or 1
+    queries = queries.selectExpr(
+        "*",
+        f"pmod(xxhash64(id), {query_shards}) AS query_shard",
+        f"explode(sequence(0L, {item_shards - 1})) AS item_shard",
+    )
+    items = items.selectExpr(
+        "*",
+        f"explode(sequence(0L, {query_shards - 1})) AS query_shard",
+        f"pmod(xxhash64(item), {item_shards}) AS item_shard",
+    )
+    shards = ["query_shard", "item_shard"]
+    meetings = queries.groupBy(shards).cogroup(items.groupBy(shards))
+    columns = {"id": pa.int64(), "rank": pa.int32(), "item": pa.int64(), "score": pa.float64()}
+
+    def search_shard(some_queries: pa.Table, some_items: pa.Table) -> pa.Table:
+        found = search(some_queries.to_batches(10_000), some_items.to_batches())
+        return pa.Table.from_batches(found, pa.schema(columns))
+
+    winners = meetings.applyInArrow(search_shard, MATCH_SCHEMA)
     return top_per_group(winners, "id", [F.desc("score"), "item"], size)
 
 
-def _search(queries: DataFrame, shard: DataFrame, size: int) -> DataFrame:
-    """Try items from the longest vector down, until no shorter one can beat a query's list."""
-    table = shard.select("item", "vector").toArrow()
-    ids = table["item"].to_numpy()
-    if not len(ids):
-        return local_frame(queries.sparkSession, [], MATCH_SCHEMA)
-    vectors = table["vector"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-    lengths = np.linalg.norm(vectors, axis=1)
-    longest_first = np.lexsort((ids, -lengths))
-    ids, vectors, lengths = ids[longest_first], vectors[longest_first], lengths[longest_first]
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            wanted = batch["vector"].flatten().to_numpy().reshape(-1, vectors.shape[1])
+def _searcher(size: int) -> Callable[[Batches, Batches], Iterator[pa.RecordBatch]]:
+    """Tries items from the longest vector down, until no shorter one can beat a query's list."""
+
+    def matrix_of(vectors: pa.ListArray) -> np.ndarray:
+        return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+    def search(query_batches: Batches, item_batches: Batches) -> Iterator[pa.RecordBatch]:
+        if not sum(map(len, item_batches)):
+            return
+        items = pa.concat_batches(item_batches)
+        ids, vectors = items["item"].to_numpy(), matrix_of(items["vector"])
+        lengths = np.linalg.norm(vectors, axis=1)
+        longest_first = np.lexsort((ids, -lengths))
+        ids, vectors, lengths = ids[longest_first], vectors[longest_first], lengths[longest_first]
+        for batch in filter(len, query_batches):
+            wanted, excluded = matrix_of(batch["vector"]), batch["excluded"]
             reach = np.linalg.norm(wanted, axis=1)
-            barred_rows = batch["excluded"].value_parent_indices().to_numpy()
-            barred = pc.index_in(batch["excluded"].flatten(), pa.array(ids)).fill_null(-1).to_numpy()
+            barred_rows = excluded.value_parent_indices().to_numpy()
+            barred = pc.index_in(excluded.flatten(), pa.array(ids)).fill_null(-1).to_numpy()
             scores = np.full((len(batch), size), -np.inf)
             places = np.zeros((len(batch), size), np.int64)
             for start in range(0, len(ids), ITEMS_PER_STEP):
@@ -62,7 +88,10 @@ def _search(queries: DataFrame, shard: DataFrame, size: int) -> DataFrame:
                 fresh = wanted[rows] @ vectors[start : start + ITEMS_PER_STEP].T
                 hit = is_open[barred_rows] & (barred >= start) & (barred < start + ITEMS_PER_STEP)
                 fresh[np.searchsorted(rows, barred_rows[hit]), barred[hit] - start] = -np.inf
-                pool = np.hstack([scores[rows], fresh])
+                improves = fresh.max(axis=1) > scores[rows, -1]
+                rows = rows[improves]
+                # The first columns of the pool are a list so far, the others this step's items.
+                pool = np.hstack([scores[rows], fresh[improves]])
                 best = np.argsort(-pool, axis=1, kind="stable")[:, :size]
                 held = np.take_along_axis(places[rows], np.minimum(best, size - 1), axis=1)
                 places[rows] = np.where(best < size, held, best - size + start)
@@ -77,4 +106,4 @@ def _search(queries: DataFrame, shard: DataFrame, size: int) -> DataFrame:
                 }
             )
 
-    return queries.select("id", "vector", "excluded").mapInArrow(search, MATCH_SCHEMA)
+    return search

@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.operators.skew import crowded_rows
+from basketry.operators.skew import by_group_size
 from basketry.session import group_limit
 from basketry.sources.scratch import materialize
 
@@ -49,11 +49,12 @@ def per_group(
 
     It must treat each value of ``key`` on its own and give the same result without repeated rows.
     """
-    crowded = crowded_rows(rows, key)
-    if crowded is None:
-        return compute(rows, window_scan)
-    ordinary = compute(rows.where(~crowded), window_scan)
-    return ordinary.unionByName(compute(rows.where(crowded).distinct(), block_scan))
+    return by_group_size(
+        rows,
+        key,
+        lambda ordinary: compute(ordinary, window_scan),
+        lambda crowded: compute(crowded.distinct(), block_scan),
+    )
 
 
 def whole_table_scanner(rows: DataFrame) -> Scanner:

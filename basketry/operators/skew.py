@@ -1,4 +1,4 @@
-"""Finding the keys that hold too many rows for one task, and joining on them.
+"""Finding the keys that hold too many rows for one task, and working around them.
 
 A guest account or a placeholder id can own a large part of a table. Which keys do is learned from
 a small sample. The sample only chooses a plan; results always come from all rows.
@@ -6,42 +6,64 @@ a small sample. The sample only chooses a plan; results always come from all row
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.session import group_limit, shuffle_partitions
+from basketry.session import group_limit
 
 # A key at the limit is expected this often in the sample, so one at twice the limit is not missed.
 SAMPLED_AT_LIMIT = 200
 MOST_LISTED_KEYS = 1_000
+# Parts reach tasks by hash and several may meet in one, so they are cut well below the limit.
+PARTS_AT_LIMIT = 4
 
+Plan = Callable[[DataFrame], DataFrame]
 
-def crowded_rows(rows: DataFrame, key: str) -> Column | None:
-    """A condition that holds for the rows of crowded values of a non-null key, if there are any.
 
-    If there are too many such values to list, the condition holds for every row.
-    """
+def crowded_keys(rows: DataFrame, key: str) -> dict[int, int]:
+    """The most crowded values of a non-null key, each with the number of parts to cut it into."""
     limit = group_limit(rows.sparkSession)
     fraction = min(1.0, SAMPLED_AT_LIMIT / limit)
+    at_limit = fraction * limit
     counts = rows.select(key).sample(fraction=fraction, seed=0).groupBy(key).count()
-    largest = counts.where(F.col("count") > fraction * limit).orderBy(F.desc("count"))
-    found = largest.take(MOST_LISTED_KEYS + 1)
-    if len(found) > MOST_LISTED_KEYS:
-        return F.lit(True)
-    return F.col(key).isin([row[key] for row in found]) if found else None
+    largest = counts.where(f"count > {at_limit}").orderBy(F.desc("count")).take(MOST_LISTED_KEYS)
+    return {value: math.ceil(PARTS_AT_LIMIT * count / at_limit) for value, count in largest}
+
+
+def by_group_size(rows: DataFrame, key: str, for_ordinary: Plan, for_crowded: Plan) -> DataFrame:
+    """Give each key's rows to the one of two equivalent plans that suits their number."""
+    crowded = crowded_keys(rows, key)
+    if not crowded:
+        return for_ordinary(rows)
+    if len(crowded) == MOST_LISTED_KEYS:
+        return for_crowded(rows)
+    is_crowded = F.col(key).isin(list(crowded))
+    return for_ordinary(rows.where(~is_crowded)).unionByName(for_crowded(rows.where(is_crowded)))
+
+
+def in_one_shuffle(rows: DataFrame, key: str, plan: Plan) -> DataFrame:
+    """Run a plan whose groupings all include ``key`` after gathering each key's rows in one task.
+
+    Crowded keys are not gathered; their rows are combined and shuffled anew for each grouping.
+    """
+    return by_group_size(rows, key, lambda ordinary: plan(ordinary.repartition(key)), plan)
 
 
 def salted_join(
-    many: DataFrame, few: DataFrame, key: str, crowded: Column | None, how: str = "inner"
+    many: DataFrame, few: DataFrame, key: str, crowded: Mapping[int, int], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join that spreads the ``crowded`` keys of ``many`` over all tasks.
+    """An inner or left join that cuts the :func:`crowded_keys` of ``many`` into parts.
 
     Spark cannot split a skewed join by itself when one side is an aggregate on the join key.
     """
-    if crowded is None:
+    if not crowded:
         return many.join(few, key, how)
-    ways = F.when(crowded, shuffle_partitions(many.sparkSession)).otherwise(1)
-    spread = many.withColumn("salt", F.pmod(F.hash(*many.columns), ways))
-    copied = few.withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    cases = " ".join(f"WHEN {value}L THEN {parts}" for value, parts in crowded.items())
+    parts = F.when(F.col(key).isin(list(crowded)), F.expr(f"CASE {key} {cases} END")).otherwise(1)
+    spread = many.withColumn("salt", F.pmod(F.hash(*many.columns), parts))
+    copied = few.withColumn("salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     # Broadcasting ``many`` would leave all copies of a key, and so all its work, in one task.
     return spread.join(copied.hint("merge"), [key, "salt"], how).drop("salt")

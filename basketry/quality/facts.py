@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.measures import reorder_rate, share_of_total, total
 from basketry.operators.baskets import with_users
 from basketry.operators.scans import Scan, Scanner, per_group
+from basketry.operators.skew import in_one_shuffle
 from basketry.plans.reports import product_line_totals, with_catalog
 from basketry.schemas import FACT_LINE, FACT_ORDER, Fact
 from basketry.sources.lake import lake_star
@@ -62,8 +65,11 @@ def broken_order_sequences(star: Star) -> DataFrame:
         .groupBy("user_id")
         .agg(F.count_distinct("order_id").alias("wrong_gaps"))
     )
-    numbering = _numbering_faults(star.orders, "user_id", number, "order_id").selectExpr(
-        "user_id", "last AS last_number", "missing AS missing_numbers", "clashes AS clashing_numbers"
+    numbering = _numbering_faults("user_id", "order_number", "order_id", star.orders).selectExpr(
+        "user_id",
+        "last AS last_number",
+        "missing AS missing_numbers",
+        "clashes AS clashing_numbers",
     )
     faults = numbering.join(wrong_gaps, "user_id", "left").fillna({"wrong_gaps": 0})
     return faults.where("missing_numbers > 0 OR clashing_numbers > 0 OR wrong_gaps > 0")
@@ -71,7 +77,8 @@ def broken_order_sequences(star: Star) -> DataFrame:
 
 def broken_carts(star: Star) -> DataFrame:
     """Orders whose cart positions do not run 1, 2, 3 with one product each."""
-    faults = _numbering_faults(star.lines, "order_id", F.col("add_to_cart_order"), "product_id")
+    cart_faults = partial(_numbering_faults, "order_id", "add_to_cart_order", "product_id")
+    faults = in_one_shuffle(star.lines, "order_id", cart_faults)
     return faults.where("missing > 0 OR clashes > 0 OR invalid > 0").toDF(
         "order_id", "last_position", "missing_positions", "clashing_positions", "invalid_positions"
     )
@@ -133,9 +140,9 @@ def _ranges_of(fact: Fact, rows: DataFrame) -> DataFrame:
     return ranges.select(F.lit(fact.name).alias("table_name"), "*", row_share)
 
 
-def _numbering_faults(rows: DataFrame, group: str, number: Column, holder: str) -> DataFrame:
+def _numbering_faults(group: str, number: str, holder: str, rows: DataFrame) -> DataFrame:
     """How each group's numbers differ from 1, 2, 3 and so on with one ``holder`` each."""
-    numbers = rows.groupBy(group, number.alias("number")).agg(
+    numbers = rows.groupBy(group, F.col(number).alias("number")).agg(
         (F.min(holder) != F.max(holder)).alias("clash")
     )
     valid = F.col("number") >= 1

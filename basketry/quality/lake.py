@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from basketry.functions.measures import total, usable_gap
+from basketry.operators.skew import in_one_shuffle
 from basketry.operators.tables import union_all
 from basketry.schemas import (
     AISLES,
@@ -64,13 +67,15 @@ def column_profile(lake: Lake) -> DataFrame:
 
 def repeated_keys(lake: Lake) -> DataFrame:
     """Keys with several rows. One variant means harmless copies; more multiply report rows."""
+    lines = lake.read(PRIOR_LINES, TRAIN_LINES).dropna(subset="order_id")
+    repeated_lines = partial(_repeats, "line", ["order_id", "product_id"])
     return union_all(
         [
-            _repeats("order", lake.read(ORDERS), "order_id"),
-            _repeats("line", lake.read(PRIOR_LINES, TRAIN_LINES), "order_id", "product_id"),
-            _repeats("product", lake.read(PRODUCTS), "product_id"),
-            _repeats("aisle", lake.read(AISLES), "aisle_id"),
-            _repeats("department", lake.read(DEPARTMENTS), "department_id"),
+            _repeats("order", ["order_id"], lake.read(ORDERS)),
+            in_one_shuffle(lines, "order_id", repeated_lines),
+            _repeats("product", ["product_id"], lake.read(PRODUCTS)),
+            _repeats("aisle", ["aisle_id"], lake.read(AISLES)),
+            _repeats("department", ["department_id"], lake.read(DEPARTMENTS)),
         ]
     ).select("entity", "id", "second_id", "copies", "variants")
 
@@ -122,7 +127,7 @@ def _cell(number: int, field: StructField) -> Column:
     return F.expr(f"struct({number} AS number, {', '.join(slots)})")
 
 
-def _repeats(entity: str, rows: DataFrame, *key: str) -> DataFrame:
+def _repeats(entity: str, key: list[str], rows: DataFrame) -> DataFrame:
     variants = rows.dropna(subset=key).groupBy(rows.columns).count()
     return (
         variants.groupBy([F.col(name).alias(to) for name, to in zip(key, ("id", "second_id"))])
