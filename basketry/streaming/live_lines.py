@@ -8,12 +8,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from basketry.functions.constraints import is_complete
 from basketry.functions.measures import percentage, reorder_rate
-from basketry.operators.tables import add_up, partitions_in
-from basketry.operators.versions import newest
+from basketry.operators.tables import add_up
 from basketry.schemas import FACT_LINE, LINE_FEED, LINE_SCHEMA, MESSAGE_VERSION
 from basketry.session import in_parallel
 from basketry.sources.store import Draft, TableStore
-from basketry.streaming.runner import append_unseen, exactly_once, replay
+from basketry.streaming.runner import DAY, append_unseen, exactly_once, replay
 
 LINE_MESSAGES = "line_messages"
 LINE_QUARANTINE = "line_quarantine"
@@ -21,6 +20,7 @@ SLOT_HISTORY = "slot_history"
 LIVE_PERCENTAGES = "live_reordered_percentage"
 
 MESSAGE_COLUMNS = ["sent_at", *LINE_SCHEMA.names]
+SLOT = list(FACT_LINE.key)
 PERCENTAGE_SCHEMA = (
     "product_id bigint, line_count bigint, reordered_sum double, reordered_percentage double"
 )
@@ -39,12 +39,20 @@ def store_line_messages(store: TableStore, messages: DataFrame) -> DataStreamWri
 def track_reorder_percentages(store: TableStore, messages: DataFrame) -> DataStreamWriter:
     """Keep each product's reorder percentage over the newest line of every cart slot.
 
-    A correction withdraws the line that it replaces, also from another product.
+    A correction withdraws the line that it replaces, also from another product. The state store
+    knows each slot's newest line and when its oldest was sent, so the replaced line is looked for
+    only in the stored days since then.
     """
+    line = F.struct(*MESSAGE_VERSION, "product_id", "reordered")
+    slots = (
+        messages.where(is_complete(LINE_SCHEMA))
+        .groupBy(SLOT)
+        .agg(F.max(line).alias("line"), F.min("sent_at").alias("first_sent_at"))
+    )
     with store.change() as draft:
+        draft.declare(SLOT_HISTORY, slots.select(*SLOT, "line").schema)
         draft.declare(LIVE_PERCENTAGES, PERCENTAGE_SCHEMA)
-    lines = messages.where(is_complete(LINE_SCHEMA)).select(*LINE_SCHEMA.names, *MESSAGE_VERSION)
-    return exactly_once(lines, store, _update_percentages)
+    return exactly_once(slots, store, _update_percentages).outputMode("update")
 
 
 def _append_messages(batch: DataFrame, draft: Draft) -> None:
@@ -59,9 +67,11 @@ def _append_messages(batch: DataFrame, draft: Draft) -> None:
     )
 
 
-def _update_percentages(batch: DataFrame, draft: Draft) -> None:
-    takeovers = _record_takeovers(batch, draft)
-    entered = takeovers.selectExpr("product_id", "1L AS line_count", "reordered AS reordered_sum")
+def _update_percentages(slots: DataFrame, draft: Draft) -> None:
+    takeovers = _record_takeovers(slots, draft)
+    entered = takeovers.selectExpr(
+        "line.product_id", "1L AS line_count", "line.reordered AS reordered_sum"
+    )
     withdrawn = takeovers.where("held IS NOT NULL").selectExpr(
         "held.product_id", "-1L AS line_count", "-held.reordered AS reordered_sum"
     )
@@ -71,19 +81,15 @@ def _update_percentages(batch: DataFrame, draft: Draft) -> None:
     draft.replace(LIVE_PERCENTAGES, percentages)
 
 
-def _record_takeovers(batch: DataFrame, draft: Draft) -> DataFrame:
-    """Append and return the lines that take over a slot, each beside the line that ``held`` it."""
-    slot, by_range = list(FACT_LINE.key), FACT_LINE.range_column
-    ranged = batch.withColumn(by_range, FACT_LINE.ranges.column("order_id"))
-    history = ranged.limit(0)
-    if SLOT_HISTORY in draft:
-        history = draft.read(SLOT_HISTORY, partitions_in(ranged, by_range)).drop("held")
-    offered = newest(ranged, slot)
-    line = F.struct(*MESSAGE_VERSION, "product_id", "reordered")
-    holders = newest(history.join(offered, slot, "left_semi"), slot)
-    contested = offered.join(holders.select(*slot, line.alias("held")), slot, "left")
-    takeovers = contested.where(F.col("held").isNull() | (line > F.col("held")))
-    return draft.append(SLOT_HISTORY, takeovers.hint("rebalance", by_range), by_range)
+def _record_takeovers(slots: DataFrame, draft: Draft) -> DataFrame:
+    """Append and return each ``line`` that takes over a slot, beside the one that ``held`` it."""
+    (first_day,) = slots.agg(F.min(F.to_date("first_sent_at"))).first()
+    days = [day for day in draft.table(SLOT_HISTORY).partitions if day >= str(first_day)]
+    earlier = draft.read(SLOT_HISTORY, days).join(slots, SLOT, "left_semi")
+    holders = earlier.groupBy(SLOT).agg(F.max("line").alias("held"))
+    takeovers = slots.join(holders, SLOT, "left").where("held IS NULL OR line > held")
+    dated = takeovers.select(*SLOT, "line", "held", F.to_date("line.sent_at").alias(DAY))
+    return draft.append(SLOT_HISTORY, dated.hint("rebalance", DAY), DAY)
 
 
 def stream_load_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """What all streaming jobs share: the source, an exactly-once sink, and replay of recorded feeds.
 
-Nothing bounds how late a message may come, so no watermark could ever expire state. Jobs whose
-memory would grow with every message therefore keep it in partitioned tables, of which a batch
-reads only the partitions that it touches.
+Nothing bounds how late a message may come, so no watermark could ever expire state. What a job
+remembers per user or cart slot lives in Spark's state store. What grows with every message is kept
+in tables partitioned by day of sending, of which a batch reads only the days that it touches.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from basketry.operators.tables import partitions_in
 from basketry.schemas import Feed
+from basketry.session import shuffle_partitions
 from basketry.sources.feeds import delivery_folders, read_feed
 from basketry.sources.files import Files
 from basketry.sources.scratch import cached, scratch_folder
@@ -47,12 +48,15 @@ def exactly_once(
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with store.change() as draft, cached(batch) as rows:
-            # Reading the batch to its end lets upstream state commit, also when it is skipped.
-            rows.count()
-            if batch_id > draft.notes.get(LAST_BATCH_NOTE, -1):
-                apply_batch(rows, draft)
-                draft.notes[LAST_BATCH_NOTE] = batch_id
+        if batch_id <= store.latest().notes.get(LAST_BATCH_NOTE, -1):
+            # Upstream state commits only if the batch is read to its end.
+            batch.write.format("noop").mode("append").save()
+            return
+        # Coalescing drops the sort order of an aggregated batch, with which Spark cannot cache it.
+        unordered = batch.coalesce(shuffle_partitions(store.spark))
+        with store.change() as draft, cached(unordered) as rows:
+            apply_batch(rows, draft)
+            draft.notes[LAST_BATCH_NOTE] = batch_id
 
     checkpoint = f"{store.root}/_checkpoint"
     return stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
