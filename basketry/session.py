@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
@@ -14,21 +14,27 @@ T = TypeVar("T")
 GROUP_LIMIT_SETTING = "spark.basketry.groupRowLimit"
 DEFAULT_GROUP_LIMIT = 100_000
 
-# No result depends on these; they only make the jobs faster or lighter on memory.
-TUNING = {
+# No result depends on these, and the cluster's own settings take precedence.
+DEFAULT_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
 }
 
 
-def build_session(master: str | None = None, **settings: str) -> SparkSession:
-    """Start a session tuned for the jobs. On a cluster, leave ``master`` to spark-submit."""
-    builder = SparkSession.builder.appName("basketry").config(map={**TUNING, **settings})
-    return (builder.master(master) if master else builder).getOrCreate()
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """The running session, or a new one with ``settings`` over spark-submit's over the defaults."""
+    if running := SparkSession.getActiveSession():
+        return running
+    conf = SparkConf().setAll((settings or {}).items())
+    # Only a started gateway knows what spark-submit and spark-defaults.conf have set.
+    SparkContext._ensure_initialized(conf=conf)
+    chosen = {**DEFAULT_SETTINGS, **dict(SparkConf().getAll()), **(settings or {})}
+    return SparkSession.builder.config(map=chosen).appName("basketry").getOrCreate()
 
 
 def group_limit(spark: SparkSession) -> int:
