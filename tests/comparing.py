@@ -17,7 +17,7 @@ from basketry.sqltext import with_definitions
 def bag(rows: DataFrame | list[tuple]) -> Counter:
     """Rows without their order but with their repeats."""
     listed = rows.collect() if isinstance(rows, DataFrame) else rows
-    return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in row) for row in listed)
+    return Counter(tuple(map(_comparable, row)) for row in listed)
 
 
 def run_sql(statement: str, folder: str) -> pa.Table:
@@ -44,6 +44,12 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
     assert not differences, f"{len(differences)} rows differ, such as {differences[:3]}"
 
 
+def _comparable(value: object) -> object:
+    if isinstance(value, float) and math.isnan(value):
+        return "NaN"
+    return tuple(value) if isinstance(value, list) else value
+
+
 def _rows(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 

@@ -15,11 +15,20 @@ from tests.snapshots import messy_tables, write_snapshot
 
 pytest.register_assert_rewrite("tests.comparing")
 
+# With these, small data takes the paths of large data: nothing is broadcast, and keys are crowded.
+AS_IF_HUGE = {
+    GROUP_LIMIT_SETTING: "12",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
+        "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        "spark.buffer.pageSize": "1m",
         # Tests run thousands of tiny jobs, for which the optimizing compiler never pays off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.session.timeZone": "America/New_York",
@@ -28,7 +37,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", **settings)
+    session = build_session(settings)
     session.sparkContext.setLogLevel("OFF")
     if not session.conf.get(CHECKPOINT_SETTING, None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
@@ -46,7 +55,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
         spark.conf.set(name, str(value))
 
     yield change
-    for name, value in before.items():
+    for name, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(name)
         else:
@@ -55,10 +64,17 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def as_if_huge(configure: Callable[[str, object], None]) -> None:
-    """Make small data take the paths of large data: nothing is broadcast, and keys are crowded."""
-    configure(GROUP_LIMIT_SETTING, 12)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    for name, value in AS_IF_HUGE.items():
+        configure(name, value)
+
+
+@pytest.fixture(scope="session")
+def huge_session(spark: SparkSession) -> SparkSession:
+    """A second session that always behaves as if the data were huge."""
+    session = spark.newSession()
+    for name, value in AS_IF_HUGE.items():
+        session.conf.set(name, value)
+    return session
 
 
 @pytest.fixture

@@ -76,7 +76,7 @@ def message(feed_id: int, sent_hour: float, row: tuple, late_hours: float = 0) -
 
 
 def messy_tables(seed: int = 0) -> dict[str, list[tuple]]:
-    """A tiny shop with every kind of dirt, a guest account and one very long cart."""
+    """A tiny shop with every kind of dirt, a guest account, a shared order id and a long cart."""
     random = Random(seed)
     products, aisles, departments = _catalog(random)
     orders, prior, train = _history(random)
@@ -119,10 +119,13 @@ def _catalog(random: Random) -> tuple[list[tuple], list[tuple], list[tuple]]:
         (n, random.choice([*ODD_NAMES, *[f"item {n}"] * 12]), n % 5 + 1, n % 5 // 2 + 1)
         for n in range(1, 41)
     ]
-    products += [(2, "item 2", 4, 3), (3, "other", 4, 2), (41, "lost", 9, 1), (42, "bare", None, None)]
-    aisles = [(1, "fruit"), (1, "fruit"), (2, "tea"), (2, "Tea"), (3, None), (4, "tea"), (5, "soap")]
-    departments = [(1, "fresh"), (1, "fresh"), (2, "pantry"), (2, "pantry "), (3, None), (8, "idle")]
-    return _dirtied(random, products, 0.06), [*aisles, (None, "nowhere")], departments
+    products += [(2, "item 2", 4, 3), (3, "other", 4, 2)]
+    products += [(41, "lost", 9, 1), (42, "bare", None, None), (43, "far", 2**40, -5)]
+    aisles = [(1, "fruit"), (1, "fruit"), (2, "tea"), (2, "Tea"), (3, None), (4, "tea")]
+    aisles += [(5, "soap"), (None, "nowhere")]
+    departments = [(1, "fresh"), (1, "fresh"), (2, "pantry"), (2, "pantry "), (3, None)]
+    departments += [(8, "idle"), (-5, "cellar")]
+    return _dirtied(random, products, 0.06), aisles, departments
 
 
 def _history(random: Random) -> tuple[list[tuple], list[tuple], list[tuple]]:
@@ -146,6 +149,8 @@ def _history(random: Random) -> tuple[list[tuple], list[tuple], list[tuple]]:
                 (order_id, product, place, random.choice([0, 1] * 40 + [2, -1]))
                 for place, product in enumerate(cart, start=random.choice([1] * 20 + [0, -9]))
             ]
+    placeholder = orders[5]
+    orders += [(placeholder[0], user, *placeholder[2:]) for user in random.sample(users, 20)]
     train = lines["train"] + lines["prior"][:5]
     return tuple(_dirtied(random, rows, 0.02) for rows in (orders, lines["prior"], train))
 
@@ -186,7 +191,8 @@ def _csv_files(random: Random, entity: Entity, rows: Sequence[tuple]) -> dict[st
     for part, quoting in enumerate([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]):
         columns = random.sample(range(len(entity.schema)), len(entity.schema))
         text = io.StringIO()
-        records = [[row[column] for column in columns] for row in [entity.schema.names, *rows[part::2]]]
+        content = [entity.schema.names, *rows[part::2]]
+        records = [[row[column] for column in columns] for row in content]
         csv.writer(text, quoting=quoting, lineterminator="\n").writerows(records)
         files[f"export {part}/{entity.name}.csv"] = text.getvalue().split("\n")
     return files
@@ -195,7 +201,7 @@ def _csv_files(random: Random, entity: Entity, rows: Sequence[tuple]) -> dict[st
 def _unsound_files() -> dict[str, list[str]]:
     header, name = "order_id,product_id,add_to_cart_order,reordered", f"{TRAIN_LINES.name}.csv"
     numbers = ["x", "1.5", "+1", "1e3", " 1", "1 ", "-", "٣", str(2**63), "9" * 21]
-    order_header = ",".join(ORDERS.schema.names)
+    order_header, gaps = ",".join(ORDERS.schema.names), ["1.", ".5", "NaN"]
     return {
         f"_header only/{name}": [header],
         f"edges=[50%+]/{name}": [header, f'{-(2**63)},"{2**63 - 1}",-0,{"0" * 30}1', "", ",,,"],
@@ -208,7 +214,7 @@ def _unsound_files() -> dict[str, list[str]]:
         f"upper case/{name}": [header.upper(), "1,2,3,0"],
         f"doubled column/{name}": [f"{header},reordered", "1,2,3,0,0"],
         f"open header/{name}": [f'"{header}', "1,2,3,0"],
-        "gaps/orders.csv": [order_header, *(f"1,1,prior,2,0,0,{gap}" for gap in ("1.", ".5", "NaN"))],
+        "gaps/orders.csv": [order_header, *(f"1,1,prior,2,0,0,{gap}" for gap in gaps)],
         "Orders.csv": [order_header],
         "orders.csv.bak": [order_header],
         "notes.csv": ["a,b,c,d", f"1,1.5,,{'9' * 21}", "x,2,,3"],

@@ -11,6 +11,7 @@ from basketry.quality import csv_files, facts, lake
 from basketry.sqltext import load_sql
 from basketry.streaming import arrivals, live_lines, live_orders, trends
 from tests.comparing import assert_matches_sql
+from tests.running import start_cases
 
 STATEMENTS = {
     ingest.ingest_csv_to_lake: "plans/file_verdicts",
@@ -24,6 +25,7 @@ STATEMENTS = {
     ingest.csv_products_to_lake: "plans/ingested_products",
     csv_files.csv_bad_lines: "quality/bad_lines",
     csv_files.csv_infer_types: "quality/inferred_types",
+    load.stage_orders: "plans/staged_orders",
     load.stage_order_lines: "plans/staged_lines",
     load.load_dimensions: "plans/dimension_rows",
     load.load_fact_order: "plans/ranged_orders",
@@ -93,6 +95,8 @@ SKEW_AWARE = [
     dashboard.dash_category_drilldown,
     dashboard.dash_department_time_cube,
     catalog.dim_product_history,
+    lake.dq_repeated_keys,
+    facts.dq_cart_positions,
     facts.dq_reordered_flag,
     shoppers.user_engagement,
     shoppers.user_order_timeline,
@@ -111,13 +115,24 @@ SKEW_AWARE = [
 ]
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, huge_session, messy_shop, small_shop, empty_shop):
+    shops = {"messy": messy_shop, "small": small_shop, "empty": empty_shop, "crowded": messy_shop}
+
+    def compare(job, shop):
+        result = job(huge_session if shop == "crowded" else spark, shops[shop])
+        assert_matches_sql(result, load_sql(STATEMENTS[job]), shops[shop])
+
+    yield from start_cases(request, compare)
+
+
 @pytest.mark.parametrize("job", STATEMENTS)
-@pytest.mark.parametrize("shop", ["messy_shop", "small_shop", "empty_shop"])
-def test_job_agrees_with_its_statement(spark, request, shop, job):
-    folder = request.getfixturevalue(shop)
-    assert_matches_sql(job(spark, folder), load_sql(STATEMENTS[job]), folder)
+@pytest.mark.parametrize("shop", ["messy", "small", "empty"])
+def test_job_agrees_with_its_statement(comparisons, request, shop, job):
+    comparisons[request.node.name].result()
 
 
 @pytest.mark.parametrize("job", SKEW_AWARE)
-def test_plan_for_crowded_keys_gives_the_same_rows(spark, as_if_huge, messy_shop, job):
-    assert_matches_sql(job(spark, messy_shop), load_sql(STATEMENTS[job]), messy_shop)
+@pytest.mark.parametrize("shop", ["crowded"])
+def test_plan_for_crowded_keys_gives_the_same_rows(comparisons, request, shop, job):
+    comparisons[request.node.name].result()
