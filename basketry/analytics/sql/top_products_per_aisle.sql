@@ -1,5 +1,6 @@
 WITH items AS (
-    SELECT DISTINCT order_id, product_id, aisle_id FROM basket_items JOIN products USING (product_id)
+    SELECT DISTINCT order_id, product_id, aisle_id
+    FROM basket_items JOIN products USING (product_id)
 ),
 sales AS (SELECT aisle_id, product_id, count(*) AS orders FROM items GROUP BY ALL),
 aisle_visits AS (SELECT aisle_id, count(DISTINCT order_id) AS visits FROM items GROUP BY ALL)

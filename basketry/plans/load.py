@@ -54,7 +54,7 @@ def load_fact(draft: Draft, lake: Lake, fact: Fact, strict: bool = False) -> Non
 
 
 def stage(draft: Draft, lake: Lake, fact: Fact) -> DataFrame:
-    """Define the fact's staging view over the lake's files, copying nothing, and read it."""
+    """Add the fact's staging view over the lake's files to the release, and return its rows."""
     selects = []
     for source in map(lake.sql, fact.entities):
         columns = lossless_columns(lake.spark.sql(source).schema, fact.schema)

@@ -8,6 +8,7 @@ order is joined or counted again, not even one of the same user or product.
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,14 @@ from basketry.sources.store import Draft
 from basketry.sources.warehouse import Warehouse, read_fact, stored_star
 
 REPORTS = (USER_REPORT, REORDER_REPORT)
+LINE_AMOUNTS = ["line_count", "reordered_sum"]
+
+
+class NamedRows(NamedTuple):
+    """A fact's rows of the orders that the messages name."""
+
+    before: DataFrame
+    after: DataFrame
 
 
 def refresh_reports(
@@ -51,22 +60,22 @@ def refresh_reports(
             raise StaleReportsError(f"rebuild the reports of {warehouse.name} before refreshing")
         named = order_messages.select("order_id").union(line_messages.select("order_id"))
         order_ids = materialize(named.dropna().distinct(), "named_orders")
-        (old_orders, new_orders), (old_lines, new_lines) = in_parallel(
+        orders, lines = in_parallel(
             draft.spark,
             [
                 partial(_correct_fact, draft, FACT_ORDER, order_messages, order_ids),
                 partial(_correct_fact, draft, FACT_LINE, line_messages, order_ids),
             ],
         )
-        gained = purchases(new_orders, new_lines).withColumn("num_order", F.lit(1))
-        lost = purchases(old_orders, old_lines).withColumn("num_order", F.lit(-1))
-        net = add_up([gained, lost], ["product_id", "user_id"], ["num_order"])
-        order_changes = materialize(user_report_rows(net, stored_star(draft)), "order_changes")
+        order_changes, line_changes = in_parallel(
+            draft.spark,
+            [partial(_order_changes, draft, orders, lines), partial(_line_changes, lines)],
+        )
         in_parallel(
             draft.spark,
             [
                 partial(_update_user_report, draft, order_changes),
-                partial(_update_reorder_report, draft, order_changes, old_lines, new_lines),
+                partial(_update_reorder_report, draft, order_changes, line_changes),
             ],
         )
         draft.notes.update(dict.fromkeys(REPORTS, star_fingerprint(draft)))
@@ -80,17 +89,33 @@ def fold_facts(warehouse: Warehouse) -> None:
         draft.notes.update(dict.fromkeys(current, star_fingerprint(draft)))
 
 
-def _correct_fact(
-    draft: Draft, fact: Fact, messages: DataFrame, order_ids: DataFrame
-) -> tuple[DataFrame, DataFrame]:
+def _correct_fact(draft: Draft, fact: Fact, messages: DataFrame, order_ids: DataFrame) -> NamedRows:
     """Apply messages to a fact; return its rows of the given orders before and after."""
     ranges = None
     if fact.range_id == "order_id":
         ranges = partitions_in(order_ids, fact.ranges.column("order_id"))
     named_rows = read_fact(draft, fact, ranges).join(order_ids, "order_id", "left_semi")
-    before = materialize(named_rows, fact.name)
-    corrections = apply_delivery(draft, fact, messages).join(order_ids, "order_id", "left_semi")
-    return before, overlay(before, corrections, fact.key)
+    before, corrections = in_parallel(
+        draft.spark,
+        [lambda: materialize(named_rows, "before"), lambda: apply_delivery(draft, fact, messages)],
+    )
+    after = overlay(before, corrections.join(order_ids, "order_id", "left_semi"), fact.key)
+    return NamedRows(before, materialize(after, "after"))
+
+
+def _order_changes(draft: Draft, orders: NamedRows, lines: NamedRows) -> DataFrame:
+    """Rows of the first report whose ``num_order`` is the amount to add, which may be negative."""
+    gained = purchases(orders.after, lines.after).withColumn("num_order", F.lit(1))
+    lost = purchases(orders.before, lines.before).withColumn("num_order", F.lit(-1))
+    net = add_up([gained, lost], ["product_id", "user_id"], ["num_order"])
+    return materialize(user_report_rows(net, stored_star(draft)), "order_changes")
+
+
+def _line_changes(lines: NamedRows) -> DataFrame:
+    """The amounts to add to each product's line totals."""
+    lost = product_line_totals(lines.before).withColumns({n: -F.col(n) for n in LINE_AMOUNTS})
+    net = add_up([product_line_totals(lines.after), lost], ["product_id"], LINE_AMOUNTS)
+    return materialize(net, "line_changes")
 
 
 def _update_user_report(draft: Draft, order_changes: DataFrame) -> None:
@@ -103,16 +128,11 @@ def _update_user_report(draft: Draft, order_changes: DataFrame) -> None:
     draft.replace_partitions(USER_REPORT, by_user_range(rows), FACT_ORDER.range_column, ranges)
 
 
-def _update_reorder_report(
-    draft: Draft, order_changes: DataFrame, old_lines: DataFrame, new_lines: DataFrame
-) -> None:
-    amounts = ["line_count", "reordered_sum"]
-    added = product_line_totals(new_lines)
-    removed = product_line_totals(old_lines).withColumns({name: -F.col(name) for name in amounts})
-    line_totals = add_up([draft.read(PRODUCT_LINES), added, removed], ["product_id"], amounts)
+def _update_reorder_report(draft: Draft, order_changes: DataFrame, line_changes: DataFrame) -> None:
+    line_totals = add_up([draft.read(PRODUCT_LINES), line_changes], ["product_id"], LINE_AMOUNTS)
     line_totals = draft.replace(PRODUCT_LINES, line_totals)
 
-    products = added.union(removed).select("product_id")
+    products = order_changes.select("product_id").union(line_changes.select("product_id"))
     stored = draft.read(REORDER_REPORT)
     affected = stored.join(products, "product_id", "left_semi")
     counts = add_up(

@@ -29,16 +29,18 @@ USER_REPORT_KEY = ["product_id", *CATALOG_COLUMNS, "user_id"]
 USER_REPORT_COLUMNS = [*USER_REPORT_KEY, "num_order"]
 
 
-def with_catalog(rows: DataFrame, star: Star) -> DataFrame:
-    """Join rows to every distinct name, aisle and department of their product.
+def shelved_products(star: Star) -> DataFrame:
+    """Every distinct name, aisle and department of each product.
 
-    Aisle and department are independent links of the product; lacking either drops the row.
+    Aisle and department are independent links of the product; lacking either drops it.
     """
-    return (
-        rows.join(star.products.distinct(), "product_id")
-        .join(star.aisles.distinct(), "aisle_id")
-        .join(star.departments.distinct(), "department_id")
-    )
+    with_aisles = star.products.join(star.aisles, "aisle_id")
+    return with_aisles.join(star.departments, "department_id").distinct()
+
+
+def with_catalog(rows: DataFrame, star: Star) -> DataFrame:
+    """Join rows to the :func:`shelved_products`, so that they meet the catalog in a single join."""
+    return rows.join(shelved_products(star), "product_id")
 
 
 def user_report(star: Star) -> DataFrame:

@@ -6,6 +6,7 @@ WITH attempts AS (
 )
 SELECT *, bad_rows = 0 AS loaded,
     coalesce(
-        last_value(if(bad_rows = 0, rows_offered, NULL) IGNORE NULLS) OVER (ORDER BY delivery_day), 0
+        last_value(if(bad_rows = 0, rows_offered, NULL) IGNORE NULLS) OVER (ORDER BY delivery_day),
+        0
     ) AS table_rows
 FROM attempts

@@ -11,7 +11,7 @@ from basketry.functions.measures import reorder_rate, share_of_total, total
 from basketry.operators.baskets import with_users
 from basketry.operators.scans import Scan, Scanner, per_group
 from basketry.operators.skew import in_one_shuffle
-from basketry.plans.reports import product_line_totals, with_catalog
+from basketry.plans.reports import product_line_totals, shelved_products
 from basketry.schemas import FACT_LINE, FACT_ORDER, Fact
 from basketry.sources.lake import lake_star
 from basketry.sources.scratch import materialize
@@ -34,7 +34,7 @@ def report_coverage(star: Star) -> DataFrame:
     unknown = materialize(unknown.where("known IS NULL").select("order_id"), "unknown_orders")
     lost = product_line_totals(star.lines.join(unknown, "order_id", "left_semi"))
     listed = star.products.select("product_id").distinct()
-    shelved = with_catalog(listed, star).select("product_id").distinct()
+    shelved = shelved_products(star).select("product_id").distinct()
     products = (
         product_line_totals(star.lines)
         .join(lost.toDF("product_id", "no_order", "lost_repeats"), "product_id", "left")

@@ -12,7 +12,7 @@ from basketry.operators.tables import add_up
 from basketry.schemas import FACT_LINE, LINE_FEED, LINE_SCHEMA, MESSAGE_VERSION
 from basketry.session import in_parallel
 from basketry.sources.store import Draft, TableStore
-from basketry.streaming.runner import DAY, append_unseen, exactly_once, replay
+from basketry.streaming.runner import DAY, append_unseen, exactly_once, replay, updates_exactly_once
 
 LINE_MESSAGES = "line_messages"
 LINE_QUARANTINE = "line_quarantine"
@@ -52,7 +52,7 @@ def track_reorder_percentages(store: TableStore, messages: DataFrame) -> DataStr
     with store.change() as draft:
         draft.declare(SLOT_HISTORY, slots.select(*SLOT, "line").schema)
         draft.declare(LIVE_PERCENTAGES, PERCENTAGE_SCHEMA)
-    return exactly_once(slots, store, _update_percentages).outputMode("update")
+    return updates_exactly_once(slots, store, _update_percentages)
 
 
 def _append_messages(batch: DataFrame, draft: Draft) -> None:

@@ -21,7 +21,7 @@ from basketry.schemas import (
 )
 from basketry.session import in_parallel
 from basketry.sources.store import Draft, Release, TableStore
-from basketry.streaming.runner import DAY, exactly_once, replay
+from basketry.streaming.runner import DAY, exactly_once, replay, updates_exactly_once
 
 LATEST_ORDERS = "user_latest_order"
 SEEN_MESSAGES = "seen_messages"
@@ -52,7 +52,7 @@ def track_latest_orders(store: TableStore, messages: DataFrame) -> DataStreamWri
     )
     with store.change() as draft:
         draft.declare(LATEST_ORDERS, users.schema)
-    return exactly_once(users, store, _upsert_users).outputMode("update")
+    return updates_exactly_once(users, store, _upsert_users)
 
 
 def match_lines_to_orders(

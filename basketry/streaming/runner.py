@@ -24,6 +24,7 @@ from basketry.sources.scratch import cached, scratch_folder
 from basketry.sources.store import Draft, TableStore
 
 T = TypeVar("T")
+BatchStep = Callable[[DataFrame, Draft], None]
 
 DAY = "day"
 LAST_BATCH_NOTE = "last_batch"
@@ -37,9 +38,7 @@ def feed_stream(spark: SparkSession, inbox: str, feed: Feed) -> DataFrame:
     return spark.readStream.schema(feed.schema).options(**options).parquet(inbox)
 
 
-def exactly_once(
-    stream: DataFrame, store: TableStore, apply_batch: Callable[[DataFrame, Draft], None]
-) -> DataStreamWriter:
+def exactly_once(stream: DataFrame, store: TableStore, apply_batch: BatchStep) -> DataStreamWriter:
     """A writer that turns each batch into one release of ``store``.
 
     The batch's number is published together with its effects, so a batch that Spark offers again
@@ -52,16 +51,30 @@ def exactly_once(
             # Upstream state commits only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
             return
-        # Coalescing drops the sort order of an aggregated batch, with which Spark cannot cache it.
-        unordered = batch.coalesce(shuffle_partitions(store.spark))
-        with store.change() as draft, cached(unordered) as rows:
-            apply_batch(rows, draft)
+        with store.change() as draft:
+            apply_batch(batch, draft)
             draft.notes[LAST_BATCH_NOTE] = batch_id
 
     checkpoint = f"{store.root}/_checkpoint"
     return stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
 
 
+def updates_exactly_once(
+    aggregates: DataFrame, store: TableStore, apply_batch: BatchStep
+) -> DataStreamWriter:
+    """:func:`exactly_once` for the changed rows of a streaming aggregation.
+
+    They are cached, so that the state is updated once however often they are read.
+    """
+
+    def apply_cached(batch: DataFrame, draft: Draft) -> None:
+        # Coalescing drops the batch's sort order, with which Spark 4.1 fails to read the cache.
+        with cached(batch.coalesce(shuffle_partitions(store.spark))) as changed:
+            apply_batch(changed, draft)
+
+    return exactly_once(aggregates, store, apply_cached).outputMode("update")
+
+
 def catch_up(writer: DataStreamWriter) -> None:
     """Process everything that has arrived since the last run, then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()
