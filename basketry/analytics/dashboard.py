@@ -186,45 +186,45 @@ def _cube_cells(visits: DataFrame, member: str) -> DataFrame:
 
 
 def dash_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`headline_totals` of a lake."""
+    """The figures atop the dashboard: a lake's orders, users, lines and reorder percentage."""
     return headline_totals(lake_star(spark, data_dir))
 
 
 def dash_orders_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`orders_by_hour` of a lake."""
+    """At what time of day a lake's orders are placed."""
     return orders_by_hour(lake_star(spark, data_dir))
 
 
 def dash_orders_by_dow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`orders_by_weekday` of a lake."""
+    """On which weekdays a lake's orders are placed."""
     return orders_by_weekday(lake_star(spark, data_dir))
 
 
 def dash_orders_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`orders_by_department` of a lake."""
+    """Each department's reach in a lake, in orders and in users."""
     return orders_by_department(lake_star(spark, data_dir))
 
 
 def dash_reorder_rate_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`department_reorder_rates` of a lake."""
+    """Which of a lake's departments live on habit, by their percentage of repeats."""
     return department_reorder_rates(lake_star(spark, data_dir))
 
 
 def dash_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`top_products` of a lake."""
+    """A lake's ten best sellers, each with its reorder percentage."""
     return top_products(lake_star(spark, data_dir))
 
 
 def dash_top_products_per_aisle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`top_products_per_aisle` of a lake."""
+    """The five products that carry each of a lake's aisles."""
     return top_products_per_aisle(lake_star(spark, data_dir))
 
 
 def dash_category_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`category_drilldown` of a lake."""
+    """A lake's counts at every level of the catalog, since distinct counts do not add up."""
     return category_drilldown(lake_star(spark, data_dir))
 
 
 def dash_department_time_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`department_time_cube` of a lake."""
+    """A lake's counts for every setting of the dashboard's three filters, ready to look up."""
     return department_time_cube(lake_star(spark, data_dir))

@@ -108,25 +108,25 @@ def _counted_carts(lines: DataFrame) -> DataFrame:
 
 
 def order_cart_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`cart_sequences` of a lake."""
+    """A lake's carts as lists, in the order in which shoppers filled them."""
     return cart_sequences(lake_star(spark, data_dir))
 
 
 def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`basket_sizes` of a lake."""
+    """The sizes of a lake's baskets, and how many are pure habit or pure novelty."""
     return basket_sizes(lake_star(spark, data_dir))
 
 
 def reorder_rate_by_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`gap_reorder_rates` of a lake."""
+    """Whether a lake's users repeat less after a longer wait."""
     return gap_reorder_rates(lake_star(spark, data_dir))
 
 
 def reorder_rate_by_cart_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`position_reorder_rates` of a lake."""
+    """Whether a lake's users reach for their usual products first."""
     return position_reorder_rates(lake_star(spark, data_dir))
 
 
 def consecutive_basket_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`basket_overlaps` of a lake."""
+    """How much a lake's baskets change from one visit to the next."""
     return basket_overlaps(lake_star(spark, data_dir))

@@ -115,15 +115,15 @@ def _summarize_days(histogram: DataFrame, scanner: Scanner) -> DataFrame:
 
 
 def product_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`buyer_retention` of a lake."""
+    """Which of a lake's products win their buyers back."""
     return buyer_retention(lake_star(spark, data_dir))
 
 
 def product_repurchase_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`repurchase_days` of a lake."""
+    """How long each of a lake's products lasts its buyers, for timing reminders."""
     return repurchase_days(lake_star(spark, data_dir))
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`abc_classes` of a lake."""
+    """A lake's catalog split into best sellers, middle and tail, for planning the range."""
     return abc_classes(lake_star(spark, data_dir))

@@ -138,30 +138,30 @@ def favourite_products(star: Star, size: int = 10) -> DataFrame:
 
 
 def user_first_last_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`first_and_last_orders` of a lake."""
+    """Where each user's history in a lake begins and ends."""
     return first_and_last_orders(lake_star(spark, data_dir))
 
 
 def user_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`engagement_profiles` of a lake."""
+    """How active and how loyal each of a lake's users is."""
     return engagement_profiles(lake_star(spark, data_dir))
 
 
 def user_order_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`order_timelines` of a lake."""
+    """A lake's orders placed in time, by days since their user's first."""
     return order_timelines(lake_star(spark, data_dir))
 
 
 def user_retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`retention_curve` of a lake."""
+    """After how many orders a lake's users stop coming."""
     return retention_curve(lake_star(spark, data_dir))
 
 
 def user_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`product_histories` of a lake."""
+    """The strength of each user's habit with each product in a lake."""
     return product_histories(lake_star(spark, data_dir))
 
 
 def buy_again_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`favourite_products` of a lake."""
+    """The ten products to offer each of a lake's users for buying again."""
     return favourite_products(lake_star(spark, data_dir))

@@ -71,11 +71,11 @@ def _quantiles(measure: str, rows: DataFrame, value: Column) -> DataFrame:
 
 
 def approx_buyers_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`category_buyers` of a lake, through sketches stored in a scratch warehouse."""
+    """Estimated buyers of each part of a lake's catalog, from sketches stored per product."""
     star = lake_star(spark, data_dir)
     return category_buyers(store_buyer_sketches(scratch_warehouse(spark), star), star.products)
 
 
 def approx_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`size_quantiles` of a lake."""
+    """What is typical and what is extreme for a lake's baskets, users and products."""
     return size_quantiles(lake_star(spark, data_dir))

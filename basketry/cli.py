@@ -79,11 +79,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Rows that it returns are shown, and a stream that it returns is started."""
     parser = _parser()
     arguments = vars(parser.parse_args(argv))
-    run, rows, follow = (arguments.pop(name) for name in ("run", "rows", "follow"))
+    run, rows, follow, conf = (arguments.pop(name) for name in ("run", "rows", "follow", "conf"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("basketry").setLevel(logging.INFO)
     try:
-        outcome = run(build_session(), **arguments)
+        outcome = run(build_session(dict(conf)), **arguments)
     except BasketryError as refusal:
         parser.exit(1, f"basketry: {refusal}\n")
     if isinstance(outcome, DataFrame):
@@ -94,12 +94,20 @@ def main(argv: Sequence[str] | None = None) -> None:
         catch_up(outcome)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="basketry", description=__doc__)
     parser.add_argument("--rows", type=int, default=50, help="rows to show (default: %(default)s)")
     parser.add_argument(
         "--follow", action="store_true", help="keep a watch command running once it has caught up"
     )
+    parser.add_argument(
+        "--conf", type=_setting, action="append", default=[], help="a Spark setting, as name=value"
+    )
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for name, (run, arguments) in COMMANDS.items():
         summary = run.__doc__.splitlines()[0]

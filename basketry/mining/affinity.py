@@ -81,16 +81,18 @@ def common_itemsets(star: Star, min_baskets: int = 30, min_support: float = 0.00
     """All sets of products, of any size, that many baskets hold.
 
     Sets grow one product at a time, and within a basket only a set that proved frequent is grown
-    further. Unlike an FP-tree, this holds nothing in a task's memory that grows with the data.
+    further. Equal baskets are grown once. Unlike an FP-tree, this holds nothing in a task's memory
+    that grows with the data.
     """
     all_baskets = _basket_count(star)
     threshold = support_threshold(all_baskets, min_baskets, min_support)
     order_baskets = baskets_of_common_products(star.lines, threshold)
-    occurrences = order_baskets.select("products", F.explode("products").alias("last"))
+    kinds = order_baskets.groupBy(F.sort_array("products").alias("products")).count()
+    occurrences = materialize(kinds, "basket_kinds").withColumn("last", F.explode("products"))
     occurrences = occurrences.withColumn("product_ids", F.array("last"))
     levels = []
     while True:
-        counts = occurrences.groupBy("product_ids").agg(F.count("*").alias("baskets"))
+        counts = occurrences.groupBy("product_ids").agg(F.sum("count").alias("baskets"))
         levels.append(materialize(counts.where(F.col("baskets") >= threshold), "itemsets"))
         # A frequent set of n + 1 products has n + 1 frequent subsets of n.
         if levels[-1].count() <= len(levels):
@@ -100,7 +102,7 @@ def common_itemsets(star: Star, min_baskets: int = 30, min_support: float = 0.00
             .withColumn("next", F.explode("products"))
             .where("next > last")
             .withColumn("product_ids", F.array_append("product_ids", F.col("next")))
-            .selectExpr("products", "next AS last", "product_ids")
+            .selectExpr("products", "count", "next AS last", "product_ids")
         )
     return union_all(levels).select(
         "product_ids",
@@ -115,25 +117,25 @@ def _basket_count(star: Star) -> int:
 
 
 def product_pair_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`pair_rules` of a lake."""
+    """Which product in a lake's baskets makes which other one more likely."""
     return pair_rules(lake_star(spark, data_dir))
 
 
 def bought_together_top(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`closest_partners` of a lake."""
+    """The five products to show beside each of a lake's products."""
     return closest_partners(lake_star(spark, data_dir))
 
 
 def approx_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`common_pairs` of a lake."""
+    """The pairs found in at least one of every 500 of a lake's baskets."""
     return common_pairs(lake_star(spark, data_dir))
 
 
 def product_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`bundles` of a lake."""
+    """The groups of a lake's products that could be sold or shelved as one."""
     return bundles(lake_star(spark, data_dir))
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`common_itemsets` of a lake."""
+    """The combinations of products that recur in a lake's baskets."""
     return common_itemsets(lake_star(spark, data_dir))

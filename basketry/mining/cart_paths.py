@@ -32,10 +32,10 @@ def product_centrality(star: Star) -> DataFrame:
 
 
 def cart_aisle_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`aisle_transitions` of a lake."""
+    """The routes between aisles that a lake's shoppers take, for laying out the shop."""
     return aisle_transitions(lake_star(spark, data_dir))
 
 
 def product_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`product_centrality` of a lake."""
+    """The products that the paths through a lake's carts keep leading to."""
     return product_centrality(lake_star(spark, data_dir))

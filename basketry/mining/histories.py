@@ -132,15 +132,15 @@ def _triples(
 
 
 def product_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`substitutes` of a lake."""
+    """What a lake's users take instead of a product, for when it is out of stock."""
     return substitutes(lake_star(spark, data_dir))
 
 
 def frequent_purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`purchase_sequences` of a lake."""
+    """Which purchases tend to follow which in a lake's order histories."""
     return purchase_sequences(lake_star(spark, data_dir))
 
 
 def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`lookalike_users` of a lake."""
+    """Accounts in a lake that share at least half of their products."""
     return lookalike_users(lake_star(spark, data_dir))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.models.quality import HOLD_OUT_EVERY, report_quality
 from basketry.sources.lake import lake_star
 from basketry.sources.scratch import materialize
 from basketry.sources.warehouse import Warehouse, scratch_warehouse
@@ -13,7 +14,6 @@ from basketry.star import Star
 AISLE_VOTES = "aisle_word_votes"
 AISLE_QUALITY = "aisle_model_quality"
 
-HOLD_OUT_EVERY = 5
 # Votes are whole numbers, so that their sums, and with them ties, do not depend on row order.
 FULL_VOTE = 1_000_000
 
@@ -44,7 +44,7 @@ def suggest_aisles(warehouse: Warehouse, star: Star) -> DataFrame:
             "count(predicted_aisle_id) AS held_out_products",
             "avg(int(predicted_aisle_id = known_aisle_id)) AS accuracy",
         )
-        draft.replace(AISLE_QUALITY, quality)
+        report_quality(draft, AISLE_QUALITY, quality)
     return suggestions
 
 
@@ -76,5 +76,5 @@ def _word_votes(lessons: DataFrame) -> DataFrame:
 
 
 def predict_product_aisle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`suggest_aisles` for a lake, with the model in a scratch warehouse."""
+    """Likely aisles for a lake's products, to bring unshelved ones back into the reports."""
     return suggest_aisles(scratch_warehouse(spark), lake_star(spark, data_dir))

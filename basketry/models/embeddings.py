@@ -54,10 +54,10 @@ def nearest_products(embeddings: DataFrame, size: int = 5) -> DataFrame:
 
 
 def product_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`embed_products` of a lake."""
+    """A vector for each of a lake's products, as input to search and to other models."""
     return embed_products(lake_star(spark, data_dir))
 
 
 def related_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`nearest_products` by the embeddings of a lake."""
+    """For each of a lake's products, the five with the most similar neighbours in carts."""
     return nearest_products(materialize(product_embeddings(spark, data_dir), "embeddings"))

@@ -1,60 +1,97 @@
-"""Shopping missions, such as breakfast or cleaning, found as topics of baskets."""
+"""Shopping missions, such as breakfast or cleaning, found as topics of baskets.
+
+Baskets are too short to learn much from if each may blend many topics, so missions are fitted as
+a mixture of multinomials, in which a basket has one. Both halves of expectation-maximization are a
+join and a sum, and the model is a table like any other. A last pass then lets each product of a
+basket side with the mission that explains it best.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.operators.baskets import baskets
-from basketry.session import shuffle_partitions
+from basketry.operators.baskets import baskets, each_product
+from basketry.operators.factorize import noise_vector, weighted_sums
 from basketry.sources.lake import lake_star
-from basketry.sources.scratch import local_frame, materialize
+from basketry.sources.scratch import cached, materialize
 from basketry.sources.warehouse import Warehouse, scratch_warehouse
 from basketry.star import Star
 
 MISSION_PRODUCTS = "mission_products"
-MIX_SCHEMA = "order_id bigint, topic int, topic_mix array<double>"
 
-UPDATES = 20
-PRODUCTS_SHOWN = 20
+# Missions start nearly alike, so that the baskets rather than the noise pull them apart.
+INITIAL_LOG_LIFT = 0.3
+# The weight that a mission keeps for a single product even if the rest of the basket rules it out.
+SIDE_ERRAND = 0.05
 
 
-def find_missions(warehouse: Warehouse, star: Star, topics: int = 10) -> DataFrame:
-    """Each basket's ``topic_mix`` under latent Dirichlet allocation, and its leading ``topic``.
+def find_missions(warehouse: Warehouse, star: Star, topics: int = 10, passes: int = 8) -> DataFrame:
+    """Each basket's ``topic_mix``, which adds up to 1, and its leading ``topic``.
 
-    The most likely products of each topic are stored in the warehouse, for naming the missions.
+    For naming the missions, the warehouse gets each product's ``probability`` within each topic
+    and its ``lift`` there over the shop as a whole.
     """
-    spark = warehouse.spark
-    documents = baskets(star.lines).select(
-        "order_id", F.sort_array("products").cast("array<string>").alias("products")
-    )
-    # Inference costs far more than reading, so all tasks get a share, in a repeatable order.
-    documents = documents.repartition(shuffle_partitions(spark), "order_id")
-    documents = materialize(documents.sortWithinPartitions("order_id"), "documents")
-    if documents.isEmpty():
-        return local_frame(spark, [], MIX_SCHEMA)
-    vectorizer = CountVectorizer(inputCol="products", outputCol="features").fit(documents)
-    vectors = vectorizer.transform(documents)
-    model = LDA(k=topics, maxIter=UPDATES, subsamplingRate=1 / UPDATES, learningOffset=1.0, seed=0)
-    model = model.fit(vectors)
-
-    vocabulary = [(term, int(product)) for term, product in enumerate(vectorizer.vocabulary)]
-    leading_terms = model.describeTopics(PRODUCTS_SHOWN).selectExpr(
-        "topic", "inline(arrays_zip(termIndices, termWeights)) AS (term, probability)"
+    items = baskets(star.lines).select("order_id", each_product(), F.lit(1).alias("weight"))
+    with cached(items):
+        noise = noise_vector("product_id", topics, INITIAL_LOG_LIFT)
+        model = materialize(items.groupBy("product_id").agg(noise.alias("vector")), "missions")
+        for _ in range(passes):
+            chances = _chances(items, model, topics)
+            sales = weighted_sums(items, chances, "order_id", "product_id", topics)
+            model = _log_lifts(materialize(sales, "missions"), topics)
+        mixes = materialize(_mixes(items, model, topics), "mixes")
+    described = model.selectExpr("*", "posexplode(vector) AS (topic, log_lift)").selectExpr(
+        "topic", "product_id", "share * exp(log_lift) AS probability", "exp(log_lift) AS lift"
     )
-    terms = local_frame(spark, vocabulary, "term int, product_id bigint")
-    described = leading_terms.join(terms, "term")
     with warehouse.change() as draft:
-        draft.replace(MISSION_PRODUCTS, described.select("topic", "product_id", "probability"))
-
-    mixes = model.transform(vectors).withColumn("topic_mix", vector_to_array("topicDistribution"))
+        draft.replace(MISSION_PRODUCTS, described)
     leading_topic = F.array_position("topic_mix", F.array_max("topic_mix")) - 1
     return mixes.select("order_id", leading_topic.cast("int").alias("topic"), "topic_mix")
 
 
+def _chances(items: DataFrame, model: DataFrame, topics: int) -> DataFrame:
+    """Per basket, the ``vector`` of its chances to come from each topic."""
+    evidence = weighted_sums(items, model, "product_id", "order_id", topics)
+    odds = [f"exp(vector[{topic}] - strongest)" for topic in range(topics)]
+    chances = ", ".join(f"{own} / all_odds" for own in odds)
+    return (
+        evidence.withColumn("strongest", F.array_max("vector"))
+        .withColumn("all_odds", F.expr(" + ".join(odds)))
+        .selectExpr("order_id", f"array({chances}) AS vector")
+        .hint("shuffle_hash")
+    )
+
+
+def _mixes(items: DataFrame, model: DataFrame, topics: int) -> DataFrame:
+    """Per basket, the share of its products that each topic accounts for."""
+    chances = _chances(items, model, topics).withColumnRenamed("vector", "chances")
+    odds = [f"(chances[{topic}] + {SIDE_ERRAND}) * exp(vector[{topic}])" for topic in range(topics)]
+    shares = ", ".join(f"avg({own} / all_odds)" for own in odds)
+    return (
+        items.join(chances, "order_id")
+        .join(model, "product_id")
+        .withColumn("all_odds", F.expr(" + ".join(odds)))
+        .groupBy("order_id")
+        .agg(F.expr(f"array({shares}) AS topic_mix"))
+    )
+
+
+def _log_lifts(sales: DataFrame, topics: int) -> DataFrame:
+    """Turn each product's sales per topic into its overall ``share`` and a ``vector`` of log lifts.
+
+    Every topic gets as many imaginary sales as there are products, spread like those of the whole
+    shop, so that a product sold only a few times says little about its basket.
+    """
+    sold = [f"vector[{topic}]" for topic in range(topics)]
+    products, *sizes = sales.selectExpr("count(*)", *(f"nvl(sum({s}), 0)" for s in sold)).first()
+    log_lifts = ", ".join(
+        f"ln(({own} / share + {products}) / {size + products}D)" for own, size in zip(sold, sizes)
+    )
+    shares = sales.withColumn("share", F.expr(" + ".join(sold)) / sum(sizes))
+    return shares.withColumn("vector", F.expr(f"array({log_lifts})"))
+
+
 def basket_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`find_missions` of a lake, with the topics in a scratch warehouse."""
+    """The shopping missions behind a lake's baskets, with the model in a scratch warehouse."""
     return find_missions(scratch_warehouse(spark), lake_star(spark, data_dir))

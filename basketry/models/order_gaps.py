@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.models.linear import fit_weights, linear_score
+from basketry.models.quality import report_quality
 from basketry.schemas import LONGEST_GAP
 from basketry.sources.lake import lake_star
 from basketry.sources.scratch import materialize
@@ -42,7 +43,7 @@ def forecast_gaps(warehouse: Warehouse, star: Star) -> DataFrame:
     )
     with warehouse.change() as draft:
         draft.replace(GAP_MODEL, weights)
-        draft.replace(GAP_QUALITY, quality)
+        report_quality(draft, GAP_QUALITY, quality)
     return forecasts.select("user_id", "order_id", "predicted_days")
 
 
@@ -71,5 +72,5 @@ def _targets_with_rhythm(orders: DataFrame) -> DataFrame:
 
 
 def predict_next_order_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`forecast_gaps` of a lake, with the model in a scratch warehouse."""
+    """When each of a lake's test users will be back, with the model in a scratch warehouse."""
     return forecast_gaps(scratch_warehouse(spark), lake_star(spark, data_dir))

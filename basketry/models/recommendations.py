@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.models.quality import report_quality
 from basketry.operators.baskets import baskets, each_product, with_users
 from basketry.operators.factorize import column_factors, weighted_sums
 from basketry.operators.nearest import best_matches
@@ -49,7 +50,7 @@ def recommend(warehouse: Warehouse, star: Star, size: int = 10, tastes: int = 12
     lists = best_matches(queries, items, size).toDF("user_id", "rank", "product_id", "score")
     lists = materialize(lists, "recommendations")
     with warehouse.change() as draft:
-        draft.replace(RECOMMENDATION_QUALITY, _hit_rates(lists, users, buyers, size))
+        report_quality(draft, RECOMMENDATION_QUALITY, _hit_rates(lists, users, buyers, size))
     return lists
 
 
@@ -96,5 +97,5 @@ def _hit_rates(lists: DataFrame, users: DataFrame, buyers: DataFrame, size: int)
 
 
 def recommend_new_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`recommend` for a lake, stored in a scratch warehouse."""
+    """Ten products for each of a lake's users to discover."""
     return recommend(scratch_warehouse(spark), lake_star(spark, data_dir))

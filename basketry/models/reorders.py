@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketry.models.linear import fit_weights, linear_score
+from basketry.models.quality import HOLD_OUT_EVERY, report_quality
 from basketry.operators.baskets import basket_sequences, baskets, each_product, purchases
 from basketry.operators.tables import union_all
 from basketry.sources.lake import lake_star
@@ -20,7 +21,6 @@ from basketry.star import Star
 REORDER_MODEL = "reorder_model"
 REORDER_QUALITY = "reorder_model_quality"
 
-HOLD_OUT_EVERY = 5
 SCORE_BINS = 10_000
 FEATURES = {
     "times_bought": "ln(times)",
@@ -65,7 +65,7 @@ def train_reorder_model(warehouse: Warehouse, candidates: DataFrame, lines: Data
         weights = fit_weights(lessons, FEATURES, F.col("bought"), "binomial")
         draft.replace(REORDER_MODEL, weights)
         held_out = _with_probability(examples.where("held_out"), weights)
-        return draft.replace(REORDER_QUALITY, _quality(held_out))
+        return report_quality(draft, REORDER_QUALITY, _quality(held_out))
 
 
 def score_reorders(warehouse: Warehouse, candidates: DataFrame) -> DataFrame:
@@ -135,5 +135,5 @@ def _quality(scored: DataFrame) -> DataFrame:
 
 
 def predict_reorders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`forecast_reorders` of a lake, with the model in a scratch warehouse."""
+    """What each of a lake's users will buy again next, with the model in a scratch warehouse."""
     return forecast_reorders(scratch_warehouse(spark), lake_star(spark, data_dir))

@@ -71,5 +71,5 @@ def _assign(points: DataFrame, segments: int, starts: int) -> DataFrame:
 
 
 def segment_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`segment` for a lake, with the profiles in a scratch warehouse."""
+    """A lake's users in eight segments of similar taste, for addressing them as groups."""
     return segment(scratch_warehouse(spark), lake_star(spark, data_dir))

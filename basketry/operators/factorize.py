@@ -26,8 +26,7 @@ def column_factors(entries: DataFrame, rank: int, passes: int = 4, spare: int =
     """
     width = rank + spare
     with cached(entries.repartition("row")) as matrix:
-        noise = ", ".join(f"xxhash64(column, {index}) / 1e19" for index in range(width))
-        basis = matrix.select("column").distinct().selectExpr("column", f"array({noise}) AS vector")
+        basis = matrix.groupBy("column").agg(noise_vector("column", width).alias("vector"))
         for _ in range(passes):
             rows = weighted_sums(matrix, materialize(basis, "basis"), "column", "row", width)
             columns = weighted_sums(matrix, rows.hint("shuffle_hash"), "row", "column", width)
@@ -35,6 +34,12 @@ def column_factors(entries: DataFrame, rank: int, passes: int = 4, spare: int =
     return materialize(basis.withColumn("vector", F.slice("vector", 1, rank)), "factors")
 
 
+def noise_vector(key: str, width: int, spread: float = 1.0) -> Column:
+    """Numbers between ``-spread`` and ``spread`` that look random but depend only on the key."""
+    numbers = ", ".join(f"xxhash64({key}, {index}) * {spread / 2**63}D" for index in range(width))
+    return F.expr(f"array({numbers})")
+
+
 def weighted_sums(
     entries: DataFrame, vectors: DataFrame, source: str, target: str, width: int
 ) -> DataFrame:

@@ -52,7 +52,7 @@ def baskets_of_common_products(lines: DataFrame, min_baskets: int) -> DataFrame:
     """Baskets without the products that have too few lines to be in ``min_baskets`` of them."""
     common = lines.groupBy("product_id").count().where(F.col("count") >= min_baskets)
     common = materialize(common.select("product_id"), "common_products")
-    return materialize(baskets(lines.join(common, "product_id", "left_semi")), "baskets")
+    return baskets(lines.join(common, "product_id", "left_semi"))
 
 
 def shared_baskets(lines: DataFrame, min_baskets: int, giant_size: int = GIANT_BASKET) -> DataFrame:
@@ -60,7 +60,7 @@ def shared_baskets(lines: DataFrame, min_baskets: int, giant_size: int = GIANT_B
 
     ``baskets`` is the exact number they share; ``baskets_a`` and ``baskets_b`` hold each of them.
     """
-    order_baskets = baskets_of_common_products(lines, min_baskets)
+    order_baskets = materialize(baskets_of_common_products(lines, min_baskets), "baskets")
     # With fewer than min_baskets set aside, any pair that counts also occurs in another basket.
     giants = _largest_orders(order_baskets, giant_size, min(min_baskets - 1, MOST_GIANTS_SET_ASIDE))
     is_giant = F.col("order_id").isin(giants)
@@ -89,8 +89,10 @@ def _count_stripes(basket_tiles: DataFrame) -> DataFrame:
 
     def stripes_of(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows, columns = batch["tile_rows"], batch["tile_columns"]
+        # Small codes stand in for the ids, so that a pair fits one 64-bit number.
         coded = pa.concat_arrays([rows.flatten(), columns.flatten()]).dictionary_encode()
         products, codes = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
+        # Each row meets each column of its tile; the columns' codes follow those of all rows.
         tile_of_row = rows.value_parent_indices().to_numpy()
         widths = columns.value_lengths().to_numpy()
         cells = widths[tile_of_row]
@@ -99,6 +101,7 @@ def _count_stripes(basket_tiles: DataFrame) -> DataFrame:
         b = codes[np.arange(len(a)) + np.repeat(shifts, cells)]
         ids = products.to_numpy()
         met, meetings = np.unique((a << 32 | b)[ids[a] < ids[b]], return_counts=True)
+        # The pairs come back sorted, so those of one product lie side by side.
         starts = np.flatnonzero(np.diff(met >> 32, prepend=-1))
         offsets = np.append(starts, len(met)).astype(np.int32)
         return pa.record_batch(

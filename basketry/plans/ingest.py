@@ -6,6 +6,7 @@ read twice and never shuffled: once to judge them, once to convert the sound one
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -33,6 +34,8 @@ from basketry.sources.lake import Lake, raw_zone
 from basketry.sources.landing import Landing, entity_of, widest_kinds
 from basketry.sources.scratch import materialize, scratch_folder
 
+logger = logging.getLogger(__name__)
+
 INGEST_REPORT = "ingest_report"
 REPORT_SCHEMA = "file_name string, entity string, status string, rows_loaded bigint"
 COULD_BE_HEADER = r'\A[a-z_",]++\z'
@@ -63,7 +66,11 @@ def convert_files(
     verdicts = materialize(_judge_files(landing, entities), "verdicts")
     tables = {entity.name: _records(landing, verdicts, entity) for entity in entities}
     tables[INGEST_REPORT] = verdicts.drop("header", "paths")
-    in_parallel(verdicts.sparkSession, [partial(store, *table) for table in tables.items()])
+    writes = [partial(store, *table) for table in tables.items()]
+    count_refused = verdicts.where("status != 'loaded'").count
+    refused, *_ = in_parallel(verdicts.sparkSession, [count_refused, *writes])
+    if refused:
+        logger.warning("%s files were refused; the table %s says why", refused, INGEST_REPORT)
 
 
 def _judge_files(landing: Landing, entities: Sequence[Entity]) -> DataFrame:

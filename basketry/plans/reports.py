@@ -168,12 +168,12 @@ def _orders_per_product_and_user(star: Star) -> DataFrame:
 
 
 def rpt_order_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`user_report` of a lake."""
+    """The first report on a lake: who bought what, and in how many orders."""
     return user_report(lake_star(spark, data_dir))
 
 
 def rpt_reordered_percentage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`reorder_report` of a lake."""
+    """The second report on a lake: which products keep being bought again."""
     return reorder_report(lake_star(spark, data_dir))
 
 
@@ -183,7 +183,7 @@ def build_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_lines_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`wide_lines` of a lake, stored in a scratch warehouse and read back."""
+    """A lake's star schema as one stored table, for ad hoc questions without joins."""
     warehouse = scratch_warehouse(spark)
     store_wide_lines(warehouse, lake_star(spark, data_dir))
     return warehouse.read(WIDE_LINES)

@@ -112,11 +112,11 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 
 def csv_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`bad_lines` of a snapshot's archived files, through a scratch quarantine folder."""
+    """The lines to repair in a snapshot's archived files, kept in a scratch quarantine."""
     lines = read_archives(spark, data_dir, ORDER_ARCHIVE, CATALOG_ARCHIVE)
     return quarantine_bad_lines(lines, scratch_folder(spark, "quarantine"))
 
 
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`inferred_types` of a snapshot's archived files."""
+    """The column types in each of a snapshot's archived files, to compare before a load."""
     return inferred_types(read_archives(spark, data_dir, ORDER_ARCHIVE, CATALOG_ARCHIVE))

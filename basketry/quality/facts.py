@@ -155,30 +155,30 @@ def _numbering_faults(group: str, number: str, holder: str, rows: DataFrame) ->
 
 
 def fact_range_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`range_stats` of a lake."""
+    """How evenly a lake's facts would fill their partitions."""
     return range_stats(lake_star(spark, data_dir))
 
 
 def dq_report_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`report_coverage` of a lake."""
+    """How many of each product's lines in a lake the order counts leave out, and why."""
     return report_coverage(lake_star(spark, data_dir))
 
 
 def dq_order_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`broken_order_sequences` of a lake."""
+    """A lake's users whose order history cannot be right as it stands."""
     return broken_order_sequences(lake_star(spark, data_dir))
 
 
 def dq_cart_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`broken_carts` of a lake."""
+    """A lake's orders whose cart has lost, doubled or invalid positions."""
     return broken_carts(lake_star(spark, data_dir))
 
 
 def dq_reordered_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`wrong_reorder_flags` of a lake."""
+    """A lake's purchases whose flag would mislead the reorder report."""
     return wrong_reorder_flags(lake_star(spark, data_dir))
 
 
 def dq_aisle_departments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`split_aisles` of a lake."""
+    """A lake's aisles that straddle departments, and the sales that this affects."""
     return split_aisles(lake_star(spark, data_dir))

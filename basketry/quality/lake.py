@@ -180,20 +180,20 @@ def _check_line_files(lake: Lake) -> DataFrame:
 
 
 def dq_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`column_profile` of a lake."""
+    """A first look at every column of a lake, which tells whether a strict load would pass."""
     return column_profile(Lake(spark, data_dir))
 
 
 def dq_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`repeated_keys` of a lake."""
+    """A lake's keys that are not unique, and whether their rows agree."""
     return repeated_keys(Lake(spark, data_dir))
 
 
 def dq_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`orphan_keys` of a lake."""
+    """A lake's references that lead nowhere, whose rows the reports lose."""
     return orphan_keys(Lake(spark, data_dir))
 
 
 def dq_value_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`value_rules` of a lake."""
+    """How many of a lake's values have the right type but cannot be true."""
     return value_rules(Lake(spark, data_dir))

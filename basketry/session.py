@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import SparkConf, SparkContext, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
@@ -14,7 +14,7 @@ T = TypeVar("T")
 GROUP_LIMIT_SETTING = "spark.basketry.groupRowLimit"
 DEFAULT_GROUP_LIMIT = 100_000
 
-# No result depends on these, and the cluster's own settings take precedence.
+# No result depends on these; they only make the jobs faster or lighter on memory.
 DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -27,15 +27,10 @@ DEFAULT_SETTINGS = {
 }
 
 
-def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The running session, or a new one with ``settings`` over spark-submit's over the defaults."""
-    if running := SparkSession.getActiveSession():
-        return running
-    conf = SparkConf().setAll((settings or {}).items())
-    # Only a started gateway knows what spark-submit and spark-defaults.conf have set.
-    SparkContext._ensure_initialized(conf=conf)
-    chosen = {**DEFAULT_SETTINGS, **dict(SparkConf().getAll()), **(settings or {})}
-    return SparkSession.builder.config(map=chosen).appName("basketry").getOrCreate()
+def build_session(settings: Mapping[str, str]) -> SparkSession:
+    """The running session as it is, or a new one with ``settings`` over the defaults."""
+    builder = SparkSession.builder.appName("basketry").config(map={**DEFAULT_SETTINGS, **settings})
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def group_limit(spark: SparkSession) -> int:

@@ -49,7 +49,7 @@ def ingest_arrivals(spark: SparkSession, landing_folder: str, lake_folder: str)
             present = [e for e in ENTITIES if any(p.endswith(f"/{e.name}.csv") for p in paths)]
             convert_files(Landing(spark, landing_folder, paths), present, draft.append)
 
-    return exactly_once(arrivals, zone, append_files)
+    return exactly_once("arrivals", arrivals, zone, append_files)
 
 
 def arrival_summary(spark: SparkSession, lake_folder: str) -> DataFrame:

@@ -33,7 +33,7 @@ def store_line_messages(store: TableStore, messages: DataFrame) -> DataStreamWri
     """
     with store.change() as draft:
         draft.declare(LINE_MESSAGES, messages.select(MESSAGE_COLUMNS).schema)
-    return exactly_once(messages, store, _append_messages)
+    return exactly_once(LINE_MESSAGES, messages, store, _append_messages)
 
 
 def track_reorder_percentages(store: TableStore, messages: DataFrame) -> DataStreamWriter:
@@ -52,7 +52,7 @@ def track_reorder_percentages(store: TableStore, messages: DataFrame) -> DataStr
     with store.change() as draft:
         draft.declare(SLOT_HISTORY, slots.select(*SLOT, "line").schema)
         draft.declare(LIVE_PERCENTAGES, PERCENTAGE_SCHEMA)
-    return updates_exactly_once(slots, store, _update_percentages)
+    return updates_exactly_once(LIVE_PERCENTAGES, slots, store, _update_percentages)
 
 
 def _append_messages(batch: DataFrame, draft: Draft) -> None:

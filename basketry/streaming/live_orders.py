@@ -52,7 +52,7 @@ def track_latest_orders(store: TableStore, messages: DataFrame) -> DataStreamWri
     )
     with store.change() as draft:
         draft.declare(LATEST_ORDERS, users.schema)
-    return updates_exactly_once(users, store, _upsert_users)
+    return updates_exactly_once(LATEST_ORDERS, users, store, _upsert_users)
 
 
 def match_lines_to_orders(
@@ -74,7 +74,7 @@ def match_lines_to_orders(
         draft.declare(SEEN_MESSAGES, messages.schema)
         draft.declare(MATCHED_LINES, messages.select(MATCH_COLUMNS).schema)
         draft.declare(UNMATCHED_LINES, messages.select(*UNMATCHED_COLUMNS, DAY).schema)
-    return exactly_once(messages, store, _match_batch)
+    return exactly_once(MATCHED_LINES, messages, store, _match_batch)
 
 
 def line_matches(release: Release) -> DataFrame:

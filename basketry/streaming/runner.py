@@ -27,7 +27,6 @@ T = TypeVar("T")
 BatchStep = Callable[[DataFrame, Draft], None]
 
 DAY = "day"
-LAST_BATCH_NOTE = "last_batch"
 MOST_BYTES_PER_BATCH = 256 * 2**30
 REPLAY_WAVES = 3
 
@@ -38,29 +37,32 @@ def feed_stream(spark: SparkSession, inbox: str, feed: Feed) -> DataFrame:
     return spark.readStream.schema(feed.schema).options(**options).parquet(inbox)
 
 
-def exactly_once(stream: DataFrame, store: TableStore, apply_batch: BatchStep) -> DataStreamWriter:
+def exactly_once(
+    job: str, stream: DataFrame, store: TableStore, apply_batch: BatchStep
+) -> DataStreamWriter:
     """A writer that turns each batch into one release of ``store``.
 
     The batch's number is published together with its effects, so a batch that Spark offers again
-    after a crash is recognized and skipped. The checkpoint lies inside the store, because neither
-    makes sense without the other.
+    after a crash is recognized and skipped. The ``job``'s checkpoint lies inside the store, because
+    neither makes sense without the other.
     """
+    last_batch = f"last_batch_of_{job}"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= store.latest().notes.get(LAST_BATCH_NOTE, -1):
+        if batch_id <= store.latest().notes.get(last_batch, -1):
             # Upstream state commits only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
             return
         with store.change() as draft:
             apply_batch(batch, draft)
-            draft.notes[LAST_BATCH_NOTE] = batch_id
+            draft.notes[last_batch] = batch_id
 
-    checkpoint = f"{store.root}/_checkpoint"
+    checkpoint = f"{store.root}/_checkpoints/{job}"
     return stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
 
 
 def updates_exactly_once(
-    aggregates: DataFrame, store: TableStore, apply_batch: BatchStep
+    job: str, aggregates: DataFrame, store: TableStore, apply_batch: BatchStep
 ) -> DataStreamWriter:
     """:func:`exactly_once` for the changed rows of a streaming aggregation.
 
@@ -72,7 +74,7 @@ def updates_exactly_once(
         with cached(batch.coalesce(shuffle_partitions(store.spark))) as changed:
             apply_batch(changed, draft)
 
-    return exactly_once(aggregates, store, apply_cached).outputMode("update")
+    return exactly_once(job, aggregates, store, apply_cached).outputMode("update")
 
 
 def catch_up(writer: DataStreamWriter) -> None:

@@ -17,7 +17,6 @@ from basketry.streaming.runner import append_unseen, exactly_once, replay
 
 HOURLY_ORDERS = "hourly_orders"
 DEPARTMENT_DEMAND = "department_demand"
-COUNTED_IDS = "counted_ids"
 
 
 def track_hourly_orders(store: TableStore, messages: DataFrame) -> DataStreamWriter:
@@ -65,10 +64,11 @@ def _track_distinct_ids(
         draft.declare(table, sightings.groupBy(cell).agg(*counts).schema)
 
     def count_new_ids(batch: DataFrame, draft: Draft) -> None:
-        gains = append_unseen(draft, COUNTED_IDS, batch, "window_start").groupBy(cell).agg(*counts)
+        unseen = append_unseen(draft, f"{table}_counted_ids", batch, "window_start")
+        gains = unseen.groupBy(cell).agg(*counts)
         draft.replace(table, add_up([draft.read(table), gains], cell, list(measures)))
 
-    return exactly_once(sightings.where("id IS NOT NULL"), store, count_new_ids)
+    return exactly_once(table, sightings.where("id IS NOT NULL"), store, count_new_ids)
 
 
 def stream_hourly_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import filterfalse, islice
 from random import Random
 
 import numpy as np
@@ -110,13 +111,14 @@ def recommendations_beat_best_sellers(warehouse, star, shop):
     assert lists.keys() == {user for user, owned in prior.items() if len(owned) < len(buyers)}
     hits, plain_hits = [], []
     for user, listed in lists.items():
-        lacking = [product for product in best_sellers if product not in prior[user]]
-        assert list(listed["rank"]) == list(range(1, min(10, len(lacking)) + 1))
-        assert listed.product_id.is_unique and set(listed.product_id) <= set(lacking)
+        plain_list = list(islice(filterfalse(prior[user].__contains__, best_sellers), 10))
+        assert list(listed["rank"]) == list(range(1, len(plain_list) + 1))
+        assert listed.product_id.is_unique and prior[user].isdisjoint(listed.product_id)
+        assert all((product,) in buyers for product in listed.product_id)
         assert listed.score.is_monotonic_decreasing and np.isfinite(listed.score).all()
         if discoveries := train.get(user, set()) - prior[user]:
             hits.append(not discoveries.isdisjoint(listed.product_id))
-            plain_hits.append(not discoveries.isdisjoint(lacking[:10]))
+            plain_hits.append(not discoveries.isdisjoint(plain_list))
     if len(hits) >= 500:
         assert sum(hits) > sum(plain_hits)
         expected = (len(hits), np.mean(hits), np.mean(plain_hits))
@@ -255,8 +257,12 @@ def three_missions(spark, tmp_path_factory):
 
 
 def test_planted_missions_are_recovered(warehouse, three_missions):
-    mixes = find_missions(warehouse, three_missions, topics=3)
-    groups = mixes.selectExpr("topic", "order_id % 3").distinct()
+    two_errands = warehouse.spark.range(4, 14).selectExpr("-1L", "id", "id", "0L")
+    star = altered(three_missions, fact_order_product=three_missions.lines.union(two_errands))
+    mixes = find_missions(warehouse, star, topics=3)
+    blend = mixes.where("order_id = -1").first().topic_mix
+    assert sorted(blend) == pytest.approx([0, 0.4, 0.6], abs=0.1)
+    groups = mixes.where("order_id >= 0").selectExpr("topic", "order_id % 3").distinct()
     assert sorted(topic for topic, _ in groups.collect()) == [0, 1, 2]
     typical = warehouse.read(MISSION_PRODUCTS).where("probability > 0.03")
     assert bag(typical.selectExpr("topic", "product_id DIV 10")) == dict.fromkeys(bag(groups), 10)
