@@ -9,11 +9,12 @@ from basketry.operators.baskets import (
     basket_sequence,
     baskets,
     each_product,
-    order_timeline,
+    on_timeline,
+    order_timing,
     orders_per_product,
+    with_users,
 )
 from basketry.operators.scans import Scan, Scanner, per_group, whole_table_scanner
-from basketry.operators.skew import crowded_keys, salted_join
 from basketry.sources.lake import lake_star
 from basketry.sources.scratch import materialize
 from basketry.star import Star
@@ -58,9 +59,8 @@ def repurchase_days(star: Star) -> DataFrame:
     """The mean and exact median of the days between a user's successive purchases of a product."""
 
     def intervals(orders: DataFrame, scanner: Scanner) -> DataFrame:
-        timeline = order_timeline(orders, scanner)
-        crowded = crowded_keys(orders, "order_id")
-        bought = salted_join(timeline, baskets(star.lines), "order_id", crowded).select(
+        owned = with_users(baskets(star.lines), orders, *order_timing(), how="left")
+        bought = on_timeline(owned, scanner).select(
             "user_id", "position", F.col("days_since_first").alias("day"), each_product()
         )
         last_time = Scan(["user_id", "product_id"], ["position"], previous={"before": F.col("day")})

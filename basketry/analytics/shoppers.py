@@ -10,7 +10,8 @@ from basketry.operators.baskets import (
     basket_sequence,
     baskets,
     each_product,
-    order_timeline,
+    on_timeline,
+    order_timing,
     purchases,
     with_users,
 )
@@ -74,7 +75,11 @@ def engagement_profiles(star: Star) -> DataFrame:
 
 def order_timelines(star: Star) -> DataFrame:
     """A time axis, which the source lacks: the days from each user's first order to every other."""
-    return per_group(star.orders, "user_id", order_timeline).select(
+
+    def timelines(orders: DataFrame, scanner: Scanner) -> DataFrame:
+        return on_timeline(orders.groupBy("user_id", "order_id").agg(*order_timing()), scanner)
+
+    return per_group(star.orders, "user_id", timelines).select(
         "user_id", "order_id", "order_number", "position", "gap_days", "days_since_first"
     )
 

@@ -47,15 +47,10 @@ def purchase_sequences(star: Star, min_users: int = 10, min_support: float = 0.0
     No user's history is gathered anywhere. Whether a comes before b depends only on the first
     order with a and the last with b, so a user shrinks to one such span per frequent product.
     """
-    order_baskets = materialize(baskets(star.lines), "baskets")
-    spans = (
-        _timed_purchases(star.orders, order_baskets)
-        .groupBy("user_id", "product_id")
-        .agg(F.min("order_number").alias("first"), F.max("order_number").alias("last"))
-    )
-    spans = materialize(spans, "spans")
-    buyers = spans.select("user_id").distinct().count()
+    owned = materialize(with_users(baskets(star.lines), star.orders, by=["order_number"]), "owned")
+    buyers = owned.select("user_id").distinct().count()
     threshold = support_threshold(buyers, min_users, min_support)
+    spans = materialize(_spans(owned, threshold), "spans")
 
     def frequent(one_per_user: DataFrame) -> DataFrame:
         counts = one_per_user.groupBy(one_per_user.columns).agg(F.count("*").alias("users"))
@@ -77,11 +72,11 @@ def purchase_sequences(star: Star, min_users: int = 10, min_support: float = 0.0
     pairs = frequent(in_order.selectExpr("a.product_id AS a", "b.product_id AS b"))
     pairs = materialize(pairs, "frequent_pairs")
 
-    def triples_of(orders: DataFrame, scanner: Scanner) -> DataFrame:
-        middles = _timed_purchases(orders, order_baskets).join(products, "product_id", "left_semi")
+    def triples_of(some: DataFrame, scanner: Scanner) -> DataFrame:
+        middles = _timed_purchases(some).join(products, "product_id", "left_semi")
         return _triples(middles, profiles, pairs.select("a", "b"), scanner)
 
-    triples = frequent(per_group(star.orders, "user_id", triples_of))
+    triples = frequent(per_group(owned, "user_id", triples_of))
     lists = pairs.selectExpr("array(a, b) AS product_ids", "users").unionByName(
         triples.selectExpr("array(a, b, c) AS product_ids", "users")
     )
@@ -99,9 +94,19 @@ def lookalike_users(star: Star, min_products: int = 10, min_jaccard: float = 0.5
     return similar_sets(assortments, min_jaccard).toDF("user_a", "user_b", "shared", "jaccard")
 
 
-def _timed_purchases(orders: DataFrame, order_baskets: DataFrame) -> DataFrame:
-    owned = with_users(order_baskets, orders, by=["order_number"])
-    return owned.select("user_id", "order_number", "order_id", each_product())
+def _timed_purchases(owned_baskets: DataFrame) -> DataFrame:
+    return owned_baskets.select("user_id", "order_number", "order_id", each_product())
+
+
+def _spans(owned_baskets: DataFrame, min_purchases: int) -> DataFrame:
+    """Each user's ``first`` and ``last`` order number with each product that sells often enough."""
+    bought = _timed_purchases(owned_baskets)
+    selling = bought.groupBy("product_id").count().where(F.col("count") >= min_purchases)
+    return (
+        bought.join(materialize(selling, "selling_products"), "product_id", "left_semi")
+        .groupBy("user_id", "product_id")
+        .agg(F.min("order_number").alias("first"), F.max("order_number").alias("last"))
+    )
 
 
 def _triples(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators.baskets import baskets, each_product
 from basketry.operators.factorize import noise_vector, weighted_sums
+from basketry.session import tasks_for
 from basketry.sources.lake import lake_star
 from basketry.sources.scratch import cached, materialize
 from basketry.sources.warehouse import Warehouse, scratch_warehouse
@@ -32,7 +33,9 @@ def find_missions(warehouse: Warehouse, star: Star, topics: int = 10, passes: in
     For naming the missions, the warehouse gets each product's ``probability`` within each topic
     and its ``lift`` there over the shop as a whole.
     """
-    items = baskets(star.lines).select("order_id", each_product(), F.lit(1).alias("weight"))
+    tasks = tasks_for(warehouse.spark, star.lines.count())
+    order_baskets = baskets(star.lines).repartition(tasks, "order_id")
+    items = order_baskets.select("order_id", each_product(), F.lit(1).alias("weight"))
     with cached(items):
         noise = noise_vector("product_id", topics, INITIAL_LOG_LIFT)
         model = materialize(items.groupBy("product_id").agg(noise.alias("vector")), "missions")

@@ -80,16 +80,18 @@ def basket_sequences(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return per_group(orders, "user_id", lambda some, scanner: basket_sequence(some, lines, scanner))
 
 
-def order_timeline(orders: DataFrame, scanner: Scanner) -> DataFrame:
-    """Each user's distinct orders with their ``position``, ``gap_days`` and ``days_since_first``.
+def order_timing() -> list[Column]:
+    """Aggregates ``order_number`` and ``gap_days`` over the rows of one user and order."""
+    return [F.min("order_number").alias("order_number"), F.max(usable_gap()).alias("gap_days")]
+
+
+def on_timeline(timed_orders: DataFrame, scanner: Scanner) -> DataFrame:
+    """Add ``position`` and ``days_since_first`` to distinct orders with an :func:`order_timing`.
 
     The gap of a user's first known order leads back to nothing known, so it does not count.
     """
-    distinct_orders = orders.groupBy("user_id", "order_id").agg(
-        F.min("order_number").alias("order_number"), F.max(usable_gap()).alias("gap_days")
-    )
     keys, order = ["user_id"], ["order_number", "order_id"]
-    numbered = scanner(distinct_orders, Scan(keys, order, running={"position": F.lit(1)}))
+    numbered = scanner(timed_orders, Scan(keys, order, running={"position": F.lit(1)}))
     waited = F.coalesce(F.when(F.col("position") > 1, F.col("gap_days")), F.lit(0.0))
     return scanner(numbered, Scan(keys, order, running={"days_since_first": waited}))
 

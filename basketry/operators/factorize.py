@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketry.session import tasks_for
 from basketry.sources.scratch import cached, materialize
 
 # Directions whose weight is below this part of the largest are numerical noise.
@@ -24,8 +25,8 @@ def column_factors(entries: DataFrame, rank: int, passes: int = 4, spare: int =
     ``entries`` has ``row``, ``column`` and ``weight``. The directions are orthonormal, or zero
     where the matrix has fewer than ``rank``. ``spare`` extra ones speed up convergence.
     """
-    width = rank + spare
-    with cached(entries.repartition("row")) as matrix:
+    width, tasks = rank + spare, tasks_for(entries.sparkSession, entries.count())
+    with cached(entries.repartition(tasks, "row")) as matrix:
         basis = matrix.groupBy("column").agg(noise_vector("column", width).alias("vector"))
         for _ in range(passes):
             rows = weighted_sums(matrix, materialize(basis, "basis"), "column", "row", width)

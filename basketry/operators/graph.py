@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from basketry.functions.measures import total
 from basketry.operators.tables import union_all
+from basketry.session import shuffle_partitions, tasks_for
 from basketry.sources.scratch import cached, materialize
 
 STEPS_BETWEEN_CHECKS = 5
+# The scores of this many nodes take about 25 MB.
+MOST_NODES_TO_BROADCAST = 500_000
 
 
 def pagerank(
@@ -21,29 +24,37 @@ def pagerank(
 
     From a node without outgoing ``weight`` the walker always jumps. Scores add up to 1.
     """
-    edges = materialize(edges, "edges")
-    outflow = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("outflow"))
-    nodes = materialize(nodes.join(outflow, "node", "left"), "nodes")
+    spark, edges = edges.sparkSession, materialize(edges, "edges")
+    leaving = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
+    nodes = materialize(nodes.toDF("source").join(leaving, "source", "left"), "nodes")
     node_count, linked = nodes.agg(F.count("*"), F.count("outflow")).first()
-    scores = nodes.select("node", F.try_divide(F.lit(1), F.lit(node_count)).alias("score"))
+    scores = nodes.selectExpr("source AS node", f"try_divide(1D, {node_count}) AS score")
     if not linked:
         return scores
+    pull = (damping * F.col("weight") / F.col("outflow")).alias("pull")
+    followed = edges.join(nodes, "source").select("source", "target", pull)
+    # A link without pull from each node to itself carries its own figures through a step.
+    links = union_all([followed, nodes.selectExpr("*", "source AS target", "0D AS pull")])
+    if node_count <= MOST_NODES_TO_BROADCAST:
+        join, links = "broadcast", links.repartition(tasks_for(spark, edges.count()), "target")
+    else:
+        join, links = "shuffle_hash", links.repartition(shuffle_partitions(spark), "source")
+
     # A score can still drift by its last relative change times the mean length of the walks that
     # end in its node, and this bounds that length.
     longest_mean_walk = (math.log(node_count / (1 - damping)) + 2) / (1 - damping)
-    links = edges.withColumnRenamed("source", "node").join(nodes, "node")
-    links = links.selectExpr("node", "target", f"{damping}D * weight / outflow AS pull")
-    linked_mass, mass, drift = linked / node_count, 1.0, math.inf
-    with cached(links.repartition("node")) as links:
-        while drift > tolerance / 2:
+    linked_mass, mass, change = linked / node_count, 1.0, math.inf
+    with cached(links):
+        while change * longest_mean_walk > tolerance / 2:
             jump = (mass - damping * linked_mass) / node_count
-            scores = materialize(_walk(scores, links, nodes, jump), "scores")
+            for _ in range(STEPS_BETWEEN_CHECKS):
+                scores = _step(scores.selectExpr("node AS source", "score").hint(join), links, jump)
+            scores = materialize(scores, "scores")
             mass, linked_mass, change = scores.agg(
                 F.sum("score"),
                 total(F.when(F.col("outflow").isNotNull(), F.col("score"))),
                 F.max(F.abs(F.col("previous") / F.col("score") - 1)),
             ).first()
-            drift = change * longest_mean_walk
     return scores.select("node", (F.col("score") / mass).alias("score"))
 
 
@@ -63,19 +74,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.unionByName(roots).withColumnRenamed("parent", "component")
 
 
-def _walk(scores: DataFrame, links: DataFrame, nodes: DataFrame, jump: float) -> DataFrame:
-    """The scores a few steps on, beside the ``previous`` ones from one step before that."""
-    jumps = nodes.withColumn("score", F.lit(jump))
-
-    def arrivals(current: DataFrame) -> DataFrame:
-        followed = links.join(current.select("node", "score").hint("shuffle_hash"), "node")
-        return union_all([followed.selectExpr("target AS node", "pull * score AS score"), jumps])
-
-    for _ in range(STEPS_BETWEEN_CHECKS - 1):
-        scores = arrivals(scores).groupBy("node").agg(F.sum("score").alias("score"))
-    last_step = union_all([arrivals(scores), scores.withColumnRenamed("score", "previous")])
-    sums = [F.sum(name).alias(name) for name in ("score", "previous", "outflow")]
-    return last_step.groupBy("node").agg(*sums)
+def _step(source_scores: DataFrame, links: DataFrame, jump: float) -> DataFrame:
+    """Each node's next ``score``, beside its ``previous`` one and its ``outflow``."""
+    arrivals = links.join(source_scores, "source").groupBy(F.col("target").alias("node"))
+    return arrivals.agg(
+        F.expr(f"{jump}D + sum(pull * score) AS score"),
+        F.expr("max(if(source = target, score, NULL)) AS previous"),
+        F.expr("max(outflow) AS outflow"),
+    )
 
 
 def _large_star(links: DataFrame) -> DataFrame:

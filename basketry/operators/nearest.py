@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from basketry.operators.tables import top_per_group
 
 MATCH_SCHEMA = "id bigint, rank int, item bigint, score double"
-# The most vectors that one task, or the driver, holds at a time.
+# The most vectors that are broadcast, or that one task holds at a time.
 VECTORS_PER_SHARD = 200_000
 ITEMS_PER_STEP = 256
 

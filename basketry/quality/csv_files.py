@@ -83,7 +83,8 @@ def inferred_types(lines: DataFrame) -> DataFrame:
         .withColumn("shape", record_shape(line))
         .where(F.size("shape") == F.col("width"))
     )
-    kinds = shapes.select("file_name", "values", F.posexplode("shape").alias("index", "kind"))
+    # From an inner explode, Spark would infer a filter that parses every line before the grouping.
+    kinds = shapes.select("file_name", "values", F.posexplode_outer("shape").alias("index", "kind"))
     columns = headers.select("file_name", F.posexplode("columns").alias("index", "column_name"))
     widest = F.coalesce(F.max("kind"), F.lit(Kind.EMPTY.value))
     is_empty = F.col("kind") == Kind.EMPTY.value

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from basketry.functions.measures import reorder_rate, share_of_total, total
 from basketry.operators.baskets import with_users
-from basketry.operators.scans import Scan, Scanner, per_group
-from basketry.operators.skew import in_one_shuffle
+from basketry.operators.scans import Scan, block_scan, window_scan
+from basketry.operators.skew import by_group_size, in_one_shuffle
 from basketry.plans.reports import product_line_totals, shelved_products
 from basketry.schemas import FACT_LINE, FACT_ORDER, Fact
 from basketry.sources.lake import lake_star
@@ -94,14 +94,18 @@ def wrong_reorder_flags(star: Star) -> DataFrame:
         ["order_number", "order_id", "reordered"],
         lowest={"first_number": F.col("order_number")},
     )
+    owned = partial(with_users, flagged_baskets, by=["order_number"])
+    unfolded = [*purchase, F.inline("flagged")]
 
-    def check(orders: DataFrame, scanner: Scanner) -> DataFrame:
-        owned = with_users(flagged_baskets, orders, by=["order_number"])
-        return scanner(owned.select(*purchase, F.inline("flagged")), first_purchase)
+    def of_ordinary(orders: DataFrame) -> DataFrame:
+        return window_scan(owned(orders).repartition("user_id").select(unfolded), first_purchase)
+
+    def of_crowded(orders: DataFrame) -> DataFrame:
+        return block_scan(owned(orders).select(unfolded), first_purchase)
 
     expected = (F.col("order_number") > F.col("first_number")).cast("bigint")
     return (
-        per_group(star.orders, "user_id", check)
+        by_group_size(star.orders, "user_id", of_ordinary, of_crowded)
         .where(F.col("reordered") != expected)
         .select(*purchase, "product_id", "reordered", expected.alias("expected"))
     )

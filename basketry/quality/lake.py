@@ -190,7 +190,7 @@ def dq_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A lake's references that lead nowhere, whose rows the reports lose."""
+    """A lake's ids that lead nowhere, whose rows the reports lose."""
     return orphan_keys(Lake(spark, data_dir))
 
 

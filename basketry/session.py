@@ -13,6 +13,8 @@ T = TypeVar("T")
 
 GROUP_LIMIT_SETTING = "spark.basketry.groupRowLimit"
 DEFAULT_GROUP_LIMIT = 100_000
+FEWEST_ROWS_PER_TASK = 100_000
+MOST_ROWS_PER_TASK = 2_000_000
 
 # No result depends on these; they only make the jobs faster or lighter on memory.
 DEFAULT_SETTINGS = {
@@ -43,6 +45,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many partitions suit this many rows once cached, when Spark no longer merges them."""
+    worth_a_core = min(spark.sparkContext.defaultParallelism, rows // FEWEST_ROWS_PER_TASK)
+    # A single partition would not count as partitioned by key, and joins would shuffle it again.
+    return min(shuffle_partitions(spark), max(2, worth_a_core, rows // MOST_ROWS_PER_TASK))
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side; wait for all and raise the first failure."""
     with ThreadPoolExecutor() as pool:

@@ -66,10 +66,12 @@ class Landing:
 
         Other files are not opened. Without ``entities``, every file that ends in ``.csv`` is read.
         """
-        stems = "[^/]*" if entities is None else "|".join(entity.name for entity in entities)
-        path = F.col("_metadata.file_path")
-        return self._text.where(path.rlike(rf"/({stems})\.csv({PIECE})?\z")).select(
-            path.alias("path"),
+        names = [".csv"] if entities is None else [f"/{entity.name}.csv" for entity in entities]
+        # Spark tests this on every row as well as on every file, so it avoids regular expressions.
+        tests = [f"endswith(_metadata.file_path, '{name}')" for name in names]
+        tests += [f"contains(_metadata.file_path, '{name}/part-')" for name in names]
+        return self._text.where(" OR ".join(tests) or "false").select(
+            F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("split_start"),
             _without_carriage_return(F.col("value")).alias("line_text"),
         )

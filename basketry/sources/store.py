@@ -14,7 +14,7 @@ Nothing is ever deleted or modified in place.
 from __future__ import annotations
 
 import json
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
@@ -34,6 +34,7 @@ Partition = int | date | str | None
 
 # The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+SMALL_FOLDER_BYTES = 2**30
 
 
 @dataclass(frozen=True)
@@ -129,16 +130,20 @@ class Draft(Release):
         kept = [folder for folder in table.folders if folder not in outdated]
         self._write(name, rows, partition_by, kept)
 
-    def compact(self, name: str) -> None:
-        """Rewrite into few files whatever part of a table several appends have added to."""
-        table = self.table(name)
-        if column := table.partition_column:
-            appends = Counter(table.partitions)
-            if scattered := [partition for partition, count in appends.items() if count > 1]:
-                rows = self.read(name, scattered).hint("rebalance", column)
-                self.replace_partitions(name, rows, column, scattered)
-        elif len(table.folders) > 1:
-            self.replace(name, self.read(name).hint("rebalance"))
+    def compact(self, name: str, small_bytes: int = SMALL_FOLDER_BYTES) -> None:
+        """Merge the small folders that appends left in a table; large ones are not rewritten."""
+        table, files = self.table(name), Files(self.spark, self.root)
+        column = table.partition_column
+        small = defaultdict(list)
+        for folder in table.folders:
+            if files.size(f"{self.root}/{folder}") < small_bytes:
+                small[_partition_of(folder) if column else None].append(folder)
+        scattered = {folder for folders in small.values() if len(folders) > 1 for folder in folders}
+        if scattered:
+            rows = _scan(self.spark, self.root, name, table.schema, *sorted(scattered))
+            merged = rows.hint("rebalance", column) if column else rows.hint("rebalance")
+            kept = [folder for folder in table.folders if folder not in scattered]
+            self._write(name, merged, column, kept)
 
     def drop(self, name: str) -> None:
         """Leave a table out of the release, if it is there. Its files stay."""

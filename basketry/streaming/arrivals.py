@@ -16,12 +16,10 @@ from basketry.sources.lake import raw_zone
 from basketry.sources.landing import PIECE, Landing
 from basketry.sources.scratch import scratch_folder
 from basketry.sources.store import Draft
-from basketry.streaming.runner import catch_up, exactly_once, in_waves
+from basketry.streaming.runner import catch_up, exactly_once, in_waves, new_files
 
 LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 MOST_FILES_PER_BATCH = 1_000
-# By default, Spark ignores a new file whose time stamp lies a week before the newest one's.
-ANY_AGE = "36500d"
 
 
 def ingest_arrivals(spark: SparkSession, landing_folder: str, lake_folder: str) -> DataStreamWriter:
@@ -35,10 +33,9 @@ def ingest_arrivals(spark: SparkSession, landing_folder: str, lake_folder: str)
         draft.declare(INGEST_REPORT, REPORT_SCHEMA)
         for entity in ENTITIES:
             draft.declare(entity.name, entity.schema)
-    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": MOST_FILES_PER_BATCH}
-    listing = spark.readStream.format("binaryFile").options(**options, maxFileAge=ANY_AGE)
     arrivals = (
-        listing.load(landing_folder, schema=LISTING_SCHEMA)
+        new_files(spark)
+        .load(landing_folder, "binaryFile", LISTING_SCHEMA, maxFilesPerTrigger=MOST_FILES_PER_BATCH)
         .select(F.regexp_replace("path", r"/part-0+\z", "").alias("path"))
         .where(~F.col("path").rlike(rf"{PIECE}\z"))
     )

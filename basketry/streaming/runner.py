@@ -13,7 +13,7 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from basketry.operators.tables import partitions_in
 from basketry.schemas import Feed
@@ -31,10 +31,16 @@ MOST_BYTES_PER_BATCH = 256 * 2**30
 REPLAY_WAVES = 3
 
 
+def new_files(spark: SparkSession) -> DataStreamReader:
+    """A reader of the files that arrive in a folder, at any depth and with any time stamp."""
+    # By default, Spark ignores a new file whose time stamp lies a week before the newest one's.
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+
+
 def feed_stream(spark: SparkSession, inbox: str, feed: Feed) -> DataFrame:
-    """The messages in the Parquet files that arrive, at any depth, in a folder."""
-    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": MOST_BYTES_PER_BATCH}
-    return spark.readStream.schema(feed.schema).options(**options).parquet(inbox)
+    """The messages in the Parquet files that arrive in a folder."""
+    reader = new_files(spark).option("maxBytesPerTrigger", MOST_BYTES_PER_BATCH)
+    return reader.schema(feed.schema).parquet(inbox)
 
 
 def exactly_once(

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from basketry.operators import pairs
+from basketry.operators import graph, pairs
 from basketry.operators.bitsets import members, sets_of
 from basketry.operators.factorize import column_factors
 from basketry.operators.graph import connected_components, pagerank
@@ -95,7 +95,9 @@ def test_components_join_the_ends_of_a_long_shuffled_chain(spark):
     assert dict(found.collect()) == dict.fromkeys(chain, 100) | dict.fromkeys([1, 2, -3], -3)
 
 
-def test_pagerank_is_within_its_tolerance_of_the_exact_solution(spark):
+@pytest.mark.parametrize("most_to_broadcast", [1_000, 10])
+def test_pagerank_is_within_tolerance_of_the_exact_solution(spark, monkeypatch, most_to_broadcast):
+    monkeypatch.setattr(graph, "MOST_NODES_TO_BROADCAST", most_to_broadcast)
     random, count = Random(3), 30
     # Nodes 26 and 27 trap the walker in a loop, 28 is a dead end and 29 has no edges at all.
     weights = {tuple(random.sample(range(26), 2)): random.randint(1, 50) for _ in range(70)}

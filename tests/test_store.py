@@ -81,6 +81,8 @@ def test_compacting_merges_appends_and_keeps_the_rows(store, rows, partition_by,
             assert bag(draft.append("table", rows(*batch), partition_by)) == bag(batch)
     assert bag(store.spark.sql(store.latest().sql("table"))) == bag(batches[0] + batches[1])
     with store.change() as draft:
+        draft.compact("table", small_bytes=10)
+        assert draft.tables == store.latest().tables
         draft.compact("table")
     assert len(store.latest().table("table").folders) == folders
     assert bag(store.read("table")) == bag(batches[0] + batches[1])
