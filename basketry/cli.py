@@ -70,6 +70,7 @@ COMMANDS: dict[str, tuple[Callable, str]] = {
     "watch-matches": (commands.watch_matches, "store_folder line_messages order_messages"),
     "watch-demand": (commands.watch_demand, "store_folder line_messages warehouse_name"),
     "fold": (commands.fold, "warehouse_name"),
+    "register-views": (commands.register_views, "warehouse_name"),
     "compact": (commands.compact, "store_folder"),
     "unused": (commands.list_unused, "store_folder"),
 }

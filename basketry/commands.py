@@ -239,6 +239,11 @@ def fold(spark: SparkSession, warehouse_name: str) -> None:
     fold_facts(Warehouse(spark, warehouse_name))
 
 
+def register_views(spark: SparkSession, warehouse_name: str) -> None:
+    """Point the warehouse's SQL views at its newest tables, such as in a new metastore."""
+    Warehouse(spark, warehouse_name).register_views()
+
+
 def compact(spark: SparkSession, store_folder: str) -> None:
     """Merge the small files that a streaming job appended. Run it while that job rests."""
     with TableStore(spark, store_folder).change() as draft:

@@ -19,27 +19,21 @@ def similar_sets(sets: DataFrame, min_jaccard: float, miss_rate: float = 0.02) -
 
     MinHash bands propose the pairs and each proposal is checked, so ``shared`` and ``jaccard`` are
     exact. A pair right at the threshold is missed with ``miss_rate``, closer ones far less often.
+    Equal sets would meet in every band, so only one of them is searched for and stands for all.
     """
-    sets = materialize(sets, "sets")
-    band_width, bands = banding(sets.count(), min_jaccard, miss_rate)
-    entries = sets.select(
-        F.struct("id", F.size("members").alias("size")).alias("entry"),
-        F.explode(_band_keys(F.col("members"), band_width, bands)).alias("bucket"),
-    )
-    sizes_allow = F.least("a.size", "b.size") >= min_jaccard * F.greatest("a.size", "b.size")
-    proposals = (
-        _bucket_mates(materialize(entries, "buckets"))
-        .where(sizes_allow)
-        .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"))
-        .distinct()
-    )
-    return (
-        proposals.join(sets.selectExpr("id AS a", "members AS of_a"), "a")
-        .join(sets.selectExpr("id AS b", "members AS of_b"), "b")
+    sets = materialize(sets.withColumn("members", F.sort_array("members")), "sets")
+    originals = sets.groupBy("members").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    originals = materialize(originals, "distinct_sets")
+    pairs = (
+        _proposals(originals, min_jaccard, miss_rate)
+        .join(originals.selectExpr("id AS a", "members AS of_a"), "a")
+        .join(originals.selectExpr("id AS b", "members AS of_b"), "b")
         .withColumn("shared", F.size(F.array_intersect("of_a", "of_b")).cast("bigint"))
         .selectExpr("a", "b", "shared", "shared / (size(of_a) + size(of_b) - shared) AS jaccard")
         .where(F.col("jaccard") >= min_jaccard)
     )
+    copied = originals.where(F.col("copies") > 1)
+    return pairs if copied.isEmpty() else _with_copies(pairs, copied, sets)
 
 
 def banding(set_count: int, min_jaccard: float, miss_rate: float) -> tuple[int, int]:
@@ -54,6 +48,42 @@ def banding(set_count: int, min_jaccard: float, miss_rate: float) -> tuple[int,
     return band_width, math.ceil(math.log(miss_rate) / math.log(1 - min_jaccard**band_width))
 
 
+def _proposals(sets: DataFrame, min_jaccard: float, miss_rate: float) -> DataFrame:
+    band_width, bands = banding(sets.count(), min_jaccard, miss_rate)
+    entries = sets.select(
+        F.struct("id", F.size("members").alias("size")).alias("entry"),
+        F.explode(_band_keys(F.col("members"), band_width, bands)).alias("bucket"),
+    )
+    sizes_allow = F.least("a.size", "b.size") >= min_jaccard * F.greatest("a.size", "b.size")
+    return (
+        _bucket_mates(materialize(entries, "buckets"))
+        .where(sizes_allow)
+        .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"))
+        .distinct()
+    )
+
+
+def _with_copies(pairs: DataFrame, copied: DataFrame, sets: DataFrame) -> DataFrame:
+    """Spell out the pairs of originals, and of each ``copied`` one with itself, for all copies."""
+    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("copies") / TILE_SIDE))
+    groups = (
+        sets.join(copied.withColumnRenamed("id", "original"), "members")
+        .groupBy("original", part)
+        .agg(F.collect_list("id").alias("ids"))
+    )
+    groups = materialize(groups.select("original", "ids"), "copies")
+    return (
+        pairs.union(copied.selectExpr("id", "id", "size(members)", "1D"))
+        .join(groups.toDF("a", "ids_a"), "a", "left")
+        .join(groups.toDF("b", "ids_b"), "b", "left")
+        .repartition(shuffle_partitions(sets.sparkSession), "a", "b", "ids_a", "ids_b")
+        .withColumn("one", F.explode(F.coalesce("ids_a", F.array("a"))))
+        .withColumn("other", F.explode(F.coalesce("ids_b", F.array("b"))))
+        .where("a != b OR one < other")
+        .selectExpr("least(one, other) AS a", "greatest(one, other) AS b", "shared", "jaccard")
+    )
+
+
 def _band_keys(members: Column, band_width: int, bands: int) -> Column:
     shape = (bands, band_width, 2)
     multipliers = np.random.default_rng(0).integers(2**64, size=shape, dtype=np.uint64) | 1

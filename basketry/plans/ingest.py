@@ -1,7 +1,7 @@
 """First job: landing CSV files become typed Parquet in the lake.
 
 A file is loaded or refused whole, because half a file would silently bend every report. Files are
-read twice and never shuffled: once to judge them, once to convert the sound ones.
+read twice and never shuffled: once to check them, once to convert the sound ones.
 """
 
 from __future__ import annotations
@@ -62,8 +62,8 @@ def ingest(
 def convert_files(
     landing: Landing, entities: Sequence[Entity], store: Callable[[str, DataFrame], object]
 ) -> None:
-    """Judge the landing's files, then hand each entity's records and the report to ``store``."""
-    verdicts = materialize(_judge_files(landing, entities), "verdicts")
+    """Check the landing's files, then hand each entity's records and the report to ``store``."""
+    verdicts = materialize(_file_verdicts(landing, entities), "verdicts")
     tables = {entity.name: _records(landing, verdicts, entity) for entity in entities}
     tables[INGEST_REPORT] = verdicts.drop("header", "paths")
     writes = [partial(store, *table) for table in tables.items()]
@@ -73,7 +73,7 @@ def convert_files(
         logger.warning("%s files were refused; the table %s says why", refused, INGEST_REPORT)
 
 
-def _judge_files(landing: Landing, entities: Sequence[Entity]) -> DataFrame:
+def _file_verdicts(landing: Landing, entities: Sequence[Entity]) -> DataFrame:
     files = landing.files().select("file_name", entity_of(F.col("file_name")).alias("entity"))
     wanted = F.col("entity").isNull() | F.col("entity").isin([entity.name for entity in entities])
     # The header is the one line of a sound file that is not a valid record.
@@ -83,8 +83,8 @@ def _judge_files(landing: Landing, entities: Sequence[Entity]) -> DataFrame:
         .when(F.col("faulty_lines") > 1, "bad_record")
         .otherwise("loaded")
     )
-    judged = files.where(wanted).distinct().join(_contents(landing, entities), "file_name", "left")
-    return judged.select(
+    listed = files.where(wanted).distinct().join(_contents(landing, entities), "file_name", "left")
+    return listed.select(
         "file_name",
         "entity",
         status.alias("status"),

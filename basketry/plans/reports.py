@@ -57,10 +57,12 @@ def reorder_report(star: Star) -> DataFrame:
     """The share of each product's purchases that are repeats, and its number of orders.
 
     The result equals that of summing :func:`user_report`, which counts an order once for each of
-    its users, but is computed without the large product-by-user table in between.
+    its users, but is computed without the large product-by-user table in between. The two facts
+    meet in one aggregation by order rather than in a join, so neither can be skewed there.
     """
-    owners = star.orders.groupBy("order_id").agg(F.count_distinct("user_id").alias("users"))
-    items = baskets(star.lines).join(owners, "order_id").select("users", each_product())
+    owners = star.orders.select("order_id", "user_id").distinct()
+    owned = baskets(union_all([star.lines, owners]), F.count("user_id").alias("users"))
+    items = owned.where("users > 0").select("users", each_product())
     counts = items.groupBy("product_id").agg(F.sum("users").alias("num_order"))
     return reorder_report_rows(with_catalog(counts, star), product_line_totals(star.lines))
 

@@ -1,4 +1,4 @@
--- Every archived line, split into fields and judged against its file's header.
+-- Every archived line, split into fields and checked against its file's header.
 WITH layouts(entity, expected) AS (VALUES
     ('orders', ['order_id', 'user_id', 'eval_set', 'order_number', 'order_dow',
         'order_hour_of_day', 'days_since_prior_order']),

@@ -84,11 +84,12 @@ class Release:
     def sql(self, name: str) -> str:
         """A plain SQL query for a table's rows, which any session can run without this library."""
         table = self.table(name)
-        types = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(table.schema)}
+        fields = StructType.fromDDL(table.schema)
+        types = [(f"`{field.name}`", field.dataType.simpleString()) for field in fields]
         if not table.folders:
-            nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in types.items())
+            nulls = ", ".join(f"CAST(NULL AS {kind}) AS {column}" for column, kind in types)
             return f"SELECT {nulls} WHERE false"
-        columns = ", ".join(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in types.items())
+        columns = ", ".join(f"CAST({column} AS {kind}) AS {column}" for column, kind in types)
         if not table.partition_column:
             return f"SELECT {columns} FROM parquet.`{self.root}/{{{','.join(table.folders)}}}`"
         current = defaultdict(list)
@@ -200,7 +201,7 @@ class TableStore:
     def unused_folders(self) -> list[str]:
         """Folders of earlier or failed writes, for a retention policy to expire.
 
-        Call it while no job writes, and expire nothing that a running query may still read.
+        Call it while no job writes, and spare what running queries or staging views still read.
         """
         tables = self.latest().tables.values()
         used = {"/".join(folder.split("/")[:2]) for table in tables for folder in table.folders}

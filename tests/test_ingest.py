@@ -73,7 +73,7 @@ def test_an_unsound_file_is_refused_whole_and_the_others_load(spark, ingest_file
     assert bag(Lake(spark, lake_folder).read(AISLES)) == bag([(1, "tea")] * 2)
 
 
-def test_a_file_read_in_many_splits_is_judged_as_one(spark, configure, tmp_path, lake_folder):
+def test_a_file_read_in_many_splits_is_checked_as_one(spark, configure, tmp_path, lake_folder):
     configure("spark.sql.files.maxPartitionBytes", 700)
     records = "".join(f"{n},aisle {n}\n" for n in range(300))
     files = {"a/aisles.csv": HEADER + records, "b/aisles.csv": f"{HEADER}{records}x,y\n{records}"}

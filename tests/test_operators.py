@@ -117,6 +117,7 @@ def test_pagerank_is_within_tolerance_of_the_exact_solution(spark, monkeypatch,
 
 def test_similar_sets_are_exact_and_nearly_complete_even_among_many_copies(spark):
     random, sets = Random(4), [set(EDGE_IDS)] * 150
+    sets += [{*EDGE_IDS, 5_000 + n % 140} for n in range(143)]
     for _ in range(100):
         pool = random.sample(range(1, 3_000), 40)
         sets += [set(pool[:30]), set(pool[10:]), set(pool[17:])]
