@@ -84,11 +84,13 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def hash_runs(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """One hash for each run ``hashes[start:end]``, at a cost that ignores the runs' lengths."""
-    powers = np.cumprod(np.full(len(hashes) + 1, GOLDEN, np.uint64))
+    powers, inverses = (
+        np.cumprod(np.full(len(hashes), base, np.uint64)) for base in (GOLDEN, pow(GOLDEN, -1, 2**64))
+    )
     prefixes = np.zeros(len(hashes) + 1, np.uint64)
-    np.cumsum(hashes.view(np.uint64) * powers[:-1], out=prefixes[1:])
-    # Wherever a run starts, its first word ends up with the same power.
-    return mix((prefixes[ends] - prefixes[starts]) * powers[::-1][starts])
+    np.cumsum(hashes.view(np.uint64) * powers, out=prefixes[1:])
+    # Dividing by the first word's power makes the polynomial the same wherever the run starts.
+    return mix((prefixes[ends] - prefixes[starts]) * inverses[starts])
 
 
 def _hash_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
