@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.llm.arrays import bounds_of, chunks, from_binary, owners, sums, to_binary, to_lists
+from basketry.llm.arrays import bounds_of, chunks, from_binary, sums, to_binary, to_lists
 from basketry.llm.corpus import ROW_KEY, row_key, whole_text
 from basketry.llm.words import NON_BLANKS, Words, framed, hash_runs, translated, words_in
 from basketry.sources.scratch import materialize
@@ -30,16 +30,18 @@ CLEANED = (
 
 @dataclass(frozen=True)
 class SpanRule:
-    """A span has at least this many ``sentences`` and ``words``, or else ``words_alone``.
+    """A span is the shortest run with at least this many ``sentences`` and ``words``.
 
-    Short sentences repeat by chance and long ones hardly ever, hence the numbers of words. The
-    shortest span that starts at each sentence and the shortest that ends there are hashed, so a
-    repeated run that is long enough to be a span is covered from end to end.
+    Spans are taken forwards and backwards from every sentence, so that a repeated run is covered
+    from end to end. The words keep short sentences from matching by chance. Beyond its first
+    sentence, a span is compared on ``enough_words`` only, and covers the sentences wholly in them.
+    So a passage twice that long is found even if it starts and ends within sentences, provided
+    that it holds a whole one.
     """
 
     sentences: int = 3
     words: int = 18
-    words_alone: int = 24
+    enough_words: int = 25
 
 
 def drop_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -86,17 +88,17 @@ def _spans(texts: pa.Array, rule: SpanRule) -> pa.Array:
     data, text_bounds = framed(texts)
     words = words_in(translated(data, NON_BLANKS), text_bounds)
     sentence_bounds = _sentence_bounds(data, words)
-    by_text = sentence_bounds.searchsorted(words.bounds)
-    text_of = owners(np.diff(by_text))
-
-    first, after = _shortest_spans(sentence_bounds, rule)
-    within_text = after <= by_text[text_of[first] + 1]
-    first, after = first[within_text], after[within_text]
-    text, starts, ends = text_of[first], sentence_bounds[first], sentence_bounds[after]
-    # A span takes the white space behind it along, up to the next sentence or the end of its text.
-    next_word = np.minimum(np.append(words.starts, len(data))[ends], text_bounds[text + 1] - 1)
-    offsets = [(at - text_bounds[text]).astype(np.int32) for at in (words.starts[starts], next_word)]
-    fields = [hash_runs(words.hashes, starts, ends), *offsets]
+    starts, ends = _compared_words(sentence_bounds, rule)
+    text = words.bounds.searchsorted(starts, "right") - 1
+    within_text = ends <= words.bounds[text + 1]
+    text, starts, ends = text[within_text], starts[within_text], ends[within_text]
+
+    first_word = sentence_bounds[sentence_bounds.searchsorted(starts)]
+    next_word = sentence_bounds[sentence_bounds.searchsorted(ends, "right") - 1]
+    # Sentences take the white space behind them along, up to the end of their text.
+    reach = np.minimum(np.append(words.starts, len(data))[next_word], text_bounds[text + 1] - 1)
+    covered = [(at - text_bounds[text]).astype(np.int32) for at in (words.starts[first_word], reach)]
+    fields = [hash_runs(words.hashes, starts, ends), *covered]
     spans = pa.StructArray.from_arrays(fields, ["span", "start", "end"])
     return to_lists(spans, text.searchsorted(np.arange(len(text_bounds))))
 
@@ -109,19 +111,18 @@ def _sentence_bounds(data: np.ndarray, words: Words) -> np.ndarray:
     return np.flatnonzero(is_bound)
 
 
-def _shortest_spans(bounds: np.ndarray, rule: SpanRule) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct spans as sorted ranges of sentence numbers, regardless of where texts end."""
+def _compared_words(bounds: np.ndarray, rule: SpanRule) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct spans as sorted ranges of word numbers, regardless of where texts end."""
 
-    def shortest_ends(edges: np.ndarray) -> np.ndarray:
-        by_sentences = np.arange(len(edges)) + rule.sentences
-        ends = np.maximum(by_sentences, edges.searchsorted(edges + rule.words))
-        return np.minimum(ends, edges.searchsorted(edges + rule.words_alone))
+    def far_ends(edges: np.ndarray) -> np.ndarray:
+        near, beyond = edges[:-1], np.append(edges, np.iinfo(edges.dtype).max)
+        counted = np.arange(len(near)) + rule.sentences
+        whole = beyond.take(np.maximum(counted, edges.searchsorted(near + rule.words)), mode="clip")
+        return np.maximum(np.minimum(whole, near + rule.enough_words), edges[1:])
 
-    each, last = np.arange(len(bounds)), len(bounds) - 1
-    firsts = np.concatenate([each, last - shortest_ends(-bounds[::-1])])
-    afters = np.concatenate([shortest_ends(bounds), last - each])
-    exists = (firsts >= 0) & (afters <= last)
-    spans = np.sort(firsts[exists] << 32 | afters[exists])
+    starts = np.concatenate([bounds[:-1], -far_ends(-bounds[::-1])])
+    ends = np.concatenate([far_ends(bounds), bounds[:0:-1]])
+    spans = np.sort((starts << 32 | ends)[starts >= 0])
     spans = spans[np.diff(spans, prepend=-1) != 0]
     return spans >> 32, spans & 0xFFFFFFFF
 
