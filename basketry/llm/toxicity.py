@@ -22,11 +22,14 @@ from basketry.llm.arrays import bounds_of, chunks, owners, ranges, slices
 from basketry.llm.attention_network import PADDING, AttentionNetwork, Spellings
 from basketry.llm.corpus import bounded_sample, doc_id, whole_text
 from basketry.llm.recurrent import Adam, sigmoid
-from basketry.llm.words import LETTERS_AND_DIGITS, LOW_BYTES, SPACE, eight_bytes, split_words
+from basketry.llm.shingle_sets import shingle_sets
+from basketry.llm.words import LETTERS_AND_DIGITS, LOW_BYTES, SPACE, eight_bytes, mix, split_words
 from basketry.operators.tables import union_all
 from basketry.sources.scratch import materialize
 
 GRAM_BYTES = 6
+WORDS_PER_SHINGLE = 5
+MIN_HASHES = 4
 # Chance reaches this log likelihood ratio about once in 100,000 features.
 SIGNIFICANT_EVIDENCE = 9.0
 
@@ -42,14 +45,15 @@ class Training:
 
     sample_ids: int = 2000
     sample_bytes: int = 10 << 20
-    frequent: int = 200
+    frequent: int = 100
     size: int = 8
     window: int = 64
     stride: int = 48
-    updates: int = 150
-    documents_per_label: int = 24
+    updates: int = 100
+    clean_per_update: int = 48
+    toxic_per_update: int = 12
     label_noise: float = 0.02
-    rate: float = 0.02
+    rate: float = 0.015
 
 
 class Tokens(NamedTuple):
@@ -102,8 +106,8 @@ def fit_toxicity_classifier(
 ) -> ToxicityClassifier:
     """Learn from a bounded sample of the documents whose id has a ``toxic`` of 0 or 1 in ``labels``.
 
-    Other labels and null ids are ignored, and an id with both labels is toxic. The two labels weigh
-    the same. Without a toxic example every text scores near 0; with only toxic ones, near 1.
+    Other labels and null ids are ignored, and an id with both labels is toxic. Without a toxic
+    example every text scores near 0; with only toxic ones, near 1.
     """
     sample = bounded_sample(_examples(docs, labels, training.sample_ids), training.sample_bytes)
     return fit_on_sample(sample["text"].combine_chunks(), sample["label"].to_numpy() == 1, training)
@@ -124,16 +128,17 @@ def score_toxicity(docs: DataFrame, classifier: ToxicityClassifier) -> DataFrame
 
 def fit_on_sample(texts: pa.Array, is_toxic: np.ndarray, training: Training) -> ToxicityClassifier:
     """Train on texts that fit this machine's memory."""
+    originals = _originals(texts, is_toxic)
+    texts, is_toxic = texts.take(originals), is_toxic[originals]
     tokens = _tokenize(texts)
     word_cues, gram_cues = (
-        _cues(counts, training.frequent) for counts in _document_counts(texts, is_toxic)
+        _cues(counts, training.frequent) for counts in _use_counts(texts, is_toxic)
     )
     network = AttentionNetwork.untrained(np.append(word_cues, 0), gram_cues.values, training.size)
     classifier = ToxicityClassifier(
         word_cues.index, gram_cues.index, network, training.window, training.stride
     )
-    has_words = np.diff(tokens.bounds) > 0
-    clean, toxic = (np.flatnonzero(has_words & (is_toxic == label)) for label in (False, True))
+    clean, toxic = np.flatnonzero(~is_toxic), np.flatnonzero(is_toxic)
     if not (len(clean) and len(toxic)):
         network.weights["output.bias"][:] = 20 if len(toxic) else -20
         return classifier
@@ -142,7 +147,9 @@ def fit_on_sample(texts: pa.Array, is_toxic: np.ndarray, training: Training) ->
     spellings = classifier.spellings(tokens)
     targets = np.where(is_toxic, 1 - training.label_noise, training.label_noise)
     for update in range(training.updates):
-        batch = np.hstack([rng.choice(each, training.documents_per_label) for each in (clean, toxic)])
+        batch = np.append(
+            rng.choice(clean, training.clean_per_update), rng.choice(toxic, training.toxic_per_update)
+        )
         windows, text_of = classifier.windows(tokens, batch)
         used, windows = spellings.of(windows)
         worst = pd.Series(network.logits(used, windows)).groupby(text_of).idxmax()
@@ -163,6 +170,20 @@ def _examples(docs: DataFrame, labels: DataFrame, ids_per_label: int) -> DataFra
     return docs.select(doc_id(), whole_text()).join(chosen, "doc_id").select("label", "text")
 
 
+def _originals(texts: pa.Array, is_toxic: np.ndarray) -> np.ndarray:
+    """The texts that have words, less those that share a MinHash and the label with an earlier one.
+
+    A group of toxic near copies would make every word of their text look toxic.
+    """
+    sets = shingle_sets(texts, WORDS_PER_SHINGLE)
+    filled = np.flatnonzero(np.diff(sets.bounds))
+    is_copy = np.zeros(len(filled), bool)
+    for seed in range(MIN_HASHES):
+        lowest = np.minimum.reduceat(mix(sets.hashes + seed), sets.bounds[filled])
+        is_copy |= pd.Index(lowest + is_toxic[filled]).duplicated()
+    return filled[~is_copy]
+
+
 def _tokenize(texts: pa.Array) -> Tokens:
     words = split_words(pc.utf8_lower(texts), LETTERS_AND_DIGITS)
     codes, distinct = pd.factorize(words.hashes)
@@ -176,21 +197,19 @@ def _tokenize(texts: pa.Array) -> Tokens:
     return Tokens(codes, words.bounds, distinct, grams.view(np.int64), bounds_of(counts))
 
 
-def _document_counts(texts: pa.Array, is_toxic: np.ndarray) -> list[pd.DataFrame]:
-    """For words and for n-grams: in how many texts each occurs, and in how many toxic ones."""
+def _use_counts(texts: pa.Array, is_toxic: np.ndarray) -> list[pd.DataFrame]:
+    """How often each word and each n-gram is used, and in toxic texts; a word counts once a text."""
     nothing = pd.DataFrame({"size": [], "sum": []}, index=np.array([], np.int64), dtype=np.int64)
-    tallies = [[nothing], [nothing]]
+    of_words, of_grams = [nothing], [nothing]
     for rows in slices(texts):
         tokens = _tokenize(texts[rows])
         uses = pd.DataFrame({"text": owners(np.diff(tokens.bounds)), "code": tokens.codes})
         text, code = uses.drop_duplicates().to_numpy().T
-        counts = np.diff(tokens.gram_bounds)[code]
+        labels, counts = pd.Series(is_toxic[rows][text]), np.diff(tokens.gram_bounds)[code]
         grams = tokens.grams[ranges(tokens.gram_bounds[code], counts)]
-        for tally, pairs in zip(tallies, [(text, tokens.words[code]), (text.repeat(counts), grams)]):
-            found = pd.DataFrame(dict(zip(["text", "feature"], pairs))).drop_duplicates()
-            labels = pd.Series(is_toxic[rows][found["text"]])
-            tally.append(labels.groupby(found["feature"].to_numpy()).agg(["size", "sum"]))
-    return [pd.concat(tally).groupby(level=0).sum() for tally in tallies]
+        of_words.append(labels.groupby(tokens.words[code]).agg(["size", "sum"]))
+        of_grams.append(labels.repeat(counts).groupby(grams).agg(["size", "sum"]))
+    return [pd.concat(tally).groupby(level=0).sum() for tally in (of_words, of_grams)]
 
 
 def _cues(counts: pd.DataFrame, frequent: int) -> pd.Series:
