@@ -7,14 +7,22 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Cell = tuple[int | None, int]
+
 
 @dataclass(frozen=True)
 class IdRanges:
-    """Equal ranges from ``start`` to below ``end``. All other ids share the null range."""
+    """Equal ranges from ``start`` to below ``end``. All other ids share the null range.
+
+    That range may come to hold most of a table, so runs of its ids are dealt to ``subfolders`` in
+    turn. A range and a subfolder make a *cell*, the unit that is looked up or rewritten.
+    """
 
     start: int = 0
     end: int = 40_000_000
     width: int = 100_000
+    subfolders: int = 1_000
+    run: int = 10_000_000
 
     def holding(self, id_value: int) -> int | None:
         """The number of the range that holds one id."""
@@ -28,3 +36,17 @@ class IdRanges:
     def column(self, id_column: str) -> Column:
         """The number of the range that holds each row."""
         return F.expr(self.sql(id_column))
+
+    def subfolder(self, id_column: str) -> Column:
+        """The subfolder that holds each row; a numbered range has only subfolder 0."""
+        turn = F.expr(f"pmod({id_column}, {self.run * self.subfolders}) DIV {self.run}")
+        return F.when(self.column(id_column).isNull(), turn).otherwise(0)
+
+    def cell(self, id_column: str) -> Column:
+        """The cell that holds each row."""
+        return F.struct(self.column(id_column), self.subfolder(id_column))
+
+    def cell_holding(self, id_value: int) -> Cell:
+        """The cell that holds one id."""
+        number = self.holding(id_value)
+        return number, id_value // self.run % self.subfolders if number is None else 0

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from basketry.functions.measures import total
 from basketry.operators.tables import union_all
 from basketry.session import shuffle_partitions, tasks_for
-from basketry.sources.scratch import cached, materialize
+from basketry.sources.scratch import cached, materialize, supersede
 
 STEPS_BETWEEN_CHECKS = 5
 # The scores of this many nodes take about 25 MB.
@@ -47,9 +47,10 @@ def pagerank(
     with cached(links):
         while change * longest_mean_walk > tolerance / 2:
             jump = (mass - damping * linked_mass) / node_count
+            stored = scores
             for _ in range(STEPS_BETWEEN_CHECKS):
                 scores = _step(scores.selectExpr("node AS source", "score").hint(join), links, jump)
-            scores = materialize(scores, "scores")
+            scores = supersede(stored, scores, "scores")
             mass, linked_mass, change = scores.agg(
                 F.sum("score"),
                 total(F.when(F.col("outflow").isNotNull(), F.col("score"))),
@@ -69,7 +70,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     links = materialize(links.distinct(), "links")
     while not _is_forest_of_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
+        links = supersede(links, _small_star(_large_star(links)), "links")
     roots = links.select(F.col("parent").alias("node"), "parent").distinct()
     return links.unionByName(roots).withColumnRenamed("parent", "component")
 

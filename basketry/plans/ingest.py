@@ -7,6 +7,7 @@ read twice and never shuffled: once to check them, once to convert the sound one
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -22,6 +23,7 @@ from basketry.functions.csv_fields import (
     typed_value,
 )
 from basketry.functions.measures import total
+from basketry.operators.tables import union_all
 from basketry.schemas import ENTITIES, ORDERS, PRODUCTS, Entity
 from basketry.session import in_parallel
 from basketry.sources.archive import (
@@ -31,8 +33,9 @@ from basketry.sources.archive import (
     restored_landing,
 )
 from basketry.sources.lake import Lake, raw_zone
-from basketry.sources.landing import Landing, entity_of, widest_kinds
-from basketry.sources.scratch import materialize, scratch_folder
+from basketry.sources.landing import Landing, entity_of, has_byte_order_mark, widest_kinds
+from basketry.sources.scratch import local_frame, scratch_folder
+from basketry.sources.store import Draft
 
 logger = logging.getLogger(__name__)
 
@@ -49,105 +52,114 @@ def ingest(
 ) -> DataFrame:
     """Replace the entities in the lake with the sound files of the landing folder.
 
-    All entities are published together. Returns the stored report, one row per file: its
-    ``entity``, ``rows_loaded`` and ``status``, which is ``bad_name``, ``bad_header``,
-    ``bad_record`` or ``loaded``. Files of entities that were not asked for are left out.
+    An entity without a sound file keeps its rows, and all are published together. Returns the
+    stored report, one row per file: its ``entity``, ``rows_loaded`` and ``status``, which is
+    ``bad_name``, ``bad_header``, ``bad_record`` or ``loaded``. Files of entities that were not
+    asked for are left out.
     """
     zone = raw_zone(spark, lake_folder)
     with zone.change() as draft:
         convert_files(Landing(spark, landing_folder), entities, draft.replace)
+        create_missing(draft, entities)
     return draft.read(INGEST_REPORT)
 
 
 def convert_files(
     landing: Landing, entities: Sequence[Entity], store: Callable[[str, DataFrame], object]
 ) -> None:
-    """Check the landing's files, then hand each entity's records and the report to ``store``."""
-    verdicts = materialize(_file_verdicts(landing, entities), "verdicts")
-    tables = {entity.name: _records(landing, verdicts, entity) for entity in entities}
-    tables[INGEST_REPORT] = verdicts.drop("header", "paths")
-    writes = [partial(store, *table) for table in tables.items()]
-    count_refused = verdicts.where("status != 'loaded'").count
-    refused, *_ = in_parallel(verdicts.sparkSession, [count_refused, *writes])
-    if refused:
+    """Check the landing's files, then hand the report and all sound records to ``store``."""
+    # One short row per file, which is less than Spark itself keeps for a scan of them.
+    verdicts = _file_verdicts(landing, entities).collect()
+    sound = defaultdict(lambda: defaultdict(list))
+    for file in verdicts:
+        if file.status == "loaded":
+            sound[file.entity][file.header].append(file.file_name)
+
+    def convert(entity: Entity) -> None:
+        layouts = sound[entity.name].items()
+        records = (_records(landing.only(names), header, entity) for header, names in layouts)
+        store(entity.name, union_all(records))
+
+    report = local_frame(landing.spark, verdicts, f"{REPORT_SCHEMA}, header string").drop("header")
+    writes = [partial(convert, entity) for entity in entities if entity.name in sound]
+    in_parallel(landing.spark, [*writes, partial(store, INGEST_REPORT, report.coalesce(1))])
+    if refused := sum(file.status != "loaded" for file in verdicts):
         logger.warning("%s files were refused; the table %s says why", refused, INGEST_REPORT)
 
 
+def create_missing(draft: Draft, entities: Sequence[Entity]) -> None:
+    """Give the lake an empty file for each entity that it lacks, for views to take columns from."""
+    missing = {e.name: local_frame(draft.spark, [], e.schema) for e in entities if e.name not in draft}
+    in_parallel(draft.spark, [partial(draft.replace, *table) for table in missing.items()])
+
+
 def _file_verdicts(landing: Landing, entities: Sequence[Entity]) -> DataFrame:
-    files = landing.files().select("file_name", entity_of(F.col("file_name")).alias("entity"))
+    files = landing.files().withColumn("entity", entity_of(F.col("file_name")))
     wanted = F.col("entity").isNull() | F.col("entity").isin([entity.name for entity in entities])
     # The header is the one line of a sound file that is not a valid record.
     status = (
         F.when(F.col("entity").isNull(), "bad_name")
         .when(F.col("header").isNull(), "bad_header")
-        .when(F.col("faulty_lines") > 1, "bad_record")
+        .when((F.col("faulty_lines") > 1) | F.col("is_marked"), "bad_record")
         .otherwise("loaded")
     )
-    listed = files.where(wanted).distinct().join(_contents(landing, entities), "file_name", "left")
+    listed = files.where(wanted).join(_contents(landing.of_entities(entities)), "file_name", "left")
     return listed.select(
         "file_name",
         "entity",
         status.alias("status"),
         F.when(status == "loaded", F.col("records")).otherwise(0).alias("rows_loaded"),
         "header",
-        "paths",
     )
 
 
-def _contents(landing: Landing, entities: Sequence[Entity]) -> DataFrame:
+def _contents(landing: Landing) -> DataFrame:
     """Each file's header, if it is sound, and its numbers of valid and faulty lines."""
-    line = F.col("line_text")
+    line, split = F.col("line_text"), ["path", "path_bytes", "split_start"]
+    extent = [F.sum("bytes").alias("bytes"), F.min("serial").alias("serial")]
     shapes = (
-        landing.lines(entities)
+        landing.lines()
         .withColumn("serial", F.monotonically_increasing_id())
-        .groupBy("path", "split_start", skeleton(line).alias("line_text"))
-        .agg(F.count("*").alias("lines"), F.min("serial").alias("serial"))
+        .groupBy(*split, skeleton(line).alias("line_text"))
+        .agg(F.count("*").alias("lines"), *extent)
         .groupBy(
-            "path",
-            "split_start",
+            *split,
             (line == "").alias("blank"),
             record_shape(line).alias("shape"),
             F.when(line.rlike(COULD_BE_HEADER), line).alias("text"),
         )
-        .agg(F.sum("lines").alias("lines"), F.min("serial").alias("serial"))
+        .agg(F.sum("lines").alias("lines"), *extent)
         .withColumn("file_name", landing.file_name(F.col("path")))
+        .withColumn("is_marked", has_byte_order_mark())
     )
     from_the_top = Window.partitionBy("file_name").orderBy("path", "split_start", "serial")
+    header = F.first(F.when(~F.col("is_marked"), F.col("text"))).over(from_the_top)
     kinds = widest_kinds(F.col("entity"), F.col("columns"))
     faulty = record_fault(F.col("shape"), F.col("kinds")).isNotNull()
     return (
-        shapes.withColumn("header", F.first("text").over(from_the_top))
+        shapes.withColumn("header", header)
         .withColumn("entity", entity_of(F.col("file_name")))
         .withColumn("columns", split_record(F.col("header")))
         .withColumn("kinds", kinds)
-        .where(~F.col("blank"))
+        .where(~F.col("blank") | F.col("is_marked"))
         .groupBy("file_name", F.when(F.col("kinds").isNotNull(), F.col("header")).alias("header"))
         .agg(
             total(F.when(faulty, F.col("lines"))).alias("faulty_lines"),
             total(F.when(~faulty, F.col("lines"))).alias("records"),
-            F.collect_set("path").alias("paths"),
+            F.bool_or("is_marked").alias("is_marked"),
         )
     )
 
 
-def _records(landing: Landing, verdicts: DataFrame, entity: Entity) -> DataFrame:
-    """The typed records of an entity's sound files, with fields bound by header name."""
-    header = split_record(F.col("header"))
-    places = F.transform(F.lit(entity.schema.names), lambda name: F.array_position(header, name))
-    layouts = verdicts.where((F.col("status") == "loaded") & (F.col("entity") == entity.name))
-    layouts = layouts.select(F.explode("paths").alias("path"), "header", places.alias("places"))
-    line = F.col("line_text")
-    records = (
-        landing.lines([entity])
-        .join(layouts, "path")
-        .where((line != "") & (line != F.col("header")))
-        .select("places", raw_fields(line).alias("fields"))
-    )
+def _records(sound_files: Landing, header: str, entity: Entity) -> DataFrame:
+    """The typed records of files that share a header, with fields bound by its names."""
+    line, names = F.col("line_text"), header.replace('"', "").split(",")
+    lines = sound_files.lines().where((line != "") & (line != header))
     values = [
-        typed_value(F.expr(f"fields[places[{index}] - 1]"), field.dataType).alias(field.name)
-        for index, field in enumerate(entity.schema)
+        typed_value(F.col("fields")[names.index(field.name)], field.dataType).alias(field.name)
+        for field in entity.schema
     ]
-    return records.select(values)
+    return lines.select(raw_fields(line).alias("fields")).select(values)
 
 
 def ingest_csv_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:

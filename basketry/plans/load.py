@@ -20,7 +20,7 @@ from basketry.session import in_parallel
 from basketry.sources.feeds import daily_deliveries, read_feed
 from basketry.sources.lake import Lake
 from basketry.sources.scratch import local_frame
-from basketry.sources.store import Draft
+from basketry.sources.store import SUBFOLDER, Draft
 from basketry.sources.warehouse import Warehouse, scratch_warehouse
 
 ATTEMPT_SCHEMA = (
@@ -54,13 +54,17 @@ def load_fact(draft: Draft, lake: Lake, fact: Fact, strict: bool = False) -> Non
 
 
 def stage(draft: Draft, lake: Lake, fact: Fact) -> DataFrame:
-    """Add the fact's staging view over the lake's files to the release, and return its rows."""
-    selects = []
-    for source in map(lake.sql, fact.entities):
-        columns = lossless_columns(lake.spark.sql(source).schema, fact.schema)
-        selects.append(f"SELECT {', '.join(columns)} FROM ({source})")
-    draft.notes[fact.staging] = " UNION ALL ".join(selects)
-    return lake.spark.sql(draft.notes[fact.staging])
+    """Add the fact's staging view to the release, and return its rows as ``lake`` was opened.
+
+    The view copies nothing and follows the lake: it shows each later ingest at once.
+    """
+    found = {entity: lake.spark.sql(lake.sql(entity)) for entity in fact.entities}
+    columns = {entity: lossless_columns(rows.schema, fact.schema) for entity, rows in found.items()}
+    draft.notes[fact.staging] = " UNION ALL ".join(
+        f"SELECT {', '.join(columns[entity])} FROM ({lake.sql(entity, following=True)})"
+        for entity in fact.entities
+    )
+    return union_all(rows.selectExpr(columns[entity]) for entity, rows in found.items())
 
 
 def create_fact(warehouse: Warehouse, fact: Fact) -> None:
@@ -95,12 +99,14 @@ def store_fact(draft: Draft, fact: Fact, rows: DataFrame) -> DataFrame:
 def in_ranges(rows: DataFrame, fact: Fact) -> DataFrame:
     """Add the fact's range column and arrange the rows to be written as few, sorted files.
 
-    Rebalancing gathers each range but splits an overfull one, such as the null range once ids
-    pass the declared end.
+    Rebalancing gathers each cell but splits an overfull one.
     """
-    ranged = rows.withColumn(fact.range_column, fact.ranges.column(fact.range_id))
-    gathered = ranged.hint("rebalance", fact.range_column)
-    return gathered.sortWithinPartitions(fact.range_column, *fact.sort_columns)
+    cell = {
+        fact.range_column: fact.ranges.column(fact.range_id),
+        SUBFOLDER: fact.ranges.subfolder(fact.range_id),
+    }
+    gathered = rows.withColumns(cell).hint("rebalance", *cell)
+    return gathered.sortWithinPartitions(*cell, *fact.sort_columns)
 
 
 def reload_strictly(warehouse: Warehouse, fact: Fact, messages: DataFrame) -> DataFrame:
@@ -130,7 +136,7 @@ def load_summary(warehouse: Warehouse) -> DataFrame:
     for fact in FACTS.values():
         staged = warehouse.spark.table(f"{warehouse.name}.{fact.staging}")
         rejected = release.read(fact.quarantine).count() if fact.quarantine in release else 0
-        ranges = len(release.table(fact.name).folders)
+        ranges = len(set(release.table(fact.name).partitions))
         summaries.append(_table_summary(fact.staging, staged))
         summaries.append(_table_summary(fact.name, release.read(fact.name), rejected, ranges))
     return union_all(summaries)

@@ -24,9 +24,9 @@ def lines_of_orders(warehouse: Warehouse, order_ids: Iterable[int]) -> DataFrame
 
 
 def rows_with_ids(warehouse: Warehouse, fact: Fact, ids: Iterable[int]) -> DataFrame:
-    """The fact's rows with the given range ids, read from only the ranges that can hold them."""
+    """The fact's rows with the given range ids, read from only the cells that can hold them."""
     wanted = sorted(set(ids))
-    rows = read_fact(warehouse.latest(), fact, {fact.ranges.holding(one) for one in wanted})
+    rows = read_fact(warehouse.latest(), fact, {fact.ranges.cell_holding(one) for one in wanted})
     # One SQL string reaches Spark in a single call; ``isin`` would make one call per id.
     listed = ", ".join(f"{one:d}L" for one in wanted) or "NULL"
     return rows.where(f"{fact.range_id} IN ({listed})")

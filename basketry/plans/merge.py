@@ -28,18 +28,22 @@ from basketry.sources.warehouse import Warehouse, read_fact
 FOLD_AT_SHARE = 0.1
 
 
-def merge_deliveries(warehouse: Warehouse, fact: Fact, deliveries: Iterable[DataFrame]) -> None:
-    """Apply deliveries one after another, each as one release, and leave the fact folded.
+def merge_deliveries(
+    warehouse: Warehouse, fact: Fact, deliveries: Iterable[DataFrame], fold: bool = False
+) -> None:
+    """Apply deliveries one after another, each as one release.
 
-    The outcome does not depend on how the messages are cut, ordered or repeated.
+    The fact's files are rewritten only once the corrections have grown large, or at the end if
+    ``fold`` asks for it. The outcome does not depend on how the messages are cut, ordered or repeated.
     """
     fold_at = FOLD_AT_SHARE * warehouse.read(fact.name).count()
     for messages in deliveries:
         with warehouse.change() as draft:
             if apply_delivery(draft, fact, messages).count() > fold_at:
                 fold_corrections(draft, fact)
-    with warehouse.change() as draft:
-        fold_corrections(draft, fact)
+    if fold:
+        with warehouse.change() as draft:
+            fold_corrections(draft, fact)
 
 
 def apply_delivery(draft: Draft, fact: Fact, messages: DataFrame) -> DataFrame:
@@ -65,17 +69,17 @@ def apply_delivery(draft: Draft, fact: Fact, messages: DataFrame) -> DataFrame:
 
 
 def fold_corrections(draft: Draft, fact: Fact) -> None:
-    """Rewrite only the ranges that open corrections add rows to or take rows from."""
+    """Rewrite only the cells that open corrections add rows to or take rows from."""
     if fact.corrections not in draft:
         return
-    key = list(fact.key)
+    key, cell = list(fact.key), fact.ranges.cell(fact.range_id).alias("cell")
     corrections = draft.read(fact.corrections)
-    entered = partitions_in(corrections, fact.ranges.column(fact.range_id))
-    # Unless the key fixes the range, a correction may take its row out of any other range.
+    entered = partitions_in(corrections, cell)
+    # Unless the key fixes the cell, a correction may take its row out of any other cell.
     stored = draft.read(fact.name, entered if fact.range_id in key else None)
-    replaced = stored.join(corrections, key, "left_semi").select(*key, fact.range_column)
+    replaced = stored.join(corrections, key, "left_semi").select(*key, cell)
     replaced = materialize(replaced.distinct(), "replaced")
-    touched = {*entered, *partitions_in(replaced, fact.range_column)}
+    touched = {*entered, *partitions_in(replaced, "cell")}
     if touched:
         rows = in_ranges(read_fact(draft, fact, touched), fact)
         log = _merge_log(draft, fact, replaced.select(key).distinct())
@@ -124,7 +128,7 @@ def _merge_log(draft: Draft, fact: Fact, replaced_keys: DataFrame) -> DataFrame:
 def merge_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """A snapshot's order fact after its recorded order feed, with each row's ``origin``."""
     warehouse = warehouse_with_fact(spark, data_dir, FACT_ORDER)
-    merge_deliveries(warehouse, FACT_ORDER, [read_feed(spark, data_dir, ORDER_FEED)])
+    merge_deliveries(warehouse, FACT_ORDER, [read_feed(spark, data_dir, ORDER_FEED)], fold=True)
     merged = with_provenance(warehouse.latest(), FACT_ORDER)
     return merged.select(*FACT_ORDER.schema.names, "origin")
 
@@ -133,5 +137,5 @@ def merge_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """A snapshot's line fact after its recorded line feed, applied day by day."""
     warehouse = warehouse_with_fact(spark, data_dir, FACT_LINE)
     deliveries = daily_deliveries(read_feed(spark, data_dir, LINE_FEED))
-    merge_deliveries(warehouse, FACT_LINE, deliveries.values())
+    merge_deliveries(warehouse, FACT_LINE, deliveries.values(), fold=True)
     return with_provenance(warehouse.latest(), FACT_LINE).select(*FACT_LINE.schema.names, "sent_at")

@@ -91,10 +91,10 @@ def fold_facts(warehouse: Warehouse) -> None:
 
 def _correct_fact(draft: Draft, fact: Fact, messages: DataFrame, order_ids: DataFrame) -> NamedRows:
     """Apply messages to a fact; return its rows of the given orders before and after."""
-    ranges = None
+    cells = None
     if fact.range_id == "order_id":
-        ranges = partitions_in(order_ids, fact.ranges.column("order_id"))
-    named_rows = read_fact(draft, fact, ranges).join(order_ids, "order_id", "left_semi")
+        cells = partitions_in(order_ids, fact.ranges.cell("order_id"))
+    named_rows = read_fact(draft, fact, cells).join(order_ids, "order_id", "left_semi")
     before, corrections = in_parallel(
         draft.spark,
         [lambda: materialize(named_rows, "before"), lambda: apply_delivery(draft, fact, messages)],

@@ -5,6 +5,7 @@ An archive can be checked as it is, or restored to real files in order to ingest
 
 from __future__ import annotations
 
+import re
 from functools import partial
 from urllib.parse import quote, unquote
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from basketry.session import in_parallel
 from basketry.sources.files import Files
+from basketry.sources.landing import NOT_A_FILE, PIECES_MARKER
 from basketry.sources.scratch import scratch_folder
 
 ORDER_ARCHIVE = "order_csv_lines"
@@ -65,10 +67,13 @@ def _place(files: Files, partition: str, folder: str) -> str:
         (part,) = files.names(f"{partition}/{piece}")
         suffix = f"/part-{number:09d}" if len(pieces) > 1 else ""
         files.move(f"{partition}/{piece}/{part}", f"{folder}/{relative}{suffix}")
+    if len(pieces) > 1:
+        files.create_text(f"{folder}/{relative}/{PIECES_MARKER}", "")
     return relative
 
 
 def _safe(segment: str) -> str:
-    """A leading dot could climb out of the folder; like an underscore, it also hides a file."""
+    """Dots could climb out of the folder, and some names would pass for markers."""
     encoded = quote(segment, safe="")
-    return f"%{ord(encoded[0]):02X}{encoded[1:]}" if encoded.startswith((".", "_")) else encoded
+    is_special = re.fullmatch(rf"\.\.?|{NOT_A_FILE}|{PIECES_MARKER}", encoded)
+    return f"%{ord(encoded[0]):02X}{encoded[1:]}" if is_special else encoded

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import chain
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -28,6 +30,21 @@ class Files:
         found = [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def walk(self, folder: str) -> list[str]:
+        """The relative paths of all files in a folder, at any depth, hidden ones too."""
+
+        def entries_of(prefix: str) -> list[str]:
+            listed = self._system.listStatus(self._path(f"{folder}/{prefix}"))
+            return [prefix + each.getPath().getName() + "/" * each.isDirectory() for each in listed]
+
+        files, folders = [], [""]
+        with ThreadPoolExecutor() as pool:
+            while folders:
+                entries = list(chain.from_iterable(pool.map(entries_of, folders)))
+                files += [entry for entry in entries if not entry.endswith("/")]
+                folders = [entry for entry in entries if entry.endswith("/")]
+        return sorted(files)
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files of a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
@@ -66,3 +83,7 @@ class Files:
         self.create_folder(folder)
         self._system.deleteOnExit(self._path(folder))
         return folder
+
+    def remove_own_folder(self, folder: str) -> None:
+        """Remove a folder that this application wrote inside its own temporary folder."""
+        self._system.delete(self._path(folder), True)

@@ -32,10 +32,13 @@ class Lake:
         locations = [location for entity in entities for location in self._locations(entity)]
         return self.spark.read.schema(entities[0].schema).parquet(*locations)
 
-    def sql(self, entity: Entity) -> str:
-        """A plain SQL query for an entity's rows, with the columns and types of its files."""
+    def sql(self, entity: Entity, following: bool = False) -> str:
+        """A plain SQL query for an entity's rows, with the columns and types of its files.
+
+        A ``following`` query shows what the lake holds whenever it is run.
+        """
         if self._raw.tables:
-            return self._raw.sql(entity.name)
+            return (self._raw.following_sql if following else self._raw.sql)(entity.name)
         return f"SELECT * FROM parquet.`{self._locations(entity)[0]}`"
 
     def star(self) -> Star:

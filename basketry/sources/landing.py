@@ -1,26 +1,35 @@
 """The landing folder: CSV exports as their senders dropped them, at any depth.
 
 A file is named after its entity, such as ``2025-03/orders.csv``. A very large one may instead be a
-folder of that name with pieces ``part-00000``, ``part-00001`` and so on, the first of which begins
-with the header. Files are read in splits, so a large file is no more one task's work than many
-small ones are.
+folder of that name that holds an empty marker ``_PIECES`` and pieces ``part-00000``, ``part-00001``
+and so on, the first of which begins with the header. Files are read in splits, so a large file is no
+more one task's work than many small ones are.
+
+Spark's own listing skips every name that starts with ``_`` or ``.``, so the folder is listed here.
+Only ``_SUCCESS`` markers and ``.crc`` checksums do not count as files.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from basketry.errors import BasketryError
 from basketry.functions.csv_fields import WIDEST_KIND
 from basketry.schemas import ENTITIES, Entity
 from basketry.sources.files import Files
 from basketry.sources.scratch import local_frame
 
-PIECE = r"/part-[0-9]+"
+PIECES_MARKER = "_PIECES"
+PIECE = r"part-[0-9]+"
+NOT_A_FILE = r"_SUCCESS|\..+\.crc"
 SCHEME_AND_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+BYTE_ORDER_MARK = "﻿"
+LINES_SCHEMA = "path string, path_bytes bigint, split_start bigint, bytes int, line_text string"
 
 
 def entity_of(file_name: Column) -> Column:
@@ -40,54 +49,99 @@ def widest_kinds(entity_name: Column, header: Column) -> Column:
     return F.when(sound, F.transform(header, lambda name: kind_of[name]))
 
 
+def has_byte_order_mark() -> Column:
+    """Whether a ``path`` starts with the mark, given partial sums of its lines' ``bytes``.
+
+    Spark's reader drops the mark without a word, but its three bytes are then missing.
+    """
+    read = F.sum("bytes").over(Window.partitionBy("file_name", "path"))
+    return read < F.col("path_bytes")
+
+
 class Landing:
-    """The files in a landing folder when it was opened, or only those at the given paths."""
+    """The files in a landing folder when it was opened, by their names relative to it."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str, paths: Mapping[str, list[str]] | None = None
+    ):
+        files = Files(spark, folder)
+        self.spark = spark
+        self._folder = files.qualified(folder).rstrip("/")
+        self._paths = _paths_by_file(files.walk(folder)) if paths is None else paths
 
-    def __init__(self, spark: SparkSession, folder: str, paths: Sequence[str] | None = None):
-        self._spark = spark
-        self._root = re.sub(SCHEME_AND_HOST, "", Files(spark, folder).qualified(folder)).rstrip("/")
-        literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths or [folder]]
-        self._text = spark.read.text(literal_paths, lineSep="\n", recursiveFileLookup=True)
+    def only(self, file_names: Iterable[str]) -> Landing:
+        """The same folder with just these of its files."""
+        return Landing(self.spark, self._folder, {name: self._paths[name] for name in file_names})
+
+    def of_entities(self, entities: Sequence[Entity] = ENTITIES) -> Landing:
+        """The files that are named after these entities."""
+        wanted = {f"{entity.name}.csv" for entity in entities}
+        return self.only(name for name in self._paths if name.rpartition("/")[2] in wanted)
 
     def files(self) -> DataFrame:
-        """The ``path`` of every file or piece, empty ones too, with its ``file_name``."""
-        listed = [(path,) for path in self._text.inputFiles()]
-        paths = local_frame(self._spark, listed, "path string")
-        return paths.withColumn("file_name", self.file_name(F.col("path")))
+        """The ``file_name`` of every file, empty ones too."""
+        return local_frame(self.spark, [(name,) for name in self._paths], "file_name string")
 
     def file_name(self, path: Column) -> Column:
-        """The name, relative to the landing folder, of the file that a path belongs to."""
-        plain = F.regexp_replace(path, rf"{SCHEME_AND_HOST}|{PIECE}\z", "")
+        """The name of the CSV file that a path of :meth:`lines` belongs to."""
+        plain = F.regexp_replace(path, rf"{SCHEME_AND_HOST}|/{PIECE}\z", "")
         decoded = F.url_decode(F.replace(plain, F.lit("+"), F.lit("%2B")))
-        return F.substr(decoded, F.lit(len(self._root) + 2))
+        return F.substr(decoded, F.lit(len(re.sub(SCHEME_AND_HOST, "", self._folder)) + 2))
 
-    def lines(self, entities: Sequence[Entity] | None = None) -> DataFrame:
-        """The ``line_text``, ``path`` and ``split_start`` of the entities' lines.
+    def lines(self) -> DataFrame:
+        """The ``line_text``, ``path`` and ``split_start`` of the lines of all ``.csv`` files.
 
-        Other files are not opened. Without ``entities``, every file that ends in ``.csv`` is read.
+        ``bytes`` is what a line takes with its line break, and ``path_bytes`` what its path holds.
         """
-        names = [".csv"] if entities is None else [f"/{entity.name}.csv" for entity in entities]
-        # Spark tests this on every row as well as on every file, so it avoids regular expressions.
-        tests = [f"endswith(_metadata.file_path, '{name}')" for name in names]
-        tests += [f"contains(_metadata.file_path, '{name}/part-')" for name in names]
-        return self._text.where(" OR ".join(tests) or "false").select(
+        paths = [path for name, own in self._paths.items() if name.endswith(".csv") for path in own]
+        if hidden := [path for path in paths if path.rpartition("/")[2].startswith(("_", "."))]:
+            raise BasketryError(f"Spark cannot open a file with a hidden name: {hidden[0]}")
+        if not paths:
+            return local_frame(self.spark, [], LINES_SCHEMA)
+        literal = [re.sub(r"([\\*?\[\]{}])", r"\\\1", f"{self._folder}/{path}") for path in paths]
+        return self.spark.read.text(literal, lineSep="\n", recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_size").alias("path_bytes"),
             F.col("_metadata.file_block_start").alias("split_start"),
+            (F.octet_length("value") + 1).alias("bytes"),
             _without_carriage_return(F.col("value")).alias("line_text"),
         )
 
     def numbered_lines(self) -> DataFrame:
         """The ``file_name``, ``line_no`` and ``line_text`` of every line of every CSV file."""
         lines = self.lines().withColumn("serial", F.monotonically_increasing_id())
-        splits = lines.groupBy("path", "split_start").agg(
-            F.min("serial").alias("first_serial"), F.count("*").alias("size")
+        splits = lines.groupBy("path", "path_bytes", "split_start").agg(
+            F.min("serial").alias("first_serial"),
+            F.count("*").alias("size"),
+            F.sum("bytes").alias("bytes"),
         )
         splits = splits.withColumn("file_name", self.file_name(F.col("path")))
         so_far = Window.partitionBy("file_name").orderBy("path", "split_start")
-        splits = splits.withColumn("lines_before", F.sum("size").over(so_far) - F.col("size"))
-        line_no = F.col("lines_before") + F.col("serial") - F.col("first_serial") + 1
-        numbered = lines.join(splits, ["path", "split_start"])
-        return numbered.select("file_name", line_no.alias("line_no"), "line_text")
+        splits = splits.withColumns(
+            {
+                "lines_before": F.sum("size").over(so_far) - F.col("size"),
+                "is_marked": has_byte_order_mark() & (F.col("split_start") == 0),
+            }
+        )
+        place = F.col("serial") - F.col("first_serial")
+        mark = F.when(F.col("is_marked") & (place == 0), BYTE_ORDER_MARK)
+        return lines.join(splits, ["path", "split_start"]).select(
+            "file_name",
+            (F.col("lines_before") + place + 1).alias("line_no"),
+            F.concat_ws("", mark, "line_text").alias("line_text"),
+        )
+
+
+def _paths_by_file(paths: Sequence[str]) -> dict[str, list[str]]:
+    parts = [path.rpartition("/") for path in paths]
+    in_pieces = {folder for folder, _, name in parts if folder and name == PIECES_MARKER}
+    files = defaultdict(list, {folder: [] for folder in in_pieces})
+    for path, (folder, _, name) in zip(paths, parts):
+        if folder in in_pieces and re.fullmatch(PIECE, name):
+            files[folder].append(path)
+        elif not (re.fullmatch(NOT_A_FILE, name) or folder in in_pieces and name == PIECES_MARKER):
+            files[path].append(path)
+    return dict(files)
 
 
 def _without_carriage_return(line: Column) -> Column:

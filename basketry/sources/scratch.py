@@ -7,6 +7,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from basketry.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A fresh shared path for data that is needed only while this application runs."""
@@ -34,7 +37,23 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _folders[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free results of :func:`materialize` that nothing will read again; ignore any other frame."""
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            Files(table.sparkSession, folder).remove_own_folder(folder)
+
+
+def supersede(earlier: DataFrame, rows: DataFrame, label: str) -> DataFrame:
+    """One pass of a loop: :func:`materialize` ``rows``, then free the table that they replace."""
+    table = materialize(rows, label)
+    discard(earlier)
+    return table
 
 
 @contextmanager

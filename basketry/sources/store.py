@@ -6,7 +6,7 @@ table. Publishing the next release is one rename, so a job that fails or is stop
 leaves readers with the previous one::
 
     <root>/_releases/000000000007.json
-    <root>/<table>/write_id=<id>/[<partition column>=<value>/]part-*.parquet
+    <root>/<table>/write_id=<id>/[<partition column>=<value>/[subfolder=<n>/]]part-*.parquet
 
 Nothing is ever deleted or modified in place.
 """
@@ -30,10 +30,13 @@ from basketry.errors import ConcurrentChangeError, MissingTableError
 from basketry.sources.files import Files
 from basketry.sources.scratch import local_frame
 
-Partition = int | date | str | None
+# A value of the partition column, or that value and one of its subfolders.
+Partition = int | date | str | tuple | None
 
 # The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Written rows may have this column to cut their partitions further. Readers never see it.
+SUBFOLDER = "subfolder"
 SMALL_FOLDER_BYTES = 2**30
 
 
@@ -48,14 +51,16 @@ class StoredTable:
     @property
     def partitions(self) -> list[str]:
         """The partition of each folder of a partitioned table, as text."""
-        return [_partition_of(folder) for folder in self.folders]
+        return [_place_of(folder)[0] for folder in self.folders]
 
     def folders_of(self, partitions: Iterable[Partition] | None) -> list[str]:
         """The folders that hold the given partitions, or all folders."""
         if partitions is None:
             return self.folders
-        wanted = {NULL_PARTITION if value is None else str(value) for value in partitions}
-        return [folder for folder in self.folders if _partition_of(folder) in wanted]
+        listed = (each if isinstance(each, tuple) else (each,) for each in partitions)
+        wanted = {tuple(NULL_PARTITION if v is None else str(v) for v in each) for each in listed}
+        places = zip(self.folders, map(_place_of, self.folders))
+        return [folder for folder, place in places if place in wanted or place[:1] in wanted]
 
 
 @dataclass
@@ -94,12 +99,23 @@ class Release:
             return f"SELECT {columns} FROM parquet.`{self.root}/{{{','.join(table.folders)}}}`"
         current = defaultdict(list)
         for folder in table.folders:
-            current[folder.rpartition("/")[0]].append(f"'{_partition_of(folder)}'")
-        value = f"coalesce(CAST({table.partition_column} AS string), '{NULL_PARTITION}')"
+            current[_write_of(folder)].append(f"'{'/'.join(_place_of(folder))}'")
+        levels = [table.partition_column, SUBFOLDER][: len(_place_of(table.folders[0]))]
+        place = " || '/' || ".join(f"nvl(string({level}), '{NULL_PARTITION}')" for level in levels)
         return " UNION ALL ".join(
             f"SELECT {columns} FROM parquet.`{self.root}/{write}`"
-            f" WHERE {value} IN ({', '.join(partitions)})"
-            for write, partitions in current.items()
+            f" WHERE {place} IN ({', '.join(places)})"
+            for write, places in current.items()
+        )
+
+    def following_sql(self, name: str) -> str:
+        """Like :meth:`sql` for an unpartitioned table, but as of whichever release is the newest."""
+        columns = ", ".join(StructType.fromDDL(self.table(name).schema).names)
+        newest = "max_by(value, bigint(get_json_object(value, '$.number')))"
+        folders = f"from_json(get_json_object({newest}, '$.tables.{name}.folders'), 'array<string>')"
+        return (
+            f"SELECT {columns} FROM parquet.`{self.root}/{name}` WHERE array_contains("
+            f"(SELECT {folders} FROM text.`{self.root}/_releases`), '{name}/write_id=' || write_id)"
         )
 
 
@@ -138,7 +154,7 @@ class Draft(Release):
         small = defaultdict(list)
         for folder in table.folders:
             if files.size(f"{self.root}/{folder}") < small_bytes:
-                small[_partition_of(folder) if column else None].append(folder)
+                small[_place_of(folder)].append(folder)
         scattered = {folder for folders in small.values() if len(folders) > 1 for folder in folders}
         if scattered:
             rows = _scan(self.spark, self.root, name, table.schema, *sorted(scattered))
@@ -154,12 +170,13 @@ class Draft(Release):
         self, name: str, rows: DataFrame, partition_by: str | None, kept: list[str]
     ) -> list[str]:
         folder = f"{name}/write_id=r{self.number}-{uuid4().hex[:12]}"
-        target = f"{self.root}/{folder}"
-        rows.write.parquet(target, partitionBy=partition_by)
-        written = [folder]
-        if partition_by:
-            written = [f"{folder}/{part}" for part in Files(self.spark, target).names(target)]
-        self.tables[name] = StoredTable(_ddl(rows.schema), kept + written, partition_by)
+        levels = [column for column in (partition_by, SUBFOLDER) if column in rows.columns]
+        rows.write.parquet(f"{self.root}/{folder}", partitionBy=levels)
+        written, files = [folder], Files(self.spark, self.root)
+        for _ in levels:
+            written = [f"{up}/{part}" for up in written for part in files.names(f"{self.root}/{up}")]
+        schema = _ddl(rows.drop(SUBFOLDER).schema)
+        self.tables[name] = StoredTable(schema, kept + written, partition_by)
         return written
 
 
@@ -204,7 +221,7 @@ class TableStore:
         Call it while no job writes, and spare what running queries or staging views still read.
         """
         tables = self.latest().tables.values()
-        used = {"/".join(folder.split("/")[:2]) for table in tables for folder in table.folders}
+        used = {_write_of(folder) for table in tables for folder in table.folders}
         return [
             f"{self.root}/{name}/{write}"
             for name in self._files.names(self.root)
@@ -238,5 +255,10 @@ def _ddl(schema: StructType) -> str:
     return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
 
 
-def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+def _write_of(folder: str) -> str:
+    return "/".join(folder.split("/")[:2])
+
+
+def _place_of(folder: str) -> tuple[str, ...]:
+    """A folder's partition and subfolder as text, as far as it has them."""
+    return tuple(level.partition("=")[2] for level in folder.split("/")[2:])

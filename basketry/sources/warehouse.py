@@ -6,6 +6,7 @@ need nothing from this library.
 
 from __future__ import annotations
 
+import atexit
 import re
 from collections.abc import Iterable
 from functools import partial
@@ -13,6 +14,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketry.functions.ranges import Cell
 from basketry.operators.versions import overlay
 from basketry.schemas import FACTS, Fact
 from basketry.session import in_parallel
@@ -75,8 +77,12 @@ class Warehouse(TableStore):
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
-    """A new, empty warehouse whose files last as long as this application."""
-    return Warehouse(spark, f"scratch_{uuid4().hex}", scratch_folder(spark, "warehouse"))
+    """A new, empty warehouse whose database and files last as long as this application."""
+    warehouse = Warehouse(spark, f"scratch_{uuid4().hex}", scratch_folder(spark, "warehouse"))
+    # Unlike SQL, the metastore's client still works once the session has been stopped.
+    metastore, if_exists, cascade = spark._jsparkSession.sharedState().externalCatalog(), True, True
+    atexit.register(metastore.dropDatabase, warehouse.name, if_exists, cascade)
+    return warehouse
 
 
 def stored_star(release: Release) -> Star:
@@ -86,11 +92,9 @@ def stored_star(release: Release) -> Star:
     )
 
 
-def read_fact(
-    release: Release, fact: Fact, ranges: Iterable[int | None] | None = None
-) -> DataFrame:
-    """A fact's current rows: its files, in the given ranges only, under all open corrections."""
-    stored = release.read(fact.name, ranges).select(fact.schema.names)
+def read_fact(release: Release, fact: Fact, cells: Iterable[Cell] | None = None) -> DataFrame:
+    """A fact's current rows: its files, in the given cells only, under all open corrections."""
+    stored = release.read(fact.name, cells).select(fact.schema.names)
     if fact.corrections not in release:
         return stored
     return overlay(stored, release.read(fact.corrections), fact.key)

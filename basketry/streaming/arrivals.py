@@ -8,45 +8,43 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from basketry.functions.measures import total
 from basketry.operators.tables import union_all
-from basketry.plans.ingest import INGEST_REPORT, REPORT_SCHEMA, convert_files
+from basketry.plans.ingest import INGEST_REPORT, REPORT_SCHEMA, convert_files, create_missing
 from basketry.schemas import ENTITIES
 from basketry.sources.archive import ORDER_ARCHIVE, read_archives, restore_files
 from basketry.sources.files import Files
 from basketry.sources.lake import raw_zone
-from basketry.sources.landing import PIECE, Landing
+from basketry.sources.landing import Landing
 from basketry.sources.scratch import scratch_folder
-from basketry.sources.store import Draft
-from basketry.streaming.runner import catch_up, exactly_once, in_waves, new_files
+from basketry.streaming.runner import catch_up, in_waves
 
-LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 MOST_FILES_PER_BATCH = 1_000
+LOOK_EVERY = "10 seconds"
 
 
 def ingest_arrivals(spark: SparkSession, landing_folder: str, lake_folder: str) -> DataStreamWriter:
     """Append each new landing file to its entity exactly once, or refuse it whole and report it.
 
-    The stream carries only the names of new files; the batch ingest's rules then read them. A file
-    in pieces must appear at once, by renaming its folder, and is announced by its piece 0.
+    Spark's file stream never sees names that start with ``_`` or ``.``, so each trigger lists the
+    folder itself. A file is new until the report names it, and its row there is published together
+    with its records. A file must appear at once, by renaming it or its folder of pieces.
     """
     zone = raw_zone(spark, lake_folder)
     with zone.change() as draft:
         draft.declare(INGEST_REPORT, REPORT_SCHEMA)
-        for entity in ENTITIES:
-            draft.declare(entity.name, entity.schema)
-    arrivals = (
-        new_files(spark)
-        .load(landing_folder, "binaryFile", LISTING_SCHEMA, maxFilesPerTrigger=MOST_FILES_PER_BATCH)
-        .select(F.regexp_replace("path", r"/part-0+\z", "").alias("path"))
-        .where(~F.col("path").rlike(rf"{PIECE}\z"))
-    )
+        create_missing(draft, ENTITIES)
 
-    def append_files(batch: DataFrame, draft: Draft) -> None:
-        paths = [row.path for row in batch.collect()]
-        if paths:
-            present = [e for e in ENTITIES if any(p.endswith(f"/{e.name}.csv") for p in paths)]
-            convert_files(Landing(spark, landing_folder, paths), present, draft.append)
+    def append_new_files(_tick: DataFrame, _batch_id: int) -> None:
+        landing = Landing(spark, landing_folder)
+        unreported = landing.files().join(zone.read(INGEST_REPORT), "file_name", "left_anti")
+        names = sorted(name for (name,) in unreported.collect())
+        for start in range(0, len(names), MOST_FILES_PER_BATCH):
+            batch = landing.only(names[start : start + MOST_FILES_PER_BATCH])
+            with zone.change() as draft:
+                convert_files(batch, ENTITIES, draft.append)
 
-    return exactly_once("arrivals", arrivals, zone, append_files)
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    writer = ticks.writeStream.foreachBatch(append_new_files).trigger(processingTime=LOOK_EVERY)
+    return writer.option("checkpointLocation", f"{zone.root}/_checkpoints/arrival_ticks")
 
 
 def arrival_summary(spark: SparkSession, lake_folder: str) -> DataFrame:

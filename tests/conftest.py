@@ -82,14 +82,20 @@ def warehouse(spark: SparkSession) -> Warehouse:
     return scratch_warehouse(spark)
 
 
+def given_snapshot(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the snapshot {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_shop() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return given_snapshot("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_shop() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return given_snapshot("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -52,6 +52,25 @@ def test_a_merge_rewrites_only_the_ranges_that_a_row_enters_or_leaves(stored_ord
     assert bag(stored_orders.read(FACT_ORDER.feed_quarantine)) == bag([incomplete])
 
 
+def test_beyond_the_last_range_a_correction_and_a_lookup_touch_one_subfolder(spark, tmp_path):
+    lines = [(40_000_000 + n * 1_000_000, 7, 1, 0) for n in range(200)]
+    snapshot = write_snapshot(tmp_path, order_products_prior=lines)
+    warehouse, corrected = warehouse_with_fact(spark, snapshot, FACT_LINE), (lines[0][0], 8, 1, 1)
+
+    def folders():
+        return set(warehouse.latest().table(FACT_LINE.name).folders)
+
+    before, delivery = folders(), local_frame(spark, [message(1, 0, corrected)], LINE_FEED.schema)
+    merge_deliveries(warehouse, FACT_LINE, [delivery])
+    assert len(before) == 20 and folders() == before
+    fold_facts(warehouse)
+    assert len(before - folders()) == 1
+    found = rows_with_ids(warehouse, FACT_LINE, [corrected[0]])
+    assert bag(found) == bag([corrected]) and len(found.inputFiles()) == 1
+    in_view = bag(spark.table(f"{warehouse.name}.{FACT_LINE.name}"))
+    assert in_view == bag([(*line, None) for line in [corrected, *lines[1:]]])
+
+
 def test_all_readers_see_open_corrections_until_a_full_reload(spark, stored_orders, delivery, shop):
     view = f"{stored_orders.name}.{FACT_ORDER.name}"
     for feed_id, user in enumerate([7, 300_000]):
@@ -71,8 +90,8 @@ def test_deliveries_may_come_newest_first_and_twice(spark, messy_shop):
     warehouse = warehouse_with_fact(spark, messy_shop, FACT_LINE)
     messages = read_feed(spark, messy_shop, LINE_FEED)
     newer = (F.day("sent_at") > 2) | (F.col("feed_id") > 150)
-    merge_deliveries(warehouse, FACT_LINE, [messages.where(newer)])
-    merge_deliveries(warehouse, FACT_LINE, [messages.where(~newer), messages])
+    merge_deliveries(warehouse, FACT_LINE, [messages.where(newer)], fold=True)
+    merge_deliveries(warehouse, FACT_LINE, [messages.where(~newer), messages], fold=True)
     merged = with_provenance(warehouse.latest(), FACT_LINE)
     merged = merged.select(*FACT_LINE.schema.names, "sent_at")
     assert_matches_sql(merged, load_sql("plans/merged_lines"), messy_shop)
@@ -81,7 +100,7 @@ def test_deliveries_may_come_newest_first_and_twice(spark, messy_shop):
 def test_a_lookup_opens_only_the_ranges_of_its_ids(stored_orders):
     users = [5, 5, 2**40, 777, 900_000]
     files = rows_with_ids(stored_orders, FACT_ORDER, users).inputFiles()
-    ranges = {file.split("/")[-2].removeprefix("user_range=") for file in files}
+    ranges = {file.split("/")[-3].removeprefix("user_range=") for file in files}
     assert ranges == {"0", "__HIVE_DEFAULT_PARTITION__"}
     found = orders_of_users(stored_orders, users).select("order_id", "position")
     assert bag(found) == bag([(1, 1), (1, 1), (9, 2), (5, 1)])

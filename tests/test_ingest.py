@@ -10,16 +10,20 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from basketry.errors import BasketryError
 from basketry.functions.csv_fields import record_shape, skeleton, split_record
-from basketry.plans.ingest import ingest
+from basketry.plans.ingest import INGEST_REPORT, ingest
 from basketry.quality.csv_files import bad_lines
 from basketry.schemas import AISLES, DEPARTMENTS, ORDERS
 from basketry.sources.archive import ARCHIVE_SCHEMA, archived_name, restore_files
-from basketry.sources.lake import Lake
+from basketry.sources.lake import Lake, raw_zone
 from basketry.sources.landing import Landing
 from basketry.sources.scratch import local_frame
 from basketry.sources.store import Draft
+from basketry.streaming.arrivals import arrival_summary, ingest_arrivals
+from basketry.streaming.runner import catch_up
 from tests.comparing import bag
+from tests.measuring import work_of
 from tests.snapshots import ODD_NAMES, write_files
 
 HEADER = "aisle_id,aisle\n"
@@ -46,7 +50,7 @@ def test_values_follow_the_header_and_keep_their_text(spark, ingest_files, lake_
     csv.writer(written).writerows([("aisle", "aisle_id"), *((name, 1) for name in names)])
     files = {
         "a/aisles.csv": written.getvalue(),
-        "b/aisles.csv": f'\ufeff{HEADER}08,\n\n"-3",""\n,no id',
+        "b/aisles.csv": f'{HEADER}08,\n\n"-3",""\n,no id',
         "orders.csv": ",".join(ORDERS.schema.names) + "\n1,2,,1,0,08,\n2,2,prior,2,0,9,7.5\n",
     }
     ingest_files(files, [AISLES, ORDERS])
@@ -73,6 +77,55 @@ def test_an_unsound_file_is_refused_whole_and_the_others_load(spark, ingest_file
     assert bag(Lake(spark, lake_folder).read(AISLES)) == bag([(1, "tea")] * 2)
 
 
+def test_batch_stream_and_line_check_agree_on_oddly_named_files(spark, tmp_path):
+    sound = f"{HEADER}1,tea\n"
+    cases = {
+        "_late/aisles.csv": (sound, "loaded"),
+        ".b/aisles.csv": (sound, "loaded"),
+        "deep/_er/a b%+[1]=é/aisles.csv": (sound, "loaded"),
+        "c/part-00001": (sound, "bad_name"),
+        "c/part-00002": (sound, "bad_name"),
+        "unmarked/aisles.csv/part-00000": (sound, "bad_name"),
+        "_aisles.txt": (sound, "bad_name"),
+        "marked/aisles.csv": (f"\ufeff{sound}", "bad_header"),
+        "marked_unended/aisles.csv": (f"\ufeff{sound.strip()}", "bad_header"),
+    }
+    pieces = {"_PIECES": "", "part-0": sound, "part-1": "2,tea\n", "_SUCCESS": ""}
+    landing = write_files(tmp_path / "landing", {name: text for name, (text, _) in cases.items()})
+    write_files(tmp_path / "landing" / "large" / "aisles.csv", pieces)
+    expected = [("large/aisles.csv", "loaded"), *((name, case[1]) for name, case in cases.items())]
+
+    ingest(spark, landing, str(tmp_path / "batch"))
+    catch_up(ingest_arrivals(spark, landing, str(tmp_path / "stream")))
+    for lake in (str(tmp_path / "batch"), str(tmp_path / "stream")):
+        report = raw_zone(spark, lake).read(INGEST_REPORT)
+        assert bag(report.select("file_name", "status")) == bag(expected)
+        assert bag(arrival_summary(spark, lake)) == bag([("aisles", 4, 2, 5), (None, 0, 4, 0)])
+    faults = bad_lines(Landing(spark, landing).numbered_lines()).select("file_name", "reason")
+    assert bag(faults) == bag([case for case in expected if case[1] == "bad_header"])
+
+
+def test_a_csv_file_that_spark_cannot_open_is_not_passed_over(spark, tmp_path):
+    landing = Landing(spark, write_files(tmp_path, {"_notes.csv": "a,b\n"}))
+    with pytest.raises(BasketryError, match="_notes.csv"):
+        landing.numbered_lines()
+
+
+def test_records_are_never_shuffled_and_refused_files_are_read_once(spark, ingest_files, as_if_huge):
+    records = "".join(f"{n},{n}\n" for n in range(1_000))
+    headers = {"a": HEADER, "b": "aisle,aisle_id\n", "refused": "id,name\n"}
+    files = {f"{folder}/aisles.csv": header + records for folder, header in headers.items()}
+    work = work_of(spark, lambda: ingest_files(files))
+    assert work.shuffled < 50 and 5_000 < work.read < 5_050
+
+
+def test_an_entity_without_a_sound_file_keeps_its_rows(spark, ingest_files, lake_folder):
+    ingest_files({"aisles.csv": f"{HEADER}1,first\n"})
+    ingest_files({"aisles.csv": f"{HEADER}two,second\n"}, [AISLES, DEPARTMENTS])
+    lake = Lake(spark, lake_folder)
+    assert bag(lake.read(AISLES)) == bag([(1, "first")]) and lake.read(DEPARTMENTS).isEmpty()
+
+
 def test_a_file_read_in_many_splits_is_checked_as_one(spark, configure, tmp_path, lake_folder):
     configure("spark.sql.files.maxPartitionBytes", 700)
     records = "".join(f"{n},aisle {n}\n" for n in range(300))
@@ -98,7 +151,8 @@ def test_a_rerun_replaces_and_a_failed_one_does_not(spark, ingest_files, lake_fo
 
     monkeypatch.setattr(Draft, "replace", fail_on_departments)
     with pytest.raises(OSError, match="disk full"):
-        ingest_files({"aisles.csv": f"{HEADER}3,third\n"}, [AISLES, DEPARTMENTS])
+        third = {"aisles.csv": f"{HEADER}3,third\n", "departments.csv": "department_id,department"}
+        ingest_files(third, [AISLES, DEPARTMENTS])
     assert bag(Lake(spark, lake_folder).read(AISLES)) == bag([(2, "second")])
 
 

@@ -11,13 +11,15 @@ import pytest
 
 from basketry.errors import RequiredValueError, SchemaMismatchError
 from basketry.functions.ranges import IdRanges
+from basketry.plans.ingest import ingest
 from basketry.plans.load import create_fact, load_fact, load_star
 from basketry.schemas import FACT_LINE, FACT_ORDER, FACTS, TRAIN_LINES
-from basketry.sources.lake import Lake
+from basketry.sources.lake import Lake, raw_zone
 from basketry.sources.scratch import local_frame
 from basketry.sources.warehouse import scratch_warehouse
 from tests.comparing import bag
-from tests.snapshots import EDGE_IDS, order, write_snapshot
+from tests.measuring import work_of
+from tests.snapshots import EDGE_IDS, order, write_files, write_snapshot
 
 
 @pytest.fixture(scope="module")
@@ -53,12 +55,34 @@ def test_every_file_holds_one_range_in_sorted_order(loaded, fact):
     assert len(paths) == len({path.parent for path in paths}) > 3
     for path in paths:
         rows = pq.ParquetFile(path).read().to_pydict()
-        (held,) = {fact.ranges.holding(value) for value in rows[fact.range_id]}
+        [(held, subfolder)] = {fact.ranges.cell_holding(value) for value in rows[fact.range_id]}
         partition = "__HIVE_DEFAULT_PARTITION__" if held is None else held
-        assert path.parent.name == f"{fact.range_column}={partition}"
+        assert path.parts[-3:-1] == (f"{fact.range_column}={partition}", f"subfolder={subfolder}")
         assert rows[fact.sort_columns[0]] == sorted(rows[fact.sort_columns[0]])
 
 
+def test_staging_shows_each_ingest_at_once_and_the_facts_wait(spark, warehouse, tmp_path):
+    lake = str(tmp_path / "lake")
+
+    def export(order_id):
+        made_up = ",".join(FACT_ORDER.schema.names) + f"\n{order_id},1,prior,1,2,9,\n"
+        ingest(spark, write_files(tmp_path / str(order_id), {"orders.csv": made_up}), lake)
+
+    def order_ids(table):
+        return [row.order_id for row in spark.table(f"{warehouse.name}.{table}").collect()]
+
+    export(1)
+    load_star(spark, lake, warehouse.name)
+    export(2)
+    with pytest.raises(OSError), raw_zone(spark, lake).change() as draft:
+        draft.append("orders", draft.read("orders"))
+        raise OSError("stopped before publishing")
+    assert (order_ids("stg_order"), order_ids("fact_order")) == ([2], [1])
+    assert order_ids("stg_order_product") == []
+    # The two releases are read, and of the three written versions only the current one.
+    assert work_of(spark, lambda: order_ids("stg_order")).read == 3
+
+
 def test_one_required_null_fails_a_strict_load_whole(spark, warehouse, tmp_path):
     good = write_snapshot(tmp_path / "good", basket_orders=[order(1, 1)], aisles=[(1, "old")])
     bad_orders = [order(2, 2), order(3, None)]
@@ -108,3 +132,5 @@ def test_python_and_spark_put_an_id_in_the_same_range(spark, ranges):
     ids = local_frame(spark, [(value,) for value in EDGE_IDS], "id bigint")
     found = dict(ids.select("id", ranges.column("id")).collect())
     assert found == {value: ranges.holding(value) for value in EDGE_IDS}
+    cells = dict(ids.select("id", ranges.cell("id")).collect())
+    assert cells == {value: ranges.cell_holding(value) for value in EDGE_IDS}
