@@ -8,15 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from basketry.functions.constraints import is_complete
 from basketry.functions.measures import percentage, reorder_rate
-from basketry.operators.tables import add_up
+from basketry.operators.tables import add_up, partitions_in
 from basketry.schemas import FACT_LINE, LINE_FEED, LINE_SCHEMA, MESSAGE_VERSION
-from basketry.session import in_parallel
 from basketry.sources.store import Draft, TableStore
-from basketry.streaming.runner import DAY, append_unseen, exactly_once, replay, updates_exactly_once
+from basketry.streaming.runner import exactly_once, first_sightings, replay, with_batch
 
 LINE_MESSAGES = "line_messages"
 LINE_QUARANTINE = "line_quarantine"
-SLOT_HISTORY = "slot_history"
+REVISITED_SLOTS = "revisited_slots"
 LIVE_PERCENTAGES = "live_reordered_percentage"
 
 MESSAGE_COLUMNS = ["sent_at", *LINE_SCHEMA.names]
@@ -27,53 +26,50 @@ PERCENTAGE_SCHEMA = (
 
 
 def store_line_messages(store: TableStore, messages: DataFrame) -> DataStreamWriter:
-    """Append each distinct message once, however late it comes again; quarantine incomplete ones.
-
-    A redelivery keeps its ``sent_at``, so only that day's stored messages need checking.
-    """
+    """Append each distinct message once, however late it comes again; quarantine incomplete ones."""
+    complete = is_complete(LINE_SCHEMA)
+    # Deliveries of one message differ only in these columns, which only the quarantine keeps.
+    envelope = {name: F.when(~complete, F.col(name)) for name in ("feed_id", "received_at")}
     with store.change() as draft:
         draft.declare(LINE_MESSAGES, messages.select(MESSAGE_COLUMNS).schema)
-    return exactly_once(LINE_MESSAGES, messages, store, _append_messages)
+
+    def append(unseen: DataFrame, draft: Draft) -> None:
+        draft.append(LINE_MESSAGES, unseen.where(complete).select(MESSAGE_COLUMNS).hint("rebalance"))
+        draft.append(LINE_QUARANTINE, unseen.where(~complete).hint("rebalance"))
+
+    return exactly_once(LINE_MESSAGES, first_sightings(messages.withColumns(envelope)), store, append)
 
 
 def track_reorder_percentages(store: TableStore, messages: DataFrame) -> DataStreamWriter:
     """Keep each product's reorder percentage over the newest line of every cart slot.
 
-    A correction withdraws the line that it replaces, also from another product. The state store
-    knows each slot's newest line and when its oldest was sent, so the replaced line is looked for
-    only in the stored days since then.
+    A correction withdraws the line that it replaces, also from another product. A slot's state
+    holds its newest line and the one that it had after its first batch. Only a slot that comes in a
+    third batch needs more: its line as of its previous batch, which that batch alone has stored.
     """
     line = F.struct(*MESSAGE_VERSION, "product_id", "reordered")
     slots = (
-        messages.where(is_complete(LINE_SCHEMA))
+        with_batch(messages.where(is_complete(LINE_SCHEMA)))
         .groupBy(SLOT)
-        .agg(F.max(line).alias("line"), F.min("sent_at").alias("first_sent_at"))
+        .agg(
+            F.max(line).alias("line"),
+            F.max(F.struct(-F.col("batch"), line.alias("line")))["line"].alias("first_line"),
+            F.sort_array(F.collect_set("batch"), asc=False).alias("batches"),
+        )
     )
     with store.change() as draft:
-        draft.declare(SLOT_HISTORY, slots.select(*SLOT, "line").schema)
+        draft.declare(REVISITED_SLOTS, _revisited(slots).schema)
         draft.declare(LIVE_PERCENTAGES, PERCENTAGE_SCHEMA)
-    return updates_exactly_once(LIVE_PERCENTAGES, slots, store, _update_percentages)
-
-
-def _append_messages(batch: DataFrame, draft: Draft) -> None:
-    complete = is_complete(LINE_SCHEMA)
-    messages = batch.where(complete).select(MESSAGE_COLUMNS)
-    in_parallel(
-        draft.spark,
-        [
-            lambda: append_unseen(draft, LINE_MESSAGES, messages, "sent_at"),
-            lambda: draft.append(LINE_QUARANTINE, batch.where(~complete)),
-        ],
-    )
+    return exactly_once(LIVE_PERCENTAGES, slots, store, _update_percentages)
 
 
 def _update_percentages(slots: DataFrame, draft: Draft) -> None:
-    takeovers = _record_takeovers(slots, draft)
-    entered = takeovers.selectExpr(
+    draft.append(REVISITED_SLOTS, _revisited(slots).hint("rebalance"), "batch")
+    entered = slots.selectExpr(
         "line.product_id", "1L AS line_count", "line.reordered AS reordered_sum"
     )
-    withdrawn = takeovers.where("held IS NOT NULL").selectExpr(
-        "held.product_id", "-1L AS line_count", "-held.reordered AS reordered_sum"
+    withdrawn = _lines_held_before(slots, draft).selectExpr(
+        "line.product_id", "-1L AS line_count", "-line.reordered AS reordered_sum"
     )
     parts = [draft.read(LIVE_PERCENTAGES), entered, withdrawn]
     totals = add_up(parts, ["product_id"], ["line_count", "reordered_sum"])
@@ -81,15 +77,15 @@ def _update_percentages(slots: DataFrame, draft: Draft) -> None:
     draft.replace(LIVE_PERCENTAGES, percentages)
 
 
-def _record_takeovers(slots: DataFrame, draft: Draft) -> DataFrame:
-    """Append and return each ``line`` that takes over a slot, beside the one that ``held`` it."""
-    (first_day,) = slots.agg(F.min(F.to_date("first_sent_at"))).first()
-    days = [day for day in draft.table(SLOT_HISTORY).partitions if day >= str(first_day)]
-    earlier = draft.read(SLOT_HISTORY, days).join(slots, SLOT, "left_semi")
-    holders = earlier.groupBy(SLOT).agg(F.max("line").alias("held"))
-    takeovers = slots.join(holders, SLOT, "left").where("held IS NULL OR line > held")
-    dated = takeovers.select(*SLOT, "line", "held", F.to_date("line.sent_at").alias(DAY))
-    return draft.append(SLOT_HISTORY, dated.hint("rebalance", DAY), DAY)
+def _revisited(slots: DataFrame) -> DataFrame:
+    return slots.where("size(batches) > 1").selectExpr(*SLOT, "line", "batches[0] AS batch")
+
+
+def _lines_held_before(slots: DataFrame, draft: Draft) -> DataFrame:
+    regulars = slots.where("size(batches) > 2").selectExpr(*SLOT, "get(batches, 1) AS batch")
+    stored = draft.read(REVISITED_SLOTS, partitions_in(regulars, "batch"))
+    looked_up = stored.join(regulars, [*SLOT, "batch"], "left_semi").select("line")
+    return looked_up.union(slots.where("size(batches) = 2").select("first_line"))
 
 
 def stream_load_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:

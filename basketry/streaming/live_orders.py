@@ -4,34 +4,29 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from basketry.functions.constraints import is_complete
-from basketry.operators.tables import partitions_in, union_all
+from basketry.operators.tables import top_per_group, union_all
 from basketry.operators.versions import overlay
-from basketry.schemas import (
-    FACT_ORDER,
-    LINE_FEED,
-    LINE_SCHEMA,
-    MESSAGE_VERSION,
-    ORDER_FEED,
-    ORDER_SCHEMA,
-)
-from basketry.session import in_parallel
+from basketry.schemas import LINE_FEED, LINE_SCHEMA, MESSAGE_VERSION, ORDER_FEED, ORDER_SCHEMA
 from basketry.sources.store import Draft, Release, TableStore
-from basketry.streaming.runner import DAY, exactly_once, replay, updates_exactly_once
+from basketry.streaming.runner import exactly_once, replay
 
 LATEST_ORDERS = "user_latest_order"
-SEEN_MESSAGES = "seen_messages"
+LATEST_CHANGES = "user_latest_order_changes"
 MATCHED_LINES = "matched_lines"
-UNMATCHED_LINES = "unmatched_lines"
+EARLY_LINES = "early_lines"
 
 LATEST_COLUMNS = ["order_id", "order_number", "order_dow", "order_hour_of_day", "sent_at"]
+# Folding at this share of the users costs each change five rewritten rows, at any table size.
+FOLD_AT_SHARE = 0.25
 MATCH_COLUMNS = ["line_feed_id", "order_feed_id", "order_id", "product_id", "user_id"]
-UNMATCHED_COLUMNS = ["line_feed_id", "order_id", "product_id"]
+LINE_COLUMNS = ["line_feed_id", "order_id", "product_id"]
 MATCH_WITHIN = timedelta(hours=1)
+PARTS_PER_ORDER = 4
 
 
 def track_latest_orders(store: TableStore, messages: DataFrame) -> DataStreamWriter:
@@ -52,84 +47,87 @@ def track_latest_orders(store: TableStore, messages: DataFrame) -> DataStreamWri
     )
     with store.change() as draft:
         draft.declare(LATEST_ORDERS, users.schema)
-    return updates_exactly_once(LATEST_ORDERS, users, store, _upsert_users)
+    return exactly_once(LATEST_ORDERS, users, store, _record_changes)
+
+
+def latest_orders(release: Release) -> DataFrame:
+    """One current row per user: the stored table under the changes that it has yet to take in."""
+    if LATEST_CHANGES not in release:
+        return release.read(LATEST_ORDERS)
+    changed = top_per_group(release.read(LATEST_CHANGES), "user_id", [F.desc("release")], 1)
+    return overlay(release.read(LATEST_ORDERS), changed, ["user_id"])
 
 
 def match_lines_to_orders(
-    store: TableStore, line_messages: DataFrame, order_messages: DataFrame
+    store: TableStore,
+    line_messages: DataFrame,
+    order_messages: DataFrame,
+    parts: int = PARTS_PER_ORDER,
 ) -> DataStreamWriter:
     """Pair each line message with every message of its order sent within an hour of it.
 
-    A streaming outer join would have to give up on a line at some watermark. Here a line waits in
-    the table of unmatched lines, visible to readers, and leaves it whenever its order turns up.
+    A streaming outer join would have to give up on a line at some watermark. Here an inner join
+    waits for ever, and the lines that found no order on arrival are stored too. The lines of an
+    order are dealt to ``parts`` keys; choose many if a placeholder id is common. The number cannot
+    change once the job has run.
     """
-    lines = line_messages.where(is_complete(LINE_SCHEMA)).selectExpr(
-        "order_id", "sent_at", "feed_id AS line_feed_id", "product_id"
-    )
-    orders = order_messages.where(is_complete(ORDER_SCHEMA)).selectExpr(
-        "order_id", "sent_at", "feed_id AS order_feed_id", "user_id"
-    )
-    messages = union_all([lines, orders]).withColumn(DAY, F.to_date("sent_at"))
+    lines = line_messages.where(is_complete(LINE_SCHEMA)).withColumnRenamed("feed_id", "line_feed_id")
+    pairs = message_pairs(lines, order_messages.where(is_complete(ORDER_SCHEMA)), parts)
     with store.change() as draft:
-        draft.declare(SEEN_MESSAGES, messages.schema)
-        draft.declare(MATCHED_LINES, messages.select(MATCH_COLUMNS).schema)
-        draft.declare(UNMATCHED_LINES, messages.select(*UNMATCHED_COLUMNS, DAY).schema)
-    return exactly_once(MATCHED_LINES, messages, store, _match_batch)
+        draft.declare(MATCHED_LINES, pairs.schema)
+        draft.declare(EARLY_LINES, lines.select(LINE_COLUMNS).schema)
+    pairs_and_lines = union_all([pairs, lines.select(LINE_COLUMNS)])
+    return exactly_once(MATCHED_LINES, pairs_and_lines, store, _record_matches, "append")
 
 
 def line_matches(release: Release) -> DataFrame:
     """All matched pairs, and one row with a null order and user for each line still waiting."""
-    return union_all([release.read(MATCHED_LINES), release.read(UNMATCHED_LINES).drop(DAY)])
-
-
-def _upsert_users(changed: DataFrame, draft: Draft) -> None:
-    by_range, user_range = FACT_ORDER.range_column, FACT_ORDER.ranges.column("user_id")
-    ranges = partitions_in(changed, user_range)
-    users = overlay(draft.read(LATEST_ORDERS, ranges).drop(by_range), changed, ["user_id"])
-    ranged = users.withColumn(by_range, user_range).hint("rebalance", by_range)
-    draft.replace_partitions(LATEST_ORDERS, ranged, by_range, ranges)
-
-
-def _match_batch(batch: DataFrame, draft: Draft) -> None:
-    reach = F.array(F.col("sent_at") - MATCH_WITHIN, F.col("sent_at") + MATCH_WITHIN)
-    days = partitions_in(batch, F.explode(reach.cast("array<date>")))
-    earlier = draft.read(SEEN_MESSAGES, days)
-    new_pairs = _pairs(earlier, batch).union(_pairs(batch, earlier.unionByName(batch)))
-    matched, _ = in_parallel(
-        draft.spark,
-        [
-            lambda: draft.append(MATCHED_LINES, new_pairs),
-            lambda: draft.append(SEEN_MESSAGES, batch.hint("rebalance", DAY), DAY),
-        ],
-    )
-    new_lines = batch.where("line_feed_id IS NOT NULL").select(*UNMATCHED_COLUMNS, DAY)
-    waiting = draft.read(UNMATCHED_LINES, days).unionByName(new_lines)
-    waiting = waiting.join(matched, "line_feed_id", "left_anti")
-    draft.replace_partitions(UNMATCHED_LINES, waiting.hint("rebalance", DAY), DAY, days)
+    matched = release.read(MATCHED_LINES)
+    return union_all([matched, release.read(EARLY_LINES).join(matched, "line_feed_id", "left_anti")])
 
 
-def _pairs(lines_from: DataFrame, orders_from: DataFrame) -> DataFrame:
+def message_pairs(lines: DataFrame, orders: DataFrame, parts: int) -> DataFrame:
     """Matching pairs. Joining on the period too spares comparing messages that are far apart."""
-    microseconds = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', sent_at)")
-    period = F.floor(microseconds.cast("decimal(20)") / (MATCH_WITHIN // timedelta(microseconds=1)))
-    lines = lines_from.where("line_feed_id IS NOT NULL").select(
-        *UNMATCHED_COLUMNS, "sent_at", period.alias("period")
-    )
-    orders = orders_from.where("order_feed_id IS NOT NULL").select(
+
+    def period(moment: Column) -> Column:
+        elapsed = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), moment)
+        return F.floor(elapsed.cast("decimal(20)") / (2 * MATCH_WITHIN // timedelta(microseconds=1)))
+
+    sent_at = F.col("sent_at")
+    own_key = {"period": period(sent_at), "part": F.pmod(F.hash("line_feed_id"), parts)}
+    lines = lines.select(*LINE_COLUMNS, "sent_at").withColumns(own_key)
+    reached = F.array(period(sent_at - MATCH_WITHIN), period(sent_at + MATCH_WITHIN))
+    orders = orders.withColumn("period", F.explode(reached)).select(
         "order_id",
-        "order_feed_id",
+        "period",
+        F.explode(F.lit(list(range(parts)))).alias("part"),
+        F.col("feed_id").alias("order_feed_id"),
         "user_id",
-        F.col("sent_at").alias("ordered_at"),
-        F.explode(F.array(period - 1, period, period + 1)).alias("period"),
+        sent_at.alias("ordered_at"),
     )
-    close = F.abs(F.col("sent_at") - F.col("ordered_at")) <= MATCH_WITHIN
-    return lines.join(orders, ["order_id", "period"]).where(close).select(MATCH_COLUMNS)
+    close = F.abs(sent_at - F.col("ordered_at")) <= MATCH_WITHIN
+    return lines.join(orders, ["order_id", *own_key]).where(close).select(MATCH_COLUMNS)
+
+
+def _record_changes(changed: DataFrame, draft: Draft) -> None:
+    draft.append(LATEST_CHANGES, changed.withColumn("release", F.lit(draft.number)).hint("rebalance"))
+    users, changes = draft.notes.get(LATEST_CHANGES, (0, 0))
+    changes += changed.count()
+    if changes > FOLD_AT_SHARE * users:
+        users, changes = draft.replace(LATEST_ORDERS, latest_orders(draft)).count(), 0
+        draft.drop(LATEST_CHANGES)
+    draft.notes[LATEST_CHANGES] = (users, changes)
+
+
+def _record_matches(batch: DataFrame, draft: Draft) -> None:
+    matched = draft.append(MATCHED_LINES, batch.where("order_feed_id IS NOT NULL").hint("rebalance"))
+    arrived = batch.where("order_feed_id IS NULL").select(LINE_COLUMNS)
+    draft.append(EARLY_LINES, arrived.join(matched, "line_feed_id", "left_anti").hint("rebalance"))
 
 
 def stream_user_latest_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's latest order after a replay of a snapshot's order feed."""
-    store = replay(spark, data_dir, track_latest_orders, ORDER_FEED)
-    return store.read(LATEST_ORDERS).drop(FACT_ORDER.range_column)
+    return latest_orders(replay(spark, data_dir, track_latest_orders, ORDER_FEED).latest())
 
 
 def stream_match_lines_to_orders(spark: SparkSession, data_dir: str) -> DataFrame:

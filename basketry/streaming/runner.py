@@ -1,8 +1,8 @@
 """What all streaming jobs share: the source, an exactly-once sink, and replay of recorded feeds.
 
 Nothing bounds how late a message may come, so no watermark could ever expire state. What a job
-remembers per user or cart slot lives in Spark's state store. What grows with every message is kept
-in tables partitioned by day of sending, of which a batch reads only the days that it touches.
+remembers lives in Spark's state store, on disk with RocksDB, where a batch costs only the keys that
+it touches. Tables that grow with the messages are appended to and not read again.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from basketry.operators.tables import partitions_in
 from basketry.schemas import Feed
 from basketry.session import shuffle_partitions
 from basketry.sources.feeds import delivery_folders, read_feed
@@ -26,7 +25,6 @@ from basketry.sources.store import Draft, TableStore
 T = TypeVar("T")
 BatchStep = Callable[[DataFrame, Draft], None]
 
-DAY = "day"
 MOST_BYTES_PER_BATCH = 256 * 2**30
 REPLAY_WAVES = 3
 
@@ -44,9 +42,9 @@ def feed_stream(spark: SparkSession, inbox: str, feed: Feed) -> DataFrame:
 
 
 def exactly_once(
-    job: str, stream: DataFrame, store: TableStore, apply_batch: BatchStep
+    job: str, changes: DataFrame, store: TableStore, apply_batch: BatchStep, mode: str = "update"
 ) -> DataStreamWriter:
-    """A writer that turns each batch into one release of ``store``.
+    """A writer that turns each batch of a streaming aggregation or join into one release.
 
     The batch's number is published together with its effects, so a batch that Spark offers again
     after a crash is recognized and skipped. The ``job``'s checkpoint lies inside the store, because
@@ -59,28 +57,15 @@ def exactly_once(
             # Upstream state commits only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
             return
-        with store.change() as draft:
-            apply_batch(batch, draft)
-            draft.notes[last_batch] = batch_id
-
-    checkpoint = f"{store.root}/_checkpoints/{job}"
-    return stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-
-
-def updates_exactly_once(
-    job: str, aggregates: DataFrame, store: TableStore, apply_batch: BatchStep
-) -> DataStreamWriter:
-    """:func:`exactly_once` for the changed rows of a streaming aggregation.
-
-    They are cached, so that the state is updated once however often they are read.
-    """
-
-    def apply_cached(batch: DataFrame, draft: Draft) -> None:
-        # Coalescing drops the batch's sort order, with which Spark 4.1 fails to read the cache.
-        with cached(batch.coalesce(shuffle_partitions(store.spark))) as changed:
+        # Caching updates the state once, however often the batch is read. Coalescing drops the
+        # batch's sort order, with which Spark 4.1 fails to read the cache.
+        unsorted = batch.coalesce(shuffle_partitions(store.spark))
+        with cached(unsorted) as changed, store.change() as draft:
             apply_batch(changed, draft)
+            draft.notes[last_batch] = batch_id
 
-    return exactly_once(job, aggregates, store, apply_cached).outputMode("update")
+    writer = changes.writeStream.foreachBatch(write_batch).outputMode(mode)
+    return writer.option("checkpointLocation", f"{store.root}/_checkpoints/{job}")
 
 
 def catch_up(writer: DataStreamWriter) -> None:
@@ -88,15 +73,18 @@ def catch_up(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def append_unseen(draft: Draft, table: str, rows: DataFrame, time_column: str) -> DataFrame:
-    """Append the distinct rows that a table, kept by day of ``time_column``, lacks; return them."""
-    dated = rows.withColumn(DAY, F.to_date(time_column))
-    unseen = dated.distinct()
-    if table in draft:
-        stored = draft.read(table, partitions_in(dated, DAY))
-        same = [unseen[name].eqNullSafe(stored[name]) for name in rows.columns]
-        unseen = unseen.join(stored, same, "left_anti")
-    return draft.append(table, unseen.hint("rebalance", DAY), DAY)
+def with_batch(stream: DataFrame) -> DataFrame:
+    """Add ``batch``, a number that rises from batch to batch and stays the same if one is rerun."""
+    return stream.withColumn("batch", F.unix_millis(F.current_timestamp()))
+
+
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch in which it first comes.
+
+    Unlike ``dropDuplicates``, an aggregation shrinks a row's many copies before the shuffle.
+    """
+    seen = with_batch(stream).groupBy(stream.columns).agg(F.expr("min(batch) = max(batch) AS new"))
+    return seen.where("new").drop("new")
 
 
 def in_waves(arrivals: Sequence[T]) -> list[Sequence[T]]:

@@ -13,7 +13,7 @@ from basketry.operators.tables import add_up
 from basketry.schemas import LINE_FEED, LINE_SCHEMA, ORDER_FEED, ORDER_SCHEMA
 from basketry.sources.lake import lake_star
 from basketry.sources.store import Draft, TableStore
-from basketry.streaming.runner import append_unseen, exactly_once, replay
+from basketry.streaming.runner import exactly_once, first_sightings, replay
 
 HOURLY_ORDERS = "hourly_orders"
 DEPARTMENT_DEMAND = "department_demand"
@@ -56,19 +56,19 @@ def _track_distinct_ids(
 ) -> DataStreamWriter:
     """Keep, per ``cell``, the number of distinct non-null ids of each measure.
 
-    An id raises a count only in the batch that first adds it to the table of counted ids.
+    An id raises a count only in the batch that first shows it in the cell.
     """
     sightings = rows.select(*cell, F.posexplode(F.array(*measures.values())).alias("measure", "id"))
     counts = [F.count_if(F.col("measure") == n).alias(name) for n, name in enumerate(measures)]
     with store.change() as draft:
         draft.declare(table, sightings.groupBy(cell).agg(*counts).schema)
 
-    def count_new_ids(batch: DataFrame, draft: Draft) -> None:
-        unseen = append_unseen(draft, f"{table}_counted_ids", batch, "window_start")
+    def count_new_ids(unseen: DataFrame, draft: Draft) -> None:
         gains = unseen.groupBy(cell).agg(*counts)
         draft.replace(table, add_up([draft.read(table), gains], cell, list(measures)))
 
-    return exactly_once(table, sightings.where("id IS NOT NULL"), store, count_new_ids)
+    new_ids = first_sightings(sightings.where("id IS NOT NULL"))
+    return exactly_once(table, new_ids, store, count_new_ids)
 
 
 def stream_hourly_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 from contextlib import contextmanager
 from functools import partial
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,10 +18,11 @@ from basketry.sqltext import load_sql
 from basketry.streaming import arrivals, live_lines, live_orders, trends
 from basketry.streaming.runner import catch_up, feed_stream
 from tests.comparing import assert_matches_sql, bag, run_sql, sql_rows
+from tests.measuring import work_of_group
 from tests.running import start_cases
-from tests.snapshots import write_files
+from tests.snapshots import SCHEMAS, message, order, write_files
 
-# Each job's feeds, the table that it keeps current, and the statement of that table's rows.
+# Each job's feeds, the table that it keeps current or its reader, and the statement of its rows.
 JOBS = {
     live_lines.store_line_messages: ([LINE_FEED], "line_messages", "distinct_line_messages"),
     live_lines.track_reorder_percentages: (
@@ -28,8 +30,12 @@ JOBS = {
         "live_reordered_percentage",
         "live_percentages",
     ),
-    live_orders.track_latest_orders: ([ORDER_FEED], "user_latest_order", "latest_orders"),
-    live_orders.match_lines_to_orders: ([LINE_FEED, ORDER_FEED], None, "line_matches"),
+    live_orders.track_latest_orders: ([ORDER_FEED], live_orders.latest_orders, "latest_orders"),
+    live_orders.match_lines_to_orders: (
+        [LINE_FEED, ORDER_FEED],
+        live_orders.line_matches,
+        "line_matches",
+    ),
     trends.track_hourly_orders: ([ORDER_FEED], "hourly_orders", "hourly_orders"),
     trends.track_department_demand: ([LINE_FEED], "department_demand", "department_demand"),
 }
@@ -81,7 +87,7 @@ def troubled_runs(request, spark, messy_shop, tmp_path_factory):
             with store.change() as draft:
                 for name in list(draft.tables):
                     draft.compact(name)
-        result = store.read(table) if table else live_orders.line_matches(store.latest())
+        result = table(store.latest()) if callable(table) else store.read(table)
         expected = load_sql(f"streaming/{statement}")
         columns = run_sql(expected, messy_shop).column_names
         assert_matches_sql(result.select(columns), expected, messy_shop)
@@ -97,6 +103,44 @@ def test_crashes_restarts_and_compaction_do_not_change_the_result(troubled_runs,
     troubled_runs[request.node.name].result()
 
 
+def one_batch_of(feed, number, size=40):
+    """New orders of new users, one line each, and corrections of two from earlier batches."""
+    order_ids = [*range(number * size, (number + 1) * size), 0, max(0, number - 1) * size + 1]
+    rows = [order(n, n) if feed is ORDER_FEED else (n, n % 5, 1, number % 2) for n in order_ids]
+    messages = [message(number * 100 + n, number / 60, row) for n, row in enumerate(rows)]
+    return pa.table(list(zip(*messages)), SCHEMAS[feed.name])
+
+
+@pytest.fixture(scope="module")
+def long_days(request, spark, messy_shop, tmp_path_factory):
+    root, session = tmp_path_factory.mktemp("days"), spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+
+    def run(job):
+        feeds, _, name = JOBS[job]
+        for feed in feeds:
+            (root / name / feed.name).mkdir(parents=True)
+        if job is trends.track_department_demand:
+            job = partial(job, products=lake_star(session, messy_shop).products)
+        streams = [feed_stream(session, str(root / name / feed.name), feed) for feed in feeds]
+        writer, rows = job(TableStore(session, str(root / name / "store")), *streams), []
+        for number in range(20):
+            for feed in feeds:
+                pq.write_table(one_batch_of(feed, number), root / name / feed.name / f"{number}")
+            query = writer.trigger(availableNow=True).start()
+            query.awaitTermination()
+            work = work_of_group(session, query.runId)
+            rows.append(work.read + work.written)
+        assert 0 < sum(rows[12:]) <= 1.2 * sum(rows[4:12]), rows
+
+    yield from start_cases(request, run)
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_late_batches_of_a_day_cost_no_more_than_early_ones(long_days, request, job):
+    long_days[request.node.name].result()
+
+
 def test_each_arriving_file_is_loaded_once_despite_crashes(spark, tmp_path, monkeypatch):
     landing, lake = tmp_path / "landing", str(tmp_path / "lake")
     zone = CrashingStore(spark, f"{lake}/raw")
