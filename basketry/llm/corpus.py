@@ -51,6 +51,8 @@ def kept_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     counts = verdicts.groupBy("row", "kept").count()
     special = materialize(counts.where("NOT kept OR count > 1"), "dropped")
     repeated = special.where("kept").select("row")
+    if repeated.isEmpty():
+        return without(docs, special)
     repeats = docs.join(repeated, row_key() == repeated["row"], "left_semi")
     whole_rows = repeats.select(row_key(), F.struct("*").alias("document")).groupBy("row")
     one_each = whole_rows.agg(F.min_by("document", F.to_json("document")).alias("document"))

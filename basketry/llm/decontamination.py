@@ -53,7 +53,8 @@ def check_contamination(
     largest = F.max_by(F.struct(*details), F.struct("matched_words", *details))
     worst = find_leaks(docs, benchmark, rule).groupBy("row")
     worst = worst.agg(F.count("*").alias("n_items"), largest.alias("leak"))
-    return docs.select(row_key()).join(materialize(worst, "leaks"), "row", "left").select(
+    checked = docs.select(row_key()).join(materialize(worst, "leaks"), "row", "left")
+    return checked.select(
         "row.doc_id",
         F.col("leak").isNotNull().alias("contaminated"),
         F.zeroifnull("n_items").alias("n_items"),
@@ -81,11 +82,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     as_documents = benchmark.select(F.col("item_id").alias("doc_id"), "text").distinct()
     items = materialize(_item_windows(as_documents, canonicaliser, rule), "item_windows")
     found = _document_windows(docs, canonicaliser, items)
-    item_side = items.select(
-        "window", *(F.col(name).alias(f"item_{name}") for name in ("row", "n_words", "place", "slots"))
-    )
-    alignments = _alignments(found.join(item_side, "window"))
-    consistent = alignments.where(F.col("shared_repeats") >= rule.min_consistency * F.col("repeats"))
+    of_item = [f"{name} AS item_{name}" for name in ("row", "n_words", "place", "slots")]
+    alignments = _alignments(found.join(items.selectExpr("window", *of_item), "window"))
+    consistent = alignments.where(f"shared_repeats >= {rule.min_consistency} * repeats")
 
     matched = consistent.withColumn("item_place", F.explode("item_places"))
     leaks = matched.groupBy("row", "item_row", "item_n_words").agg(

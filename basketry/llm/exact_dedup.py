@@ -79,9 +79,8 @@ def _named(items: DataFrame, size: int) -> DataFrame:
     is_open = F.col("name").isNull()
     # The named rows go anywhere, but to the same task again if their input is recomputed.
     route = F.when(is_open, F.xxhash64("value")).otherwise(F.xxhash64("row", "position"))
-    routed = looked_up.withColumns(
-        {"bucket": F.shiftrightunsigned(route, RANK_BITS + 1), "value": F.when(is_open, F.col("value"))}
-    )
+    bucket = F.shiftrightunsigned(route, RANK_BITS + 1)
+    routed = looked_up.withColumns({"bucket": bucket, "value": F.when(is_open, F.col("value"))})
     rank = F.dense_rank().over(Window.partitionBy("bucket").orderBy("value"))
     name = F.coalesce("name", F.shiftleft("bucket", RANK_BITS) + rank)
     return routed.select("row", "width", "position", name.alias("name"))

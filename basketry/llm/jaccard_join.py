@@ -72,8 +72,8 @@ class JaccardJoin:
         Rows are ordered by id, null ids last, and then by a hash of their text.
         """
         labelled = materialize(_labelled(self.members, self._components()), "labelled_rows")
-        place = F.struct(F.col("row.doc_id").isNull(), "row")
-        firsts = labelled.where("size > 0").groupBy("label").agg(F.min_by("row", place).alias("first"))
+        first = F.min_by("row", F.struct(F.col("row.doc_id").isNull(), "row")).alias("first")
+        firsts = labelled.where("size > 0").groupBy("label").agg(first)
         grouped = labelled.join(materialize(firsts, "first_rows"), "label", "left")
         return grouped.select("row", "size", F.coalesce("first", "row").alias("first"))
 
@@ -107,10 +107,13 @@ class JaccardJoin:
         of_a = self.segments.toDF("a", "a_size", "fragment", "a_weights")
         of_b = self.segments.toDF("b", "b_size", "fragment", "b_weights")
         side_by_side = candidates.distinct().join(of_a, "a").join(of_b, ["b", "fragment"])
-        common = F.map_zip_with("a_weights", "b_weights", lambda _, a, b: F.nvl2(a + b, a, F.lit(0)))
-        partial = F.aggregate(F.map_values(common), F.lit(0).cast("bigint"), lambda x, y: x + y)
-        sizes = (F.col("a_size") + F.col("b_size")).alias("sizes")
-        summed = side_by_side.groupBy(*candidates.columns, sizes).agg(F.sum(partial).alias("overlap"))
+        in_both = "map_zip_with(a_weights, b_weights, (bundle, x, y) -> if(x = y, x, 0))"
+        partial = side_by_side.selectExpr(
+            *candidates.columns,
+            "a_size + b_size AS sizes",
+            f"aggregate(map_values({in_both}), 0L, (total, weight) -> total + weight) AS part",
+        )
+        summed = partial.groupBy(*candidates.columns, "sizes").agg(F.sum("part").alias("overlap"))
         linked = summed.where(f"100 * overlap >= {self.percent} * (sizes - overlap)")
         return linked.withColumn("jaccard", F.expr("overlap / (sizes - overlap)")).drop("sizes")
 
@@ -136,7 +139,7 @@ def drop_near_duplicates(
 
 
 def _in_global_order(members: DataFrame, bundles: DataFrame, percent: int) -> DataFrame:
-    """The bundles of the sets that share enough to link, with the weight from each on as ``rest``."""
+    """The bundles of sets that share enough to link, with the weight from each on as ``rest``."""
     backwards = Window.partitionBy("set_id").orderBy(F.desc("holders"), F.desc("bundle"))
     whole = backwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ordered = bundles.withColumns(
@@ -165,7 +168,7 @@ def _in_divided_bundles(prefixes: DataFrame) -> DataFrame:
 
 
 def _meetings(entries: DataFrame, visitors: DataFrame) -> DataFrame:
-    """Each entry ``a`` with each visitor ``b`` of its bundle that is within reach, block by block."""
+    """Each entry ``a`` with each visitor ``b`` of its bundle that is within reach, by blocks."""
     blocks = F.ceil(F.col("n_sets") / SETS_PER_BLOCK)
     own_block = F.pmod("set_id", blocks).alias("block")
     every_block = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")

@@ -53,8 +53,8 @@ class ContextTree:
             contexts, kinds = np.unique(grams >> 8, return_counts=True)
             weights = sums(counts, bounds_of(kinds)) + kinds
             if levels:
-                shorter = levels[-1]
-                below = 2 ** -shorter.gram_bits[shorter.grams.searchsorted(grams & LOW_BYTES[length])]
+                shorter = levels[-1].grams.searchsorted(grams & LOW_BYTES[length])
+                below = np.exp2(-levels[-1].gram_bits[shorter])
             else:
                 below = np.full(len(grams), 1 / 256)
             # An escape rules out the context's own bytes, so the level below is scaled up.

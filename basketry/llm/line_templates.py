@@ -1,9 +1,9 @@
 """Dropping boilerplate lines by their templates, in built-in functions.
 
-As in the log parser Drain (He et al.), a tree of fixed depth sends each line to a leaf by its number
-of tokens and its leading tokens, and lines of a leaf that agree in most places share a template
-whose other places are wildcards. Drain meets the lines one by one; here the places are settled by
-counts over the whole leaf, so that no order matters and no task has to hold a leaf.
+As in the log parser Drain (He et al.), a tree of fixed depth sends each line to a leaf by its
+number of tokens and its leading tokens, and lines of a leaf that agree in most places share a
+template whose other places are wildcards. Drain meets the lines one by one; here the places are
+settled by counts over the whole leaf, so that no order matters and no task has to hold a leaf.
 """
 
 from __future__ import annotations
@@ -55,7 +55,7 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
 
 
 def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
-    """``row`` and ``line_no`` (from 0) of each line whose ``template`` is in enough ``documents``."""
+    """``row`` and ``line_no`` (from 0) of each line whose ``template`` has enough ``documents``."""
     lines = materialize(_lines_of_busy_leaves(docs, tree), "template_lines")
     templates = materialize(_templates(lines, tree), "templates")
     parsed = lines.select("row", "line_no", "wording").join(templates, "wording")
@@ -73,7 +73,8 @@ def _lines_of_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     leaf = F.xxhash64(F.size(tokens), _masked_tokens(leading))
     lines = lines.where(F.col("line").rlike(r"\S")).withColumn("leaf", leaf)
     busy = materialize(_shared(lines, "leaf", tree), "busy_leaves")
-    masked = lines.join(busy, "leaf", "left_semi").withColumn("tokens", _masked_tokens(F.col("line")))
+    lines = lines.join(busy, "leaf", "left_semi")
+    masked = lines.withColumn("tokens", _masked_tokens(F.col("line")))
     return masked.select("row", "line_no", "leaf", "tokens", F.xxhash64("tokens").alias("wording"))
 
 

@@ -58,12 +58,13 @@ def pack_along_curve(
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, length: int = SEQUENCE_LENGTH) -> DataFrame:
-    """One row per ``sequence_id``: its padded ``ids``, and the ``doc_ids`` and ``offsets`` in it."""
+    """Each ``sequence_id`` with its padded ``ids``, and the ``doc_ids`` and ``offsets`` in it."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = pieces.groupBy("sequence_id").agg(
         in_order.alias("pieces"), F.sum("length").cast("int").alias("n_tokens")
     )
-    padding = F.unhex(F.repeat(F.lit(pad_id.to_bytes(4, "little").hex()), length - F.col("n_tokens")))
+    pad = F.lit(pad_id.to_bytes(4, "little").hex())
+    padding = F.unhex(F.repeat(pad, length - F.col("n_tokens")))
     ids = F.concat(F.aggregate("pieces.ids", F.lit(b""), lambda a, b: F.concat(a, b)), padding)
     return sequences.select(
         "sequence_id",

@@ -24,7 +24,9 @@ BLOCK = 128
 PERCENTILE = 90
 MAGIC = b"PFR1"
 SEGMENT_HEADER_BYTES = 8
-BLOCK_HEADER = np.dtype([("minimum", "<u4"), ("width", "u1"), ("count", "u1"), ("high_bytes", "u1")])
+BLOCK_HEADER = np.dtype(
+    [("minimum", "<u4"), ("width", "u1"), ("count", "u1"), ("high_bytes", "u1")]
+)
 
 
 def encode(values: np.ndarray, percentile: float = PERCENTILE) -> bytes:

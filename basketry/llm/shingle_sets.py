@@ -1,8 +1,8 @@
 """Documents as sets of word n-grams, boiled down to what each set shares with others.
 
 Documents with equal sets get one ``set_id``, a hash of the set. An n-gram that only one set has
-counts for its size and nothing else. N-grams that are in exactly the same sets, as those of a
-copied passage are, merge into one *bundle* whose ``weight`` is their number. Overlaps stay exact.
+counts for its size and nothing else. N-grams with exactly the same ``holders``, like those of a
+copied passage, merge into one *bundle* whose ``weight`` is their number. Overlaps stay exact.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.arrays import bounds_of, chunks, owners, ranges, sums, to_lists
+from basketry.llm.arrays import chunks, owners, ranges, sums, to_lists
 from basketry.llm.corpus import ROW_KEY, row_key, whole_text
 from basketry.llm.words import hash_runs, mix, split_words
 from basketry.session import group_limit, shuffle_partitions
@@ -32,7 +32,7 @@ BUNDLE = "bundle bigint, holders bigint, weight bigint"
 
 
 class ShingleSets(NamedTuple):
-    """The distinct n-gram ``hashes`` of each text, their ``bounds``, and the ``ids`` of the sets."""
+    """The distinct n-gram ``hashes`` of each text, their ``bounds``, and the sets' ``ids``."""
 
     hashes: np.ndarray
     bounds: np.ndarray
@@ -53,7 +53,7 @@ def shingle_sets(texts: pa.Array, words_per_shingle: int) -> ShingleSets:
 
 
 def members_and_bundles(docs: DataFrame, words_per_shingle: int) -> tuple[DataFrame, DataFrame]:
-    """Each ``row`` with its ``set_id`` and ``size``, and each set's bundles with their ``holders``."""
+    """Each ``row`` with its ``set_id`` and ``size``, and the bundles of each set."""
     texts = docs.select(row_key(), whole_text())
     popular = _popular_shingles(texts, words_per_shingle)
     members = materialize(_members(texts, words_per_shingle, popular), "set_members")
@@ -77,7 +77,8 @@ def _popular_shingles(texts: DataFrame, words_per_shingle: int) -> pd.Series:
 
     def shingles_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            yield pa.record_batch({"shingle": shingle_sets(chunk["text"], words_per_shingle).hashes})
+            sets = shingle_sets(chunk["text"], words_per_shingle)
+            yield pa.record_batch({"shingle": sets.hashes})
 
     limit = group_limit(texts.sparkSession)
     fraction = min(1.0, SAMPLED_AT_LIMIT / limit)
@@ -110,7 +111,9 @@ def _members(texts: DataFrame, words_per_shingle: int, popular: pd.Series) -> Da
     return texts.mapInArrow(members_of, columns)
 
 
-def _postings(texts: DataFrame, words_per_shingle: int, popular: pd.Series, shards: int) -> DataFrame:
+def _postings(
+    texts: DataFrame, words_per_shingle: int, popular: pd.Series, shards: int
+) -> DataFrame:
     """Which set has which n-gram, packed into one row for each chunk of texts and shard."""
 
     def postings_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,7 +3,7 @@
 A folder of token files holds two tables. ``segments`` has the binary segments (see
 :mod:`basketry.llm.pfor`), each with the ids and lengths of its documents, and ``parts`` tells where
 each task's segments start in the stream. Parquet is only the envelope: with it Spark commits every
-file exactly once, on any file system. ``parts`` is written last, so an unfinished folder is unreadable.
+file exactly once, on any file system. ``parts`` comes last, so no unfinished folder is ever read.
 """
 
 from __future__ import annotations
@@ -68,7 +68,8 @@ def write_token_files(
     segments = in_parts.mapInArrow(segments_of, SEGMENTS)
     segments.write.options(**WRITE_OPTIONS).parquet(f"{folder}/segments")
 
-    sizes = _segments(docs.sparkSession, folder).groupBy("part").agg(F.sum("n_tokens").alias("size"))
+    written = _segments(docs.sparkSession, folder)
+    sizes = written.groupBy("part").agg(F.sum("n_tokens").alias("size"))
     # The window sees one row for each task that wrote.
     part_start = F.sum("size").over(Window.orderBy("part")) - F.col("size")
     sizes.select("part", part_start.alias("part_start")).write.parquet(f"{folder}/parts")
@@ -107,8 +108,9 @@ def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) ->
             ids = pfor.decode(segment.as_py(), skipped, stop - first.as_py())
             yield pa.record_batch({"start": [first.as_py() + skipped], "ids": [ids.tobytes()]})
 
-    touched = _placed_segments(spark, folder).where(f"start < {stop} AND start + n_tokens > {start}")
-    return touched.select("start", "segment").mapInArrow(runs_of, "start bigint, ids binary")
+    overlaps = f"start < {stop} AND start + n_tokens > {start}"
+    touched = _placed_segments(spark, folder).where(overlaps).select("start", "segment")
+    return touched.mapInArrow(runs_of, "start bigint, ids binary")
 
 
 def _segments(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,7 +68,7 @@ class Tokens(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
-    """The network and the words and n-grams that its tables know; the last word row is for others."""
+    """The network and the words and n-grams that it knows; its last word row is for all others."""
 
     words: pd.Index
     grams: pd.Index
@@ -104,7 +104,7 @@ class ToxicityClassifier:
 def fit_toxicity_classifier(
     docs: DataFrame, labels: DataFrame, training: Training = Training()
 ) -> ToxicityClassifier:
-    """Learn from a bounded sample of the documents whose id has a ``toxic`` of 0 or 1 in ``labels``.
+    """Learn from a bounded sample of the documents that ``labels`` gives a ``toxic`` of 0 or 1.
 
     Other labels and null ids are ignored, and an id with both labels is toxic. Without a toxic
     example every text scores near 0; with only toxic ones, near 1.
@@ -121,7 +121,8 @@ def score_toxicity(docs: DataFrame, classifier: ToxicityClassifier) -> DataFrame
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "score": classifier.scores(chunk["text"])})
+            scores = classifier.scores(chunk["text"])
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "score": scores})
 
     return docs.select(doc_id(), whole_text()).mapInArrow(score, "doc_id bigint, score double")
 
@@ -148,7 +149,8 @@ def fit_on_sample(texts: pa.Array, is_toxic: np.ndarray, training: Training) ->
     targets = np.where(is_toxic, 1 - training.label_noise, training.label_noise)
     for update in range(training.updates):
         batch = np.append(
-            rng.choice(clean, training.clean_per_update), rng.choice(toxic, training.toxic_per_update)
+            rng.choice(clean, training.clean_per_update),
+            rng.choice(toxic, training.toxic_per_update),
         )
         windows, text_of = classifier.windows(tokens, batch)
         used, windows = spellings.of(windows)
@@ -198,7 +200,7 @@ def _tokenize(texts: pa.Array) -> Tokens:
 
 
 def _use_counts(texts: pa.Array, is_toxic: np.ndarray) -> list[pd.DataFrame]:
-    """How often each word and each n-gram is used, and in toxic texts; a word counts once a text."""
+    """The uses of each word and n-gram, in all and in toxic texts; a word counts once a text."""
     nothing = pd.DataFrame({"size": [], "sum": []}, index=np.array([], np.int64), dtype=np.int64)
     of_words, of_grams = [nothing], [nothing]
     for rows in slices(texts):
@@ -213,7 +215,7 @@ def _use_counts(texts: pa.Array, is_toxic: np.ndarray) -> list[pd.DataFrame]:
 
 
 def _cues(counts: pd.DataFrame, frequent: int) -> pd.Series:
-    """The features that get an embedding, each with how clearly it marks toxic texts, from 0 to 1."""
+    """The features that get an embedding, with how clearly each marks toxic texts, 0 to 1."""
     toxic, clean = counts["sum"], counts["size"] - counts["sum"]
     usual = (toxic.sum() + 1) / (counts["size"].sum() + 2)
     share = (toxic + usual / 2) / (counts["size"] + 0.5)
