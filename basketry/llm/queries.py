@@ -52,8 +52,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(5, 0)
     labels = read_table(spark, data_dir, "labels").where(~held_out)
     scores = score_toxicity(docs, fit_toxicity_classifier(docs, labels))
-    predicted = (F.col("score") >= 0.5).cast("int")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def texts_without_template_lines(spark: SparkSession, data_dir: str) -> DataFram
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and list each one's place and checksum as read back."""
     folder = scratch_folder(spark, "token_files")
-    encoder = Encoder.from_file(FILE_END_ID)
+    encoder = Encoder.from_file(spark, FILE_END_ID)
     write_token_files(read_table(spark, data_dir, "documents"), folder, encoder)
     return with_checksums(read_token_files(spark, folder))
 
@@ -85,7 +85,7 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with its checksum."""
     docs = read_table(spark, data_dir, "documents")
-    return with_checksums(pack_along_curve(docs, Encoder.from_file(PACKING_END_ID)))
+    return with_checksums(pack_along_curve(docs, Encoder.from_file(spark, PACKING_END_ID)))
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Token ids from a ``tokenizers`` file, with each distinct word of a task encoded only once.
+"""Token ids from a ``tokenizers`` file, with each worker encoding a word only once.
 
 A byte-level BPE tokenizer first splits text by a pattern and never merges across those splits. So
 a text can be cut wherever that pattern is sure to split, and the pieces' ids can be put together
@@ -12,11 +12,13 @@ import os
 import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, filterfalse
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from basketry.llm.arrays import bounds_of, chunks, from_binary, to_binary
@@ -24,8 +26,8 @@ from basketry.llm.words import translated
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 CHUNK_BYTES = 1 << 22
-# This many cached pieces take about 100 MB.
-MOST_CACHED_PIECES = 600_000
+CACHE_BYTES = 192 << 20
+CACHE_ENTRY_BYTES = 120
 PIECES_PER_SEQUENCE = 200
 UNSURE, NOT_BLANK, LETTER = range(3)
 # In UTF-8, every white space character beyond ASCII has one of these before its last byte.
@@ -34,28 +36,30 @@ BEFORE_LAST_BYTE_OF_BLANK = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
 
 @dataclass(frozen=True)
 class Encoder:
-    """The contents of a tokenizer file, and the id that ends every document."""
+    """A tokenizer file as the executors get it, and the id that ends every document."""
 
-    definition: str
+    shared: Broadcast[dict]
     end_id: int
 
     @classmethod
-    def from_file(cls, end_id: int, path: str | None = None) -> Encoder:
+    def from_file(cls, spark: SparkSession, end_id: int, path: str | None = None) -> Encoder:
         """Read a file on this machine; by default the byte-level BPE in ``$TOKENIZER_DIR``."""
         file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-        return cls(file.read_text(encoding="utf-8"), end_id)
+        return cls(spark.sparkContext.broadcast({"file": file.read_text(encoding="utf-8")}), end_id)
 
     def largest_id(self) -> int:
-        return max(self.end_id, *Tokenizer.from_str(self.definition).get_vocab().values())
+        return max(self.end_id, *Tokenizer.from_str(self.shared.value["file"]).get_vocab().values())
 
     def encode(
         self, batches: Iterable[pa.RecordBatch]
     ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """Chunks of the rows, each with the flat ids of its ``text`` column and their bounds."""
-        tokenizer = None
+        # A worker keeps its own copy of a broadcast from task to task, and so what is put in it.
+        own = self.shared.value
         for chunk in chunks(batches, limit=CHUNK_BYTES):
-            tokenizer = tokenizer or _CachingTokenizer(self.definition)
-            ids, bounds = tokenizer.encode(chunk["text"])
+            if "tokenizer" not in own:
+                own["tokenizer"] = _CachingTokenizer(own["file"])
+            ids, bounds = own["tokenizer"].encode(chunk["text"])
             yield chunk, np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
 
@@ -69,6 +73,7 @@ class _CachingTokenizer:
         self._may_cut = _is_plain_byte_level(self._tokenizer)
         self._needs, self._endings = _cutting_rules(self._tokenizer)
         self._known: dict[bytes, bytes] = {}
+        self._cached_bytes = 0
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -80,10 +85,11 @@ class _CachingTokenizer:
         cuts = self._cuts(data, bounds)
         pieces = to_binary(data, cuts).dictionary_encode()
         distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > MOST_CACHED_PIECES:
-            self._known.clear()
-        self._learn([piece for piece in distinct if piece not in self._known])
+        self._learn(list(filterfalse(self._known.__contains__, distinct)))
         encoded = pa.array(list(map(self._known.get, distinct)), pa.large_binary())
+        # The later a piece first turns up, the rarer it tends to be.
+        while self._cached_bytes > CACHE_BYTES:
+            self._cached_bytes -= CACHE_ENTRY_BYTES + sum(map(len, self._known.popitem()))
         ids, piece_bounds = from_binary(encoded.take(pieces.indices), np.uint32)
         return ids, piece_bounds[cuts.searchsorted(bounds)]
 
@@ -101,7 +107,9 @@ class _CachingTokenizer:
         starts = range(0, len(words), PIECES_PER_SEQUENCE)
         ids, _ = self._ids([words[at : at + PIECES_PER_SEQUENCE] for at in starts], in_pieces=True)
         # The tokens spell the pieces byte for byte, so their lengths tell where each piece ends.
-        bounds = bounds_of(self._token_bytes[ids]).searchsorted(bounds_of(list(map(len, pieces))))
+        piece_bounds = bounds_of(list(map(len, pieces)))
+        bounds = bounds_of(self._token_bytes[ids]).searchsorted(piece_bounds)
+        self._cached_bytes += CACHE_ENTRY_BYTES * len(pieces) + int(piece_bounds[-1]) + ids.nbytes
         self._known.update(zip(pieces, to_binary(ids, bounds).to_numpy(zero_copy_only=False)))
 
     def _ids(self, sequences: list, in_pieces: bool = False) -> tuple[np.ndarray, np.ndarray]:
@@ -125,7 +133,8 @@ def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and None not in map(model.token_to_id, tokenizer.pre_tokenizer.alphabet())
         and all(
-            set(token.content) <= visible and not (token.lstrip or token.rstrip or token.single_word)
+            set(token.content) <= visible
+            and not (token.lstrip or token.rstrip or token.single_word)
             for token in tokenizer.get_added_tokens_decoder().values()
         )
     )
