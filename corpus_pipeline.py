@@ -17,11 +17,11 @@ from basketry.llm.language_id import fit_language_identifier, keep_identified
 from basketry.llm.packing import pack_along_curve
 from basketry.llm.queries import PACKING_END_ID
 from basketry.llm.tokenizing import Encoder
-from basketry.sources.scratch import materialize
+from basketry.sources.scratch import supersede
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are clearly in one of the languages that ``lang`` gives examples of."""
+    """Keep the documents that are clearly in a language that ``lang`` gives examples of."""
     return keep_identified(docs, fit_language_identifier(docs))
 
 
@@ -42,7 +42,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents into the pieces of full sequences, similar documents side by side."""
-    return pack_along_curve(docs, Encoder.from_file(PACKING_END_ID))
+    return pack_along_curve(docs, Encoder.from_file(spark, PACKING_END_ID))
 
 
 STAGES = [
@@ -55,8 +55,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, storing each result in shared scratch space."""
+    """Apply the stages to the folder's ``documents``, by way of Parquet in scratch space."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = supersede(docs, stage(spark, docs, sf_dir), name)
     return docs
