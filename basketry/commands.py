@@ -83,7 +83,6 @@ ANALYSES = _by_name(
     histories.substitutes,
     histories.purchase_sequences,
     histories.lookalike_users,
-    embeddings.embed_products,
 )
 MODELS = {
     "reorder_predictions": reorders.forecast_reorders,
@@ -92,6 +91,8 @@ MODELS = {
     "recommendations": recommendations.recommend,
     "user_segments": segments.segment,
     "basket_missions": missions.find_missions,
+    "product_embeddings": embeddings.embed_products,
+    "related_products": embeddings.relate_products,
 }
 
 
@@ -177,7 +178,7 @@ def check_lake(spark: SparkSession, lake_folder: str, check: str) -> DataFrame:
 
 def list_bad_lines(spark: SparkSession, landing_folder: str, quarantine_folder: str) -> DataFrame:
     """Store and show the lines for which an ingest would refuse a file."""
-    lines = Landing(spark, landing_folder).numbered_lines()
+    lines = Landing(spark, landing_folder).of_entities().numbered_lines()
     return csv_files.quarantine_bad_lines(lines, quarantine_folder)
 
 
@@ -235,7 +236,7 @@ def watch_demand(
 
 
 def fold(spark: SparkSession, warehouse_name: str) -> None:
-    """Write the corrections that refreshes left open into the facts' files."""
+    """Write the corrections that merges and refreshes left open into the facts' files."""
     fold_facts(Warehouse(spark, warehouse_name))
 
 

@@ -27,3 +27,7 @@ class RequiredValueError(BasketryError):
 
 class StaleReportsError(BasketryError):
     """The stored reports were built from another state of the star schema."""
+
+
+class NotConvergedError(BasketryError):
+    """A model was still changing when its fit reached the limit on passes."""

@@ -22,14 +22,15 @@ def suggest_aisles(warehouse: Warehouse, star: Star) -> DataFrame:
     """Every product's known aisle, if any, and the aisle that the words of its name vote for.
 
     A word votes with the square of the share of its products that lie in an aisle, so a telling
-    word outweighs many common ones. Every fifth product is held out; the accuracy on those is
-    stored in the warehouse beside the votes.
+    word outweighs many common ones; a name without a known word gets the largest aisle. Every fifth
+    product is held out, and the accuracy on those is stored in the warehouse beside the votes.
     """
     products = materialize(_labelled_products(star), "labelled_products")
     words = products.select("*", F.explode("words").alias("word"))
+    is_lesson = "known_aisle_id IS NOT NULL AND NOT held_out"
+    largest = products.where(is_lesson).agg(F.mode("known_aisle_id", deterministic=True)).scalar()
     with warehouse.change() as draft:
-        lessons = words.where("known_aisle_id IS NOT NULL AND NOT held_out")
-        votes = draft.replace(AISLE_VOTES, _word_votes(lessons))
+        votes = draft.replace(AISLE_VOTES, _word_votes(words.where(is_lesson)))
         winner = F.min_by("aisle_id", F.struct(-F.col("votes"), "aisle_id"))
         winners = (
             words.join(votes, "word")
@@ -38,7 +39,9 @@ def suggest_aisles(warehouse: Warehouse, star: Star) -> DataFrame:
             .groupBy("product_id")
             .agg(winner.alias("predicted_aisle_id"))
         )
-        suggestions = products.drop("words").join(winners, "product_id", "left")
+        predicted = F.coalesce("predicted_aisle_id", F.when(F.col("words").isNotNull(), largest))
+        suggestions = products.join(winners, "product_id", "left")
+        suggestions = suggestions.withColumn("predicted_aisle_id", predicted).drop("words")
         suggestions = materialize(suggestions, "suggested_aisles")
         quality = suggestions.where("held_out").selectExpr(
             "count(predicted_aisle_id) AS held_out_products",
@@ -51,8 +54,7 @@ def suggest_aisles(warehouse: Warehouse, star: Star) -> DataFrame:
 def _labelled_products(star: Star) -> DataFrame:
     real_aisles = star.aisles.selectExpr("aisle_id", "aisle_id AS known_aisle_id").distinct()
     name, known = F.min(F.nullif("product_name", F.lit(""))), F.min("known_aisle_id")
-    # Every name also holds the empty word, which makes unknown names vote for the largest aisle.
-    words = F.array_union(F.split(F.lower(name), r"[^\p{L}\p{M}]+"), F.array(F.lit("")))
+    words = F.array_distinct(F.regexp_extract_all(F.lower(name), F.lit(r"[\p{L}\p{M}]+"), 0))
     return (
         star.products.dropna(subset="product_id")
         .join(real_aisles, "aisle_id", "left")

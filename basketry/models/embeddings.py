@@ -2,62 +2,115 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from basketry.models.quality import HOLD_OUT_EVERY, report_quality
 from basketry.operators.baskets import cart_moves
-from basketry.operators.factorize import column_factors
-from basketry.operators.nearest import best_matches
+from basketry.operators.factorize import TOLERANCE, column_factors
+from basketry.operators.nearest import best_matches, close_matches
+from basketry.session import shuffle_partitions
 from basketry.sources.lake import lake_star
 from basketry.sources.scratch import materialize
+from basketry.sources.warehouse import Warehouse, scratch_warehouse
 from basketry.star import Star
 
+EMBEDDING_QUALITY = "embedding_quality"
+SEARCH_QUALITY = "related_products_quality"
 
-def embed_products(star: Star, dimensions: int = 16) -> DataFrame:
-    """A unit-length ``embedding`` for every sold product; all zeros if it never had a neighbour.
+# Every product counts as having this many times the mean neighbours more than it has, so that the
+# chance meetings of rare products cannot claim a direction.
+DAMPING = 2
+PRODUCTS_TO_MEASURE_RECALL = 500
 
-    It factorizes the positive mutual information of cart neighbours, which is what skip-gram
-    training approximates (Levy and Goldberg, "Neural Word Embedding as Implicit Matrix
-    Factorization"). Carts are read once; all iteration happens on the product-by-product counts.
+
+def embed_products(
+    warehouse: Warehouse, star: Star, dimensions: int = 16, tolerance: float = TOLERANCE
+) -> DataFrame:
+    """A unit-length ``embedding`` for every sold product; zeros if no neighbour of it was learned.
+
+    The vectors are the leading directions of the regularized graph of cart neighbours (Qin and
+    Rohe, "Regularized Spectral Clustering"), each scaled by how far it stands out. Every fifth
+    order is held out. The warehouse gets how often a true neighbour there is closer than another
+    cart's product, beside how often it is the more popular of the two.
     """
-    steps = cart_moves(star.lines, "product_id").where("source != target")
+    held_out = F.col("order_id") % HOLD_OUT_EVERY == 0
+    steps = cart_moves(star.lines.where(~held_out), "product_id").where("source != target")
     neighbours = (
         steps.selectExpr("moves", "stack(2, source, target, target, source) AS (row, column)")
         .groupBy("row", "column")
-        .agg(F.sum("moves").cast("double").alias("meetings"))
+        .agg(F.sqrt(F.sum("moves")).alias("tie"))
     )
     neighbours = materialize(neighbours, "neighbours")
-    margins = materialize(neighbours.groupBy("row").agg(F.sum("meetings").alias("all")), "margins")
-    by_chance = F.col("of_row") * F.col("of_column") / margins.agg(F.sum("all")).scalar()
-    information = (
+    margins = materialize(neighbours.groupBy("row").agg(F.sum("tie").alias("ties")), "margins")
+    extra = DAMPING * (margins.agg(F.avg("ties")).first()[0] or 0)
+    scale = F.sqrt((F.col("of_row") + extra) * (F.col("of_column") + extra))
+    graph = (
         neighbours.join(margins.toDF("row", "of_row"), "row")
         .join(margins.toDF("column", "of_column"), "column")
-        .select("row", "column", F.log(F.col("meetings") / by_chance).alias("weight"))
-        .where("weight > 0")
+        .select("row", "column", (F.col("tie") / scale).alias("weight"))
     )
-    factors = column_factors(information, dimensions).toDF("product_id", "vector")
+    factors = column_factors(graph, dimensions, tolerance).scaled().toDF("product_id", "vector")
+
     sold = star.lines.select("product_id").distinct().join(factors, "product_id", "left")
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda so_far, x: so_far + x * x))
     unit = F.when(F.col("length") > 0, F.transform("vector", lambda x: x / F.col("length")))
     embedding = unit.otherwise(F.array_repeat(F.lit(0.0), dimensions)).alias("embedding")
-    return sold.withColumn("length", length).select("product_id", embedding)
+    embeddings = sold.withColumn("length", F.sqrt(_dot("vector", "vector")))
+    embeddings = materialize(embeddings.select("product_id", embedding), "embeddings")
+    known = embeddings.join(margins.toDF("product_id", "ties"), "product_id")
+    with warehouse.change() as draft:
+        report_quality(draft, EMBEDDING_QUALITY, _win_rates(star.lines.where(held_out), known))
+    return embeddings
 
 
-def nearest_products(embeddings: DataFrame, size: int = 5) -> DataFrame:
-    """Each embedded product's nearest other products, by cosine ``similarity``."""
-    embedded = embeddings.where(F.exists("embedding", lambda x: x != 0))
-    queries = embedded.selectExpr(
-        "product_id AS id", "embedding AS vector", "array(product_id) AS excluded"
-    )
-    nearest = best_matches(queries, embedded.toDF("item", "vector"), size)
+def nearest_products(warehouse: Warehouse, embeddings: DataFrame, size: int = 5) -> DataFrame:
+    """Each embedded product's nearest other products, by cosine ``similarity``.
+
+    Only nearby products are compared. The warehouse gets the ``recall`` of that search, measured
+    against a full one for a fixed number of products.
+    """
+    items = embeddings.where(F.exists("embedding", lambda x: x != 0)).toDF("item", "vector")
+    queries = items.selectExpr("item AS id", "vector", "array(item) AS excluded")
+    nearest = materialize(close_matches(queries, items, size), "nearest")
+    measured = queries.orderBy(F.hash("id")).limit(PRODUCTS_TO_MEASURE_RECALL)
+    found = nearest.selectExpr("id", "item", "true AS found")
+    truth = best_matches(measured, items, size).join(found, ["id", "item"], "left")
+    with warehouse.change() as draft:
+        recall = truth.selectExpr("try_divide(count(found), count(*)) AS recall")
+        report_quality(draft, SEARCH_QUALITY, recall)
     return nearest.toDF("product_id", "rank", "related_id", "similarity")
 
 
+def relate_products(warehouse: Warehouse, star: Star) -> DataFrame:
+    """The :func:`nearest_products` by freshly learned embeddings."""
+    return nearest_products(warehouse, embed_products(warehouse, star))
+
+
+def _win_rates(held_out_lines: DataFrame, products: DataFrame) -> DataFrame:
+    steps = cart_moves(held_out_lines, "product_id").where("source != target")
+    draw, tasks = F.xxhash64("source", "target"), shuffle_partitions(steps.sparkSession)
+    shuffled = Window.partitionBy(F.pmod(draw, tasks)).orderBy(draw)
+    trials = steps.withColumn("decoy", F.lead("target").over(shuffled)).where("decoy != source")
+    for role in ("source", "target", "decoy"):
+        trials = trials.join(products.toDF(role, f"{role}_vector", f"{role}_ties"), role)
+    closer = _dot("source_vector", "target_vector") - _dot("source_vector", "decoy_vector")
+    more_popular = F.col("target_ties") - F.col("decoy_ties")
+    return trials.agg(
+        F.count("*").alias("held_out_pairs"),
+        F.avg((1 + F.signum(closer)) / 2).alias("win_rate"),
+        F.avg((1 + F.signum(more_popular)) / 2).alias("baseline_win_rate"),
+    )
+
+
+def _dot(one: str, other: str) -> Column:
+    return F.aggregate(F.zip_with(one, other, lambda x, y: x * y), F.lit(0.0), lambda x, y: x + y)
+
+
 def product_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A vector for each of a lake's products, as input to search and to other models."""
-    return embed_products(lake_star(spark, data_dir))
+    return embed_products(scratch_warehouse(spark), lake_star(spark, data_dir))
 
 
 def related_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each of a lake's products, the five with the most similar neighbours in carts."""
-    return nearest_products(materialize(product_embeddings(spark, data_dir), "embeddings"))
+    return relate_products(scratch_warehouse(spark), lake_star(spark, data_dir))

@@ -1,18 +1,27 @@
 """Shopping missions, such as breakfast or cleaning, found as topics of baskets.
 
 Baskets are too short to learn much from if each may blend many topics, so missions are fitted as
-a mixture of multinomials, in which a basket has one. Both halves of expectation-maximization are a
-join and a sum, and the model is a table like any other. A last pass then lets each product of a
-basket side with the mission that explains it best.
+a mixture of multinomials, in which a basket has one. Expectation-maximization needs dozens of
+passes, so the baskets stay where they are and only the model and its sums travel. A last pass then
+lets each product of a basket side with the mission that explains it best.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.operators.baskets import baskets, each_product
-from basketry.operators.factorize import noise_vector, weighted_sums
+from basketry.errors import NotConvergedError
+from basketry.models.quality import HOLD_OUT_EVERY, report_quality
+from basketry.operators.baskets import baskets, orders_per_product
 from basketry.session import tasks_for
 from basketry.sources.lake import lake_star
 from basketry.sources.scratch import cached, materialize
@@ -20,79 +29,173 @@ from basketry.sources.warehouse import Warehouse, scratch_warehouse
 from basketry.star import Star
 
 MISSION_PRODUCTS = "mission_products"
-
+MISSION_QUALITY = "mission_quality"
+
+# This many best sellers get a row of the model each, 40 MB for ten topics; all others share one.
+MOST_PRODUCT_ROWS = 500_000
+SUMS_PER_ROW = 4_096
+# The fit ends once this many passes in a row gain less than the tolerance each, on average.
+CALM_PASSES = 4
+MOST_PASSES = 1_000
+MOMENTUM = 0.85
 # Missions start nearly alike, so that the baskets rather than the noise pull them apart.
 INITIAL_LOG_LIFT = 0.3
 # The weight that a mission keeps for a single product even if the rest of the basket rules it out.
 SIDE_ERRAND = 0.05
+# A basket's products take sides again and again until no share of its mix moves by more than this.
+SETTLED_SHARE = 1e-3
 
 
-def find_missions(warehouse: Warehouse, star: Star, topics: int = 10, passes: int = 8) -> DataFrame:
-    """Each basket's ``topic_mix``, which adds up to 1, and its leading ``topic``.
+class Missions(NamedTuple):
+    """Each topic's share of baskets, and each product's share of sales and lift in each topic.
 
-    For naming the missions, the warehouse gets each product's ``probability`` within each topic
-    and its ``lift`` there over the shop as a whole.
+    The last row of ``shares`` and ``log_lifts`` is for all that are not among the ``products``.
     """
-    tasks = tasks_for(warehouse.spark, star.lines.count())
-    order_baskets = baskets(star.lines).repartition(tasks, "order_id")
-    items = order_baskets.select("order_id", each_product(), F.lit(1).alias("weight"))
-    with cached(items):
-        noise = noise_vector("product_id", topics, INITIAL_LOG_LIFT)
-        model = materialize(items.groupBy("product_id").agg(noise.alias("vector")), "missions")
-        for _ in range(passes):
-            chances = _chances(items, model, topics)
-            sales = weighted_sums(items, chances, "order_id", "product_id", topics)
-            model = _log_lifts(materialize(sales, "missions"), topics)
-        mixes = materialize(_mixes(items, model, topics), "mixes")
-    described = model.selectExpr("*", "posexplode(vector) AS (topic, log_lift)").selectExpr(
-        "topic", "product_id", "share * exp(log_lift) AS probability", "exp(log_lift) AS lift"
-    )
-    with warehouse.change() as draft:
-        draft.replace(MISSION_PRODUCTS, described)
-    leading_topic = F.array_position("topic_mix", F.array_max("topic_mix")) - 1
-    return mixes.select("order_id", leading_topic.cast("int").alias("topic"), "topic_mix")
 
+    products: pa.Array
+    shares: np.ndarray
+    log_lifts: np.ndarray
+    weights: np.ndarray
 
-def _chances(items: DataFrame, model: DataFrame, topics: int) -> DataFrame:
-    """Per basket, the ``vector`` of its chances to come from each topic."""
-    evidence = weighted_sums(items, model, "product_id", "order_id", topics)
-    odds = [f"exp(vector[{topic}] - strongest)" for topic in range(topics)]
-    chances = ", ".join(f"{own} / all_odds" for own in odds)
-    return (
-        evidence.withColumn("strongest", F.array_max("vector"))
-        .withColumn("all_odds", F.expr(" + ".join(odds)))
-        .selectExpr("order_id", f"array({chances}) AS vector")
-        .hint("shuffle_hash")
-    )
 
+def find_missions(
+    warehouse: Warehouse, star: Star, topics: int = 10, tolerance: float = 1e-4
+) -> DataFrame:
+    """Each basket's ``topic_mix``, which adds up to 1, and its leading ``topic``.
 
-def _mixes(items: DataFrame, model: DataFrame, topics: int) -> DataFrame:
-    """Per basket, the share of its products that each topic accounts for."""
-    chances = _chances(items, model, topics).withColumnRenamed("vector", "chances")
-    odds = [f"(chances[{topic}] + {SIDE_ERRAND}) * exp(vector[{topic}])" for topic in range(topics)]
-    shares = ", ".join(f"avg({own} / all_odds)" for own in odds)
-    return (
-        items.join(chances, "order_id")
-        .join(model, "product_id")
-        .withColumn("all_odds", F.expr(" + ".join(odds)))
-        .groupBy("order_id")
-        .agg(F.expr(f"array({shares}) AS topic_mix"))
+    The fit ends when passes gain less than ``tolerance`` in log likelihood per product. For naming
+    the missions, the warehouse gets each product's ``probability`` within each topic and its
+    ``lift`` there. It also gets the log loss on held-out baskets, beside that of plain popularity.
+    """
+    spark, held_out = warehouse.spark, F.col("order_id") % HOLD_OUT_EVERY == 0
+    order_baskets = materialize(baskets(star.lines), "baskets")
+    lessons = order_baskets.where(~held_out).repartition(tasks_for(spark, star.lines.count()))
+    with cached(lessons.select("products")) as lessons:
+        missions, passes = _fit(lessons, topics, tolerance)
+    mixes = materialize(_mixes(order_baskets, missions), "mixes")
+    quality = mixes.where(held_out).selectExpr(
+        f"{passes} AS passes",
+        "count(*) AS held_out_baskets",
+        "-sum(log_popularity + log_gain) / sum(size) AS log_loss",
+        "-sum(log_popularity) / sum(size) AS baseline_log_loss",
     )
+    with warehouse.change() as draft:
+        draft.replace(MISSION_PRODUCTS, _described(spark, missions))
+        report_quality(draft, MISSION_QUALITY, quality)
+    leading_topic = F.array_position("topic_mix", F.array_max("topic_mix")) - 1
+    return mixes.select("order_id", leading_topic.cast("int").alias("topic"), "topic_mix")
 
 
-def _log_lifts(sales: DataFrame, topics: int) -> DataFrame:
-    """Turn each product's sales per topic into its overall ``share`` and a ``vector`` of log lifts.
-
-    Every topic gets as many imaginary sales as there are products, spread like those of the whole
-    shop, so that a product sold only a few times says little about its basket.
-    """
-    sold = [f"vector[{topic}]" for topic in range(topics)]
-    products, *sizes = sales.selectExpr("count(*)", *(f"nvl(sum({s}), 0)" for s in sold)).first()
-    log_lifts = ", ".join(
-        f"ln(({own} / share + {products}) / {size + products}D)" for own, size in zip(sold, sizes)
-    )
-    shares = sales.withColumn("share", F.expr(" + ".join(sold)) / sum(sizes))
-    return shares.withColumn("vector", F.expr(f"array({log_lifts})"))
+def _fit(lessons: DataFrame, topics: int, tolerance: float) -> tuple[Missions, int]:
+    """The settled model and the passes that it took; momentum saves about half of them."""
+    missions = _initial(lessons, topics)
+    estimate, gains = missions.log_lifts, []
+    while len(gains) <= CALM_PASSES or np.ptp(gains[-CALM_PASSES - 1 :]) > CALM_PASSES * tolerance:
+        if len(gains) == MOST_PASSES:
+            raise NotConvergedError(f"the missions still changed after {MOST_PASSES} passes")
+        sales, sizes, gain = _expected_counts(lessons, missions)
+        # Every topic gets as many imaginary sales as there are products, spread like those of the
+        # whole shop, so that a product sold only a few times says little about its basket.
+        lifts = (sales / missions.shares[:, None] + len(sales)) / (sales.sum(axis=0) + len(sales))
+        before, estimate = estimate, np.log(lifts)
+        is_climbing = len(gains) > 1 and gain > gains[-1]
+        ahead = estimate + MOMENTUM * is_climbing * (estimate - before)
+        ahead -= np.log(missions.shares @ np.exp(ahead))
+        missions = missions._replace(log_lifts=ahead, weights=(sizes + 1) / (sizes + 1).sum())
+        gains.append(gain)
+    return missions, len(gains)
+
+
+def _initial(lessons: DataFrame, topics: int) -> Missions:
+    sales = materialize(orders_per_product(lessons), "sales")
+    listed = sales.orderBy(F.desc("orders"), "product_id").limit(MOST_PRODUCT_ROWS).toArrow()
+    counts = listed["orders"].to_numpy()
+    counts = np.append(counts, (sales.agg(F.sum("orders")).first()[0] or 0) - counts.sum() + 1)
+    noise = np.random.default_rng(0).uniform(-1, 1, (len(counts), topics)) * INITIAL_LOG_LIFT
+    products = listed["product_id"].combine_chunks()
+    return Missions(products, counts / counts.sum(), noise, np.full(topics, 1 / topics))
+
+
+def _assessor(missions: Missions) -> Callable[[pa.ListArray], tuple[np.ndarray, ...]]:
+    """Gives each item's row and basket, and each basket's chances by topic and its log gain."""
+    products, _, log_lifts, weights = missions
+
+    def assess(some_baskets: pa.ListArray) -> tuple[np.ndarray, ...]:
+        rows = pc.index_in(some_baskets.flatten(), products).fill_null(len(products)).to_numpy()
+        basket = some_baskets.value_parent_indices().to_numpy()
+        evidence = np.column_stack([np.bincount(basket, lifts[rows]) for lifts in log_lifts.T])
+        strongest = evidence.max(axis=1)
+        odds = weights * np.exp(evidence - strongest[:, None])
+        all_odds = odds.sum(axis=1)
+        return rows, basket, odds / all_odds[:, None], strongest + np.log(all_odds)
+
+    return assess
+
+
+def _expected_counts(
+    lessons: DataFrame, missions: Missions
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """Each topic's sales of each product, its baskets, and the log gain per product sold."""
+    assess, (n_rows, topics) = _assessor(missions), missions.log_lifts.shape
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sales, sizes, gain = np.zeros((n_rows, topics)), np.zeros(topics), 0.0
+        for batch in batches:
+            rows, basket, chances, gains = assess(batch["products"])
+            sales += np.column_stack([np.bincount(rows, own[basket], n_rows) for own in chances.T])
+            sizes, gain = sizes + chances.sum(axis=0), gain + gains.sum()
+        sums = np.concatenate([sales.ravel(), sizes, [gain]])
+        starts = np.arange(0, len(sums), SUMS_PER_ROW)
+        yield pa.record_batch({"start": starts, "sums": np.split(sums, starts[1:])})
+
+    parts = lessons.mapInArrow(count, "start bigint, sums array<double>").groupBy("start")
+    added = parts.agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))
+    sums = np.zeros((n_rows + 1) * topics + 1)
+    for start, part in zip(*(column.to_numpy() for column in added.toArrow())):
+        sums[start : start + SUMS_PER_ROW] = part
+    sales = sums[: n_rows * topics].reshape(n_rows, topics)
+    return sales, sums[n_rows * topics : -1], sums[-1] / max(1, sales.sum())
+
+
+def _mixes(order_baskets: DataFrame, missions: Missions) -> DataFrame:
+    """Per basket, the share of its products that each topic accounts for, and its likelihood."""
+    assess = _assessor(missions)
+    lifts, log_shares = np.exp(missions.log_lifts), np.log(missions.shares)
+
+    def settled(mixes: np.ndarray, item_lifts: np.ndarray, basket: np.ndarray) -> np.ndarray:
+        sizes = np.bincount(basket)[:, None]
+        while len(basket):
+            odds = (mixes[basket] + SIDE_ERRAND) * item_lifts
+            moving, starts = np.unique(basket, return_index=True)
+            before, sides = mixes[moving], odds / odds.sum(axis=1, keepdims=True)
+            mixes[moving] = np.add.reduceat(sides, starts) / sizes[moving]
+            has_moved = np.abs(mixes[moving] - before).max(axis=1) > SETTLED_SHARE
+            go_on = has_moved.repeat(sizes[moving, 0])
+            basket, item_lifts = basket[go_on], item_lifts[go_on]
+        return mixes
+
+    def mix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, basket, chances, gains = assess(batch["products"])
+            yield pa.record_batch(
+                {
+                    "order_id": batch["order_id"],
+                    "topic_mix": list(settled(chances, lifts[rows], basket)),
+                    "size": np.bincount(basket),
+                    "log_popularity": np.bincount(basket, log_shares[rows]),
+                    "log_gain": gains,
+                }
+            )
+
+    figures = "size bigint, log_popularity double, log_gain double"
+    return order_baskets.mapInArrow(mix, f"order_id bigint, topic_mix array<double>, {figures}")
+
+
+def _described(spark: SparkSession, missions: Missions) -> DataFrame:
+    lifts = pa.array(list(np.exp(missions.log_lifts[:-1])), pa.list_(pa.float64()))
+    model = pa.table([missions.products, missions.shares[:-1], lifts], ["id", "share", "lifts"])
+    by_topic = spark.createDataFrame(model).selectExpr("*", "posexplode(lifts) AS (topic, lift)")
+    return by_topic.selectExpr("topic", "id AS product_id", "share * lift AS probability", "lift")
 
 
 def basket_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,9 +40,10 @@ def recommend(warehouse: Warehouse, star: Star, size: int = 10, tastes: int = 12
         (1 / F.sqrt("breadth") / scale).alias("weight"),
     )
     factors = column_factors(entries, tastes)
-    profiles = weighted_sums(entries, factors, "column", "row", tastes).toDF("id", "vector")
+    profiles = weighted_sums(entries, factors.vectors, "column", "row", tastes).toDF("id", "vector")
     items = (
-        factors.toDF("item", "vector")
+        factors.scaled()
+        .toDF("item", "vector")
         .join(buyers.withColumnRenamed("product_id", "item"), "item")
         .withColumn("vector", F.transform("vector", lambda x: x * scale))
     )

@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.errors import NotConvergedError
 from basketry.operators.baskets import purchases
 from basketry.session import in_parallel
 from basketry.sources.lake import lake_star
@@ -17,7 +18,7 @@ from basketry.sources.warehouse import Warehouse, scratch_warehouse
 from basketry.star import Star
 
 SEGMENT_PROFILES = "segment_profiles"
-MOST_ITERATIONS = 100
+MOST_ITERATIONS = 2_000
 # Iteration ends once no centre moves further than this; coordinates are shares of purchases.
 SETTLED_DISTANCE = 1e-3
 
@@ -67,6 +68,8 @@ def _assign(points: DataFrame, segments: int, starts: int) -> DataFrame:
     settings = {"k": segments, "maxIter": MOST_ITERATIONS, "tol": SETTLED_DISTANCE}
     fits = [partial(KMeans(seed=seed, **settings).fit, vectors) for seed in range(starts)]
     best = min(in_parallel(points.sparkSession, fits), key=lambda fit: fit.summary.trainingCost)
+    if best.summary.numIter == MOST_ITERATIONS:
+        raise NotConvergedError(f"the segments still moved after {MOST_ITERATIONS} iterations")
     return best.setPredictionCol("segment").transform(vectors)
 
 

@@ -7,38 +7,66 @@ so a row or column with very many entries is no task's burden alone.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketry.errors import NotConvergedError
 from basketry.session import tasks_for
-from basketry.sources.scratch import cached, materialize
+from basketry.sources.scratch import cached, discard, materialize, supersede
 
 # Directions whose weight is below this part of the largest are numerical noise.
 NEGLIGIBLE = 1e-12
+# The fit ends once a pass turns the directions by less than this, as the sine of the angle.
+TOLERANCE = 0.004
+MOST_PASSES = 500
 
 
-def column_factors(entries: DataFrame, rank: int, passes: int = 4, spare: int = 6) -> DataFrame:
-    """For each ``column``, its ``vector`` in the matrix's leading right singular directions.
+class Factors(NamedTuple):
+    """Each ``column``'s ``vector`` in orthonormal directions, and the ``prominence`` of those.
 
-    ``entries`` has ``row``, ``column`` and ``weight``. The directions are orthonormal, or zero
-    where the matrix has fewer than ``rank``. ``spare`` extra ones speed up convergence.
+    Prominence, from 0 to 1, is how far a direction stands out from the first one left out. Near 0,
+    the direction is just one of many equally good ones, and nothing should depend on it.
     """
-    width, tasks = rank + spare, tasks_for(entries.sparkSession, entries.count())
-    with cached(entries.repartition(tasks, "row")) as matrix:
-        basis = matrix.groupBy("column").agg(noise_vector("column", width).alias("vector"))
-        for _ in range(passes):
-            rows = weighted_sums(matrix, materialize(basis, "basis"), "column", "row", width)
-            columns = weighted_sums(matrix, rows.hint("shuffle_hash"), "row", "column", width)
-            basis = _orthonormal(materialize(columns, "basis"), width)
-    return materialize(basis.withColumn("vector", F.slice("vector", 1, rank)), "factors")
+
+    vectors: DataFrame
+    prominence: np.ndarray
+
+    def scaled(self) -> DataFrame:
+        """The vectors with each direction weighted by its prominence."""
+        weighted = F.zip_with("vector", F.lit(self.prominence.tolist()), lambda x, by: x * by)
+        return self.vectors.withColumn("vector", weighted)
 
 
-def noise_vector(key: str, width: int, spread: float = 1.0) -> Column:
-    """Numbers between ``-spread`` and ``spread`` that look random but depend only on the key."""
-    numbers = ", ".join(f"xxhash64({key}, {index}) * {spread / 2**63}D" for index in range(width))
-    return F.expr(f"array({numbers})")
+def column_factors(entries: DataFrame, rank: int, tolerance: float = TOLERANCE) -> Factors:
+    """The matrix's leading right singular directions, iterated until the prominent ones rest.
+
+    ``entries`` has ``row``, ``column`` and ``weight``. Directions are zero where the matrix has
+    fewer than ``rank``. As many spare ones run along, which speeds up convergence.
+    """
+    width, tasks = 2 * rank, tasks_for(entries.sparkSession, entries.count())
+    noise = ", ".join(f"xxhash64(column, {index}) / {2**63}D" for index in range(width))
+    with cached(entries.repartition(tasks, "row").sortWithinPartitions("row")) as matrix:
+        start = matrix.groupBy("column").agg(F.expr(f"array({noise}) AS vector"))
+        stored = basis = materialize(start, "basis")
+        for passes in range(MOST_PASSES):
+            rows = weighted_sums(matrix, basis, "column", "row", width)
+            images = materialize(weighted_sums(matrix, rows, "row", "column", width), "basis")
+            gram, overlaps = _inner_products(images, basis, width)
+            discard(stored)
+            strengths, rotation = _orthonormalizing(gram)
+            stored, basis = images, images.withColumn("vector", _times(F.col("vector"), rotation))
+            leading = strengths[:rank]
+            prominence = (leading - strengths[rank]) / np.maximum(leading, np.finfo(float).tiny)
+            turned = 1 - ((overlaps @ rotation[:, :rank]) ** 2).sum(axis=0)
+            if passes and prominence**2 @ turned <= tolerance**2 * (prominence**2).sum():
+                vectors = basis.withColumn("vector", F.slice("vector", 1, rank))
+                return Factors(supersede(stored, vectors, "factors"), prominence)
+    raise NotConvergedError(f"the factors still changed after {MOST_PASSES} passes")
 
 
 def weighted_sums(
@@ -49,17 +77,30 @@ def weighted_sums(
     return entries.join(vectors, source).groupBy(target).agg(F.expr(f"array({sums}) AS vector"))
 
 
-def _orthonormal(vectors: DataFrame, width: int) -> DataFrame:
-    """Rotate the vectors so that their coordinates are orthonormal, the strongest first."""
-    sums = ", ".join(f"sum(value * vector[{index}])" for index in range(width))
-    coordinates = vectors.select("vector", F.posexplode("vector").alias("index", "value"))
-    gram = np.zeros((width, width))
-    for index, products in coordinates.groupBy("index").agg(F.expr(f"array({sums})")).collect():
-        gram[index] = products
-    strengths, directions = np.linalg.eigh(gram)
-    real = strengths > NEGLIGIBLE * strengths.max()
-    scales = np.where(real, strengths, np.inf) ** -0.5
-    return vectors.withColumn("vector", _times(F.col("vector"), (directions * scales)[:, ::-1]))
+def _inner_products(images: DataFrame, basis: DataFrame, width: int) -> list[np.ndarray]:
+    """The inner products of the images' coordinates with their own, and with those of the basis."""
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((2 * width, width))
+        for batch in batches:
+            both = batch["both"].flatten().to_numpy().reshape(-1, 2 * width)
+            total += both.T @ both[:, :width]
+        yield pa.record_batch({"cell": np.arange(total.size), "part": total.ravel()})
+
+    paired = images.join(basis.toDF("column", "before"), "column")
+    side_by_side = paired.selectExpr("vector || before AS both")
+    parts = side_by_side.mapInArrow(multiply, "cell bigint, part double")
+    sums = parts.groupBy("cell").agg(F.sum("part").alias("sum")).toArrow()
+    products = np.zeros(2 * width * width)
+    products[sums["cell"].to_numpy()] = sums["sum"].to_numpy()
+    return np.split(products.reshape(-1, width), 2)
+
+
+def _orthonormalizing(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The strengths of the directions, strongest first, and the map onto them as unit vectors."""
+    squares, directions = np.linalg.eigh(gram)
+    strengths = np.sqrt(np.where(squares > NEGLIGIBLE * squares.max(), squares, 0))
+    return strengths[::-1], (directions / np.where(strengths, strengths, np.inf))[:, ::-1]
 
 
 def _times(vector: Column, square: np.ndarray) -> Column:

@@ -1,4 +1,4 @@
-"""Exact top matches by dot product, without a row for every query and item."""
+"""Top matches by dot product, without a row for every query and item."""
 
 from __future__ import annotations
 
@@ -12,11 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.operators.tables import top_per_group
+from basketry.sources.scratch import materialize
 
 MATCH_SCHEMA = "id bigint, rank int, item bigint, score double"
 # The most vectors that are broadcast, or that one task holds at a time.
 VECTORS_PER_SHARD = 200_000
 ITEMS_PER_STEP = 256
+# A search among n items uses this many times the square root of n cells.
+CELL_FACTOR = 4
+CELLS_PER_ITEM = 3
+CELLS_PER_QUERY = 8
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -28,7 +33,7 @@ def best_matches(
 
     Queries and items each have a ``vector``; items are named by ``item``. Items that fit one shard
     are broadcast. Beyond that, shards of queries and of items meet in a shuffle, and the winners
-    of the item shards are ranked against each other.
+    of the item shards are ranked against each other. Ties go to the lowest item.
     """
     queries, items = queries.select("id", "vector", "excluded"), items.select("item", "vector")
     search = _searcher(size)
@@ -47,16 +52,40 @@ def best_matches(
         f"explode(sequence(0L, {query_shards - 1})) AS query_shard",
         f"pmod(xxhash64(item), {item_shards}) AS item_shard",
     )
-    shards = ["query_shard", "item_shard"]
-    meetings = queries.groupBy(shards).cogroup(items.groupBy(shards))
+    return _best_of_shards(queries, items, ["query_shard", "item_shard"], size)
+
+
+def close_matches(queries: DataFrame, items: DataFrame, size: int) -> DataFrame:
+    """Nearly the :func:`best_matches` among unit vectors, at a cost of n to the power 1.5.
+
+    Random items are the centres of cells, so dense regions get many. Each item joins its nearest
+    few cells, each query searches its nearest few, and what it meets there is ranked exactly.
+    """
+    cells = math.ceil(CELL_FACTOR * math.sqrt(items.count()))
+    centres = materialize(items.orderBy(F.xxhash64("item")).limit(cells), "centres")
+
+    def in_cells(rows: DataFrame, key: str, count: int) -> DataFrame:
+        asking = rows.selectExpr(f"{key} AS id", "vector", "array()::array<bigint> AS excluded")
+        nearest = best_matches(asking, centres, count).selectExpr(f"id AS {key}", "item AS cell")
+        return materialize(rows.join(nearest, key), "cells")
+
+    offered = in_cells(items, "item", CELLS_PER_ITEM)
+    return _best_of_shards(in_cells(queries, "id", CELLS_PER_QUERY), offered, ["cell"], size)
+
+
+def _best_of_shards(queries: DataFrame, items: DataFrame, shard: list[str], size: int) -> DataFrame:
+    search = _searcher(size)
     columns = {"id": pa.int64(), "rank": pa.int32(), "item": pa.int64(), "score": pa.float64()}
 
     def search_shard(some_queries: pa.Table, some_items: pa.Table) -> pa.Table:
         found = search(some_queries.to_batches(10_000), some_items.to_batches())
         return pa.Table.from_batches(found, pa.schema(columns))
 
-    winners = meetings.applyInArrow(search_shard, MATCH_SCHEMA)
-    return top_per_group(winners, "id", [F.desc("score"), "item"], size)
+    meetings = queries.groupBy(shard).cogroup(items.groupBy(shard))
+    winners = meetings.applyInArrow(search_shard, MATCH_SCHEMA).repartition("id")
+    distinct = winners.groupBy("id", "item").agg(F.max("score").alias("score"))
+    ranked = top_per_group(distinct, "id", [F.desc("score"), "item"], size)
+    return ranked.select(*columns)
 
 
 def _searcher(size: int) -> Callable[[Batches, Batches], Iterator[pa.RecordBatch]]:
@@ -81,20 +110,21 @@ def _searcher(size: int) -> Callable[[Batches, Batches], Iterator[pa.RecordBatch
             scores = np.full((len(batch), size), -np.inf)
             places = np.zeros((len(batch), size), np.int64)
             for start in range(0, len(ids), ITEMS_PER_STEP):
-                is_open = scores[:, -1] < reach * lengths[start]
+                is_open = scores[:, -1] <= reach * lengths[start] * (1 + 1e-12)
                 rows = np.flatnonzero(is_open)
                 if not len(rows):
                     break
                 fresh = wanted[rows] @ vectors[start : start + ITEMS_PER_STEP].T
                 hit = is_open[barred_rows] & (barred >= start) & (barred < start + ITEMS_PER_STEP)
                 fresh[np.searchsorted(rows, barred_rows[hit]), barred[hit] - start] = -np.inf
-                improves = fresh.max(axis=1) > scores[rows, -1]
+                improves = fresh.max(axis=1) >= scores[rows, -1]
                 rows = rows[improves]
                 # The first columns of the pool are a list so far, the others this step's items.
                 pool = np.hstack([scores[rows], fresh[improves]])
-                best = np.argsort(-pool, axis=1, kind="stable")[:, :size]
-                held = np.take_along_axis(places[rows], np.minimum(best, size - 1), axis=1)
-                places[rows] = np.where(best < size, held, best - size + start)
+                offered = np.tile(start + np.arange(fresh.shape[1]), (len(rows), 1))
+                pooled = np.hstack([places[rows], offered])
+                best = np.lexsort((ids[pooled], -pool))[:, :size]
+                places[rows] = np.take_along_axis(pooled, best, axis=1)
                 scores[rows] = np.take_along_axis(pool, best, axis=1)
             rows, ranks = np.nonzero(np.isfinite(scores))
             yield pa.record_batch(

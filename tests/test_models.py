@@ -11,8 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketry.models.aisles import AISLE_QUALITY, suggest_aisles
-from basketry.models.embeddings import embed_products, nearest_products
-from basketry.models.missions import MISSION_PRODUCTS, find_missions
+from basketry.models.embeddings import (
+    EMBEDDING_QUALITY,
+    SEARCH_QUALITY,
+    embed_products,
+    nearest_products,
+)
+from basketry.models.missions import MISSION_PRODUCTS, MISSION_QUALITY, find_missions
 from basketry.models.order_gaps import GAP_QUALITY, forecast_gaps
 from basketry.models.recommendations import RECOMMENDATION_QUALITY, recommend
 from basketry.models.reorders import REORDER_QUALITY, forecast_reorders
@@ -31,6 +36,12 @@ def altered(star, **tables):
     return Star(lambda name: tables[name] if name in tables else star.table(name))
 
 
+def can_be_judged(cases, enough, shop):
+    """Whether there are enough cases to measure quality, as there must be in the larger shop."""
+    assert len(cases) >= enough or not shop.endswith("sf0.01")
+    return len(cases) >= enough
+
+
 def products_by_user(shop, eval_set):
     statement = f"SELECT user_id, list(product_id) FROM {BOUGHT} WHERE eval_set = '{eval_set}'"
     return {user: set(products) for user, products in sql_rows(f"{statement} GROUP BY 1", shop)}
@@ -55,7 +66,7 @@ def reorders_are_foreseen(warehouse, star, shop):
     assert bag([row[:4] for row in found]) == bag([row[:4] for row in truth])
     assert all(0 <= row.probability <= 1 for row in found)
     held_out = {row[:3]: row[5] for row in truth if row[3]}
-    if len(held_out) >= 2_000:
+    if can_be_judged(held_out, 2_000, shop):
         bought = np.array([held_out[row[:3]] for row in found if row.held_out])
         chances = pd.Series([row.probability for row in found if row.held_out])
         area = (chances.rank()[bought].mean() - (bought.sum() + 1) / 2) / (~bought).sum()
@@ -78,7 +89,7 @@ def gaps_are_foreseen(warehouse, star, shop):
     assert bag([row[:2] for row in found]) == bag(list(tests))
     assert all(0 <= row.predicted_days <= 30 for row in found)
     judged = [(row.predicted_days, tests[row[:2]]) for row in found if tests[row[:2]] is not None]
-    if len(judged) >= 300:
+    if can_be_judged(judged, 300, shop):
         predicted, actual = np.transpose(judged)
         usual = np.median([row[3] for row in orders if "train" in row[2] and row[3] is not None])
         error = np.abs(predicted - actual).mean()
@@ -97,7 +108,7 @@ def aisles_are_told_from_names(warehouse, star, shop):
     shapes = [(*row[:3], row.predicted_aisle_id is not None) for row in found]
     assert bag(shapes) == bag(sql_rows(statement, shop))
     judged = [row for row in found if row.held_out and row.predicted_aisle_id is not None]
-    if len(judged) >= 500:
+    if can_be_judged(judged, 500, shop):
         accuracy = np.mean([row.predicted_aisle_id == row.known_aisle_id for row in judged])
         assert accuracy >= 0.8
         assert warehouse.read(AISLE_QUALITY).first().accuracy == pytest.approx(accuracy)
@@ -119,7 +130,7 @@ def recommendations_beat_best_sellers(warehouse, star, shop):
         if discoveries := train.get(user, set()) - prior[user]:
             hits.append(not discoveries.isdisjoint(listed.product_id))
             plain_hits.append(not discoveries.isdisjoint(plain_list))
-    if len(hits) >= 500:
+    if can_be_judged(hits, 500, shop):
         assert sum(hits) > sum(plain_hits)
         expected = (len(hits), np.mean(hits), np.mean(plain_hits))
         assert tuple(warehouse.read(RECOMMENDATION_QUALITY).first()) == pytest.approx(expected)
@@ -163,15 +174,28 @@ def every_basket_gets_a_mix_of_missions(warehouse, star, shop):
     assert bag([(row.order_id,) for row in found]) == bag(baskets)
     assert np.allclose([sum(row.topic_mix) for row in found], 1)
     assert all(row.topic == np.argmax(row.topic_mix) for row in found)
+    if can_be_judged(found, 10_000, shop):
+        quality = warehouse.read(MISSION_QUALITY).first()
+        assert quality.log_loss < quality.baseline_log_loss - 0.1
+        longer = find_missions(warehouse, star, tolerance=1e-5).select("order_id", "topic")
+        assert warehouse.read(MISSION_QUALITY).first().passes > quality.passes
+        assert (bag(longer) - bag([row[:2] for row in found])).total() < 0.05 * len(found)
 
 
 def every_product_gets_a_vector(warehouse, star, shop):
-    embeddings = embed_products(star)
+    embeddings = embed_products(warehouse, star)
     lengths = {product: np.linalg.norm(vector).round(9) for product, vector in embeddings.collect()}
     assert lengths.keys() == {product for product, _ in sql_rows("FROM product_baskets", shop)}
     assert set(lengths.values()) <= {0, 1}
-    related = nearest_products(embeddings).where("related_id != product_id").select("product_id")
-    assert bag(related) == {(product,): 5 for product, length in lengths.items() if length}
+    related = nearest_products(warehouse, embeddings).where("related_id != product_id")
+    assert bag(related.select("product_id")) == {(key,): 5 for key in lengths if lengths[key]}
+    if can_be_judged(lengths, 5_000, shop):
+        quality = warehouse.read(EMBEDDING_QUALITY).first()
+        assert quality.win_rate > quality.baseline_win_rate + 0.1
+        assert warehouse.read(SEARCH_QUALITY).first().recall >= 0.95
+        longer = nearest_products(warehouse, embed_products(warehouse, star, tolerance=4e-4))
+        before, after = (bag(each.select("product_id", "related_id")) for each in (related, longer))
+        assert (before & after).total() >= 0.9 * before.total()
 
 
 @pytest.fixture(scope="module")
@@ -268,7 +292,8 @@ def test_planted_missions_are_recovered(warehouse, three_missions):
     assert bag(typical.selectExpr("topic", "product_id DIV 10")) == dict.fromkeys(bag(groups), 10)
 
 
-def test_related_products_share_a_planted_mission(three_missions):
-    related = nearest_products(embed_products(three_missions, dimensions=3), size=9).collect()
+def test_related_products_share_a_planted_mission(warehouse, three_missions):
+    embeddings = embed_products(warehouse, three_missions, dimensions=3)
+    related = nearest_products(warehouse, embeddings, size=9).collect()
     assert len(related) == 30 * 9
     assert all(row.product_id // 10 == row.related_id // 10 for row in related)
