@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators.baskets import (
-    basket_sequence,
+    basket_sequences,
     baskets,
     each_product,
     on_timeline,
@@ -26,8 +26,7 @@ CLASS_B_PERCENT = 95
 def buyer_retention(star: Star) -> DataFrame:
     """How many buyers come back to a product, and how often it is in their very next basket."""
 
-    def per_buyer(orders: DataFrame, scanner: Scanner) -> DataFrame:
-        sequence = basket_sequence(orders, star.lines, scanner)
+    def per_buyer(sequence: DataFrame, _: Scanner) -> DataFrame:
         kept = F.coalesce(F.array_intersect("products", "previous_products"), F.array())
         # The union lists the kept products first, so a product's place tells whether it was kept.
         items = sequence.withColumn("kept", kept).select(
@@ -43,7 +42,7 @@ def buyer_retention(star: Star) -> DataFrame:
         )
 
     return (
-        per_group(star.orders, "user_id", per_buyer)
+        basket_sequences(star.orders, star.lines, per_buyer)
         .groupBy("product_id")
         .agg(
             F.count("*").alias("buyers"),
@@ -58,15 +57,16 @@ def buyer_retention(star: Star) -> DataFrame:
 def repurchase_days(star: Star) -> DataFrame:
     """The mean and exact median of the days between a user's successive purchases of a product."""
 
-    def intervals(orders: DataFrame, scanner: Scanner) -> DataFrame:
-        owned = with_users(baskets(star.lines), orders, *order_timing(), how="left")
-        bought = on_timeline(owned, scanner).select(
+    def intervals(some: DataFrame, scanner: Scanner) -> DataFrame:
+        bought = on_timeline(some, scanner).select(
             "user_id", "position", F.col("days_since_first").alias("day"), each_product()
         )
         last_time = Scan(["user_id", "product_id"], ["position"], previous={"before": F.col("day")})
         return scanner(bought, last_time).selectExpr("product_id", "day - before AS days").dropna()
 
-    histogram = per_group(star.orders, "user_id", intervals).groupBy("product_id", "days").count()
+    owned = with_users(baskets(star.lines), star.orders, *order_timing(), how="left")
+    waits = per_group(owned, "user_id", intervals, sized_like=star.orders)
+    histogram = waits.groupBy("product_id", "days").count()
     return per_group(materialize(histogram, "intervals"), "product_id", _summarize_days)
 
 

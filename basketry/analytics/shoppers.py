@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.measures import line_totals, reorder_rate, summed_line_totals
 from basketry.operators.baskets import (
-    basket_sequence,
+    basket_sequences,
     baskets,
     each_product,
     on_timeline,
@@ -101,8 +101,7 @@ def product_histories(star: Star) -> DataFrame:
     """For every user and product: how often, how lately and in how long a streak it was bought."""
     pair = ["user_id", "product_id"]
 
-    def histories(orders: DataFrame, scanner: Scanner) -> DataFrame:
-        sequence = basket_sequence(orders, star.lines, scanner)
+    def histories(sequence: DataFrame, scanner: Scanner) -> DataFrame:
         bought = sequence.select("user_id", "basket_count", "position", each_product())
         counted = scanner(bought, Scan(pair, ["position"], running={"times": F.lit(1)}))
         # The number of baskets without the product stands still during a streak.
@@ -116,7 +115,7 @@ def product_histories(star: Star) -> DataFrame:
             F.max("length").alias("longest_streak"),
         )
 
-    return per_group(star.orders, "user_id", histories).selectExpr(
+    return basket_sequences(star.orders, star.lines, histories).selectExpr(
         *pair,
         "baskets",
         "first_position",

@@ -12,7 +12,7 @@ from basketry.operators.graph import connected_components
 from basketry.operators.pairs import baskets_of_common_products, both_ways, shared_baskets
 from basketry.operators.tables import top_per_group, union_all
 from basketry.sources.lake import lake_star
-from basketry.sources.scratch import materialize
+from basketry.sources.scratch import materialize, supersede
 from basketry.star import Star
 
 
@@ -88,7 +88,8 @@ def common_itemsets(star: Star, min_baskets: int = 30, min_support: float = 0.00
     threshold = support_threshold(all_baskets, min_baskets, min_support)
     order_baskets = baskets_of_common_products(star.lines, threshold)
     kinds = order_baskets.groupBy(F.sort_array("products").alias("products")).count()
-    occurrences = materialize(kinds, "basket_kinds").withColumn("last", F.explode("products"))
+    stems = materialize(kinds, "basket_kinds")
+    occurrences = stems.withColumn("last", F.explode("products"))
     occurrences = occurrences.withColumn("product_ids", F.array("last"))
     levels = []
     while True:
@@ -97,9 +98,10 @@ def common_itemsets(star: Star, min_baskets: int = 30, min_support: float = 0.00
         # A frequent set of n + 1 products has n + 1 frequent subsets of n.
         if levels[-1].count() <= len(levels):
             break
+        growing = occurrences.where("last < array_max(products)")
+        stems = supersede(stems, growing.join(levels[-1], "product_ids", "left_semi"), "stems")
         occurrences = (
-            occurrences.join(levels[-1], "product_ids", "left_semi")
-            .withColumn("next", F.explode("products"))
+            stems.withColumn("next", F.explode("products"))
             .where("next > last")
             .withColumn("product_ids", F.array_append("product_ids", F.col("next")))
             .selectExpr("products", "count", "next AS last", "product_ids")

@@ -17,6 +17,7 @@ from basketry.operators.baskets import (
 from basketry.operators.minhash import similar_sets
 from basketry.operators.pairs import tiles
 from basketry.operators.scans import Scan, Scanner, per_group
+from basketry.operators.skew import crowded_keys, salted_join
 from basketry.sources.lake import lake_star
 from basketry.sources.scratch import materialize
 from basketry.star import Star
@@ -71,12 +72,7 @@ def purchase_sequences(star: Star, min_users: int = 10, min_support: float = 0.0
     )
     pairs = frequent(in_order.selectExpr("a.product_id AS a", "b.product_id AS b"))
     pairs = materialize(pairs, "frequent_pairs")
-
-    def triples_of(some: DataFrame, scanner: Scanner) -> DataFrame:
-        middles = _timed_purchases(some).join(products, "product_id", "left_semi")
-        return _triples(middles, profiles, pairs.select("a", "b"), scanner)
-
-    triples = frequent(per_group(owned, "user_id", triples_of))
+    triples = frequent(_triples(with_profiles(owned, products, profiles), pairs.select("a", "b")))
     lists = pairs.selectExpr("array(a, b) AS product_ids", "users").unionByName(
         triples.selectExpr("array(a, b, c) AS product_ids", "users")
     )
@@ -94,6 +90,24 @@ def lookalike_users(star: Star, min_products: int = 10, min_jaccard: float = 0.5
     return similar_sets(assortments, min_jaccard).toDF("user_a", "user_b", "shared", "jaccard")
 
 
+def with_profiles(owned_baskets: DataFrame, products: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each purchase of the products beside its user's profile and their ``number_before`` with it.
+
+    Every row fans out over the profile afterwards, so a crowded user's rows stay spread.
+    """
+    last_time = Scan(
+        ["user_id", "product_id"],
+        ["order_number", "order_id"],
+        previous={"number_before": F.col("order_number")},
+    )
+
+    def timed(some: DataFrame, scanner: Scanner) -> DataFrame:
+        return scanner(_timed_purchases(some).join(products, "product_id", "left_semi"), last_time)
+
+    crowded = crowded_keys(_timed_purchases(owned_baskets), "user_id")
+    return salted_join(per_group(owned_baskets, "user_id", timed), profiles, "user_id", crowded)
+
+
 def _timed_purchases(owned_baskets: DataFrame) -> DataFrame:
     return owned_baskets.select("user_id", "order_number", "order_id", each_product())
 
@@ -109,22 +123,13 @@ def _spans(owned_baskets: DataFrame, min_purchases: int) -> DataFrame:
     )
 
 
-def _triples(
-    middles: DataFrame, profiles: DataFrame, pairs: DataFrame, scanner: Scanner
-) -> DataFrame:
+def _triples(middles: DataFrame, pairs: DataFrame) -> DataFrame:
     """Once per user, each list a, b, c that they follow and whose three pairs are all frequent.
 
     The list is found from the user's earliest purchase of b after their first one of a.
     """
-    last_time = Scan(
-        ["user_id", "product_id"],
-        ["order_number", "order_id"],
-        previous={"number_before": F.col("order_number")},
-    )
     return (
-        scanner(middles, last_time)
-        .join(profiles, "user_id")
-        .withColumn("opener", F.explode("spans"))
+        middles.withColumn("opener", F.explode("spans"))
         .where("opener.first < order_number AND coalesce(number_before <= opener.first, true)")
         .selectExpr("opener.product_id AS a", "product_id AS b", "order_number", "spans")
         .join(pairs, ["a", "b"], "left_semi")

@@ -6,7 +6,7 @@ rather than by the number of lines, and repeats collapse before the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,11 +58,15 @@ def purchases(orders: DataFrame, lines: DataFrame, *measures: Column) -> DataFra
     return owned.select("*", each_product()).drop("products")
 
 
-def basket_sequence(orders: DataFrame, lines: DataFrame, scanner: Scanner) -> DataFrame:
-    """Each user's baskets in buying order, skipping orders without lines.
+def basket_sequences(
+    orders: DataFrame,
+    lines: DataFrame,
+    then: Callable[[DataFrame, Scanner], DataFrame] = lambda sequence, _: sequence,
+) -> DataFrame:
+    """Each user's baskets in buying order, however many, skipping orders without lines.
 
     Beside a basket stand its ``position`` from 1, the user's ``basket_count``, and the
-    ``previous_order_id`` and ``previous_products``.
+    ``previous_order_id`` and ``previous_products``. ``then`` may go on from there, user by user.
     """
     owned = with_users(baskets(lines), orders, F.min("order_number").alias("order_number"))
     in_buying_order = Scan(
@@ -72,12 +76,11 @@ def basket_sequence(orders: DataFrame, lines: DataFrame, scanner: Scanner) -> Da
         total={"basket_count": F.lit(1)},
         previous={"previous_order_id": F.col("order_id"), "previous_products": F.col("products")},
     )
-    return scanner(owned, in_buying_order)
 
+    def in_sequence(some: DataFrame, scanner: Scanner) -> DataFrame:
+        return then(scanner(some, in_buying_order), scanner)
 
-def basket_sequences(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """:func:`basket_sequence` of all users, however long their histories are."""
-    return per_group(orders, "user_id", lambda some, scanner: basket_sequence(some, lines, scanner))
+    return per_group(owned, "user_id", in_sequence, sized_like=orders)
 
 
 def order_timing() -> list[Column]:

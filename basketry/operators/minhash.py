@@ -10,8 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.operators.pairs import TILE_SIDE
+from basketry.operators.tables import union_all
 from basketry.session import shuffle_partitions
-from basketry.sources.scratch import materialize
+from basketry.sources.scratch import materialize, supersede
+
+BAND_WIDTH = 4
+FULL_BUCKET = 32
 
 
 def similar_sets(sets: DataFrame, min_jaccard: float, miss_rate: float = 0.02) -> DataFrame:
@@ -36,33 +40,58 @@ def similar_sets(sets: DataFrame, min_jaccard: float, miss_rate: float = 0.02) -
     return pairs if copied.isEmpty() else _with_copies(pairs, copied, sets)
 
 
-def banding(set_count: int, min_jaccard: float, miss_rate: float) -> tuple[int, int]:
-    """Hashes per band and number of bands.
+def banding(min_jaccard: float, miss_rate: float) -> tuple[int, int]:
+    """The number of bands, and of ways in which an overfull bucket is split.
 
-    Bands get one hash wider with every tenfold number of sets, so that the chance meetings per set
-    stay about level, and there are as many of them as the miss rate then needs.
+    A similar pair stays together in 1.5 of the ways on average. Like a growing family line, it is
+    thus likely to last through any number of splits, and the bands make up for the remaining risk.
     """
-    band_width = max(3, math.ceil(math.log10(max(set_count, 1))))
     if min_jaccard >= 1:
-        return band_width, 1
-    return band_width, math.ceil(math.log(miss_rate) / math.log(1 - min_jaccard**band_width))
+        return 1, 1
+    ways, parted = math.ceil(1.5 / min_jaccard), 0.0
+    for _ in range(100):
+        parted = (1 - min_jaccard * (1 - parted)) ** ways
+    found_per_band = min_jaccard**BAND_WIDTH * (1 - parted)
+    return math.ceil(math.log(miss_rate) / math.log(1 - found_per_band)), ways
 
 
 def _proposals(sets: DataFrame, min_jaccard: float, miss_rate: float) -> DataFrame:
-    band_width, bands = banding(sets.count(), min_jaccard, miss_rate)
-    entries = sets.select(
-        F.struct("id", F.size("members").alias("size")).alias("entry"),
-        F.explode(_band_keys(F.col("members"), band_width, bands)).alias("bucket"),
-    )
     sizes_allow = F.least("a.size", "b.size") >= min_jaccard * F.greatest("a.size", "b.size")
     return (
-        _bucket_mates(materialize(entries, "buckets"))
+        _bucket_mates(_shared_buckets(sets, *banding(min_jaccard, miss_rate)))
         .where(sizes_allow)
         .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"))
         .distinct()
     )
 
 
+def _shared_buckets(sets: DataFrame, bands: int, ways: int) -> DataFrame:
+    """Each set's ``entry`` in each ``bucket`` that it shares, with that bucket's ``count``.
+
+    An overfull bucket is split by one more MinHash, again and again, as long as that lowers the
+    number of its pairs. It does not where the sets really are alike.
+    """
+    entries = sets.select(
+        F.struct("id", F.size("members").alias("size")).alias("entry"),
+        F.explode(_band_keys(F.col("members"), BAND_WIDTH, bands)).alias("bucket"),
+        F.lit(math.inf).alias("before"),
+    )
+    to_split = F.expr(f"count > {FULL_BUCKET} AND count * sqrt({ways}) < before")
+    settled = []
+    while True:
+        entries = materialize(entries, "buckets")
+        counts = materialize(entries.groupBy("bucket").count().where("count > 1"), "bucket_sizes")
+        shared = supersede(entries, entries.join(counts, "bucket"), "shared_buckets")
+        settled.append(shared.where(~to_split))
+        if shared.where(to_split).isEmpty():
+            return union_all(settled)
+        overfull = shared.where(to_split).join(sets, F.col("entry.id") == F.col("id"))
+        lowest = "array_min(transform(members, member -> xxhash64(bucket, way, member)))"
+        entries = overfull.withColumn("way", F.explode(F.lit(list(range(ways))))).selectExpr(
+            "entry", f"{lowest} AS bucket", "double(count) AS before"
+        )
+
+
 def _with_copies(pairs: DataFrame, copied: DataFrame, sets: DataFrame) -> DataFrame:
     """Spell out the pairs of originals, and of each ``copied`` one with itself, for all copies."""
     part = F.pmod(F.xxhash64("id"), F.ceil(F.col("copies") / TILE_SIDE))
@@ -107,10 +136,8 @@ def _band_keys(members: Column, band_width: int, bands: int) -> Column:
 
 def _bucket_mates(entries: DataFrame) -> DataFrame:
     """Each two entries of a bucket, once. A large bucket is split up before it is gathered."""
-    sizes = entries.groupBy("bucket").count().where(F.col("count") > 1)
-    parts = sizes.select("bucket", F.ceil(F.col("count") / TILE_SIDE).alias("parts"))
     gathered = (
-        entries.join(materialize(parts, "shared_buckets"), "bucket")
+        entries.withColumn("parts", F.ceil(F.col("count") / TILE_SIDE))
         .groupBy("bucket", "parts", F.pmod(F.xxhash64("entry.id"), F.col("parts")).alias("part"))
         .agg(F.collect_list("entry").alias("entries"))
     )

@@ -3,7 +3,8 @@
 The work is quadratic in the size of a group, so four things keep it in check without losing a
 pair: products too rare to reach the threshold are removed first, the very largest baskets only
 confirm pairs that others proposed, what remains is cut into small tiles that are spread over all
-tasks, and each task hands on counts per product rather than a row per pair.
+tasks, and each task hands on counts per product rather than a row per pair. A pair is counted under
+the product that sells less, so a best seller's many pairs are added up in many tasks.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ MOST_GIANTS_SET_ASIDE = 100
 # These two bound a task's memory: the tile cells counted at once, and the stripes added at once.
 CELLS_PER_STEP = 4_000_000
 STRIPE_GROUPS_PER_TASK = 16
+# Tasks know the ranks of this many best sellers. No other product has over 1/50,000 of the lines.
+RANKED_PRODUCTS = 50_000
 
 
 def tiles(groups: DataFrame, members: str, upper_half: bool = False) -> DataFrame:
@@ -65,11 +68,11 @@ def shared_baskets(lines: DataFrame, min_baskets: int, giant_size: int = GIANT_B
     giants = _largest_orders(order_baskets, giant_size, min(min_baskets - 1, MOST_GIANTS_SET_ASIDE))
     is_giant = F.col("order_id").isin(giants)
     ordinary = order_baskets.where(~is_giant).withColumn("products", F.sort_array("products"))
-    stripes = _count_stripes(tiles(ordinary, "products", upper_half=True))
+    sales = materialize(orders_per_product(order_baskets), "sales")
+    stripes = count_stripes(tiles(ordinary, "products", upper_half=True), sales)
     pairs = _add_stripes(stripes, min_baskets - len(giants))
     if giants:
         pairs = _add_baskets(pairs, order_baskets.where(is_giant))
-    sales = orders_per_product(order_baskets)
     return (
         pairs.where(F.col("baskets") >= min_baskets)
         .join(sales.toDF("a", "baskets_a"), "a")
@@ -84,8 +87,10 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select("baskets", F.inline(F.array(straight, mirrored)))
 
 
-def _count_stripes(basket_tiles: DataFrame) -> DataFrame:
-    """Partial counts: for a product ``a``, its higher ``partners`` and how often it met each."""
+def count_stripes(basket_tiles: DataFrame, sales: DataFrame) -> DataFrame:
+    """Partial counts: a product ``a``, its better selling ``partners`` and their ``meetings``."""
+    ranked = sales.orderBy(F.desc("orders"), "product_id").limit(RANKED_PRODUCTS)
+    best_sellers = ranked.toArrow()["product_id"].combine_chunks()
 
     def stripes_of(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows, columns = batch["tile_rows"], batch["tile_columns"]
@@ -100,7 +105,11 @@ def _count_stripes(basket_tiles: DataFrame) -> DataFrame:
         a = np.repeat(codes[: len(cells)], cells)
         b = codes[np.arange(len(a)) + np.repeat(shifts, cells)]
         ids = products.to_numpy()
-        met, meetings = np.unique((a << 32 | b)[ids[a] < ids[b]], return_counts=True)
+        ranks = pc.index_in(products, best_sellers).fill_null(RANKED_PRODUCTS).to_numpy()
+        is_upper = ids[a] < ids[b]
+        a, b = a[is_upper], b[is_upper]
+        owner_first = np.where(ranks[a] < ranks[b], b << 32 | a, a << 32 | b)
+        met, meetings = np.unique(owner_first, return_counts=True)
         # The pairs come back sorted, so those of one product lie side by side.
         starts = np.flatnonzero(np.diff(met >> 32, prepend=-1))
         offsets = np.append(starts, len(met)).astype(np.int32)
@@ -113,11 +122,15 @@ def _count_stripes(basket_tiles: DataFrame) -> DataFrame:
         )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
         for batch in batches:
+            batch = pa.concat_batches([*waiting, batch])
             cells = pc.multiply(*(side.value_lengths() for side in batch.columns)).to_numpy()
             starts = np.flatnonzero(np.diff(np.cumsum(cells) // CELLS_PER_STEP, prepend=-1))
-            for start, end in zip(starts, [*starts[1:], len(batch)]):
+            for start, end in zip(starts, starts[1:]):
                 yield stripes_of(batch[start:end])
+            waiting = [batch[starts[-1] :]]
+        yield from map(stripes_of, waiting)
 
     return basket_tiles.mapInArrow(count, "a bigint, partners array<bigint>, meetings array<int>")
 
@@ -142,7 +155,8 @@ def _add_stripes(stripes: DataFrame, min_baskets: int) -> DataFrame:
     tasks = shuffle_partitions(stripes.sparkSession)
     grouped = stripes.withColumn("group", F.pmod(F.xxhash64("a"), tasks * STRIPE_GROUPS_PER_TASK))
     by_group = grouped.repartition(tasks, "group").groupBy("group")
-    return by_group.applyInArrow(add, "a bigint, b bigint, baskets bigint")
+    totals = by_group.applyInArrow(add, "a bigint, b bigint, baskets bigint")
+    return totals.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "baskets")
 
 
 def _largest_orders(order_baskets: DataFrame, above: int, at_most: int) -> list[int]:

@@ -43,9 +43,12 @@ Scanner = Callable[[DataFrame, Scan], DataFrame]
 
 
 def per_group(
-    rows: DataFrame, key: str, compute: Callable[[DataFrame, Scanner], DataFrame]
+    rows: DataFrame,
+    key: str,
+    compute: Callable[[DataFrame, Scanner], DataFrame],
+    sized_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Run ``compute`` with a suitable scanner.
+    """Run ``compute`` with a suitable scanner, chosen as by :func:`by_group_size`.
 
     It must treat each value of ``key`` on its own and give the same result without repeated rows.
     """
@@ -54,6 +57,7 @@ def per_group(
         key,
         lambda ordinary: compute(ordinary, window_scan),
         lambda crowded: compute(crowded.distinct(), block_scan),
+        sized_like,
     )
 
 

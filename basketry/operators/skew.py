@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.session import group_limit
+from basketry.sources.scratch import materialize
 
 # A key at the limit is expected this often in the sample, so one at twice the limit is not missed.
 SAMPLED_AT_LIMIT = 200
@@ -33,13 +34,25 @@ def crowded_keys(rows: DataFrame, key: str) -> dict[int, int]:
     return {value: math.ceil(PARTS_AT_LIMIT * count / at_limit) for value, count in largest}
 
 
-def by_group_size(rows: DataFrame, key: str, for_ordinary: Plan, for_crowded: Plan) -> DataFrame:
-    """Give each key's rows to the one of two equivalent plans that suits their number."""
-    crowded = crowded_keys(rows, key)
+def by_group_size(
+    rows: DataFrame,
+    key: str,
+    for_ordinary: Plan,
+    for_crowded: Plan,
+    sized_like: DataFrame | None = None,
+) -> DataFrame:
+    """Give each key's rows to the one of two equivalent plans that suits their number.
+
+    For rows that are costly to compute, name a plain table that they are ``sized_like``. It is
+    sampled in their place, and the rows are computed once for both plans.
+    """
+    crowded = crowded_keys(rows if sized_like is None else sized_like, key)
     if not crowded:
         return for_ordinary(rows)
     if len(crowded) == MOST_LISTED_KEYS:
         return for_crowded(rows)
+    if sized_like is not None:
+        rows = materialize(rows, "before_split")
     is_crowded = F.col(key).isin(list(crowded))
     return for_ordinary(rows.where(~is_crowded)).unionByName(for_crowded(rows.where(is_crowded)))
 
@@ -57,10 +70,13 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left join that cuts the :func:`crowded_keys` of ``many`` into parts.
 
-    Spark cannot split a skewed join by itself when one side is an aggregate on the join key.
+    Spark cannot split a skewed join by itself when one side is an aggregate on the join key. With
+    too many crowded keys to list, both sides are therefore stored first, and Spark splits them all.
     """
     if not crowded:
         return many.join(few, key, how)
+    if len(crowded) == MOST_LISTED_KEYS:
+        return materialize(many, "many").join(materialize(few, "few").hint("merge"), key, how)
     cases = " ".join(f"WHEN {value}L THEN {parts}" for value, parts in crowded.items())
     parts = F.when(F.col(key).isin(list(crowded)), F.expr(f"CASE {key} {cases} END")).otherwise(1)
     spread = many.withColumn("salt", F.pmod(F.hash(*many.columns), parts))

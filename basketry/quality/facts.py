@@ -94,18 +94,18 @@ def wrong_reorder_flags(star: Star) -> DataFrame:
         ["order_number", "order_id", "reordered"],
         lowest={"first_number": F.col("order_number")},
     )
-    owned = partial(with_users, flagged_baskets, by=["order_number"])
+    owned = with_users(flagged_baskets, star.orders, by=["order_number"])
     unfolded = [*purchase, F.inline("flagged")]
 
-    def of_ordinary(orders: DataFrame) -> DataFrame:
-        return window_scan(owned(orders).repartition("user_id").select(unfolded), first_purchase)
+    def of_ordinary(some: DataFrame) -> DataFrame:
+        return window_scan(some.repartition("user_id").select(unfolded), first_purchase)
 
-    def of_crowded(orders: DataFrame) -> DataFrame:
-        return block_scan(owned(orders).select(unfolded), first_purchase)
+    def of_crowded(some: DataFrame) -> DataFrame:
+        return block_scan(some.select(unfolded), first_purchase)
 
     expected = (F.col("order_number") > F.col("first_number")).cast("bigint")
     return (
-        by_group_size(star.orders, "user_id", of_ordinary, of_crowded)
+        by_group_size(owned, "user_id", of_ordinary, of_crowded, sized_like=star.orders)
         .where(F.col("reordered") != expected)
         .select(*purchase, "product_id", "reordered", expected.alias("expected"))
     )

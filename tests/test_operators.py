@@ -10,24 +10,20 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from basketry.operators import graph, pairs
+from basketry.operators import graph, minhash, pairs
 from basketry.operators.bitsets import members, sets_of
 from basketry.operators.factorize import column_factors
 from basketry.operators.graph import connected_components, pagerank
-from basketry.operators.minhash import banding, similar_sets
-from basketry.operators.nearest import best_matches
+from basketry.operators.minhash import similar_sets
+from basketry.operators.nearest import best_matches, close_matches
 from basketry.operators.scans import Scan, block_scan, window_scan
 from basketry.operators.skew import by_group_size, crowded_keys, salted_join
 from basketry.sources.scratch import local_frame
 from tests.comparing import bag
+from tests.measuring import largest_task_share
 from tests.snapshots import EDGE_IDS
 
 
-def largest_task_share(rows):
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 def test_only_keys_beyond_the_limit_are_crowded(spark):
     keys = spark.range(900_000).selectExpr("if(id % 3 = 0, -7, id % 50) AS key")
     assert list(crowded_keys(keys, "key")) == [-7]
@@ -49,6 +45,11 @@ def test_a_salted_join_spreads_a_crowded_key_and_loses_nothing(spark, as_if_huge
     assert largest_task_share(joined) < 0.25
 
 
+def test_a_join_with_too_many_crowded_keys_to_list_loses_nothing(spark, as_if_huge):
+    many, few = spark.range(30_000).selectExpr("id % 1500 AS key"), spark.range(1_400).toDF("key")
+    assert salted_join(many, few, "key", crowded_keys(many, "key")).count() == 28_000
+
+
 def test_scanning_in_blocks_equals_a_window_without_gathering_a_group(spark, as_if_huge):
     rows = spark.range(400).selectExpr(
         "if(id < 300, 0, id % 7) AS key", "hash(id) AS place", "id", "nullif(id % 3, 0) AS label"
@@ -132,10 +133,35 @@ def test_similar_sets_are_exact_and_nearly_complete_even_among_many_copies(spark
     assert len(similar - found.keys()) <= 8
 
 
-@pytest.mark.parametrize("set_count", [0, 10**4, 10**8])
-def test_bands_keep_the_miss_rate_at_any_size(set_count):
-    width, bands = banding(set_count, 0.5, 0.02)
-    assert (1 - 0.5**width) ** bands <= 0.02
+def test_overfull_buckets_are_split_without_losing_similar_sets(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "FULL_BUCKET", 4)
+    # All sets share twelve staples, which makes any two of them a third alike; twins are 0.6 alike.
+    random, sets = Random(8), []
+    for _ in range(150):
+        own = random.sample(range(100, 100_000), 18)
+        sets += [[*range(12), *own[:12]], [*range(12), *own[6:]]]
+    frame = local_frame(spark, list(enumerate(sets)), "id bigint, members array<bigint>")
+    found = bag(similar_sets(frame, 0.5))
+    assert found.keys() <= {(n, n + 1, 18, 0.6) for n in range(0, 300, 2)} and len(found) >= 147
+
+
+@pytest.mark.parametrize("shard_size", [1_000, 40])
+def test_equal_scores_go_to_the_lowest_item(spark, shard_size):
+    items = spark.range(600).selectExpr("id AS item", "array(1D, double(id)) AS vector")
+    query = spark.range(1).selectExpr("id", "array(1D, 0D) AS vector", "array(1L) AS excluded")
+    found = best_matches(query, items, 3, shard_size).select("rank", "item")
+    assert bag(found) == bag([(1, 0), (2, 2), (3, 3)])
+
+
+def test_close_matches_find_nearly_all_of_the_best(spark):
+    vectors = np.random.default_rng(9).normal(size=(3_000, 6))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    nearest = np.argsort(-vectors @ vectors.T, axis=1)[:, 1:6].tolist()
+    items = local_frame(spark, list(enumerate(vectors.tolist())), "item long, vector array<double>")
+    queries = items.selectExpr("item AS id", "vector", "array(item) AS excluded")
+    found = close_matches(queries, items, 5).collect()
+    assert len({(row.id, row.item) for row in found}) == len(found) == 15_000
+    assert np.mean([row.item in nearest[row.id] for row in found]) >= 0.97
 
 
 @pytest.mark.parametrize("shard_size", [1_000, 40])
@@ -167,6 +193,6 @@ def test_column_factors_are_the_leading_singular_directions(spark):
     matrix = random.normal(size=(40, 3)) @ np.diag([9, 5, 2]) @ random.normal(size=(3, 25))
     cells = [(*cell, float(weight)) for cell, weight in np.ndenumerate(matrix)]
     factors = column_factors(local_frame(spark, cells, "row long, column long, weight double"), 4)
-    found = np.array([vector for _, vector in sorted(factors.collect())])
+    found = np.array([vector for _, vector in sorted(factors.vectors.collect())])
     assert np.abs(np.linalg.svd(matrix).Vh[:3] @ found) == pytest.approx(np.eye(3, 4), abs=1e-6)
     assert not found[:, 3].any()
