@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.functions.constraints import is_complete
 from basketry.operators.scans import Scan, Scanner, per_group
 from basketry.operators.tables import top_per_group, union_all
 from basketry.operators.versions import newest, overlay
 from basketry.plans.ingest import csv_products_to_lake
-from basketry.schemas import MESSAGE_VERSION, PRODUCT_FEED, PRODUCT_SCHEMA
+from basketry.schemas import LINE_FEED, LINE_SCHEMA, MESSAGE_VERSION, PRODUCT_FEED, PRODUCT_SCHEMA
 from basketry.sources.feeds import read_feed
 from basketry.sources.lake import lake_star
+from basketry.sources.scratch import materialize
 from basketry.sources.warehouse import Warehouse, scratch_warehouse
 
 PRODUCT_HISTORY = "dim_product_history"
@@ -63,6 +65,28 @@ def product_versions(states: DataFrame) -> DataFrame:
     )
 
 
+def with_catalog_as_of(line_messages: DataFrame, history: DataFrame) -> DataFrame:
+    """Each complete line message with the version of its product that held when it was sent.
+
+    A line of an unknown product, or from before its first version, stays with nulls. The versions
+    are first tied to the days on which their product sold, so a line meets only those of its own
+    day, however long the history grows.
+    """
+    lines = line_messages.where(is_complete(LINE_SCHEMA)).withColumn("day", F.to_date("sent_at"))
+    daily = history.join(lines.select("product_id", "day").distinct(), "product_id").where(
+        "nvl(date(valid_from) <= day, true) AND nvl(day <= date(valid_to), true)"
+    )
+    holds = F.expr(
+        "line.product_id = held.product_id AND line.day = held.day"
+        " AND nvl(valid_from <= sent_at, true) AND nvl(sent_at < valid_to, true)"
+    )
+    # Stored, the versions are broadcast if they are few; else Spark splits a best seller's lines.
+    joined = lines.alias("line").join(materialize(daily, "versions").alias("held"), holds, "left")
+    return joined.select(
+        "feed_id", "sent_at", "order_id", "line.product_id", "version", *TRACKED, "is_current"
+    )
+
+
 def catalog_diff(old_products: DataFrame, new_products: DataFrame) -> DataFrame:
     """The rows that only one catalog has, each marked ``added``, ``removed`` or ``changed``.
 
@@ -96,6 +120,12 @@ def dim_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(PRODUCT_HISTORY)
 
 
+def lines_with_catalog_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A snapshot's recorded line feed with the names and shelves of its time, not today's."""
+    messages = read_feed(spark, data_dir, LINE_FEED)
+    return with_catalog_as_of(messages, dim_product_history(spark, data_dir))
+
+
 def catalog_export_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What reloading a snapshot's products from its archived catalog files would change."""
     return catalog_diff(lake_star(spark, data_dir).products, csv_products_to_lake(spark, data_dir))

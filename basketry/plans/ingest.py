@@ -89,8 +89,9 @@ def convert_files(
 
 def create_missing(draft: Draft, entities: Sequence[Entity]) -> None:
     """Give the lake an empty file for each entity that it lacks, for views to take columns from."""
-    missing = {e.name: local_frame(draft.spark, [], e.schema) for e in entities if e.name not in draft}
-    in_parallel(draft.spark, [partial(draft.replace, *table) for table in missing.items()])
+    spark, missing = draft.spark, [entity for entity in entities if entity.name not in draft]
+    writes = [partial(draft.replace, e.name, local_frame(spark, [], e.schema)) for e in missing]
+    in_parallel(spark, writes)
 
 
 def _file_verdicts(landing: Landing, entities: Sequence[Entity]) -> DataFrame:

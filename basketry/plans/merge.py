@@ -34,7 +34,7 @@ def merge_deliveries(
     """Apply deliveries one after another, each as one release.
 
     The fact's files are rewritten only once the corrections have grown large, or at the end if
-    ``fold`` asks for it. The outcome does not depend on how the messages are cut, ordered or repeated.
+    ``fold`` asks for it. It makes no difference how the messages are cut, ordered or repeated.
     """
     fold_at = FOLD_AT_SHARE * warehouse.read(fact.name).count()
     for messages in deliveries:

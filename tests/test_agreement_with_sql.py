@@ -46,6 +46,7 @@ STATEMENTS = {
     merge.merge_orders: "plans/merged_orders",
     merge.merge_order_lines: "plans/merged_lines",
     catalog.dim_product_history: "plans/product_versions",
+    catalog.lines_with_catalog_as_of: "plans/lines_with_versions",
     catalog.catalog_export_diff: "plans/catalog_diff",
     refresh.refresh_reports_incremental: "plans/reorder_report_after_feeds",
     lake.dq_column_profile: "quality/column_profile",

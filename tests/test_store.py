@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import atexit
+
 import pytest
 
 from basketry.errors import BasketryError, ConcurrentChangeError, MissingTableError
 from basketry.sources import scratch
-from basketry.sources.scratch import CHECKPOINT_SETTING, local_frame, materialize
+from basketry.sources.files import Files
+from basketry.sources.scratch import CHECKPOINT_SETTING, local_frame, materialize, supersede
 from basketry.sources.store import TableStore
-from basketry.sources.warehouse import Warehouse
+from basketry.sources.warehouse import Warehouse, scratch_warehouse
 from tests.comparing import bag
 
 
@@ -129,3 +132,23 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(BasketryError, match="all executors share"):
         scratch.scratch_folder(spark.newSession(), "step")
+
+
+def test_a_loop_frees_its_earlier_pass_but_no_table_of_the_caller(spark, store, rows):
+    with store.change() as draft:
+        given = draft.replace("given", rows(("a", 1)))
+    first = supersede(given, given, "pass")
+    (first_file,) = first.inputFiles()
+    assert bag(supersede(first, first, "pass")) == bag([("a", 1)])
+    assert not Files(spark, first_file).exists(first_file)
+    assert bag(store.read("given")) == bag([("a", 1)])
+
+
+def test_a_scratch_database_is_dropped_when_the_application_exits(spark, monkeypatch):
+    at_exit = []
+    monkeypatch.setattr(atexit, "register", lambda *call: at_exit.append(call))
+    name = scratch_warehouse(spark).name
+    assert spark.catalog.databaseExists(name)
+    for action, *arguments in at_exit:
+        action(*arguments)
+    assert not spark.catalog.databaseExists(name)
