@@ -2,8 +2,8 @@
 
 A file is named after its entity, such as ``2025-03/orders.csv``. A very large one may instead be a
 folder of that name that holds an empty marker ``_PIECES`` and pieces ``part-00000``, ``part-00001``
-and so on, the first of which begins with the header. Files are read in splits, so a large file is no
-more one task's work than many small ones are.
+and so on, the first of which begins with the header. Files are read in splits, so a large file is
+no more one task's work than many small ones are.
 
 Spark's own listing skips every name that starts with ``_`` or ``.``, so the folder is listed here.
 Only ``_SUCCESS`` markers and ``.crc`` checksums do not count as files.

@@ -109,10 +109,11 @@ class Release:
         )
 
     def following_sql(self, name: str) -> str:
-        """Like :meth:`sql` for an unpartitioned table, but as of whichever release is the newest."""
+        """Like :meth:`sql` for an unpartitioned table, but always as of the newest release."""
         columns = ", ".join(StructType.fromDDL(self.table(name).schema).names)
         newest = "max_by(value, bigint(get_json_object(value, '$.number')))"
-        folders = f"from_json(get_json_object({newest}, '$.tables.{name}.folders'), 'array<string>')"
+        listed = f"get_json_object({newest}, '$.tables.{name}.folders')"
+        folders = f"from_json({listed}, 'array<string>')"
         return (
             f"SELECT {columns} FROM parquet.`{self.root}/{name}` WHERE array_contains("
             f"(SELECT {folders} FROM text.`{self.root}/_releases`), '{name}/write_id=' || write_id)"
@@ -174,7 +175,7 @@ class Draft(Release):
         rows.write.parquet(f"{self.root}/{folder}", partitionBy=levels)
         written, files = [folder], Files(self.spark, self.root)
         for _ in levels:
-            written = [f"{up}/{part}" for up in written for part in files.names(f"{self.root}/{up}")]
+            written = [f"{up}/{own}" for up in written for own in files.names(f"{self.root}/{up}")]
         schema = _ddl(rows.drop(SUBFOLDER).schema)
         self.tables[name] = StoredTable(schema, kept + written, partition_by)
         return written

@@ -26,7 +26,7 @@ PERCENTAGE_SCHEMA = (
 
 
 def store_line_messages(store: TableStore, messages: DataFrame) -> DataStreamWriter:
-    """Append each distinct message once, however late it comes again; quarantine incomplete ones."""
+    """Append each distinct message once, however late it recurs; quarantine incomplete ones."""
     complete = is_complete(LINE_SCHEMA)
     # Deliveries of one message differ only in these columns, which only the quarantine keeps.
     envelope = {name: F.when(~complete, F.col(name)) for name in ("feed_id", "received_at")}
@@ -34,10 +34,12 @@ def store_line_messages(store: TableStore, messages: DataFrame) -> DataStreamWri
         draft.declare(LINE_MESSAGES, messages.select(MESSAGE_COLUMNS).schema)
 
     def append(unseen: DataFrame, draft: Draft) -> None:
-        draft.append(LINE_MESSAGES, unseen.where(complete).select(MESSAGE_COLUMNS).hint("rebalance"))
+        sound = unseen.where(complete).select(MESSAGE_COLUMNS)
+        draft.append(LINE_MESSAGES, sound.hint("rebalance"))
         draft.append(LINE_QUARANTINE, unseen.where(~complete).hint("rebalance"))
 
-    return exactly_once(LINE_MESSAGES, first_sightings(messages.withColumns(envelope)), store, append)
+    distinct = first_sightings(messages.withColumns(envelope))
+    return exactly_once(LINE_MESSAGES, distinct, store, append)
 
 
 def track_reorder_percentages(store: TableStore, messages: DataFrame) -> DataStreamWriter:

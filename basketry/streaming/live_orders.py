@@ -71,7 +71,8 @@ def match_lines_to_orders(
     order are dealt to ``parts`` keys; choose many if a placeholder id is common. The number cannot
     change once the job has run.
     """
-    lines = line_messages.where(is_complete(LINE_SCHEMA)).withColumnRenamed("feed_id", "line_feed_id")
+    lines = line_messages.where(is_complete(LINE_SCHEMA))
+    lines = lines.withColumnRenamed("feed_id", "line_feed_id")
     pairs = message_pairs(lines, order_messages.where(is_complete(ORDER_SCHEMA)), parts)
     with store.change() as draft:
         draft.declare(MATCHED_LINES, pairs.schema)
@@ -83,7 +84,8 @@ def match_lines_to_orders(
 def line_matches(release: Release) -> DataFrame:
     """All matched pairs, and one row with a null order and user for each line still waiting."""
     matched = release.read(MATCHED_LINES)
-    return union_all([matched, release.read(EARLY_LINES).join(matched, "line_feed_id", "left_anti")])
+    waiting = release.read(EARLY_LINES).join(matched, "line_feed_id", "left_anti")
+    return union_all([matched, waiting])
 
 
 def message_pairs(lines: DataFrame, orders: DataFrame, parts: int) -> DataFrame:
@@ -91,7 +93,8 @@ def message_pairs(lines: DataFrame, orders: DataFrame, parts: int) -> DataFrame:
 
     def period(moment: Column) -> Column:
         elapsed = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), moment)
-        return F.floor(elapsed.cast("decimal(20)") / (2 * MATCH_WITHIN // timedelta(microseconds=1)))
+        length = 2 * MATCH_WITHIN // timedelta(microseconds=1)
+        return F.floor(elapsed.cast("decimal(20)") / length)
 
     sent_at = F.col("sent_at")
     own_key = {"period": period(sent_at), "part": F.pmod(F.hash("line_feed_id"), parts)}
@@ -110,7 +113,8 @@ def message_pairs(lines: DataFrame, orders: DataFrame, parts: int) -> DataFrame:
 
 
 def _record_changes(changed: DataFrame, draft: Draft) -> None:
-    draft.append(LATEST_CHANGES, changed.withColumn("release", F.lit(draft.number)).hint("rebalance"))
+    numbered = changed.withColumn("release", F.lit(draft.number))
+    draft.append(LATEST_CHANGES, numbered.hint("rebalance"))
     users, changes = draft.notes.get(LATEST_CHANGES, (0, 0))
     changes += changed.count()
     if changes > FOLD_AT_SHARE * users:
@@ -120,7 +124,8 @@ def _record_changes(changed: DataFrame, draft: Draft) -> None:
 
 
 def _record_matches(batch: DataFrame, draft: Draft) -> None:
-    matched = draft.append(MATCHED_LINES, batch.where("order_feed_id IS NOT NULL").hint("rebalance"))
+    pairs = batch.where("order_feed_id IS NOT NULL")
+    matched = draft.append(MATCHED_LINES, pairs.hint("rebalance"))
     arrived = batch.where("order_feed_id IS NULL").select(LINE_COLUMNS)
     draft.append(EARLY_LINES, arrived.join(matched, "line_feed_id", "left_anti").hint("rebalance"))
 

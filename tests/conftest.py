@@ -84,7 +84,7 @@ def warehouse(spark: SparkSession) -> Warehouse:
 
 def given_snapshot(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the snapshot {name}", pytrace=False)
+        pytest.fail(f"set TEST_DATA_DIR to the folder with the snapshot {name}", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 

@@ -111,7 +111,7 @@ def test_a_csv_file_that_spark_cannot_open_is_not_passed_over(spark, tmp_path):
         landing.numbered_lines()
 
 
-def test_records_are_never_shuffled_and_refused_files_are_read_once(spark, ingest_files, as_if_huge):
+def test_no_record_is_shuffled_and_refused_files_are_read_once(spark, ingest_files, as_if_huge):
     records = "".join(f"{n},{n}\n" for n in range(1_000))
     headers = {"a": HEADER, "b": "aisle,aisle_id\n", "refused": "id,name\n"}
     files = {f"{folder}/aisles.csv": header + records for folder, header in headers.items()}
