@@ -27,12 +27,17 @@ def doc_id() -> Column:
     return F.col("doc_id").cast("bigint").alias("doc_id")
 
 
-def whole_text() -> Column:
+def raw_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
+def whole_text() -> Column:
+    """The text as Python can read it: bytes that are not valid UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(raw_text()).alias("text")
+
+
 def row_key() -> Column:
-    return F.struct(doc_id(), F.xxhash64(whole_text()).alias("text_hash")).alias("row")
+    return F.struct(doc_id(), F.xxhash64(raw_text()).alias("text_hash")).alias("row")
 
 
 def in_fold(folds: int, fold: int) -> Column:

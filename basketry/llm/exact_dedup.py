@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.llm.corpus import kept_once, row_key, whole_text
+from basketry.llm.corpus import kept_once, raw_text, row_key
 from basketry.operators.tables import union_all
 from basketry.session import group_limit, shuffle_partitions
 from basketry.sources.scratch import materialize
@@ -54,7 +54,7 @@ def text_identities(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFram
 
 
 def _verdicts(docs: DataFrame, block_bytes: int) -> DataFrame:
-    digests = docs.select(row_key(), F.sha2(whole_text(), 256).alias("text_sha256"))
+    digests = docs.select(row_key(), F.sha2(raw_text(), 256).alias("text_sha256"))
     members = materialize(digests.join(text_identities(docs, block_bytes), "row"), "identities")
     groups = members.groupBy("identity").agg(
         F.max("row.doc_id").alias("keep_id"), F.count("*").alias("group_size")
@@ -66,7 +66,7 @@ def _verdicts(docs: DataFrame, block_bytes: int) -> DataFrame:
 
 def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     """Each text's ``width`` blocks as ``value`` by ``position``; an empty text has one."""
-    texts = docs.select(row_key(), whole_text().cast("binary").alias("data"))
+    texts = docs.select(row_key(), raw_text().cast("binary").alias("data"))
     sized = texts.withColumn("width", F.greatest(F.ceil(F.length("data") / block_bytes), F.lit(1)))
     placed = sized.withColumn("position", F.explode(F.sequence(F.lit(0), F.col("width") - 1)))
     block = F.substring("data", F.col("position") * block_bytes + 1, block_bytes)

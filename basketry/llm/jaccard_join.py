@@ -66,6 +66,16 @@ class JaccardJoin:
         met = _meetings(entries, entries).where("a.set_id < b.set_id")
         return self._verified(met.selectExpr("a.set_id AS a", "b.set_id AS b"))
 
+    def link_counts(self) -> DataFrame:
+        """Each input ``row`` with ``n_links``, the other rows that it links with, copies too."""
+        copies = materialize(self.members.where("size > 0").groupBy("set_id").count(), "copies")
+        ends = self.links().selectExpr("stack(2, a, b, b, a) AS (own, set_id)")
+        partners = ends.join(copies, "set_id").select("own", "count")
+        reached = copies.selectExpr("set_id", "count - 1 AS others").union(partners)
+        totals = reached.groupBy("set_id").agg(F.sum("others").alias("n_links"))
+        counted = self.members.join(materialize(totals, "link_counts"), "set_id", "left")
+        return counted.select("row", F.zeroifnull("n_links").alias("n_links"))
+
     def groups(self) -> DataFrame:
         """Each input ``row`` with its ``size`` and the ``first`` row that its links reach.
 

@@ -84,9 +84,8 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def hash_runs(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """One hash for each run ``hashes[start:end]``, at a cost that ignores the runs' lengths."""
-    powers, inverses = (
-        np.cumprod(np.full(len(hashes), base, np.uint64)) for base in (GOLDEN, pow(GOLDEN, -1, 2**64))
-    )
+    bases = GOLDEN, pow(GOLDEN, -1, 2**64)
+    powers, inverses = (np.cumprod(np.full(len(hashes), base, np.uint64)) for base in bases)
     prefixes = np.zeros(len(hashes) + 1, np.uint64)
     np.cumsum(hashes.view(np.uint64) * powers, out=prefixes[1:])
     # Dividing by the first word's power makes the polynomial the same wherever the run starts.
