@@ -40,7 +40,8 @@ class Training:
 
     The sample has at most ``sample_ids`` ids of each label and ``sample_bytes`` of whole texts.
     Words and n-grams get embeddings if they are among the most ``frequent`` or tell the labels
-    apart; with more, the network would learn single documents by heart.
+    apart; with more, the network would learn single documents by heart. ``word_dropout`` is the
+    share of words that an update must judge by their characters alone.
     """
 
     sample_ids: int = 2000
@@ -52,6 +53,7 @@ class Training:
     updates: int = 100
     clean_per_update: int = 48
     toxic_per_update: int = 12
+    word_dropout: float = 0.25
     label_noise: float = 0.02
     rate: float = 0.015
 
@@ -154,6 +156,8 @@ def fit_on_sample(texts: pa.Array, is_toxic: np.ndarray, training: Training) ->
         )
         windows, text_of = classifier.windows(tokens, batch)
         used, windows = spellings.of(windows)
+        is_hidden = rng.random(len(used.word_rows)) < training.word_dropout
+        used = used._replace(word_rows=np.where(is_hidden, -1, used.word_rows))
         worst = pd.Series(network.logits(used, windows)).groupby(text_of).idxmax()
         gradients = network.gradients(used, windows[:, worst], targets[batch])
         optimizer.descend(gradients, training.rate * (1 - update / training.updates))
