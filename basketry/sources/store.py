@@ -249,7 +249,7 @@ def _scan(spark: SparkSession, root: str, name: str, schema: str, *folders: str)
     if not folders:
         return local_frame(spark, [], schema)
     reader = spark.read.schema(schema).option("basePath", f"{root}/{name}")
-    return reader.parquet(*(f"{root}/{folder}" for folder in folders)).drop("write_id")
+    return reader.parquet(*(f"{root}/{folder}" for folder in folders)).drop("write_id", SUBFOLDER)
 
 
 def _ddl(schema: StructType) -> str:
