@@ -52,6 +52,15 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     return min(shuffle_partitions(spark), max(2, worth_a_core, rows // MOST_ROWS_PER_TASK))
 
 
+def sized_for(spark: SparkSession, rows: int) -> SparkSession:
+    """A session with the same settings, but only as many shuffle partitions as suit these rows."""
+    sibling = spark.newSession()
+    for name, value in spark.conf.getAll.items() - sibling.conf.getAll.items():
+        sibling.conf.set(name, value)
+    sibling.conf.set("spark.sql.shuffle.partitions", tasks_for(spark, rows))
+    return sibling
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side; wait for all and raise the first failure."""
     with ThreadPoolExecutor() as pool:

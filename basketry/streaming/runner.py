@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from basketry.schemas import Feed
-from basketry.session import shuffle_partitions
+from basketry.session import shuffle_partitions, sized_for
 from basketry.sources.feeds import delivery_folders, read_feed
 from basketry.sources.files import Files
 from basketry.sources.scratch import cached, scratch_folder
@@ -101,6 +101,8 @@ def replay(
     The messages arrive a few days at a time, as they once did, and the job is started anew from
     its checkpoint for each wave.
     """
+    # Every batch pays for every partition of the state, and Spark never merges those.
+    spark = sized_for(spark, sum(read_feed(spark, data_dir, feed).count() for feed in feeds))
     root = scratch_folder(spark, "replay")
     files, store = Files(spark, root), TableStore(spark, f"{root}/store")
     recorded = {feed: delivery_folders(read_feed(spark, data_dir, feed)) for feed in feeds}
