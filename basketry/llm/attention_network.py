@@ -6,6 +6,7 @@ unknown spellings still say something. Attention pools a window's states into on
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -13,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 
 from basketry.llm.arrays import bounds_of, owners, ranges, sums
-from basketry.llm.recurrent import Gru, Weights, gaussian, sigmoid, softmax, table_gradient
+from basketry.llm.recurrent import Gru, Weights, gaussian, odds_of, sigmoid, table_gradient
 
 PADDING = -1
 WINDOWS_PER_RUN = 1024
@@ -48,8 +49,8 @@ class AttentionNetwork:
         weights = {
             "words": gaussian(rng, (len(word_cues), size), 0.01),
             "grams": gaussian(rng, (len(gram_cues), size), 0.01),
-            **Gru.initial_weights(rng, "forward", 2 * size, size),
-            **Gru.initial_weights(rng, "backward", 2 * size, size),
+            "forward": Gru.initial_matrix(rng, 2 * size, size),
+            "backward": Gru.initial_matrix(rng, 2 * size, size),
             "attention": gaussian(rng, (2 * size,), 0.1),
             "output": gaussian(rng, (2 * size,), 0.1),
             "output.bias": np.zeros(1, np.float32),
@@ -58,7 +59,7 @@ class AttentionNetwork:
         # One unit of each direction starts out listening to the cues, so that the first updates
         # already pick the telling window of a long document.
         for direction in ("forward", "backward"):
-            weights[f"{direction}.input"][2 * size, [0, size]] = 1
+            weights[direction][2 * size, [0, size]] = 1
         weights["attention"][[0, size]] = weights["output"][[0, size]] = 2
         return cls(weights)
 
@@ -93,7 +94,7 @@ class AttentionNetwork:
     ) -> tuple[np.ndarray, Callable[[np.ndarray], tuple[np.ndarray, Weights]]]:
         """The windows' logits, and the function that takes gradients of a recorded run back."""
         query, output = self.weights["attention"], self.weights["output"]
-        forward, backward = Gru(self.weights, "forward"), Gru(self.weights, "backward")
+        forward, backward = Gru(self.weights["forward"]), Gru(self.weights["backward"])
         inputs, is_word = vectors.take(windows, axis=0), windows != PADDING
         start = forward.zero_state(windows.shape[1])
         # Read backwards, a short window begins with padding, which must leave no trace.
@@ -101,7 +102,8 @@ class AttentionNetwork:
         ahead = forward.run(inputs, start, is_word, record)
         behind = backward.run(inputs[::-1], start, after_word, record)[::-1]
         states = np.concatenate([ahead, behind], axis=1)
-        shares = softmax(np.where(is_word, query @ states, -np.inf))
+        shares = odds_of(np.where(is_word, query / math.log(2) @ states, -np.inf))
+        shares /= shares.sum(axis=0)
         votes = output @ states
         pooled_vote = (shares * votes).sum(axis=0)
 
@@ -109,14 +111,16 @@ class AttentionNetwork:
             d_votes = shares * d_logits
             d_energies = d_votes * (votes - pooled_vote)
             d_states = output[:, None] * d_votes[:, None] + query[:, None] * d_energies[:, None]
-            d_ahead, ahead_gradients = forward.backpropagate(d_states[:, : forward.size])
-            d_behind, behind_gradients = backward.backpropagate(d_states[::-1, forward.size :])
+            d_ahead, d_forward = forward.backpropagate(d_states[:, : forward.size])
+            d_behind, d_backward = backward.backpropagate(d_states[::-1, forward.size :])
             gradients = {
+                "forward": d_forward,
+                "backward": d_backward,
                 "attention": np.einsum("tsw,tw->s", states, d_energies),
                 "output": np.einsum("tsw,tw->s", states, d_votes),
                 "output.bias": d_logits.sum(keepdims=True),
             }
-            return d_ahead + d_behind[::-1], gradients | ahead_gradients | behind_gradients
+            return d_ahead + d_behind[::-1], gradients
 
         return pooled_vote + self.weights["output.bias"], backpropagate
 

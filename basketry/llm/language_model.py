@@ -32,7 +32,7 @@ SMOOTHING = 0.1
 # Tasks carry the counts of this many tokens, 8 MB; the counts of all others are joined.
 MOST_CARRIED_TOKENS = 500_000
 # Documents run side by side in chunks of this much text, so that a long one rarely runs alone.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 16 << 20
 WEIGHTS_PER_ROW = 1024
 PARTIAL_SCORES = (
     "doc_id bigint, n_tokens bigint, n_rare bigint, log_counts double, network_score double, "
@@ -61,7 +61,7 @@ class Training:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The most frequent ``tokens`` with their ``counts``; the first ``n_own`` are symbols from 1."""
+    """The most frequent ``tokens`` with their ``counts``; the first ``n_own`` have symbols."""
 
     tokens: pd.Index
     counts: np.ndarray
@@ -105,8 +105,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` of every row.
 
     The scores are log10 probabilities of the whole text, however long: ``base_score`` by smoothed
-    token counts alone, ``score`` by the network, whose state runs through the whole document. A null
-    or empty text is just the end token. Null and repeated ids are scored like any other row.
+    token counts alone, ``score`` by the network, whose state runs through the whole document. A
+    null or empty text is just the end token. Null and repeated ids are scored like any other row.
     """
     lexicon, network = model.lexicon, model.network
 
@@ -202,7 +202,9 @@ def _trained(
     return network.with_weights(means["weights"].combine_chunks().flatten().to_numpy())
 
 
-def _partial_scores(chunk: pa.RecordBatch, lexicon: Lexicon, network: WordNetwork) -> pa.RecordBatch:
+def _partial_scores(
+    chunk: pa.RecordBatch, lexicon: Lexicon, network: WordNetwork
+) -> pa.RecordBatch:
     """Unnormalised scores in which the tokens that the lexicon lacks count as unseen."""
     tokens, bounds = tokens_of(chunk["text"])
     places = lexicon.tokens.get_indexer(tokens)

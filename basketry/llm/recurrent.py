@@ -14,29 +14,32 @@ ADAM_EPSILON = 1e-7
 
 
 class Gru:
-    """The recurrent layer whose parameters are stored in ``weights`` under ``name``."""
-
-    PARAMETERS = ("input", "recurrent", "bias")
-
-    def __init__(self, weights: Weights, name: str):
-        self._keys = [f"{name}.{parameter}" for parameter in self.PARAMETERS]
-        self._input, self._recurrent, self._bias = (weights[key] for key in self._keys)
-        self.size = self._recurrent.shape[1]
+    """A recurrent layer whose parameters are one matrix, so that a step is one product.
+
+    Its columns take the input, the state and a constant. Its rows give the update gate, the reset
+    gate, and the candidate's parts from the input and from the state.
+    """
+
+    def __init__(self, matrix: np.ndarray):
+        self.size = size = len(matrix) // 4
+        self._state_rows = slice(-size - 1, -1)
+        self._in_use = np.ones_like(matrix)
+        self._in_use[2 * size : 3 * size, self._state_rows] = 0
+        self._in_use[3 * size :, : -size - 1] = 0
+        self._matrix = matrix * self._in_use
         self._tape: list[tuple[np.ndarray, ...]] = []
 
     @staticmethod
-    def initial_weights(rng: np.random.Generator, name: str, inputs: int, size: int) -> Weights:
-        bias = np.zeros((3 * size, 1), np.float32)
+    def initial_matrix(rng: np.random.Generator, inputs: int, size: int) -> np.ndarray:
+        matrix = gaussian(rng, (4 * size, inputs + size + 1), inputs**-0.5)
+        matrix[: 2 * size] /= 2
+        matrix[:, inputs:] /= 2
         # The update gates start out with memories from a couple of steps to a few dozen.
-        bias[:size, 0] = np.linspace(-1, 3, size)
-        return {
-            f"{name}.input": gaussian(rng, (3 * size, inputs), inputs**-0.5),
-            f"{name}.recurrent": gaussian(rng, (3 * size, size), 0.5 * size**-0.5),
-            f"{name}.bias": bias,
-        }
+        matrix[:, -1] = np.append(np.linspace(-0.5, 1.5, size), np.zeros(3 * size))
+        return matrix
 
     def zero_state(self, sequences: int) -> np.ndarray:
-        return np.zeros((self.size, sequences), self._bias.dtype)
+        return np.zeros((self.size, sequences), self._matrix.dtype)
 
     def step(self, inputs: np.ndarray, state: np.ndarray) -> np.ndarray:
         """The state after one more input, given as one row per sequence."""
@@ -48,40 +51,41 @@ class Gru:
         """The state after each step. A sequence starts afresh where ``carries`` is 0."""
         states, self._tape = np.empty((len(inputs), *state.shape), state.dtype), []
         for time, (step_inputs, carry) in enumerate(zip(inputs, carries.astype(state.dtype))):
-            before = state * carry
-            state, *inner = self._step(step_inputs, before)
+            state, *inner = self._step(step_inputs, state * carry)
             states[time] = state
             if record:
-                self._tape.append((step_inputs, carry, before, *inner))
+                self._tape.append((carry, *inner))
         return states
 
-    def backpropagate(self, d_states: np.ndarray) -> tuple[np.ndarray, Weights]:
-        """The gradients of the recorded run's inputs and of the parameters; none go further back."""
-        size, d_state = self.size, np.zeros_like(d_states[0])
-        d_inputs = np.empty((len(d_states), *self._tape[0][0].shape), d_states.dtype)
-        totals = [np.zeros_like(each) for each in (self._input, self._recurrent, self._bias)]
-        for time in reversed(range(len(d_states))):
-            inputs, carry, before, gates, candidate, echo = self._tape[time]
-            update, reset = gates[:size], gates[size:]
-            d_state += d_states[time]
-            d_candidate = d_state * (1 - update) * (1 - candidate * candidate)
-            d_sums = np.concatenate([d_state * (before - candidate), d_candidate * echo, d_candidate])
-            d_sums[: 2 * size] *= gates * (1 - gates)
-            d_inputs[time] = d_sums.T @ self._input
-            totals[0] += d_sums @ inputs
-            totals[2] += d_sums.sum(axis=1, keepdims=True)
-            d_sums[2 * size :] *= reset
-            totals[1] += d_sums @ before.T
-            d_state = (d_state * update + self._recurrent.T @ d_sums) * carry
-        return d_inputs, dict(zip(self._keys, totals))
+    def backpropagate(self, d_states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The gradients of the recorded run's inputs and of the matrix; none go further back."""
+        d_state, d_matrix, d_inputs = 0, np.zeros_like(self._matrix), []
+        for d_output, (carry, joined, parts) in zip(d_states[::-1], self._tape[::-1]):
+            update, reset, candidate, echo = parts
+            d_state, d_parts = d_state + d_output, np.empty_like(parts)
+            d_kept = d_state * update
+            np.multiply(d_state - d_kept, 1 - candidate * candidate, out=d_parts[2])
+            np.multiply(d_parts[2], reset, out=d_parts[3])
+            np.multiply(d_kept, joined[self._state_rows] - candidate, out=d_parts[0])
+            np.multiply(d_parts[3], echo, out=d_parts[1])
+            d_parts[:2] *= 2 - 2 * parts[:2]
+            d_matrix += (d_parts @ joined.T).reshape(d_matrix.shape)
+            d_sums = d_parts.reshape(len(d_matrix), -1)
+            d_inputs.append(d_sums[: -self.size].T @ self._matrix[: -self.size, : -self.size - 1])
+            d_state = (d_kept + self._matrix[:, self._state_rows].T @ d_sums) * carry
+        return np.array(d_inputs[::-1]), d_matrix * self._in_use
 
     def _step(self, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-        size = self.size
-        drive, echo = self._input @ inputs.T, self._recurrent @ state
-        drive += self._bias
-        gates = sigmoid(drive[: 2 * size] + echo[: 2 * size])
-        candidate = np.tanh(drive[2 * size :] + gates[size:] * echo[2 * size :])
-        return candidate + gates[:size] * (state - candidate), gates, candidate, echo[2 * size :]
+        joined = np.empty((self._matrix.shape[1], len(inputs)), state.dtype)
+        joined[: -self.size - 1], joined[self._state_rows], joined[-1] = inputs.T, state, 1
+        parts = self._matrix.reshape(4, self.size, -1) @ joined
+        gates, (update, reset, candidate, echo) = parts[:2], parts
+        np.tanh(gates, out=gates)
+        gates += 1
+        gates *= 0.5
+        candidate += reset * echo
+        np.tanh(candidate, out=candidate)
+        return candidate + update * (state - candidate), joined, parts
 
 
 class Adam:
@@ -89,7 +93,7 @@ class Adam:
 
     def __init__(self, weights: Weights):
         self._weights, self._steps = weights, 0
-        self._moments = {key: np.zeros((2, *each.shape), each.dtype) for key, each in weights.items()}
+        self._moments = {key: np.zeros((2, *own.shape), own.dtype) for key, own in weights.items()}
 
     def descend(self, gradients: Weights, rate: float) -> None:
         self._steps += 1
@@ -110,18 +114,13 @@ def gaussian(rng: np.random.Generator, shape: tuple[int, ...], spread: float) ->
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
-    result = np.tanh(0.5 * values)
-    result += 1
-    result *= 0.5
-    return result
-
-
-def softmax(logits: np.ndarray) -> np.ndarray:
-    """Turn each column of logits into probabilities, in place."""
-    logits -= logits.max(axis=0)
-    np.exp(logits, out=logits)
-    logits *= 1 / logits.sum(axis=0)
-    return logits
+    return (1 + np.tanh(values / 2)) / 2
+
+
+def odds_of(bits: np.ndarray) -> np.ndarray:
+    """Turn each column of logits to base 2 into the terms of its softmax, in place."""
+    bits -= bits.max(axis=0)
+    return np.exp2(bits, out=bits)
 
 
 def table_gradient(table: np.ndarray, rows: np.ndarray, d_rows: np.ndarray) -> np.ndarray:

@@ -6,21 +6,27 @@ is that of its class times its own within the class, so no step touches the whol
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 
 from basketry.llm.arrays import owners, sums
-from basketry.llm.recurrent import Adam, Gru, Weights, gaussian, softmax, table_gradient
+from basketry.llm.recurrent import Adam, Gru, Weights, gaussian, odds_of, table_gradient
 
-STATES_PER_SOFTMAX = 16_384
+STATES_PER_WINDOW = 16_384
+# The logits of this many states stay in the processor's cache.
+STATES_PER_SOFTMAX = 1_024
 
 
 @dataclass(frozen=True)
 class WordNetwork:
-    """Predicts each symbol from those before it; the last embedding stands for a document's start."""
+    """Predicts each symbol from those before it; the last embedding stands for a document's start.
+
+    The two output layers give logits to base 2 and have their bias as their last column.
+    """
 
     weights: Weights
     class_bounds: np.ndarray
@@ -31,13 +37,17 @@ class WordNetwork:
         rng, roots = np.random.default_rng(0), np.sqrt(counts)
         class_of = ((np.cumsum(roots) - roots) / roots.sum() * classes).astype(int)
         bounds = np.flatnonzero(np.diff(class_of, prepend=-1, append=classes))
+
+        def layer(totals: np.ndarray) -> np.ndarray:
+            matrix = gaussian(rng, (len(totals), size + 1), 0.1)
+            matrix[:, -1] = np.log2(totals)
+            return matrix
+
         weights = {
             "embedding": gaussian(rng, (len(counts) + 1, size), 0.1),
-            **Gru.initial_weights(rng, "gru", size, size),
-            "class": gaussian(rng, (len(bounds) - 1, size), 0.05),
-            "class.bias": np.log(sums(counts, bounds)).astype(np.float32)[:, None],
-            "symbol": gaussian(rng, (len(counts), size), 0.05),
-            "symbol.bias": np.log(counts).astype(np.float32)[:, None],
+            "gru": Gru.initial_matrix(rng, size, size),
+            "class": layer(sums(counts, bounds)),
+            "symbol": layer(counts),
         }
         return cls(weights, bounds)
 
@@ -52,7 +62,7 @@ class WordNetwork:
 
     def log_probabilities(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Each symbol's natural log probability after all that precedes it in its document."""
-        gru, inputs = Gru(self.weights, "gru"), self._inputs(symbols, bounds)
+        gru, inputs = Gru(self.weights["gru"]), self._inputs(symbols, bounds)
         longest_first = np.argsort(-np.diff(bounds), kind="stable")
         starts, lengths = bounds[longest_first], np.diff(bounds)[longest_first]
         still_running = (-lengths).searchsorted(-np.arange(lengths[0]))
@@ -62,12 +72,12 @@ class WordNetwork:
             places.append(starts[:running] + time)
             embedded = self.weights["embedding"].take(inputs[places[-1]], axis=0)
             state = gru.step(embedded, state[:, :running])
-            states.append(state.T)
+            states.append(state)
             waiting += running
             # The softmax takes a window of steps at once, and the state goes on into the next.
-            if waiting >= STATES_PER_SOFTMAX or time + 1 == lengths[0]:
+            if waiting >= STATES_PER_WINDOW or time + 1 == lengths[0]:
                 window = np.concatenate(places)
-                result[window] = self._log_likelihoods(np.concatenate(states), symbols[window])
+                result[window] = self._log_likelihoods(_side_by_side(states), symbols[window])
                 places, states, waiting = [], [], 0
         return result
 
@@ -80,7 +90,7 @@ class WordNetwork:
             return np.resize(stream, (lanes, -(-len(stream) // lanes))).T.copy()
 
         inputs, targets = in_lanes(self._inputs(symbols, bounds)), in_lanes(symbols)
-        optimizer, state = Adam(self.weights), Gru(self.weights, "gru").zero_state(lanes)
+        optimizer, state = Adam(self.weights), Gru(self.weights["gru"]).zero_state(lanes)
         for start in range(0, len(inputs), window):
             steps = slice(start, start + window)
             gradients, state = self.gradients(inputs[steps], targets[steps], state)
@@ -90,58 +100,81 @@ class WordNetwork:
         self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
     ) -> tuple[Weights, np.ndarray]:
         """The gradients of one window's mean loss, and the state to carry into the next window."""
-        gru, embedding = Gru(self.weights, "gru"), self.weights["embedding"]
+        gru, embedding = Gru(self.weights["gru"]), self.weights["embedding"]
         carries = inputs != len(embedding) - 1
         states = gru.run(embedding.take(inputs, axis=0), state, carries, record=True)
-        rows = states.transpose(0, 2, 1).reshape(-1, gru.size)
-
-        outputs = ("class", "class.bias", "symbol", "symbol.bias")
-        gradients = {key: np.zeros_like(self.weights[key]) for key in outputs}
-        order, choices = self._choices(targets.ravel())
-        rows, d_rows = rows[order], np.zeros_like(rows)
-        for layer, options, cases, answers in choices:
-            errors = softmax(self._logits(layer, options, rows[cases]))
-            errors[answers, np.arange(len(answers))] -= 1
-            gradients[layer][options] = errors @ rows[cases]
-            gradients[f"{layer}.bias"][options, 0] = errors.sum(axis=1)
-            d_rows[cases] += errors.T @ self.weights[layer][options]
-        d_rows[order] = d_rows.copy()
-
-        d_inputs, inner = gru.backpropagate(d_rows.reshape(*inputs.shape, -1).transpose(0, 2, 1))
-        gradients |= inner | {"embedding": table_gradient(embedding, inputs, d_inputs)}
-        return {key: total / targets.size for key, total in gradients.items()}, states[-1]
+        columns, symbols = _side_by_side(states), targets.ravel()
+        gradients = {layer: np.zeros_like(self.weights[layer]) for layer in ("class", "symbol")}
+
+        def backpropagate(layer: str, options: slice, some: np.ndarray, answers: np.ndarray):
+            matrix = self.weights[layer][options]
+            errors = odds_of(matrix @ some)
+            errors *= 1 / errors.sum(axis=0)
+            errors.ravel()[_cells(answers)] -= 1
+            gradients[layer][options] += errors @ some.T
+            return matrix[:, :-1].T @ errors
+
+        d_states = self._through_both_layers(backpropagate, columns, symbols)
+        d_states = d_states.reshape(-1, *inputs.shape).swapaxes(0, 1)
+        d_inputs, gradients["gru"] = gru.backpropagate(d_states)
+        gradients["embedding"] = table_gradient(embedding, inputs, d_inputs)
+        for total in gradients.values():
+            total *= math.log(2) / len(symbols)
+        return gradients, states[-1]
 
     def _inputs(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         inputs = np.roll(symbols, 1)
         inputs[bounds[:-1]] = self.class_bounds[-1]
         return inputs
 
-    def _log_likelihoods(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        order, choices = self._choices(symbols)
-        states, result = states.take(order, axis=0), np.zeros(len(symbols))
-        for layer, options, cases, answers in choices:
-            logits = self._logits(layer, options, states[cases])
-            logits -= logits.max(axis=0)
-            chosen = logits[answers, np.arange(len(answers))]
-            result[order[cases]] += chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
-        return result
-
-    def _logits(self, layer: str, options: slice, states: np.ndarray) -> np.ndarray:
-        logits = self.weights[layer][options] @ states.T
-        logits += self.weights[f"{layer}.bias"][options]
-        return logits
-
-    def _choices(self, symbols: np.ndarray) -> tuple[np.ndarray, Iterator[tuple]]:
-        """An order of the symbols by class, and each softmax's layer, options, cases and answers."""
-        classes = owners(np.diff(self.class_bounds)).astype(np.uint16)[symbols]
-        order = np.argsort(classes, kind="stable")
-        classes, symbols = classes[order], symbols[order]
-        case_bounds = classes.searchsorted(np.arange(len(self.class_bounds))).tolist()
-
-        def choices() -> Iterator[tuple]:
-            yield "class", slice(None), slice(None), classes
-            for members, cases in zip(pairwise(self.class_bounds.tolist()), pairwise(case_bounds)):
-                if members[1] - members[0] > 1 and cases[1] > cases[0]:
-                    yield "symbol", slice(*members), slice(*cases), symbols[slice(*cases)] - members[0]
-
-        return order, choices()
+    def _log_likelihoods(self, columns: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        def bits_of(layer: str, options: slice, some: np.ndarray, answers: np.ndarray):
+            bits = self.weights[layer][options] @ some
+            bits -= bits.max(axis=0)
+            return bits.take(_cells(answers)) - np.log2(np.exp2(bits, out=bits).sum(axis=0))
+
+        return math.log(2) * self._through_both_layers(bits_of, columns, symbols)
+
+    def _through_both_layers(
+        self, softmax: Callable[..., np.ndarray], columns: np.ndarray, symbols: np.ndarray
+    ) -> np.ndarray:
+        """Per column, the sum of what ``softmax`` makes of its class and of its symbol in there.
+
+        It gets a layer, the layer's rows to choose from, some columns and their right choices.
+        """
+        sizes = np.diff(self.class_bounds)
+        classes = owners(sizes).astype(np.uint16)[symbols]
+        runs = _ranges([*range(0, len(symbols), STATES_PER_SOFTMAX), len(symbols)])
+        by_class = [softmax("class", slice(None), columns[:, run], classes[run]) for run in runs]
+        total = np.hstack(by_class)
+
+        # A symbol that is alone in its class, as the most frequent ones are, adds nothing.
+        open_cases = np.flatnonzero(sizes[classes] > 1)
+        order = open_cases[np.argsort(classes[open_cases], kind="stable")]
+        columns, answers = columns.take(order, axis=1), symbols[order]
+        case_bounds = classes[order].searchsorted(np.arange(len(self.class_bounds))).tolist()
+        parts = [
+            softmax("symbol", members, columns[:, cases], answers[cases] - members.start)
+            for members, cases in zip(_ranges(self.class_bounds.tolist()), _ranges(case_bounds))
+            if cases.stop > cases.start
+        ]
+        places = np.full(len(symbols), len(order))
+        places[order] = np.arange(len(order))
+        total += np.hstack([*parts, np.zeros_like(total[..., :1])]).take(places, axis=-1)
+        return total
+
+
+def _ranges(bounds: list[int]) -> Iterator[slice]:
+    return starmap(slice, pairwise(bounds))
+
+
+def _cells(rows: np.ndarray) -> np.ndarray:
+    """The flat places of one given row in each column."""
+    return rows.astype(np.intp) * len(rows) + np.arange(len(rows))
+
+
+def _side_by_side(states: Sequence[np.ndarray]) -> np.ndarray:
+    """The states of several steps as the columns of one matrix, over a row of ones for the bias."""
+    columns = np.ones((len(states[0]) + 1, sum(each.shape[1] for each in states)), states[0].dtype)
+    np.concatenate(states, axis=1, out=columns[:-1])
+    return columns
