@@ -1,8 +1,12 @@
 """From raw documents to packed training sequences.
 
-Each stage takes the documents that the stage before it kept. The filters return them with all their
-columns; the last stage returns the pieces of the sequences, with their token ids. What a stage does
-with nulls, repeated rows and empty tables is stated at the operator that it calls.
+Each stage takes the documents that the stage before it kept, and reads their whole texts. The
+filters return them with all their columns, whatever those are called; the last stage returns the
+pieces of the sequences, with their token ids.
+
+Null and empty texts go at the first stage, and of repeated rows one survives the second. Rows with
+a null or shared id are judged by their own text, and a null id loses every tie. An empty table
+passes through every stage as an empty table.
 """
 
 from __future__ import annotations
