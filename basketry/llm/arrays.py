@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# The working arrays for a chunk of text take some twenty times its size.
+# The working arrays for a chunk of text take some forty times its size.
 CHUNK_BYTES = 1 << 21
 
 

@@ -13,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from basketry.llm.words import hash_runs, mix, split_words
 from basketry.session import group_limit, shuffle_partitions
 from basketry.sources.scratch import materialize
 
-# A shard of this many n-grams takes about 150 MB while they are compared.
+# A shard of this many n-grams takes about 100 MB while they are compared.
 SHINGLES_PER_SHARD = 2_000_000
 # Tasks carry this many popular n-grams, 16 MB. Any other has under a millionth of all uses.
 MOST_POPULAR_SHINGLES = 1_000_000
@@ -140,12 +141,11 @@ def _postings(
 
 def _bundled(shard: pa.Table) -> pa.Table:
     """The shard's part of each bundle, for each of its holders. A bundle is a hash of those."""
-    shingles, set_ids = (
-        pd.Index(shard[column].combine_chunks().flatten().to_numpy(), copy=False)
-        for column in ("shingles", "set_ids")
-    )
-    repeated = shingles.duplicated(keep=False)
-    uses = pd.DataFrame({"shingle": shingles[repeated], "set_id": set_ids[repeated]})
+    shingles, set_ids = (pc.list_flatten(shard[column]) for column in ("shingles", "set_ids"))
+    ordered = np.concatenate(shingles.chunks)
+    ordered.sort()
+    is_repeated = pc.is_in(shingles, pa.array(ordered[1:][ordered[1:] == ordered[:-1]]))
+    uses = pa.table({"shingle": shingles, "set_id": set_ids}).filter(is_repeated).to_pandas()
     uses = uses.drop_duplicates()
     holders = uses.groupby("shingle", sort=False)["set_id"]
     uses = uses.assign(bundle=holders.transform("sum"), holders=holders.transform("size"))

@@ -7,28 +7,31 @@ again. The ids equal those of the whole text. Tokenizers of any other kind get t
 
 from __future__ import annotations
 
-import json
 import os
 import string
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain, filterfalse
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
-from basketry.llm.arrays import bounds_of, chunks, from_binary, to_binary
+from basketry.llm.arrays import chunks, from_binary, slices, to_binary
 from basketry.llm.words import translated
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-CHUNK_BYTES = 1 << 22
-CACHE_BYTES = 192 << 20
-CACHE_ENTRY_BYTES = 120
-PIECES_PER_SEQUENCE = 200
+# Each lookup goes through the whole cache, so it takes more text than is turned into ids at once.
+BYTES_PER_LOOKUP = 4 << 20
+BYTES_PER_RESULT = 1 << 20
+# This holds well over a million words with their ids.
+CACHE_BYTES = 48 << 20
 UNSURE, NOT_BLANK, LETTER = range(3)
 # In UTF-8, every white space character beyond ASCII has one of these before its last byte.
 BEFORE_LAST_BYTE_OF_BLANK = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
@@ -56,82 +59,88 @@ class Encoder:
         """Chunks of the rows, each with the flat ids of its ``text`` column and their bounds."""
         # A worker keeps its own copy of a broadcast from task to task, and so what is put in it.
         own = self.shared.value
-        for chunk in chunks(batches, limit=CHUNK_BYTES):
+        for chunk in chunks(batches, limit=BYTES_PER_LOOKUP):
             if "tokenizer" not in own:
                 own["tokenizer"] = _CachingTokenizer(own["file"])
-            ids, bounds = own["tokenizer"].encode(chunk["text"])
-            yield chunk, np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
+            pieces, by_text = own["tokenizer"].encode(chunk["text"])
+            for rows in slices(chunk["text"], BYTES_PER_RESULT):
+                own_pieces = by_text[rows.start : rows.stop + 1]
+                encoded = pieces[own_pieces[0] : own_pieces[-1]].dictionary_decode()
+                ids, piece_bounds = from_binary(encoded, np.uint32)
+                bounds = piece_bounds[own_pieces - own_pieces[0]]
+                ended = np.insert(ids, bounds[1:], self.end_id)
+                yield chunk[rows], ended, bounds + np.arange(len(bounds))
+            pa.default_memory_pool().release_unused()
 
 
 class _CachingTokenizer:
+    """Keeps the pieces that come first, which tend to be the frequent ones, in Arrow arrays."""
+
     def __init__(self, definition: str):
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._merge = self._tokenizer.model.tokenize
         self._may_cut = _is_plain_byte_level(self._tokenizer)
         self._needs, self._endings = _cutting_rules(self._tokenizer)
-        self._known: dict[bytes, bytes] = {}
-        self._cached_bytes = 0
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if not self._may_cut:
-            return self._ids(texts.to_pylist())
+        self._sign_of_byte = _byte_signs()
+        self._cache = self._learned(pa.array([], pa.binary()))
+
+    def encode(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The ids of each piece as a byte string, and the bounds that group the pieces by text."""
         data, bounds = from_binary(texts)
-        cuts = self._cuts(data, bounds)
+        cuts = self._cuts(data, bounds) if self._may_cut else np.unique(bounds)
         pieces = to_binary(data, cuts).dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        self._learn(list(filterfalse(self._known.__contains__, distinct)))
-        encoded = pa.array(list(map(self._known.get, distinct)), pa.large_binary())
-        # The later a piece first turns up, the rarer it tends to be.
-        while self._cached_bytes > CACHE_BYTES:
-            self._cached_bytes -= CACHE_ENTRY_BYTES + sum(map(len, self._known.popitem()))
-        ids, piece_bounds = from_binary(encoded.take(pieces.indices), np.uint32)
-        return ids, piece_bounds[cuts.searchsorted(bounds)]
+        encoded = pa.DictionaryArray.from_arrays(pieces.indices, self._looked_up(pieces.dictionary))
+        return encoded, cuts.searchsorted(bounds)
+
+    def _looked_up(self, distinct: pa.Array) -> pa.Array:
+        known = self._cache.filter(pc.is_in(self._cache["piece"], distinct))
+        new = self._learned(distinct.filter(pc.invert(pc.is_in(distinct, known["piece"]))))
+        if len(new) and self._cache.nbytes + new.nbytes <= CACHE_BYTES:
+            self._cache = pa.concat_tables([self._cache, new])
+        both = pa.concat_tables([known, new])
+        return both["ids"].take(pc.index_in(distinct, both["piece"])).combine_chunks()
+
+    def _learned(self, pieces: pa.Array) -> pa.Table:
+        ids = [array("I", self._ids(piece)).tobytes() for piece in pieces.to_numpy(False)]
+        return pa.table({"piece": pieces, "ids": pa.array(ids, pa.binary())})
+
+    def _ids(self, piece: bytes) -> list[int]:
+        text = piece.decode()
+        # The pattern leaves a run of letters whole, and splitting costs more than merging does.
+        if self._may_cut and text.removeprefix(" ").isalpha():
+            signs = piece.decode("latin-1").translate(self._sign_of_byte)
+            return [token.id for token in self._merge(signs)]
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        needs = translated(data, self._needs)
-        places = np.flatnonzero(needs[2:] != UNSURE) + 2
-        last_two = data[places - 2].astype(np.intp) << 8 | data[places - 1]
+        needs = translated(data[2:], self._needs)
+        places = np.flatnonzero(needs != UNSURE)
+        last_two = data[places].astype(np.uint16) << 8 | data[1:][places]
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[places] = self._endings[last_two] >= needs[places]
+        is_cut[2:][places] = self._endings[last_two] >= needs[places]
         is_cut[bounds] = True
         return np.flatnonzero(is_cut)
 
-    def _learn(self, pieces: list[bytes]) -> None:
-        words = [piece.decode() for piece in pieces]
-        starts = range(0, len(words), PIECES_PER_SEQUENCE)
-        ids, _ = self._ids([words[at : at + PIECES_PER_SEQUENCE] for at in starts], in_pieces=True)
-        # The tokens spell the pieces byte for byte, so their lengths tell where each piece ends.
-        piece_bounds = bounds_of(list(map(len, pieces)))
-        bounds = bounds_of(self._token_bytes[ids]).searchsorted(piece_bounds)
-        self._cached_bytes += CACHE_ENTRY_BYTES * len(pieces) + int(piece_bounds[-1]) + ids.nbytes
-        self._known.update(zip(pieces, to_binary(ids, bounds).to_numpy(zero_copy_only=False)))
-
-    def _ids(self, sequences: list, in_pieces: bool = False) -> tuple[np.ndarray, np.ndarray]:
-        encodings = self._tokenizer.encode_batch_fast(
-            sequences, is_pretokenized=in_pieces, add_special_tokens=False
-        )
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
-        return ids, bounds_of(list(map(len, encodings)))
+
+def _byte_signs() -> str:
+    """The sign for each byte: visible ones stand for themselves, the others follow in order."""
+    signs = set(ByteLevel.alphabet())
+    stand_ins = iter(sorted(sign for sign in signs if ord(sign) > 0xFF))
+    return "".join(sign if sign in signs else next(stand_ins) for sign in map(chr, range(256)))
 
 
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
-    if tokenizer.normalizer is not None or tokenizer.pre_tokenizer is None:
-        return False
-    splitter, model = json.loads(tokenizer.pre_tokenizer.__getstate__()), tokenizer.model
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
     visible = set(string.printable) - set(string.whitespace)
     return (
-        splitter["type"] == "ByteLevel"
-        and splitter["use_regex"]
-        and not splitter["add_prefix_space"]
-        and type(model).__name__ == "BPE"
-        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
-        and None not in map(model.token_to_id, tokenizer.pre_tokenizer.alphabet())
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and isinstance(model, BPE)
+        and not model.dropout
         and all(
             set(token.content) <= visible
             and not (token.lstrip or token.rstrip or token.single_word)
