@@ -10,8 +10,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm.arrays import bounds_of, chunks, from_binary, sums, to_binary, to_lists
@@ -21,7 +22,7 @@ from basketry.sources.scratch import materialize
 
 STOPS = list(b".!?")
 CLOSERS = list(b"\"')]")
-SPANS = f"{ROW_KEY}, spans array<struct<span: bigint, start: int, end: int>>"
+SPANS = f"{ROW_KEY}, spans array<struct<span: bigint, again: boolean, start: int, end: int>>"
 CLEANED = (
     "doc_id bigint, text string, removed_bytes bigint, "
     "removed_spans array<struct<start: bigint, end: bigint>>"
@@ -57,14 +58,14 @@ def drop_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFra
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_cut_out, chunks(batches))
 
-    ranges = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cuts")
+    ranges = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("cuts")
     cuts = repeated_spans(docs, rule).groupBy("row").agg(ranges)
     joined = docs.select(row_key(), whole_text()).join(materialize(cuts, "cuts"), "row", "left")
     return joined.select("row.doc_id", "text", "cuts").mapInArrow(clean, CLEANED)
 
 
 def repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """``row``, ``start`` and ``end`` of each repeat, with the ``first_doc_id`` that has its span."""
+    """``row``, ``start`` and ``end`` of each repeat, and the ``first_doc_id`` with its span."""
 
     def hash_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
@@ -77,14 +78,12 @@ def repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
         F.min("row.doc_id").alias("first_doc_id"), F.count("*").alias("uses")
     )
     repeated = materialize(counts.where("uses > 1").drop("uses"), "repeated_spans")
-    uses = spans.join(repeated, "span").distinct().repartition("row")
-    earliest = F.min("start").over(Window.partitionBy("row", "span"))
-    is_first = F.col("row.doc_id").eqNullSafe(F.col("first_doc_id")) & (F.col("start") == earliest)
-    repeats = uses.withColumn("is_first", is_first).where("NOT is_first")
+    repeats = spans.join(repeated, "span").where("again OR NOT row.doc_id <=> first_doc_id")
     return repeats.select("row", "start", "end", "first_doc_id")
 
 
 def _spans(texts: pa.Array, rule: SpanRule) -> pa.Array:
+    """Each text's spans: their hashes, whether the text had them before, and the bytes covered."""
     data, text_bounds = framed(texts)
     words = words_in(translated(data, NON_BLANKS), text_bounds)
     sentence_bounds = _sentence_bounds(data, words)
@@ -97,9 +96,10 @@ def _spans(texts: pa.Array, rule: SpanRule) -> pa.Array:
     next_word = sentence_bounds[sentence_bounds.searchsorted(ends, "right") - 1]
     # Sentences take the white space behind them along, up to the end of their text.
     reach = np.minimum(np.append(words.starts, len(data))[next_word], text_bounds[text + 1] - 1)
-    covered = [(at - text_bounds[text]).astype(np.int32) for at in (words.starts[first_word], reach)]
-    fields = [hash_runs(words.hashes, starts, ends), *covered]
-    spans = pa.StructArray.from_arrays(fields, ["span", "start", "end"])
+    covered = (np.array([words.starts[first_word], reach]) - text_bounds[text]).astype(np.int32)
+    hashes = hash_runs(words.hashes, starts, ends)
+    fields = [hashes, pd.Index(hashes + text).duplicated(), *covered]
+    spans = pa.StructArray.from_arrays(fields, ["span", "again", "start", "end"])
     return to_lists(spans, text.searchsorted(np.arange(len(text_bounds))))
 
 
