@@ -9,11 +9,13 @@ settled by counts over the whole leaf, so that no order matters and no task has
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.corpus import row_key, whole_text
+from basketry.llm.corpus import raw_text, row_key
 from basketry.sources.scratch import materialize
 
 WILDCARD = "<*>"
@@ -41,7 +43,7 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     result; null ids are ids like any other. No documents give no rows.
     """
     dropped = recurring_lines(docs, tree).groupBy("row").agg(F.collect_set("line_no").alias("gone"))
-    joined = docs.select(row_key(), whole_text()).join(dropped, "row", "left")
+    joined = docs.select(row_key(), raw_text()).join(dropped, "row", "left")
     split = joined.select(
         "row.doc_id", F.split("text", "\n").alias("lines"), F.nvl("gone", F.array()).alias("gone")
     )
@@ -67,15 +69,16 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
 def _lines_of_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """Only a leaf that enough documents reach can hold a recurring template."""
     numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    lines = docs.select(row_key(), whole_text()).select("row", numbered)
-    tokens = F.regexp_extract_all("line", F.lit(r"\S+"), 0)
-    leading = F.regexp_extract("line", rf"^(?:\s*+\S++){{0,{tree.leading_tokens}}}", 0)
-    leaf = F.xxhash64(F.size(tokens), _masked_tokens(leading))
-    lines = lines.where(F.col("line").rlike(r"\S")).withColumn("leaf", leaf)
+    lines = docs.select(row_key(), raw_text()).select("row", numbered)
+    line = F.col("line")
+    # Unfolding a one-element array keeps Spark from repeating the spacing in every expression.
+    lines = lines.withColumn("line", F.explode(F.array(_single_spaced(line)))).where(line != "")
+    spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
+    leading = _masked(F.substring_index(line, " ", tree.leading_tokens))
+    lines = lines.withColumn("leaf", F.xxhash64(spaces, leading))
     busy = materialize(_shared(lines, "leaf", tree), "busy_leaves")
-    lines = lines.join(busy, "leaf", "left_semi")
-    masked = lines.withColumn("tokens", _masked_tokens(F.col("line")))
-    return masked.select("row", "line_no", "leaf", "tokens", F.xxhash64("tokens").alias("wording"))
+    masked = lines.join(busy, "leaf", "left_semi").withColumn("line", _masked(line))
+    return masked.withColumn("wording", F.xxhash64(line))
 
 
 def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -85,8 +88,8 @@ def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     core is its best supported share of tokens, and tokens with at most half of the core's support
     are its variable fields.
     """
-    wordings = lines.groupBy("leaf", "wording", "tokens").agg(F.count_distinct("row").alias("uses"))
-    placed = F.posexplode("tokens").alias("place", "token")
+    wordings = lines.groupBy("leaf", "wording", "line").agg(F.count_distinct("row").alias("uses"))
+    placed = F.posexplode(F.split("line", " ")).alias("place", "token")
     fields = materialize(wordings, "wordings").select("leaf", "wording", "uses", placed)
     fields = fields.withColumn("field", F.xxhash64("leaf", "place", "token"))
     support = fields.groupBy("field").agg(F.sum("uses").alias("support"))
@@ -107,9 +110,14 @@ def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     return templates.where(F.trim(F.replace("template", F.lit(WILDCARD))) != "")
 
 
-def _masked_tokens(line: Column) -> Column:
-    masked = F.regexp_replace(line, r"(?<!\S)[^\s\d]*+\d\S*+", WILDCARD)
-    return F.regexp_extract_all(masked, F.lit(r"\S+"), 0)
+def _single_spaced(line: Column) -> Column:
+    """The line with one space between its tokens; most lines need no regular expression for it."""
+    is_uneven = reduce(or_, (line.contains(gap) for gap in ("  ", *"\t\r\v\f")))
+    return F.trim(F.when(is_uneven, F.regexp_replace(line, r"\s+", " ")).otherwise(line))
+
+
+def _masked(line: Column) -> Column:
+    return F.regexp_replace(line, r"(?<![^ ])[^ \d]*+\d[^ ]*+", WILDCARD)
 
 
 def _shared(lines: DataFrame, key: str, tree: TemplateTree) -> DataFrame:
