@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from basketry.models.quality import HOLD_OUT_EVERY, report_quality
 from basketry.operators.baskets import cart_moves
-from basketry.operators.factorize import TOLERANCE, column_factors
+from basketry.operators.factorize import TOLERANCE, Factors, column_factors
 from basketry.operators.nearest import best_matches, close_matches
 from basketry.session import shuffle_partitions
 from basketry.sources.lake import lake_star
@@ -27,39 +27,26 @@ PRODUCTS_TO_MEASURE_RECALL = 500
 def embed_products(
     warehouse: Warehouse, star: Star, dimensions: int = 16, tolerance: float = TOLERANCE
 ) -> DataFrame:
-    """A unit-length ``embedding`` for every sold product; zeros if no neighbour of it was learned.
+    """A unit-length ``embedding`` for every sold product; zeros if no cart gives it a neighbour.
 
     The vectors are the leading directions of the regularized graph of cart neighbours (Qin and
-    Rohe, "Regularized Spectral Clustering"), each scaled by how far it stands out. Every fifth
-    order is held out. The warehouse gets how often a true neighbour there is closer than another
-    cart's product, beside how often it is the more popular of the two.
+    Rohe, "Regularized Spectral Clustering"), each scaled by how far it stands out. They are learned
+    from all orders. To measure quality, a trial fit first holds out every fifth order: the
+    warehouse gets how often a true neighbour there is closer than another cart's product, beside
+    how often it is the more popular of the two.
     """
     held_out = F.col("order_id") % HOLD_OUT_EVERY == 0
-    steps = cart_moves(star.lines.where(~held_out), "product_id").where("source != target")
-    neighbours = (
-        steps.selectExpr("moves", "stack(2, source, target, target, source) AS (row, column)")
-        .groupBy("row", "column")
-        .agg(F.sqrt(F.sum("moves")).alias("tie"))
+    seen, unseen = (
+        materialize(cart_moves(lines, "product_id").where("source != target"), "steps")
+        for lines in (star.lines.where(~held_out), star.lines.where(held_out))
     )
-    neighbours = materialize(neighbours, "neighbours")
-    margins = materialize(neighbours.groupBy("row").agg(F.sum("tie").alias("ties")), "margins")
-    extra = DAMPING * (margins.agg(F.avg("ties")).first()[0] or 0)
-    scale = F.sqrt((F.col("of_row") + extra) * (F.col("of_column") + extra))
-    graph = (
-        neighbours.join(margins.toDF("row", "of_row"), "row")
-        .join(margins.toDF("column", "of_column"), "column")
-        .select("row", "column", (F.col("tie") / scale).alias("weight"))
-    )
-    factors = column_factors(graph, dimensions, tolerance).scaled().toDF("product_id", "vector")
-
-    sold = star.lines.select("product_id").distinct().join(factors, "product_id", "left")
-    unit = F.when(F.col("length") > 0, F.transform("vector", lambda x: x / F.col("length")))
-    embedding = unit.otherwise(F.array_repeat(F.lit(0.0), dimensions)).alias("embedding")
-    embeddings = sold.withColumn("length", F.sqrt(_dot("vector", "vector")))
-    embeddings = materialize(embeddings.select("product_id", embedding), "embeddings")
-    known = embeddings.join(margins.toDF("product_id", "ties"), "product_id")
+    trial, margins = _fit(seen, dimensions, tolerance)
+    known = materialize(_embedded(margins, trial), "trial_embeddings")
+    factors, _ = _fit(seen.union(unseen), dimensions, tolerance, trial)
+    sold = star.lines.select("product_id").distinct()
+    embeddings = materialize(_embedded(sold, factors), "embeddings")
     with warehouse.change() as draft:
-        report_quality(draft, EMBEDDING_QUALITY, _win_rates(star.lines.where(held_out), known))
+        report_quality(draft, EMBEDDING_QUALITY, _win_rates(unseen, known))
     return embeddings
 
 
@@ -86,13 +73,41 @@ def relate_products(warehouse: Warehouse, star: Star) -> DataFrame:
     return nearest_products(warehouse, embed_products(warehouse, star))
 
 
-def _win_rates(held_out_lines: DataFrame, products: DataFrame) -> DataFrame:
-    steps = cart_moves(held_out_lines, "product_id").where("source != target")
+def _fit(
+    steps: DataFrame, dimensions: int, tolerance: float, earlier: Factors | None = None
+) -> tuple[Factors, DataFrame]:
+    """The factors of the graph that these steps make, and each product's sum of ``ties`` in it."""
+    neighbours = (
+        steps.selectExpr("moves", "stack(2, source, target, target, source) AS (row, column)")
+        .groupBy("row", "column")
+        .agg(F.sqrt(F.sum("moves")).alias("tie"))
+    )
+    neighbours = materialize(neighbours, "neighbours")
+    margins = materialize(neighbours.groupBy("row").agg(F.sum("tie").alias("ties")), "margins")
+    extra = DAMPING * (margins.agg(F.avg("ties")).first()[0] or 0)
+    scale = F.sqrt((F.col("of_row") + extra) * (F.col("of_column") + extra))
+    graph = (
+        neighbours.join(margins.toDF("row", "of_row"), "row")
+        .join(margins.toDF("column", "of_column"), "column")
+        .select("row", "column", (F.col("tie") / scale).alias("weight"))
+    )
+    return column_factors(graph, dimensions, tolerance, earlier), margins.toDF("product_id", "ties")
+
+
+def _embedded(products: DataFrame, factors: Factors) -> DataFrame:
+    vectors = products.join(factors.scaled().toDF("product_id", "vector"), "product_id", "left")
+    vectors = vectors.withColumn("length", F.sqrt(_dot("vector", "vector")))
+    unit = F.when(F.col("length") > 0, F.transform("vector", lambda x: x / F.col("length")))
+    zeros = F.array_repeat(F.lit(0.0), len(factors.prominence))
+    return vectors.select(*products.columns, unit.otherwise(zeros).alias("embedding"))
+
+
+def _win_rates(steps: DataFrame, products: DataFrame) -> DataFrame:
     draw, tasks = F.xxhash64("source", "target"), shuffle_partitions(steps.sparkSession)
     shuffled = Window.partitionBy(F.pmod(draw, tasks)).orderBy(draw)
     trials = steps.withColumn("decoy", F.lead("target").over(shuffled)).where("decoy != source")
     for role in ("source", "target", "decoy"):
-        trials = trials.join(products.toDF(role, f"{role}_vector", f"{role}_ties"), role)
+        trials = trials.join(products.toDF(role, f"{role}_ties", f"{role}_vector"), role)
     closer = _dot("source_vector", "target_vector") - _dot("source_vector", "decoy_vector")
     more_popular = F.col("target_ties") - F.col("decoy_ties")
     return trials.agg(

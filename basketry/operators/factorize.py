@@ -24,6 +24,8 @@ NEGLIGIBLE = 1e-12
 # The fit ends once a pass turns the directions by less than this, as the sine of the angle.
 TOLERANCE = 0.004
 MOST_PASSES = 500
+# An earlier basis is blurred by this much noise, so that directions which it lacks can still grow.
+BLUR = 0.1
 
 
 class Factors(NamedTuple):
@@ -31,10 +33,12 @@ class Factors(NamedTuple):
 
     Prominence, from 0 to 1, is how far a direction stands out from the first one left out. Near 0,
     the direction is just one of many equally good ones, and nothing should depend on it.
+    The ``basis`` also has the spare directions, for a later fit to start from.
     """
 
     vectors: DataFrame
     prominence: np.ndarray
+    basis: DataFrame
 
     def scaled(self) -> DataFrame:
         """The vectors with each direction weighted by its prominence."""
@@ -42,17 +46,20 @@ class Factors(NamedTuple):
         return self.vectors.withColumn("vector", weighted)
 
 
-def column_factors(entries: DataFrame, rank: int, tolerance: float = TOLERANCE) -> Factors:
+def column_factors(
+    entries: DataFrame, rank: int, tolerance: float = TOLERANCE, earlier: Factors | None = None
+) -> Factors:
     """The matrix's leading right singular directions, iterated until the prominent ones rest.
 
     ``entries`` has ``row``, ``column`` and ``weight``. Directions are zero where the matrix has
-    fewer than ``rank``. As many spare ones run along, which speeds up convergence.
+    fewer than ``rank``. As many spare ones run along, which speeds up convergence. So does
+    starting from the ``earlier`` factors, of the same rank, of a similar matrix.
     """
     width, tasks = 2 * rank, tasks_for(entries.sparkSession, entries.count())
     noise = ", ".join(f"xxhash64(column, {index}) / {2**63}D" for index in range(width))
     with cached(entries.repartition(tasks, "row").sortWithinPartitions("row")) as matrix:
         start = matrix.groupBy("column").agg(F.expr(f"array({noise}) AS vector"))
-        stored = basis = materialize(start, "basis")
+        stored = basis = materialize(_resumed(earlier, start) if earlier else start, "basis")
         for passes in range(MOST_PASSES):
             rows = weighted_sums(matrix, basis, "column", "row", width)
             images = materialize(weighted_sums(matrix, rows, "row", "column", width), "basis")
@@ -64,8 +71,9 @@ def column_factors(entries: DataFrame, rank: int, tolerance: float = TOLERANCE)
             prominence = (leading - strengths[rank]) / np.maximum(leading, np.finfo(float).tiny)
             turned = 1 - ((overlaps @ rotation[:, :rank]) ** 2).sum(axis=0)
             if passes and prominence**2 @ turned <= tolerance**2 * (prominence**2).sum():
+                basis = supersede(stored, basis, "factors")
                 vectors = basis.withColumn("vector", F.slice("vector", 1, rank))
-                return Factors(supersede(stored, vectors, "factors"), prominence)
+                return Factors(vectors, prominence, basis)
     raise NotConvergedError(f"the factors still changed after {MOST_PASSES} passes")
 
 
@@ -77,6 +85,15 @@ def weighted_sums(
     return entries.join(vectors, source).groupBy(target).agg(F.expr(f"array({sums}) AS vector"))
 
 
+def _resumed(earlier: Factors, noise: DataFrame) -> DataFrame:
+    """The earlier basis, blurred, and noise of a like size for the columns that are new."""
+    size = max(1, earlier.basis.count()) ** -0.5
+    blurred = F.zip_with("before", "vector", lambda x, by: x + BLUR * size * by)
+    vector = F.coalesce(blurred, F.transform("vector", lambda x: size * x)).alias("vector")
+    paired = noise.join(earlier.basis.toDF("column", "before"), "column", "left")
+    return paired.select("column", vector)
+
+
 def _inner_products(images: DataFrame, basis: DataFrame, width: int) -> list[np.ndarray]:
     """The inner products of the images' coordinates with their own, and with those of the basis."""
 

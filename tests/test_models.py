@@ -297,3 +297,15 @@ def test_related_products_share_a_planted_mission(warehouse, three_missions):
     related = nearest_products(warehouse, embeddings, size=9).collect()
     assert len(related) == 30 * 9
     assert all(row.product_id // 10 == row.related_id // 10 for row in related)
+
+
+def test_products_sold_only_in_held_out_orders_are_related_too(warehouse, three_missions):
+    # The third mission's carts, and no others, get the ids that the trial fit holds out.
+    order_id = F.expr("5 * order_id + if(product_id >= 20, 0, 1)")
+    lines = three_missions.lines.withColumn("order_id", order_id)
+    star = altered(three_missions, fact_order_product=lines)
+    related = nearest_products(warehouse, embed_products(warehouse, star, dimensions=3), size=9)
+    assert bag(related.selectExpr("product_id", "related_id DIV 10")) == {
+        (product, product // 10): 9 for product in range(30)
+    }
+    assert warehouse.read(EMBEDDING_QUALITY).first().held_out_pairs == 0
