@@ -4,6 +4,9 @@ Baskets are too short to learn much from if each may blend many topics, so missi
 a mixture of multinomials, in which a basket has one. Expectation-maximization needs dozens of
 passes, so the baskets stay where they are and only the model and its sums travel. A last pass then
 lets each product of a basket side with the mission that explains it best.
+
+Tasks carry the model's rows for the best sellers. The rows of all further products, the *rest*,
+stay in a table that is joined to the baskets. The fit is the same wherever a product's row lies.
 """
 
 from __future__ import annotations
@@ -21,18 +24,19 @@ from pyspark.sql import functions as F
 
 from basketry.errors import NotConvergedError
 from basketry.models.quality import HOLD_OUT_EVERY, report_quality
-from basketry.operators.baskets import baskets, orders_per_product
+from basketry.operators.baskets import baskets, each_product, orders_per_product
 from basketry.session import tasks_for
 from basketry.sources.lake import lake_star
-from basketry.sources.scratch import cached, materialize
+from basketry.sources.scratch import cached, discard, materialize, supersede
 from basketry.sources.warehouse import Warehouse, scratch_warehouse
 from basketry.star import Star
 
 MISSION_PRODUCTS = "mission_products"
 MISSION_QUALITY = "mission_quality"
 
-# This many best sellers get a row of the model each, 40 MB for ten topics; all others share one.
+# Tasks carry the rows of this many best sellers, 40 MB for ten topics; all others are joined.
 MOST_PRODUCT_ROWS = 500_000
+PRODUCT_ROW = ["product_id", "share", "log_lifts"]
 SUMS_PER_ROW = 4_096
 # The fit ends once this many passes in a row gain less than the tolerance each, on average.
 CALM_PASSES = 4
@@ -49,7 +53,7 @@ SETTLED_SHARE = 1e-3
 class Missions(NamedTuple):
     """Each topic's share of baskets, and each product's share of sales and lift in each topic.
 
-    The last row of ``shares`` and ``log_lifts`` is for all that are not among the ``products``.
+    The last row of ``shares`` and ``log_lifts`` is for products that the fit never saw.
     """
 
     products: pa.Array
@@ -65,102 +69,188 @@ def find_missions(
 
     The fit ends when passes gain less than ``tolerance`` in log likelihood per product. For naming
     the missions, the warehouse gets each product's ``probability`` within each topic and its
-    ``lift`` there. It also gets the log loss on held-out baskets, beside that of plain popularity.
+    ``lift`` there. All baskets are learned from. A trial fit first holds out every fifth, and the
+    warehouse gets its log loss on those, beside that of plain popularity.
     """
     spark, held_out = warehouse.spark, F.col("order_id") % HOLD_OUT_EVERY == 0
     order_baskets = materialize(baskets(star.lines), "baskets")
-    lessons = order_baskets.where(~held_out).repartition(tasks_for(spark, star.lines.count()))
-    with cached(lessons.select("products")) as lessons:
-        missions, passes = _fit(lessons, topics, tolerance)
-    mixes = materialize(_mixes(order_baskets, missions), "mixes")
-    quality = mixes.where(held_out).selectExpr(
-        f"{passes} AS passes",
+    tasks = tasks_for(spark, star.lines.count())
+    with cached(order_baskets.where(~held_out).repartition(tasks, "order_id")) as lessons:
+        start = _initial(lessons, np.full(topics, 1 / topics))
+        trial, trial_rest, trial_passes = _fit(lessons, *start, tolerance)
+    with cached(order_baskets.repartition(tasks, "order_id")) as lessons:
+        start = _initial(lessons, trial.weights, _all_rows(spark, trial, trial_rest))
+        missions, rest, passes = _fit(lessons, *start, tolerance)
+    mixes = materialize(_mixes(order_baskets, missions, rest), "mixes")
+    quality = _mixes(order_baskets.where(held_out), trial, trial_rest).selectExpr(
+        f"{trial_passes + passes} AS passes",
         "count(*) AS held_out_baskets",
         "-sum(log_popularity + log_gain) / sum(size) AS log_loss",
         "-sum(log_popularity) / sum(size) AS baseline_log_loss",
     )
     with warehouse.change() as draft:
-        draft.replace(MISSION_PRODUCTS, _described(spark, missions))
+        draft.replace(MISSION_PRODUCTS, _described(_all_rows(spark, missions, rest)))
         report_quality(draft, MISSION_QUALITY, quality)
     leading_topic = F.array_position("topic_mix", F.array_max("topic_mix")) - 1
     return mixes.select("order_id", leading_topic.cast("int").alias("topic"), "topic_mix")
 
 
-def _fit(lessons: DataFrame, topics: int, tolerance: float) -> tuple[Missions, int]:
+def _fit(
+    lessons: DataFrame, missions: Missions, rest: DataFrame | None, tolerance: float
+) -> tuple[Missions, DataFrame | None, int]:
     """The settled model and the passes that it took; momentum saves about half of them."""
-    missions = _initial(lessons, topics)
-    estimate, gains = missions.log_lifts, []
+    n_rows = len(missions.shares) + (0 if rest is None else rest.count())
+    estimate, stored, gains = missions.log_lifts, rest, []
     while len(gains) <= CALM_PASSES or np.ptp(gains[-CALM_PASSES - 1 :]) > CALM_PASSES * tolerance:
         if len(gains) == MOST_PASSES:
             raise NotConvergedError(f"the missions still changed after {MOST_PASSES} passes")
-        sales, sizes, gain = _expected_counts(lessons, missions)
+        sales, rest_sales, sizes, gain = _expected_counts(lessons, missions, rest)
         # Every topic gets as many imaginary sales as there are products, spread like those of the
         # whole shop, so that a product sold only a few times says little about its basket.
-        lifts = (sales / missions.shares[:, None] + len(sales)) / (sales.sum(axis=0) + len(sales))
-        before, estimate = estimate, np.log(lifts)
-        is_climbing = len(gains) > 1 and gain > gains[-1]
-        ahead = estimate + MOMENTUM * is_climbing * (estimate - before)
-        ahead -= np.log(missions.shares @ np.exp(ahead))
-        missions = missions._replace(log_lifts=ahead, weights=(sizes + 1) / (sizes + 1).sum())
+        totals = sales.sum(axis=0) + n_rows
+        sales[-1] = 0
+        before, estimate = estimate, np.log((sales / missions.shares[:, None] + n_rows) / totals)
+        momentum = MOMENTUM if len(gains) > 1 and gain > gains[-1] else 0.0
+        ahead = estimate + momentum * (estimate - before)
+        masses = missions.shares @ np.exp(ahead)
+        if rest is not None:
+            stored = supersede(stored, _stepped(rest, rest_sales, n_rows, totals, momentum), "rest")
+            discard(rest_sales)
+            rest, masses = _normalized(stored, masses)
+        weights = (sizes + 1) / (sizes + 1).sum()
+        missions = missions._replace(log_lifts=ahead - np.log(masses), weights=weights)
         gains.append(gain)
-    return missions, len(gains)
+    return missions, rest, len(gains)
 
 
-def _initial(lessons: DataFrame, topics: int) -> Missions:
-    sales = materialize(orders_per_product(lessons), "sales")
-    listed = sales.orderBy(F.desc("orders"), "product_id").limit(MOST_PRODUCT_ROWS).toArrow()
-    counts = listed["orders"].to_numpy()
-    counts = np.append(counts, (sales.agg(F.sum("orders")).first()[0] or 0) - counts.sum() + 1)
-    noise = np.random.default_rng(0).uniform(-1, 1, (len(counts), topics)) * INITIAL_LOG_LIFT
-    products = listed["product_id"].combine_chunks()
-    return Missions(products, counts / counts.sum(), noise, np.full(topics, 1 / topics))
+def _stepped(
+    rest: DataFrame, sales: DataFrame, n_rows: int, totals: np.ndarray, momentum: float
+) -> DataFrame:
+    """The rest after the step that :func:`_fit` takes for the carried rows."""
+    smoothed = F.transform("sums", lambda sold: sold / F.col("share") + n_rows)
+    estimate = F.zip_with(smoothed, F.lit(totals.tolist()), lambda own, total: F.log(own / total))
+    ahead = F.zip_with(estimate, "estimate", lambda now, before: now + momentum * (now - before))
+    stepped = rest.join(sales, "product_id").withColumns({"log_lifts": ahead, "estimate": estimate})
+    return stepped.select(rest.columns)
+
+
+def _normalized(rest: DataFrame, carried_masses: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+    """The rest with its lifts divided by each topic's mass over all products, and those masses."""
+    sums = (f"sum(share * exp(log_lifts[{topic}]))" for topic in range(len(carried_masses)))
+    masses = carried_masses + np.array(rest.selectExpr(*sums).first())
+    log_lifts = F.zip_with("log_lifts", F.lit(np.log(masses).tolist()), lambda x, by: x - by)
+    return rest.withColumn("log_lifts", log_lifts), masses
+
+
+def _initial(
+    lessons: DataFrame, weights: np.ndarray, earlier: DataFrame | None = None
+) -> tuple[Missions, DataFrame | None]:
+    """The carried rows and the rest, if any, with a product's ``earlier`` lifts or else noise."""
+    sales, topics = materialize(orders_per_product(lessons), "sales"), len(weights)
+    n_products, total = sales.selectExpr("count(*)", "nvl(sum(orders), 0) + 1").first()
+    draws = (F.xxhash64("product_id", F.lit(topic)) / 2.0**63 for topic in range(topics))
+    log_lifts = F.array(*(draw * INITIAL_LOG_LIFT for draw in draws))
+    if earlier is not None:
+        sales = sales.join(earlier, "product_id", "left")
+        log_lifts = F.coalesce("log_lifts", log_lifts)
+    rows = sales.select("product_id", F.col("orders") / total, log_lifts).toDF(*PRODUCT_ROW)
+    listed = rows.orderBy(F.desc("share"), "product_id").limit(MOST_PRODUCT_ROWS).toArrow()
+    products, shares, lifts = (column.combine_chunks() for column in listed)
+    lifts = np.append(lifts.flatten(), np.zeros(topics)).reshape(-1, topics)
+    missions = Missions(products, np.append(shares, 1 / total), lifts, weights)
+    if n_products == len(products):
+        return missions, None
+    share, lowest, last = F.col("share"), shares[-1].as_py(), products[-1].as_py()
+    rest = rows.where((share < lowest) | (share == lowest) & (F.col("product_id") > last))
+    return missions, materialize(rest.withColumn("estimate", F.col("log_lifts")), "rest")
+
+
+def _with_rest(some_baskets: DataFrame, carried: pa.Array, rest: DataFrame | None) -> DataFrame:
+    """The baskets, each with the rows that the ``rest`` has for its products."""
+    if rest is None:
+        return some_baskets
+
+    def uncarried(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pc.invert(pc.is_in(batch["product_id"], carried)))
 
+    # The best sellers are left out first, because they would crowd the join.
+    items = some_baskets.select("order_id", each_product())
+    rows = items.mapInArrow(uncarried, items.schema).join(rest, "product_id")
+    by_basket = rows.groupBy("order_id").agg(F.collect_list(F.struct(*PRODUCT_ROW)).alias("rest"))
+    return some_baskets.join(by_basket, "order_id", "left")
 
-def _assessor(missions: Missions) -> Callable[[pa.ListArray], tuple[np.ndarray, ...]]:
-    """Gives each item's row and basket, and each basket's chances by topic and its log gain."""
-    products, _, log_lifts, weights = missions
 
-    def assess(some_baskets: pa.ListArray) -> tuple[np.ndarray, ...]:
-        rows = pc.index_in(some_baskets.flatten(), products).fill_null(len(products)).to_numpy()
-        basket = some_baskets.value_parent_indices().to_numpy()
-        evidence = np.column_stack([np.bincount(basket, lifts[rows]) for lifts in log_lifts.T])
+def _assessor(missions: Missions) -> Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]:
+    """Gives each item's row, basket, share and log lifts, and each basket's chances and log gain.
+
+    An item that is not carried has the last row, but its own share and lifts if the rest has them.
+    """
+    products, carried_shares, carried_lifts, weights = missions
+
+    def assess(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        items = batch["products"].flatten()
+        rows = pc.index_in(items, products).fill_null(len(products)).to_numpy()
+        shares, log_lifts = carried_shares[rows], carried_lifts[rows]
+        if "rest" in batch.schema.names:
+            rest = batch["rest"].flatten()
+            places = pc.index_in(items, rest.field("product_id"))
+            joined = places.is_valid().to_numpy(zero_copy_only=False)
+            _, own_shares, own_lifts = rest.take(places.drop_null()).flatten()
+            shares[joined] = own_shares.to_numpy()
+            log_lifts[joined] = own_lifts.flatten().to_numpy().reshape(-1, len(weights))
+        basket = batch["products"].value_parent_indices().to_numpy()
+        evidence = np.column_stack([np.bincount(basket, lifts) for lifts in log_lifts.T])
         strongest = evidence.max(axis=1)
         odds = weights * np.exp(evidence - strongest[:, None])
         all_odds = odds.sum(axis=1)
-        return rows, basket, odds / all_odds[:, None], strongest + np.log(all_odds)
+        chances, gains = odds / all_odds[:, None], strongest + np.log(all_odds)
+        return rows, basket, shares, log_lifts, chances, gains
 
     return assess
 
 
 def _expected_counts(
-    lessons: DataFrame, missions: Missions
-) -> tuple[np.ndarray, np.ndarray, float]:
-    """Each topic's sales of each product, its baskets, and the log gain per product sold."""
+    lessons: DataFrame, missions: Missions, rest: DataFrame | None
+) -> tuple[np.ndarray, DataFrame | None, np.ndarray, float]:
+    """Each topic's sales of carried and of other products, its baskets, and the log gain per sale.
+
+    The last row of the carried sales is the total of the others, which stay a table of ``sums``.
+    """
     assess, (n_rows, topics) = _assessor(missions), missions.log_lifts.shape
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sales, sizes, gain = np.zeros((n_rows, topics)), np.zeros(topics), 0.0
+        names = ["start", "product_id", "sums"]
         for batch in batches:
-            rows, basket, chances, gains = assess(batch["products"])
+            rows, basket, _, _, chances, gains = assess(batch)
             sales += np.column_stack([np.bincount(rows, own[basket], n_rows) for own in chances.T])
             sizes, gain = sizes + chances.sum(axis=0), gain + gains.sum()
+            if len(joined := np.flatnonzero(rows == n_rows - 1)):
+                ids, sold = batch["products"].flatten().take(joined), list(chances[basket[joined]])
+                yield pa.record_batch([pa.nulls(len(ids), pa.int64()), ids, sold], names)
         sums = np.concatenate([sales.ravel(), sizes, [gain]])
         starts = np.arange(0, len(sums), SUMS_PER_ROW)
-        yield pa.record_batch({"start": starts, "sums": np.split(sums, starts[1:])})
-
-    parts = lessons.mapInArrow(count, "start bigint, sums array<double>").groupBy("start")
-    added = parts.agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))
+        no_ids = pa.nulls(len(starts), pa.int64())
+        yield pa.record_batch([starts, no_ids, np.split(sums, starts[1:])], names)
+
+    lessons = _with_rest(lessons, missions.products, rest)
+    parts = lessons.mapInArrow(count, "start bigint, product_id bigint, sums array<double>")
+    added_up = vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums")
+    added, rest_sales = parts.groupBy("start", "product_id").agg(added_up), None
+    if rest is not None:
+        added = rest_sales = materialize(added, "expected_sales")
+    carried = added.where("start IS NOT NULL").select("start", "sums")
     sums = np.zeros((n_rows + 1) * topics + 1)
-    for start, part in zip(*(column.to_numpy() for column in added.toArrow())):
+    for start, part in zip(*(column.to_numpy() for column in carried.toArrow())):
         sums[start : start + SUMS_PER_ROW] = part
     sales = sums[: n_rows * topics].reshape(n_rows, topics)
-    return sales, sums[n_rows * topics : -1], sums[-1] / max(1, sales.sum())
+    return sales, rest_sales, sums[n_rows * topics : -1], sums[-1] / max(1, sales.sum())
 
 
-def _mixes(order_baskets: DataFrame, missions: Missions) -> DataFrame:
+def _mixes(order_baskets: DataFrame, missions: Missions, rest: DataFrame | None) -> DataFrame:
     """Per basket, the share of its products that each topic accounts for, and its likelihood."""
     assess = _assessor(missions)
-    lifts, log_shares = np.exp(missions.log_lifts), np.log(missions.shares)
 
     def settled(mixes: np.ndarray, item_lifts: np.ndarray, basket: np.ndarray) -> np.ndarray:
         sizes = np.bincount(basket)[:, None]
@@ -176,26 +266,33 @@ def _mixes(order_baskets: DataFrame, missions: Missions) -> DataFrame:
 
     def mix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, basket, chances, gains = assess(batch["products"])
+            _, basket, shares, log_lifts, chances, gains = assess(batch)
             yield pa.record_batch(
                 {
                     "order_id": batch["order_id"],
-                    "topic_mix": list(settled(chances, lifts[rows], basket)),
+                    "topic_mix": list(settled(chances, np.exp(log_lifts), basket)),
                     "size": np.bincount(basket),
-                    "log_popularity": np.bincount(basket, log_shares[rows]),
+                    "log_popularity": np.bincount(basket, np.log(shares)),
                     "log_gain": gains,
                 }
             )
 
     figures = "size bigint, log_popularity double, log_gain double"
+    order_baskets = _with_rest(order_baskets, missions.products, rest)
     return order_baskets.mapInArrow(mix, f"order_id bigint, topic_mix array<double>, {figures}")
 
 
-def _described(spark: SparkSession, missions: Missions) -> DataFrame:
-    lifts = pa.array(list(np.exp(missions.log_lifts[:-1])), pa.list_(pa.float64()))
-    model = pa.table([missions.products, missions.shares[:-1], lifts], ["id", "share", "lifts"])
-    by_topic = spark.createDataFrame(model).selectExpr("*", "posexplode(lifts) AS (topic, lift)")
-    return by_topic.selectExpr("topic", "id AS product_id", "share * lift AS probability", "lift")
+def _all_rows(spark: SparkSession, missions: Missions, rest: DataFrame | None) -> DataFrame:
+    log_lifts = pa.array(list(missions.log_lifts[:-1]), pa.list_(pa.float64()))
+    carried = pa.table([missions.products, missions.shares[:-1], log_lifts], PRODUCT_ROW)
+    rows = spark.createDataFrame(carried)
+    return rows if rest is None else rows.union(rest.select(PRODUCT_ROW))
+
+
+def _described(rows: DataFrame) -> DataFrame:
+    by_topic = rows.selectExpr("*", "posexplode(log_lifts) AS (topic, log_lift)")
+    lifts = by_topic.withColumn("lift", F.exp("log_lift"))
+    return lifts.selectExpr("topic", "product_id", "share * lift AS probability", "lift")
 
 
 def basket_topics(spark: SparkSession, data_dir: str) -> DataFrame:
