@@ -3,6 +3,10 @@
 Windows of the items' templates are hash-joined with those of the documents; a Bloom filter of
 bounded size spares the join most document windows. Matches at the same shift form an alignment,
 which counts only if its slots are consistent: where one side repeats a value, so does the other.
+
+Little but placeholders would match any list of names or numbers, so an alignment must also be
+*telling*: it needs three words that are no placeholders, or that match literally, with windows of
+eight. An item with fewer plain words than that in all is therefore only found with its own values.
 """
 
 from __future__ import annotations
@@ -12,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm.arrays import bounds_of, chunks, ranges, to_lists
@@ -81,9 +85,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     canonicaliser = Canonicaliser()
     as_documents = benchmark.select(F.col("item_id").alias("doc_id"), "text").distinct()
     items = materialize(_item_windows(as_documents, canonicaliser, rule), "item_windows")
-    found = _document_windows(docs, canonicaliser, items)
-    of_item = [f"{name} AS item_{name}" for name in ("row", "n_words", "place", "slots")]
-    alignments = _alignments(found.join(items.selectExpr("window", *of_item), "window"))
+    found = materialize(_document_windows(docs, canonicaliser, items), "document_windows")
+    alignments = _alignments(_matches(found, items))
     consistent = alignments.where(f"shared_repeats >= {rule.min_consistency} * repeats")
 
     matched = consistent.withColumn("item_place", F.explode("item_places"))
@@ -104,30 +107,63 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     )
 
 
+def _matches(found: DataFrame, items: DataFrame) -> DataFrame:
+    """The equal windows of documents and items, with the ``shift`` between their places.
+
+    Windows of nothing but placeholders would pair every two lists at every shift, so they are only
+    looked up at the shifts where another window matches.
+    """
+    of_item = [f"{name} AS item_{name}" for name in ("row", "n_words", "place", "slots")]
+    is_blank = F.forall("slots", lambda value: value.isNotNull())
+    anchors = found.join(items.where(~is_blank).selectExpr("window", *of_item), "window")
+    anchors = anchors.withColumn("shift", F.col("place") - F.col("item_place"))
+    shifts = anchors.select("row", "item_row", "shift").distinct()
+    expected = shifts.join(items.where(is_blank).selectExpr("window", *of_item), "item_row")
+    expected = expected.withColumn("place", F.col("item_place") + F.col("shift"))
+    return anchors.unionByName(found.where(is_blank).join(expected, ["row", "window", "place"]))
+
+
 def _alignments(matches: DataFrame) -> DataFrame:
-    """The item's places that match at each shift, and how the slot values there repeat."""
-    keys = ["row", "item_row", "item_n_words", "shift"]
-    shifted = matches.withColumn("shift", F.col("place") - F.col("item_place"))
-    unfolded = shifted.select("*", F.posexplode("slots").alias("step", "value"))
+    """The item's places that match at each telling shift, and how the slot values there repeat.
+
+    Each shift is read with all its windows, and with just those that are telling by themselves, so
+    that an inconsistent list of values does not hide a copied passage beside it.
+    """
+    keys = ["row", "item_row", "item_n_words", "width", "shift"]
+    telling = _is_telling(F.size(F.filter("slots", lambda value: value.isNull())))
+    unfolded = matches.withColumn("telling", telling).select(
+        "*", F.posexplode("slots").alias("step", "value")
+    )
     words = unfolded.groupBy(
         *keys,
         (F.col("item_place") + F.col("step")).alias("item_place"),
         "value",
         F.get("item_slots", "step").alias("item_value"),
-    ).agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    ).agg(
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
+        F.bool_or("telling").alias("telling"),
+    )
+    readings = words.withColumn("whole", F.explode(F.lit([True, False]))).where("whole OR telling")
     pair = F.when(F.col("value").isNotNull(), F.struct("value", "item_value"))
     n_values, n_item_values, n_pairs = (
         F.size(F.collect_set(each)) for each in ("value", "item_value", pair)
     )
     # An alignment has at most one row for each word of its item.
-    return words.groupBy(*keys).agg(
+    alignments = readings.groupBy(*keys, "whole").agg(
         F.collect_list("item_place").alias("item_places"),
+        F.count_if(F.col("value").isNull()).alias("plain_words"),
         (F.count("value") - F.least(n_values, n_item_values)).alias("repeats"),
         (F.count("value") - n_pairs).alias("shared_repeats"),
         F.count_if(F.col("value") != F.col("item_value")).alias("changed_slots"),
         F.min("start").alias("start"),
         F.max("end").alias("end"),
     )
+    return alignments.where(_is_telling(F.col("plain_words")))
+
+
+def _is_telling(plain_words: Column) -> Column:
+    return 2 * plain_words + 2 >= F.col("width")
 
 
 def _item_windows(items: DataFrame, canonicaliser: Canonicaliser, rule: LeakRule) -> DataFrame:
@@ -139,13 +175,9 @@ def _item_windows(items: DataFrame, canonicaliser: Canonicaliser, rule: LeakRule
             counts = np.where(lengths >= rule.min_item_words, lengths - widths + 1, 0)
             starts = ranges(templates.words.bounds[:-1], counts)
             ends = starts + np.repeat(widths, counts)
-            slots_before = bounds_of(templates.is_slot)
-            # A window of little but placeholders would match any list of names or numbers.
-            telling = 2 * (slots_before[ends] - slots_before[starts]) <= ends - starts + 2
-            for is_literal, chosen in ((True, slice(None)), (False, telling)):
-                runs = starts[chosen], ends[chosen]
-                hashes = _window_hashes(templates, is_literal, *runs)
-                yield _window_rows(chunk, templates, is_literal, hashes, *runs)
+            for is_literal in (True, False):
+                hashes = _window_hashes(templates, is_literal, starts, ends)
+                yield _window_rows(chunk, templates, is_literal, hashes, starts, ends)
 
     return items.select(row_key(), whole_text()).mapInArrow(windows_of, WINDOWS)
 
@@ -161,9 +193,15 @@ def _document_windows(docs: DataFrame, canonicaliser: Canonicaliser, items: Data
             bounds = templates.words.bounds
             for width in widths:
                 starts = ranges(bounds[:-1], np.maximum(np.diff(bounds) - width + 1, 0))
+                has_anchor = np.zeros(len(chunk), bool)
                 for is_literal in (True, False):
                     hashes = _window_hashes(templates, is_literal, starts, starts + width)
                     passing = _passing(cells, hashes)
+                    # A text in which only placeholders pass has no alignment for them to extend.
+                    text = bounds.searchsorted(starts[passing], "right") - 1
+                    slots = templates.is_slot[starts[passing, None] + np.arange(width)]
+                    has_anchor[text[is_literal | ~slots.all(axis=1)]] = True
+                    passing = passing[has_anchor[text]]
                     runs = starts[passing], starts[passing] + width
                     yield _window_rows(chunk, templates, is_literal, hashes[passing], *runs)
 

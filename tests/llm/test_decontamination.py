@@ -11,6 +11,7 @@ from basketry.llm import decontamination
 from basketry.llm.decontamination import check_contamination, drop_contaminated
 from tests.comparing import bag
 from tests.llm.corpora import documents, ids_and_texts, odd_rows, prose
+from tests.measuring import work_of
 
 QUESTION = (
     "{} walks {} {} to the market with {}, and then {} carries the basket home while {} rests. "
@@ -71,3 +72,30 @@ def test_odd_rows_stay_and_leaking_ones_go_whatever_their_id(spark, benchmark_it
 def test_an_empty_benchmark_drops_nothing(spark, benchmark_items):
     docs = documents(spark, [(1, ORIGINAL)])
     assert drop_contaminated(docs, benchmark_items.limit(0)).count() == 1
+
+
+def as_benchmark(spark, texts):
+    return documents(spark, enumerate(texts)).withColumnRenamed("doc_id", "item_id")
+
+
+def test_questions_dense_in_numbers_are_found_whole_with_other_values(spark):
+    questions = [
+        "{} drives {} miles in {} hours {} minutes. How far in {} hours?",
+        "{} runs {} miles {} yards in {} hours {} minutes {} seconds, then {} miles.",
+        "{} wants the mean of {}, {}, {}, {}, {}, {}, {}, {}, {}, {}.",
+    ]
+    items = as_benchmark(spark, [each.format("Tom", *range(2, 12)) for each in questions])
+    copies = [each.format("Sue", *range(20, 30)) for each in questions]
+    lookalikes = [" ".join(map(str, range(40))), "Sue of " + " ".join(map(str, range(40)))]
+    docs = documents(spark, enumerate(f"{FILLER} {text} {FILLER}" for text in copies + lookalikes))
+    found = check_contamination(docs, items).select("doc_id", "item_id", "coverage")
+    assert bag(found) == bag([(0, 0, 1), (1, 1, 1), (2, 2, 1), (3, None, None), (4, None, None)])
+
+
+def test_a_list_of_numbers_neither_hides_a_passage_nor_matches_at_every_shift(spark):
+    passage = prose(Random(5), 15)
+    items = as_benchmark(spark, [f"{passage} 1 2 3 4 5 {'7 ' * 200}"])
+    docs = documents(spark, [(1, f"{passage} {' '.join(map(str, range(2_000)))}")])
+    found = []
+    work = work_of(spark, lambda: found.extend(check_contamination(docs, items).collect()))
+    assert [row.matched_words for row in found] == [20] and work.shuffled < 10_000
