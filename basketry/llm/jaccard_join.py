@@ -140,6 +140,20 @@ def near_duplicate_groups(
     return groups.selectExpr("row.doc_id", "size AS n_shingles", "first.doc_id AS component_id")
 
 
+def groups_with_link_counts(
+    docs: DataFrame, words_per_shingle: int = WORDS_PER_SHINGLE, percent: int = PERCENT
+) -> DataFrame:
+    """The :func:`near_duplicate_groups` with ``n_links``, the other rows that a row links with.
+
+    The counts are exact, so unlike the groups they take every pair of a group of near copies.
+    """
+    join = JaccardJoin.of(docs, words_per_shingle, percent)
+    counted = join.groups().join(join.link_counts().distinct(), "row")
+    return counted.selectExpr(
+        "row.doc_id", "size AS n_shingles", "first.doc_id AS component_id", "n_links"
+    )
+
+
 def drop_near_duplicates(
     docs: DataFrame, words_per_shingle: int = WORDS_PER_SHINGLE, percent: int = PERCENT
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from basketry.llm.corpus import in_fold, read_table
 from basketry.llm.decontamination import check_contamination
 from basketry.llm.exact_dedup import exact_copies
-from basketry.llm.jaccard_join import near_duplicate_groups
+from basketry.llm.jaccard_join import groups_with_link_counts
 from basketry.llm.language_id import fit_language_identifier, identify_languages
 from basketry.llm.language_model import fit_language_model, score_documents
 from basketry.llm.line_templates import drop_template_lines
@@ -89,8 +89,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document with the lowest id among those that chains of near copies lead to."""
-    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    """Each document with its number of near copies and the lowest id that chains of them reach."""
+    return groups_with_link_counts(read_table(spark, data_dir, "documents"))
 
 
 def texts_without_repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:

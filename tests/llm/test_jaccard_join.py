@@ -7,7 +7,7 @@ from random import Random
 
 import pytest
 
-from basketry.llm import jaccard_join
+from basketry.llm import jaccard_join, queries
 from basketry.llm.jaccard_join import JaccardJoin, drop_near_duplicates, near_duplicate_groups
 from tests.comparing import bag
 from tests.llm.corpora import documents, ids_and_texts, odd_rows, plain_words, prose, words
@@ -99,3 +99,14 @@ def test_one_row_of_each_group_stays_and_every_text_without_words(spark):
     docs = documents(spark, [*rows, (1, None), (2, "")])
     kept = ids_and_texts(drop_near_duplicates(docs), docs)
     assert bag(kept) == bag([(5, f"{text} more"), (5, "other"), (1, None), (2, "")])
+
+
+def test_a_snapshot_gets_the_group_and_the_number_of_links_of_every_row(spark, tmp_path):
+    random = Random(5)
+    base = prose(random, 90)
+    rows = [*enumerate((edited(random, base, n % 4) for n in range(40)), start=100), *odd_rows()]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    sets = [shingles(text) for _, text in rows]
+    counts = [max(0, sum(links(one, other) for other in sets) - 1) for one in sets]
+    expected = [(*group, count) for group, count in zip(by_brute_force(rows), counts)]
+    assert bag(queries.near_copy_groups(spark, str(tmp_path))) == bag(expected)
