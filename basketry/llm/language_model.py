@@ -1,9 +1,10 @@
 """Scoring whole documents with a gated recurrent language model that is trained on Spark.
 
 Tokens are the words between white space, with A-Z lower-cased, and one end token per document. The
-network knows the most frequent tokens and one symbol for all others, whose probability is shared
-out by exact corpus counts. Training reads every document once: tasks run truncated
-backpropagation on their own documents, and their weights are averaged between stages.
+most frequent tokens have a symbol each in the network. All others are dealt by their hash to shared
+symbols, whose probabilities are shared out by exact corpus counts. Training reads every document
+once: tasks run truncated backpropagation on their own documents, and their weights are averaged
+between stages.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ MOST_CARRIED_TOKENS = 500_000
 CHUNK_BYTES = 16 << 20
 WEIGHTS_PER_ROW = 1024
 PARTIAL_SCORES = (
-    "doc_id bigint, n_tokens bigint, n_rare bigint, log_counts double, network_score double, "
+    "doc_id bigint, n_tokens bigint, log_counts double, network_score double, "
     "uncounted array<bigint>"
 )
 
@@ -46,6 +47,8 @@ class Training:
 
     Each of the ``stages`` trains on its own share of the documents, at a falling rate. Gradients
     reach back one ``window``. A task with little text uses fewer lanes, to make enough updates.
+    Tokens outside the ``vocabulary`` get ``shared_symbols``, or fewer if those would not be used
+    ``min_count`` times each on average.
     """
 
     vocabulary: int = 4096
@@ -57,19 +60,25 @@ class Training:
     most_lanes: int = 768
     fewest_updates: int = 60
     rate: float = 0.02
+    shared_symbols: int = 1024
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The most frequent ``tokens`` with their ``counts``; the first ``n_own`` have symbols."""
+    """The most frequent ``tokens`` with their ``counts``; the first ``n_own`` have own symbols.
+
+    ``masses`` has the smoothed count of each symbol: the own ones, and then the shared ones.
+    """
 
     tokens: pd.Index
     counts: np.ndarray
     n_own: int
+    masses: np.ndarray
 
-    def symbols(self, places: np.ndarray) -> np.ndarray:
-        """The symbols for places in ``tokens``, where -1 is no place. All rare tokens are 0."""
-        return np.where(places < self.n_own, places + 1, 0).astype(np.int32)
+    def symbols(self, tokens: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The symbols of tokens that have these places in the lexicon, where -1 is no place."""
+        shared = self.n_own + tokens % (len(self.masses) - self.n_own)
+        return np.where((places >= 0) & (places < self.n_own), places, shared).astype(np.int32)
 
 
 @dataclass(frozen=True)
@@ -90,10 +99,10 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
     """
     counts = materialize(_token_counts(docs), "token_counts")
     n_tokens, n_distinct = counts.agg(F.sum("count"), F.count("*")).first()
-    lexicon = _lexicon(counts, training)
-    own = Lexicon(lexicon.tokens[: lexicon.n_own], lexicon.counts[: lexicon.n_own], lexicon.n_own)
-    symbol_counts = np.append((n_tokens or 0) - own.counts.sum(), own.counts) + SMOOTHING
-    network = WordNetwork.untrained(symbol_counts, training.state_size, training.classes)
+    lexicon = _lexicon(counts, n_tokens or 0, training)
+    n_own = lexicon.n_own
+    own = Lexicon(lexicon.tokens[:n_own], lexicon.counts[:n_own], n_own, lexicon.masses)
+    network = WordNetwork.untrained(lexicon.masses, training.state_size, training.classes)
     stage_of = F.pmod(F.xxhash64("doc_id", "text"), training.stages)
     for stage in range(training.stages):
         rate = training.rate * (1 - stage / training.stages)
@@ -126,16 +135,13 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     scores = scores.drop("uncounted").join(gains, "number", "left").fillna(0, ["n_found", "gain"])
 
     all_mass = model.n_tokens + SMOOTHING * (model.n_distinct + 1)
-    rare_tokens = model.n_tokens - int(lexicon.counts[: lexicon.n_own].sum())
-    rare_mass = rare_tokens + SMOOTHING * (model.n_distinct - lexicon.n_own + 1)
     base_score = F.col("log_counts") - F.col("n_tokens") * math.log10(all_mass)
-    network_score = F.col("network_score") - F.col("n_rare") * math.log10(rare_mass)
     return scores.select(
         "doc_id",
         "n_tokens",
         (F.col("n_carried") + F.col("n_found")).alias("n_known"),
         (base_score + F.col("gain")).alias("base_score"),
-        (network_score + F.col("gain")).alias("score"),
+        (F.col("network_score") + F.col("gain")).alias("score"),
     )
 
 
@@ -159,15 +165,26 @@ def _token_counts(docs: DataFrame) -> DataFrame:
     return partial.groupBy("token").agg(F.sum("count").alias("count"))
 
 
-def _lexicon(counts: DataFrame, training: Training) -> Lexicon:
+def _lexicon(counts: DataFrame, n_tokens: int, training: Training) -> Lexicon:
     histogram = size_histogram(counts, "count")
     few_above = histogram.where(f"all_groups - groups_up_to + groups <= {MOST_CARRIED_TOKENS}")
     lowest_carried = few_above.agg(F.min("count")).first()[0]
     carried = counts.where(F.col("count") >= F.lit(lowest_carried)).toArrow()
     carried = carried.sort_by([("count", "descending"), ("token", "ascending")])
-    token_counts = carried["count"].to_numpy()
+    tokens, token_counts = carried["token"].to_numpy(), carried["count"].to_numpy()
     n_own = min(training.vocabulary - 1, int((token_counts >= training.min_count).sum()))
-    return Lexicon(pd.Index(carried["token"].to_numpy()), token_counts, n_own)
+
+    shared_uses = n_tokens - int(token_counts[:n_own].sum())
+    n_shared = min(training.shared_symbols, max(1, shared_uses // training.min_count))
+    by_hash = counts.groupBy(F.pmod("token", F.lit(n_shared))).agg(F.sum("count"), F.count("*"))
+    remainders, *totals = (column.to_numpy() for column in by_hash.toArrow())
+    uses, distinct = np.zeros((2, n_shared), np.int64)
+    uses[remainders], distinct[remainders] = totals
+    np.subtract.at(uses, tokens[:n_own] % n_shared, token_counts[:n_own])
+    np.subtract.at(distinct, tokens[:n_own] % n_shared, 1)
+    # Each shared symbol keeps a share for the tokens that training never saw.
+    masses = np.append(token_counts[:n_own] + SMOOTHING, uses + SMOOTHING * (distinct + 1))
+    return Lexicon(pd.Index(tokens), token_counts, n_own, masses)
 
 
 def _trained(
@@ -183,7 +200,7 @@ def _trained(
             lanes = min(max(wanted, 1), training.most_lanes)
             # Fewer lanes give noisier gradients, which call for shorter steps.
             own_rate = rate * (lanes / training.most_lanes) ** 0.25
-            symbols = lexicon.symbols(lexicon.tokens.get_indexer(tokens))
+            symbols = lexicon.symbols(tokens, lexicon.tokens.get_indexer(tokens))
             local.train(symbols, bounds, lanes, training.window, own_rate)
             seen += len(tokens)
         if seen:
@@ -208,17 +225,17 @@ def _partial_scores(
     """Unnormalised scores in which the tokens that the lexicon lacks count as unseen."""
     tokens, bounds = tokens_of(chunk["text"])
     places = lexicon.tokens.get_indexer(tokens)
-    symbols = lexicon.symbols(places)
+    symbols = lexicon.symbols(tokens, places)
     log_counts = np.log10(np.append(lexicon.counts, 0) + SMOOTHING)[places]
     by_network = network.log_probabilities(symbols, bounds) / math.log(10)
+    within_symbol = log_counts - np.log10(lexicon.masses)[symbols]
     uncounted = np.flatnonzero(places < 0)
     return pa.record_batch(
         {
             "doc_id": chunk["doc_id"],
             "n_tokens": np.diff(bounds),
-            "n_rare": sums(symbols == 0, bounds, np.int64),
             "log_counts": sums(log_counts, bounds),
-            "network_score": sums(by_network + log_counts * (symbols == 0), bounds),
+            "network_score": sums(by_network + within_symbol, bounds),
             "uncounted": to_lists(tokens[uncounted], uncounted.searchsorted(bounds)),
         }
     )

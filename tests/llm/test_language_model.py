@@ -92,3 +92,23 @@ def test_with_only_rare_tokens_the_model_equals_the_counts(spark):
     found = score_documents(documents(spark, [(3, "a z")]), model).first()
     assert found.score == pytest.approx(found.base_score)
     assert found.base_score == pytest.approx(math.log10(2.1 * 0.1 * 2.1 / 6.5**3))
+
+
+def test_the_order_of_words_outside_the_vocabulary_is_learned_too(spark):
+    random, cycle = Random(4), [f"step{n}" for n in range(12)] * 10
+    walks = [" and ".join(cycle[random.randrange(12) :][:30]) for _ in range(400)]
+    model = fit_language_model(documents(spark, enumerate(walks)), Training(vocabulary=2))
+    trials = [(0, " and ".join(cycle[:100])), (1, " and ".join(random.sample(cycle[:100], 100)))]
+    in_order, swapped = sorted(score_documents(documents(spark, trials), model).collect())
+    assert in_order.base_score == pytest.approx(swapped.base_score)
+    assert in_order.score > swapped.score + 10
+
+
+def test_the_tokens_of_each_symbol_share_out_all_its_probability(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "MOST_CARRIED_TOKENS", 50)
+    training = Training(vocabulary=9, shared_symbols=7, stages=1)
+    model = fit_language_model(documents(spark, [(1, prose(Random(5), 3_000))]), training)
+    tokens, counts = (column.to_numpy() for column in model.counts.toArrow())
+    symbols = model.lexicon.symbols(tokens, model.lexicon.tokens.get_indexer(tokens))
+    for_unseen = model.lexicon.masses - np.bincount(symbols, counts + 0.1)
+    assert for_unseen == pytest.approx([0] * 8 + [0.1] * 7)
