@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 
@@ -46,3 +47,10 @@ def size_histogram(groups: DataFrame, size: str, *measures: Column) -> DataFrame
 def partitions_in(rows: DataFrame, partition: Column | str) -> list:
     """The distinct values of a partitioning expression, such as an id range or a day."""
     return [value for (value,) in rows.select(partition).distinct().collect()]
+
+
+def in_batches(rows: DataFrame, size: int) -> Iterator[list[Row]]:
+    """All rows in lists of at most ``size``, fetched one partition at a time."""
+    remaining = rows.toLocalIterator()
+    while batch := list(islice(remaining, size)):
+        yield batch

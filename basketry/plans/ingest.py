@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,7 +23,7 @@ from basketry.functions.csv_fields import (
     typed_value,
 )
 from basketry.functions.measures import total
-from basketry.operators.tables import union_all
+from basketry.operators.tables import in_batches, union_all
 from basketry.schemas import ENTITIES, ORDERS, PRODUCTS, Entity
 from basketry.session import in_parallel
 from basketry.sources.archive import (
@@ -34,7 +34,7 @@ from basketry.sources.archive import (
 )
 from basketry.sources.lake import Lake, raw_zone
 from basketry.sources.landing import Landing, entity_of, has_byte_order_mark, widest_kinds
-from basketry.sources.scratch import local_frame, scratch_folder
+from basketry.sources.scratch import discard, local_frame, materialize, scratch_folder
 from basketry.sources.store import Draft
 
 logger = logging.getLogger(__name__)
@@ -42,6 +42,8 @@ logger = logging.getLogger(__name__)
 INGEST_REPORT = "ingest_report"
 REPORT_SCHEMA = "file_name string, entity string, status string, rows_loaded bigint"
 COULD_BE_HEADER = r'\A[a-z_",]++\z'
+# Spark plans a scan with all its paths in memory, so further files go into further scans.
+MOST_FILES_PER_SCAN = 10_000
 
 
 def ingest(
@@ -59,32 +61,40 @@ def ingest(
     """
     zone = raw_zone(spark, lake_folder)
     with zone.change() as draft:
-        convert_files(Landing(spark, landing_folder), entities, draft.replace)
+        convert_files(Landing(spark, landing_folder), entities, draft, replace=True)
         create_missing(draft, entities)
     return draft.read(INGEST_REPORT)
 
 
 def convert_files(
-    landing: Landing, entities: Sequence[Entity], store: Callable[[str, DataFrame], object]
+    landing: Landing, entities: Sequence[Entity], draft: Draft, *, replace: bool
 ) -> None:
-    """Check the landing's files, then hand the report and all sound records to ``store``."""
-    # One short row per file, which is less than Spark itself keeps for a scan of them.
-    verdicts = _file_verdicts(landing, entities).collect()
-    sound = defaultdict(lambda: defaultdict(list))
-    for file in verdicts:
-        if file.status == "loaded":
-            sound[file.entity][file.header].append(file.file_name)
+    """Check the landing's files, then store the report and all sound records in the draft.
+
+    They either ``replace`` the rows of their tables or are appended to them.
+    """
+    verdicts = materialize(_file_verdicts(landing, entities), "verdicts")
+    store, is_sound = draft.replace if replace else draft.append, F.col("status") == "loaded"
 
     def convert(entity: Entity) -> None:
-        layouts = sound[entity.name].items()
-        records = (_records(landing.only(names), header, entity) for header, names in layouts)
-        store(entity.name, union_all(records))
-
-    report = local_frame(landing.spark, verdicts, f"{REPORT_SCHEMA}, header string").drop("header")
-    writes = [partial(convert, entity) for entity in entities if entity.name in sound]
-    in_parallel(landing.spark, [*writes, partial(store, INGEST_REPORT, report.coalesce(1))])
-    if refused := sum(file.status != "loaded" for file in verdicts):
-        logger.warning("%s files were refused; the table %s says why", refused, INGEST_REPORT)
+        sound = verdicts.where(is_sound & (F.col("entity") == entity.name))
+        by_header = sound.select("header", "file_name").sortWithinPartitions("header")
+        for number, files in enumerate(in_batches(by_header, MOST_FILES_PER_SCAN)):
+            layouts = defaultdict(list)
+            for header, name in files:
+                layouts[header].append(name)
+            records = (_records(landing.only(layouts[each]), each, entity) for each in layouts)
+            write = draft.append if number else store
+            write(entity.name, union_all(records))
+
+    def report() -> None:
+        if refused := store(INGEST_REPORT, verdicts.drop("header")).where(~is_sound).count():
+            logger.warning("%s files were refused; the table %s says why", refused, INGEST_REPORT)
+
+    try:
+        in_parallel(landing.spark, [*(partial(convert, entity) for entity in entities), report])
+    finally:
+        discard(verdicts)
 
 
 def create_missing(draft: Draft, entities: Sequence[Entity]) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from basketry.functions.measures import total
-from basketry.operators.tables import union_all
+from basketry.operators.tables import in_batches, union_all
 from basketry.plans.ingest import INGEST_REPORT, REPORT_SCHEMA, convert_files, create_missing
 from basketry.schemas import ENTITIES
 from basketry.sources.archive import ORDER_ARCHIVE, read_archives, restore_files
@@ -36,11 +36,10 @@ def ingest_arrivals(spark: SparkSession, landing_folder: str, lake_folder: str)
     def append_new_files(_tick: DataFrame, _batch_id: int) -> None:
         landing = Landing(spark, landing_folder)
         unreported = landing.files().join(zone.read(INGEST_REPORT), "file_name", "left_anti")
-        names = sorted(name for (name,) in unreported.collect())
-        for start in range(0, len(names), MOST_FILES_PER_BATCH):
-            batch = landing.only(names[start : start + MOST_FILES_PER_BATCH])
+        for files in in_batches(unreported.orderBy("file_name"), MOST_FILES_PER_BATCH):
+            batch = landing.only(file.file_name for file in files)
             with zone.change() as draft:
-                convert_files(batch, ENTITIES, draft.append)
+                convert_files(batch, ENTITIES, draft, replace=False)
 
     ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
     writer = ticks.writeStream.foreachBatch(append_new_files).trigger(processingTime=LOOK_EVERY)

@@ -119,6 +119,33 @@ def test_no_record_is_shuffled_and_refused_files_are_read_once(spark, ingest_fil
     assert work.shuffled < 50 and 5_000 < work.read < 5_050
 
 
+def test_files_are_converted_in_bounded_batches_and_no_report_is_collected(
+    spark, tmp_path, monkeypatch
+):
+    files = {f"{n}/aisles.csv": f"{HEADER}{n},tea\n" for n in range(3)}
+    files |= {f"{n}/aisles.csv": f"aisle,aisle_id\ntea,{n}\n" for n in range(3, 5)}
+    landing = write_files(tmp_path / "landing", files | {"notes.txt": "no records"})
+    frame, lakes = type(spark.range(0)), [str(tmp_path / "batch"), str(tmp_path / "stream")]
+    collect = frame.collect
+
+    def collect_no_files(rows):
+        assert "file_name" not in rows.columns
+        return collect(rows)
+
+    monkeypatch.setattr(frame, "collect", collect_no_files)
+    ingest(spark, landing, lakes[0])
+    monkeypatch.setattr("basketry.plans.ingest.MOST_FILES_PER_SCAN", 2)
+    monkeypatch.setattr("basketry.streaming.arrivals.MOST_FILES_PER_BATCH", 4)
+    ingest(spark, landing, lakes[0])
+    catch_up(ingest_arrivals(spark, landing, lakes[1]))
+    for lake in lakes:
+        aisles = Lake(spark, lake).read(AISLES)
+        writes = aisles.select(F.regexp_extract(F.input_file_name(), "write_id=([^/]+)", 1))
+        assert sorted(bag(writes).values()) == [1, 2, 2]
+        assert bag(aisles) == bag([(n, "tea") for n in range(5)])
+        assert bag(arrival_summary(spark, lake)) == bag([("aisles", 5, 0, 5), (None, 0, 1, 0)])
+
+
 def test_an_entity_without_a_sound_file_keeps_its_rows(spark, ingest_files, lake_folder):
     ingest_files({"aisles.csv": f"{HEADER}1,first\n"})
     ingest_files({"aisles.csv": f"{HEADER}two,second\n"}, [AISLES, DEPARTMENTS])
