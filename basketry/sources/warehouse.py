@@ -9,6 +9,7 @@ from __future__ import annotations
 import atexit
 import re
 from collections.abc import Iterable
+from dataclasses import replace
 from functools import partial
 from uuid import uuid4
 
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketry.functions.ranges import Cell
 from basketry.operators.versions import overlay
 from basketry.schemas import FACTS, Fact
-from basketry.session import in_parallel
+from basketry.session import fitted_to, in_parallel
 from basketry.sources.scratch import scratch_folder
 from basketry.sources.store import Draft, Release, TableStore
 from basketry.star import Star
@@ -37,6 +38,17 @@ class Warehouse(TableStore):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}{place}")
         details = dict(spark.sql(f"DESCRIBE DATABASE {name}").collect())
         super().__init__(spark, details["Location"])
+        self._sized_folders: set[str] = set()
+
+    def latest(self) -> Release:
+        """The newest release, in a session :func:`fitted_to` its facts."""
+        release = super().latest()
+        facts = [release.table(name) for name in FACTS if name in release]
+        folders = {f"{self.root}/{write}" for fact in facts for write in fact.writes}
+        if folders != self._sized_folders:
+            self.spark = fitted_to(self.spark, self._files.total_size(*folders))
+            self._sized_folders = folders
+        return replace(release, spark=self.spark)
 
     def star(self) -> Star:
         """The star schema in the newest release."""

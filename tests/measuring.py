@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 
 
 class Work(NamedTuple):
-    """Rows read from files or caches, written to files, and sent through shuffles."""
+    """Rows read from files or caches, written to files, and sent through shuffles.
+
+    ``per_task`` is the mean number of shuffled rows per task, in the stage where that is highest.
+    """
 
     read: int
     written: int
     shuffled: int
+    per_task: float
 
 
 def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
@@ -28,6 +32,10 @@ def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
     return work_of_group(spark, group)
 
 
+def compute(rows: DataFrame) -> None:
+    rows.write.format("noop").mode("append").save()
+
+
 def work_of_group(spark: SparkSession, group: str) -> Work:
     """The work of a group of jobs; a streaming query's group is the id of its run."""
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
@@ -39,6 +47,7 @@ def work_of_group(spark: SparkSession, group: str) -> Work:
         sum(stage.inputRecords() for stage in stages),
         sum(stage.outputRecords() for stage in stages),
         sum(stage.shuffleWriteRecords() for stage in stages),
+        max((stage.shuffleReadRecords() / max(1, stage.numTasks()) for stage in stages), default=0),
     )
 
 

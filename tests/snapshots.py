@@ -69,6 +69,25 @@ def order(order_id: int | None, user_id: int | None, number: int = 1, eval_set:
     return (order_id, user_id, eval_set, number, 2, 9, None if number == 1 else 7.0)
 
 
+def write_regular_shop(folder: Path, orders: int) -> str:
+    """A snapshot in which each user has five orders, the last for training, of twenty lines."""
+    random = Random(orders)
+    return write_snapshot(
+        folder,
+        basket_orders=[
+            order(n, n // 5, n % 5 + 1, "train" if n % 5 == 4 else "prior") for n in range(orders)
+        ],
+        order_products_prior=[
+            (n, product, place, 0)
+            for n in range(orders)
+            for place, product in enumerate(random.sample(range(200), 20), start=1)
+        ],
+        products=[(n, f"product {n}", n % 4, n % 2) for n in range(200)],
+        aisles=[(n, f"aisle {n}") for n in range(4)],
+        departments=[(n, f"department {n}") for n in range(2)],
+    )
+
+
 def message(feed_id: int, sent_hour: float, row: tuple, late_hours: float = 0) -> tuple:
     """A feed row sent some hours into the week."""
     sent_at = WEEK_START + timedelta(hours=sent_hour)
