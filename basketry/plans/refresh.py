@@ -15,16 +15,16 @@ from pyspark.sql import functions as F
 
 from basketry.errors import StaleReportsError
 from basketry.operators.baskets import purchases
-from basketry.operators.tables import add_up, partitions_in
+from basketry.operators.sieve import Sieve
+from basketry.operators.tables import add_up, partitions_in, union_all
 from basketry.operators.versions import overlay
 from basketry.plans.merge import apply_delivery, fold_corrections
 from basketry.plans.reports import (
     PRODUCT_LINES,
     REORDER_REPORT,
     USER_REPORT,
-    USER_REPORT_KEY,
-    by_user_range,
     product_line_totals,
+    ranged_report_rows,
     reorder_report_rows,
     star_fingerprint,
     user_report_rows,
@@ -94,7 +94,8 @@ def _correct_fact(draft: Draft, fact: Fact, messages: DataFrame, order_ids: Data
     cells = None
     if fact.range_id == "order_id":
         cells = partitions_in(order_ids, fact.ranges.cell("order_id"))
-    named_rows = read_fact(draft, fact, cells).join(order_ids, "order_id", "left_semi")
+    likely = Sieve.of(order_ids, "order_id").passing(read_fact(draft, fact, cells))
+    named_rows = likely.join(order_ids, "order_id", "left_semi")
     before, corrections = in_parallel(
         draft.spark,
         [lambda: materialize(named_rows, "before"), lambda: apply_delivery(draft, fact, messages)],
@@ -119,13 +120,22 @@ def _line_changes(lines: NamedRows) -> DataFrame:
 
 
 def _update_user_report(draft: Draft, order_changes: DataFrame) -> None:
+    """Add the changes to the stored counts of their ranges; all other counts are carried over.
+
+    Only ids and counts are shuffled. A product with several names has the same counts under each,
+    and the catalog is still the one that the report was built with.
+    """
     ranges = partitions_in(order_changes, FACT_ORDER.ranges.column("user_id"))
-    stored = draft.read(USER_REPORT, ranges).drop(FACT_ORDER.range_column)
-    pair = ["product_id", "user_id"]
-    affected = stored.join(order_changes, pair, "left_semi")
-    updated = add_up([affected, order_changes], USER_REPORT_KEY, ["num_order"])
-    rows = updated.unionByName(stored.join(order_changes, pair, "left_anti"))
-    draft.replace_partitions(USER_REPORT, by_user_range(rows), FACT_ORDER.range_column, ranges)
+    pair = ["user_id", "product_id"]
+    stored = draft.read(USER_REPORT, ranges).selectExpr(*pair, "num_order AS held")
+    counts = (
+        union_all([stored, order_changes.selectExpr(*pair, "num_order AS added")])
+        .repartitionByRange(*pair)
+        .groupBy(pair)
+        .agg(F.expr("coalesce(max(held), 0) + coalesce(max(added), 0) AS num_order"))
+    )
+    rows = ranged_report_rows(counts.where("num_order != 0"), stored_star(draft))
+    draft.replace_partitions(USER_REPORT, rows, FACT_ORDER.range_column, ranges)
 
 
 def _update_reorder_report(draft: Draft, order_changes: DataFrame, line_changes: DataFrame) -> None:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.measures import line_totals, percentage, reorder_rate, total
-from basketry.operators.baskets import baskets, each_product, purchases
-from basketry.operators.skew import crowded_keys, salted_join
+from basketry.operators.baskets import baskets, each_product, with_users
+from basketry.operators.skew import by_group_size, crowded_keys, salted_join
 from basketry.operators.tables import union_all
 from basketry.plans.load import load_star
 from basketry.schemas import DIMENSIONS, FACT_ORDER, FACTS, LINE_SCHEMA, ORDER_SCHEMA
@@ -27,6 +27,8 @@ WIDE_LINES = "order_lines_wide"
 CATALOG_COLUMNS = ["product_name", "aisle", "aisle_id", "department", "department_id"]
 USER_REPORT_KEY = ["product_id", *CATALOG_COLUMNS, "user_id"]
 USER_REPORT_COLUMNS = [*USER_REPORT_KEY, "num_order"]
+# A catalog of up to this many bytes, as text, is sent to every task that writes the first report.
+CARRIED_CATALOG_BYTES = 32 * 2**20
 
 
 def shelved_products(star: Star) -> DataFrame:
@@ -45,7 +47,7 @@ def with_catalog(rows: DataFrame, star: Star) -> DataFrame:
 
 def user_report(star: Star) -> DataFrame:
     """In how many distinct orders each user bought each product."""
-    return user_report_rows(_orders_per_product_and_user(star), star)
+    return user_report_rows(_orders_per_product_and_user(_user_baskets(star)), star)
 
 
 def user_report_rows(counts: DataFrame, star: Star) -> DataFrame:
@@ -109,9 +111,15 @@ def rebuild_reports(spark: SparkSession, warehouse_name: str) -> None:
 def store_user_report(draft: Draft) -> None:
     """Store the first report by user range, and the line totals that the second one needs."""
     star = stored_star(draft)
-    # Only the narrow counts are shuffled into ranges; the names join on the way to the files.
-    counts = by_user_range(_orders_per_product_and_user(star))
-    report = with_catalog(counts, star).select(*USER_REPORT_COLUMNS, FACT_ORDER.range_column)
+    # One shuffle of whole baskets serves both the counting and the ranges.
+    counts = by_group_size(
+        _user_baskets(star),
+        "user_id",
+        lambda ordinary: _orders_per_product_and_user(ordinary.repartitionByRange("user_id")),
+        _orders_per_product_and_user,
+        sized_like=star.orders,
+    )
+    report = ranged_report_rows(counts, star)
     in_parallel(
         draft.spark,
         [
@@ -135,10 +143,20 @@ def store_wide_lines(warehouse: Warehouse, star: Star) -> None:
         draft.replace(WIDE_LINES, wide_lines(star))
 
 
-def by_user_range(report_rows: DataFrame) -> DataFrame:
-    """Arrange first-report rows for writing, in the same ranges as the order fact."""
-    ranged = report_rows.withColumn(FACT_ORDER.range_column, FACT_ORDER.ranges.column("user_id"))
-    return ranged.hint("rebalance", FACT_ORDER.range_column)
+def ranged_report_rows(counts: DataFrame, star: Star) -> DataFrame:
+    """The :func:`user_report_rows`, arranged for writing in the same ranges as the order fact.
+
+    ``counts`` should be partitioned by runs of users. They stay where they are and the names join
+    on the way to the files, unless the catalog is too large for that.
+    """
+    catalog, column = shelved_products(star), FACT_ORDER.range_column
+    ranged = counts.withColumn(column, FACT_ORDER.ranges.column("user_id"))
+    catalog_bytes = catalog.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    if catalog_bytes <= CARRIED_CATALOG_BYTES:
+        named = ranged.join(F.broadcast(catalog), "product_id")
+    else:
+        named = ranged.join(catalog, "product_id").hint("rebalance", column)
+    return named.select(*USER_REPORT_COLUMNS, column).sortWithinPartitions(column, "product_id")
 
 
 def star_fingerprint(release: Release) -> str:
@@ -164,8 +182,12 @@ def report_summary(release: Release) -> DataFrame:
     )
 
 
-def _orders_per_product_and_user(star: Star) -> DataFrame:
-    bought = purchases(star.orders, star.lines)
+def _user_baskets(star: Star) -> DataFrame:
+    return with_users(baskets(star.lines), star.orders).select("user_id", "products")
+
+
+def _orders_per_product_and_user(user_baskets: DataFrame) -> DataFrame:
+    bought = user_baskets.select("user_id", each_product())
     return bought.groupBy("product_id", "user_id").agg(F.count("*").alias("num_order"))
 
 
