@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from basketry.models.linear import fit_weights, linear_score
 from basketry.models.quality import HOLD_OUT_EVERY, report_quality
 from basketry.operators.baskets import basket_sequences, baskets, each_product, purchases
+from basketry.operators.scans import Scanner
+from basketry.operators.sieve import Sieve
 from basketry.operators.tables import union_all
 from basketry.sources.lake import lake_star
 from basketry.sources.scratch import materialize
@@ -46,18 +48,21 @@ def forecast_reorders(warehouse: Warehouse, star: Star) -> DataFrame:
 def reorder_candidates(star: Star) -> DataFrame:
     """One row per target and product of its user's prior orders, with what is known about both."""
     targets = materialize(_targets(star.orders), "targets")
-    habits = materialize(_habits(star, targets), "habits")
+    habits = _habits(star, materialize(_with_first_marked(targets), "marked_targets"))
     # One repeat in ten chances is added, so that a rare product's rate is neither 0 nor 1.
     repeat_rate = F.expr("(sum(times - 1) + 1) / (sum(span - 1) + 10)").alias("repeat_rate")
-    products = habits.groupBy("product_id").agg(repeat_rate)
-    return habits.join(materialize(products, "repeat_rates"), "product_id").join(targets, "user_id")
+    # Each habit counts once, whether its user has no target or many.
+    products = habits.where("is_first OR order_id IS NULL").groupBy("product_id").agg(repeat_rate)
+    candidates = habits.where("order_id IS NOT NULL").drop("is_first")
+    return candidates.join(materialize(products, "repeat_rates"), "product_id")
 
 
 def train_reorder_model(warehouse: Warehouse, candidates: DataFrame, lines: DataFrame) -> DataFrame:
     """Store a logistic model and its quality on the held-out targets; return that quality."""
     train = candidates.where("is_train")
     order_ids = materialize(train.select("order_id").distinct(), "train_orders")
-    outcomes = baskets(lines.join(order_ids, "order_id", "left_semi"))
+    likely_lines = Sieve.of(order_ids, "order_id").passing(lines)
+    outcomes = baskets(likely_lines.join(order_ids, "order_id", "left_semi"))
     outcomes = outcomes.select("order_id", each_product(), F.lit(True).alias("bought"))
     examples = train.join(outcomes, ["order_id", "product_id"], "left").fillna({"bought": False})
     lessons = examples.where("NOT held_out AND times IS NOT NULL")
@@ -83,31 +88,54 @@ def _targets(orders: DataFrame) -> DataFrame:
     )
 
 
+def _with_first_marked(targets: DataFrame) -> DataFrame:
+    lowest = targets.groupBy("user_id").agg(F.min("order_id").alias("order_id"))
+    firsts = lowest.withColumn("is_first", F.lit(True))
+    return targets.join(firsts, ["user_id", "order_id"], "left").fillna({"is_first": False})
+
+
 def _habits(star: Star, targets: DataFrame) -> DataFrame:
-    """How often and how lately each user bought each product of their history.
+    """How often and how lately each user bought each product, beside each of their targets, if any.
+
+    The figures are computed and meet the targets in the task that puts the user's baskets in
+    sequence, so these many rows are stored without being shuffled.
 
     One user's prior order may share its id with another's held-out or test target. Its products
     are then candidates, but with null figures, since its lines must tell the model nothing.
     """
-    prior = star.orders.where(F.col("eval_set") == "prior")
-    history = prior.join(targets, ["user_id", "order_id"], "left_anti")
-    sealed = targets.where("held_out OR NOT is_train")
-    sequence = basket_sequences(history.join(sealed, "order_id", "left_anti"), star.lines)
-    seen = sequence.select("user_id", "basket_count", "position", each_product())
-    unseen = purchases(history, star.lines.join(sealed, "order_id", "left_semi")).drop("order_id")
-    age = F.col("basket_count") - F.col("position")
-    return (
-        union_all([seen, unseen])
-        .groupBy("user_id", "product_id")
-        .agg(
-            F.nullifzero(F.count("position")).alias("times"),
+    pair, age = ["user_id", "product_id"], F.col("basket_count") - F.col("position")
+
+    def beside_targets(sequence: DataFrame, _: Scanner) -> DataFrame:
+        bought = sequence.select("user_id", "basket_count", "position", each_product())
+        figures = bought.groupBy(pair).agg(
+            F.count("*").alias("times"),
             F.max("basket_count").alias("basket_count"),
             (F.max(age) + 1).alias("span"),
             F.min(age).alias("absence"),
             F.sum(F.pow(0.5, age)).alias("recent"),
             F.sum(F.pow(0.85, age)).alias("lasting"),
         )
-    )
+        return figures.join(targets, "user_id", "left")
+
+    usable, sealed = _history(star.orders, targets)
+    seen = materialize(basket_sequences(usable, star.lines, beside_targets), "habits")
+    if sealed.isEmpty():
+        return seen
+    sealed_lines = Sieve.of(sealed, "order_id").passing(star.lines)
+    known = Sieve.of(sealed, "user_id").passing(seen)
+    unseen = purchases(sealed, sealed_lines).select(pair).distinct().join(known, pair, "left_anti")
+    return union_all([seen, materialize(unseen.join(targets, "user_id", "left"), "sealed_habits")])
+
+
+def _history(orders: DataFrame, targets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The prior orders that are no targets: those whose lines the model may see, and the others."""
+    prior = orders.where(F.col("eval_set") == "prior").select("user_id", "order_id", "order_number")
+    sieve = Sieve.of(targets, "order_id")
+    contested = sieve.passing(prior).join(targets, ["user_id", "order_id"], "left_anti")
+    hidden = targets.where("held_out OR NOT is_train")
+    cleared = materialize(contested.join(hidden, "order_id", "left_anti"), "cleared_orders")
+    sealed = materialize(contested.join(hidden, "order_id", "left_semi"), "sealed_orders")
+    return union_all([sieve.others(prior), cleared]), sealed
 
 
 def _with_probability(candidates: DataFrame, weights: DataFrame) -> DataFrame:
