@@ -96,16 +96,19 @@ def store_fact(draft: Draft, fact: Fact, rows: DataFrame) -> DataFrame:
     return draft.replace(fact.name, in_ranges(rows, fact), fact.range_column)
 
 
-def in_ranges(rows: DataFrame, fact: Fact) -> DataFrame:
+def in_ranges(rows: DataFrame, fact: Fact, placed: DataFrame | None = None) -> DataFrame:
     """Add the fact's range column and arrange the rows to be written as few, sorted files.
 
-    Rebalancing gathers each cell but splits an overfull one.
+    Rebalancing gathers each cell but splits an overfull one. Further rows that are ``placed``
+    already, because they come from the fact's own files, are written without a shuffle.
     """
     cell = {
         fact.range_column: fact.ranges.column(fact.range_id),
         SUBFOLDER: fact.ranges.subfolder(fact.range_id),
     }
     gathered = rows.withColumns(cell).hint("rebalance", *cell)
+    if placed is not None:
+        gathered = gathered.unionByName(placed.withColumns(cell))
     return gathered.sortWithinPartitions(*cell, *fact.sort_columns)
 
 

@@ -14,18 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.constraints import is_complete
-from basketry.operators.tables import partitions_in
-from basketry.operators.versions import newer_than, newest
+from basketry.operators.sieve import Sieve
+from basketry.operators.tables import partitions_in, union_all
+from basketry.operators.versions import newer_than, newest, overlay
 from basketry.plans.load import in_ranges, warehouse_with_fact
 from basketry.schemas import FACT_LINE, FACT_ORDER, LINE_FEED, MESSAGE_VERSION, ORDER_FEED, Fact
 from basketry.session import in_parallel
 from basketry.sources.feeds import daily_deliveries, read_feed
 from basketry.sources.scratch import materialize
 from basketry.sources.store import Draft, Release
-from basketry.sources.warehouse import Warehouse, read_fact
+from basketry.sources.warehouse import Warehouse
 
 # Once corrections reach this share of a fact's rows, folding them costs less than carrying them.
 FOLD_AT_SHARE = 0.1
+# A fold also merges the files that it rewrites if they hold fewer rows than this on average.
+SMALL_FILE_ROWS = 50_000
 
 
 def merge_deliveries(
@@ -77,11 +80,12 @@ def fold_corrections(draft: Draft, fact: Fact) -> None:
     entered = partitions_in(corrections, cell)
     # Unless the key fixes the cell, a correction may take its row out of any other cell.
     stored = draft.read(fact.name, entered if fact.range_id in key else None)
-    replaced = stored.join(corrections, key, "left_semi").select(*key, cell)
+    sieve = Sieve.of(corrections, key[0])
+    replaced = sieve.passing(stored).join(corrections, key, "left_semi").select(*key, cell)
     replaced = materialize(replaced.distinct(), "replaced")
     touched = {*entered, *partitions_in(replaced, "cell")}
     if touched:
-        rows = in_ranges(read_fact(draft, fact, touched), fact)
+        rows = _corrected(draft.read(fact.name, touched), corrections, sieve, fact)
         log = _merge_log(draft, fact, replaced.select(key).distinct())
         in_parallel(
             draft.spark,
@@ -101,8 +105,19 @@ def with_provenance(release: Release, fact: Fact) -> DataFrame:
     rows = release.read(fact.name)
     if fact.merge_log not in release:
         return rows.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS sent_at", "'kept' AS origin")
-    logged = rows.join(release.read(fact.merge_log), list(fact.key), "left")
-    return logged.fillna({"origin": "kept"})
+    log = release.read(fact.merge_log)
+    sieve = Sieve.of(log, fact.key[0])
+    logged = sieve.passing(rows).join(log, list(fact.key), "left")
+    return union_all([logged, sieve.others(rows)]).fillna({"origin": "kept"})
+
+
+def _corrected(stored: DataFrame, corrections: DataFrame, sieve: Sieve, fact: Fact) -> DataFrame:
+    """Stored rows under their corrections, arranged for writing; the rest stay out of the join."""
+    rows = stored.select(fact.schema.names)
+    changed, unchanged = overlay(sieve.passing(rows), corrections, fact.key), sieve.others(rows)
+    if stored.count() < SMALL_FILE_ROWS * len(stored.inputFiles()):
+        return in_ranges(changed.unionByName(unchanged), fact)
+    return in_ranges(changed, fact, placed=unchanged)
 
 
 def _quarantine(draft: Draft, fact: Fact, rejected: DataFrame) -> None:
