@@ -8,6 +8,7 @@ from basketry.plans import reports
 from basketry.plans.elt import build_steps, run_build
 from basketry.plans.load import load_star
 from basketry.sources.lake import Lake
+from tests.comparing import bag
 from tests.measuring import work_of
 from tests.snapshots import write_regular_shop
 
@@ -20,6 +21,16 @@ def shop(tmp_path, configure):
     return write_regular_shop(tmp_path, LINES // 20)
 
 
+def test_the_counts_are_written_where_they_are_made(spark, shop, warehouse, monkeypatch):
+    load_star(spark, shop, warehouse.name)
+    work = work_of(spark, lambda: reports.rebuild_reports(spark, warehouse.name))
+    assert work.shuffled < LINES / 2
+    with_carried_catalog = bag(warehouse.read(reports.USER_REPORT))
+    monkeypatch.setattr(reports, "CARRIED_CATALOG_BYTES", 0)
+    reports.rebuild_reports(spark, warehouse.name)
+    assert bag(warehouse.read(reports.USER_REPORT)) == with_carried_catalog
+
+
 def test_a_resumed_build_shuffles_the_lines_once(spark, shop, warehouse):
     steps = build_steps(Lake(spark, shop))
     run_build(warehouse, "nightly", dict(list(steps.items())[:4]))
