@@ -6,7 +6,7 @@ import pytest
 
 from basketry.analytics.shoppers import user_product_history
 from basketry.plans.load import warehouse_with_fact
-from basketry.quality.lake import dq_repeated_keys
+from basketry.quality.lake import dq_orphan_keys, dq_repeated_keys
 from basketry.schemas import FACT_LINE
 from basketry.session import TASK_BYTES_SETTING, fitted_to, shuffle_partitions
 from basketry.sources.warehouse import Warehouse
@@ -16,6 +16,7 @@ from tests.snapshots import write_regular_shop
 QUERIES = [
     user_product_history,
     dq_repeated_keys,
+    dq_orphan_keys,
 ]
 
 
