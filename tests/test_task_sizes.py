@@ -6,6 +6,7 @@ import pytest
 
 from basketry.analytics.shoppers import user_product_history
 from basketry.plans.load import warehouse_with_fact
+from basketry.quality.facts import dq_cart_positions
 from basketry.quality.lake import dq_orphan_keys, dq_repeated_keys
 from basketry.schemas import FACT_LINE
 from basketry.session import TASK_BYTES_SETTING, fitted_to, shuffle_partitions
@@ -17,6 +18,7 @@ QUERIES = [
     user_product_history,
     dq_repeated_keys,
     dq_orphan_keys,
+    dq_cart_positions,
 ]
 
 
