@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from basketry.analytics.dashboard import dash_department_time_cube
 from basketry.analytics.shoppers import user_product_history
 from basketry.plans.load import warehouse_with_fact
 from basketry.quality.facts import dq_cart_positions
@@ -19,6 +20,7 @@ QUERIES = [
     dq_repeated_keys,
     dq_orphan_keys,
     dq_cart_positions,
+    dash_department_time_cube,
 ]
 
 
