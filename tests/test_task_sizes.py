@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from basketry.analytics.dashboard import dash_department_time_cube
+from basketry.analytics.products import product_retention
 from basketry.analytics.shoppers import user_product_history
 from basketry.plans.load import warehouse_with_fact
 from basketry.quality.facts import dq_cart_positions
@@ -21,6 +22,7 @@ QUERIES = [
     dq_orphan_keys,
     dq_cart_positions,
     dash_department_time_cube,
+    product_retention,
 ]
 
 
