@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from basketry.analytics.dashboard import dash_department_time_cube
+from basketry.analytics.dashboard import dash_category_drilldown, dash_department_time_cube
 from basketry.analytics.products import product_retention
 from basketry.analytics.shoppers import user_product_history
 from basketry.plans.load import warehouse_with_fact
@@ -23,6 +23,7 @@ QUERIES = [
     dq_cart_positions,
     dash_department_time_cube,
     product_retention,
+    dash_category_drilldown,
 ]
 
 
