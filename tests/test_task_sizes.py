@@ -8,6 +8,7 @@ from basketry.analytics.dashboard import dash_category_drilldown, dash_departmen
 from basketry.analytics.products import product_retention
 from basketry.analytics.shoppers import user_product_history
 from basketry.plans.load import warehouse_with_fact
+from basketry.plans.reports import rpt_order_product
 from basketry.quality.facts import dq_cart_positions
 from basketry.quality.lake import dq_orphan_keys, dq_repeated_keys
 from basketry.schemas import FACT_LINE
@@ -24,6 +25,7 @@ QUERIES = [
     dash_department_time_cube,
     product_retention,
     dash_category_drilldown,
+    rpt_order_product,
 ]
 
 
