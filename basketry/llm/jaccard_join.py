@@ -9,11 +9,13 @@ position filters), so common passages make no candidates.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.llm.corpus import kept_once
+from basketry.llm.link_counts import linked_rows
 from basketry.llm.shingle_sets import members_and_bundles
 from basketry.operators.graph import connected_components
 from basketry.sources.scratch import materialize
@@ -59,7 +61,8 @@ class JaccardJoin:
     def links(self) -> DataFrame:
         """Every link between different sets, once: ``a``, ``b``, ``overlap`` and ``jaccard``.
 
-        A group of near copies has quadratically many links; :meth:`groups` does without them.
+        A group of near copies has quadratically many links; :meth:`groups` and
+        :meth:`link_counts` do without listing them.
         """
         counts = self.prefixes.groupBy("bundle").agg(F.count("*").alias("n_sets"))
         entries = self.prefixes.join(materialize(counts.where("n_sets > 1"), "bundles"), "bundle")
@@ -69,8 +72,8 @@ class JaccardJoin:
     def link_counts(self) -> DataFrame:
         """Each input ``row`` with ``n_links``, the other rows that it links with, copies too."""
         copies = materialize(self.members.where("size > 0").groupBy("set_id").count(), "copies")
-        ends = self.links().selectExpr("stack(2, a, b, b, a) AS (own, set_id)")
-        partners = ends.join(copies, "set_id").select("own", "count")
+        linked = self._components.join(copies.withColumnRenamed("count", "copies"), "set_id")
+        partners = linked_rows(self.segments, self.prefixes, linked, self.percent)
         reached = copies.selectExpr("set_id", "count - 1 AS others").union(partners)
         totals = reached.groupBy("set_id").agg(F.sum("others").alias("n_links"))
         counted = self.members.join(materialize(totals, "link_counts"), "set_id", "left")
@@ -81,12 +84,13 @@ class JaccardJoin:
 
         Rows are ordered by id, null ids last, and then by a hash of their text.
         """
-        labelled = materialize(_labelled(self.members, self._components()), "labelled_rows")
+        labelled = materialize(_labelled(self.members, self._components), "labelled_rows")
         first = F.min_by("row", F.struct(F.col("row.doc_id").isNull(), "row")).alias("first")
         firsts = labelled.where("size > 0").groupBy("label").agg(first)
         grouped = labelled.join(materialize(firsts, "first_rows"), "label", "left")
         return grouped.select("row", "size", F.coalesce("first", "row").alias("first"))
 
+    @cached_property
     def _components(self) -> DataFrame:
         """The exact components of the links, without comparing sets that are connected already.
 
@@ -110,7 +114,7 @@ class JaccardJoin:
         late = connected_components(self._verified(met.selectExpr(*ends)))
         # A component is named after one of its sets, so the late ones also cover single sets.
         renamed = _labelled(early.toDF("member", "set_id"), late).select("member", "label")
-        return late.union(renamed).distinct()
+        return materialize(late.union(renamed).distinct().toDF("set_id", "label"), "components")
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
         """The distinct pairs of sets ``a`` and ``b`` whose partial overlaps add up to a link."""
@@ -145,7 +149,7 @@ def groups_with_link_counts(
 ) -> DataFrame:
     """The :func:`near_duplicate_groups` with ``n_links``, the other rows that a row links with.
 
-    The counts are exact, so unlike the groups they take every pair of a group of near copies.
+    The counts are exact; :mod:`basketry.llm.link_counts` tells what they cost.
     """
     join = JaccardJoin.of(docs, words_per_shingle, percent)
     counted = join.groups().join(join.link_counts().distinct(), "row")

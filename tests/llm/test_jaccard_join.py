@@ -7,7 +7,7 @@ from random import Random
 
 import pytest
 
-from basketry.llm import jaccard_join, queries
+from basketry.llm import jaccard_join, link_counts, queries
 from basketry.llm.jaccard_join import JaccardJoin, drop_near_duplicates, near_duplicate_groups
 from tests.comparing import bag
 from tests.llm.corpora import documents, ids_and_texts, odd_rows, plain_words, prose, words
@@ -110,3 +110,29 @@ def test_a_snapshot_gets_the_group_and_the_number_of_links_of_every_row(spark, t
     counts = [max(0, sum(links(one, other) for other in sets) - 1) for one in sets]
     expected = [(*group, count) for group, count in zip(by_brute_force(rows), counts)]
     assert bag(queries.near_copy_groups(spark, str(tmp_path))) == bag(expected)
+
+
+def test_links_are_counted_without_a_row_for_each(spark):
+    random = Random(6)
+    base, size = " ".join(words(random, 120)), 1_600
+    docs = documents(spark, enumerate(edited(random, base, 1) for _ in range(size)))
+    join, found = JaccardJoin.of(docs), []
+    join.groups()
+    work = work_of(spark, lambda: found.append(bag(join.link_counts().select("n_links"))))
+    assert found == [{(size - 1,): size}] and work.shuffled < 20 * size
+
+
+def test_link_counts_are_exact_across_blocks_and_stripes(spark, monkeypatch):
+    monkeypatch.setattr(link_counts, "KINDS_PER_BLOCK", 9)
+    monkeypatch.setattr(link_counts, "BUNDLES_PER_STRIPE", 5)
+    random = Random(7)
+    base, chain = prose(random, 90), [prose(random, 70)]
+    for _ in range(40):
+        chain.append(edited(random, chain[-1], 1))
+    texts = [*chain, *chain[:5], *(edited(random, base, n % 4) for n in range(80))]
+    # Own endings of 3 words link with each other; those of 15 only with shorter texts.
+    texts += [base + "".join(f" end{n}x{m}" for m in range(3 + n % 2 * 12)) for n in range(10)]
+    sets = [shingles(text) for text in texts]
+    counts = [sum(links(one, other) for other in sets) - 1 for one in sets]
+    found = JaccardJoin.of(documents(spark, enumerate(texts))).link_counts()
+    assert bag(found.select("row.doc_id", "n_links")) == bag(enumerate(counts))
