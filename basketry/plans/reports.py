@@ -183,7 +183,8 @@ def report_summary(release: Release) -> DataFrame:
 
 
 def _user_baskets(star: Star) -> DataFrame:
-    return with_users(baskets(star.lines), star.orders).select("user_id", "products")
+    orders, lines = star.orders, star.lines
+    return with_users(baskets(lines), orders).select("user_id", "products")
 
 
 def _orders_per_product_and_user(user_baskets: DataFrame) -> DataFrame:
