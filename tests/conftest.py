@@ -35,6 +35,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouses")),
         "spark.ui.enabled": "false",
+        # Work is measured from these records, which must outlast the jobs that run beside it.
+        "spark.ui.retainedJobs": "20000",
+        "spark.ui.retainedStages": "100000",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session(settings)
