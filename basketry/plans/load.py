@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketry.errors import RequiredValueError
@@ -26,6 +26,10 @@ from basketry.sources.warehouse import Warehouse, scratch_warehouse
 ATTEMPT_SCHEMA = (
     "delivery_day date, rows_offered bigint, bad_rows bigint, loaded boolean, table_rows bigint"
 )
+# Rows are gathered before writing if their files would hold fewer than this on average.
+SMALL_FILE_ROWS = 50_000
+# A task that reads more rows than this, as from one huge row group, does not sort them itself.
+MOST_SORTED_ROWS = 5_000_000
 
 
 def load_star(
@@ -50,7 +54,7 @@ def load_dimension(draft: Draft, lake: Lake, name: str) -> None:
 
 def load_fact(draft: Draft, lake: Lake, fact: Fact, strict: bool = False) -> None:
     """Replace a fact with what its staging view shows of the lake."""
-    replace_fact(draft, fact, stage(draft, lake, fact), strict)
+    replace_fact(draft, fact, stage(draft, lake, fact), strict, scanned=True)
 
 
 def stage(draft: Draft, lake: Lake, fact: Fact) -> DataFrame:
@@ -74,11 +78,18 @@ def create_fact(warehouse: Warehouse, fact: Fact) -> None:
             store_fact(draft, fact, local_frame(warehouse.spark, [], fact.schema))
 
 
-def replace_fact(draft: Draft, fact: Fact, staged: DataFrame, strict: bool = False) -> None:
-    """Check the types and required values of ``staged`` rows and make them the fact's content."""
+def replace_fact(
+    draft: Draft, fact: Fact, staged: DataFrame, strict: bool = False, scanned: bool = False
+) -> None:
+    """Check the types and required values of ``staged`` rows and make them the fact's content.
+
+    Of rows that are ``scanned`` straight from files, only the scattered ones are shuffled.
+    """
     rows = staged.selectExpr(lossless_columns(staged.schema, fact.schema))
     complete = is_complete(fact.schema)
-    writes = [partial(store_fact, draft, fact, rows.where(complete))]
+    checked = rows.where(complete)
+    scattered, placed = split_by_spread(checked, fact) if scanned else (checked, None)
+    writes = [partial(store_fact, draft, fact, scattered, placed)]
     if strict:
         if bad_rows := rows.where(~complete).count():
             raise RequiredValueError(fact.name, bad_rows)
@@ -89,11 +100,38 @@ def replace_fact(draft: Draft, fact: Fact, staged: DataFrame, strict: bool = Fal
     in_parallel(draft.spark, writes)
 
 
-def store_fact(draft: Draft, fact: Fact, rows: DataFrame) -> DataFrame:
-    """Make checked rows the fact's whole content, superseding earlier merges."""
+def store_fact(
+    draft: Draft, fact: Fact, rows: DataFrame, placed: DataFrame | None = None
+) -> DataFrame:
+    """Make checked ``rows`` and ``placed`` ones the fact's content, superseding earlier merges."""
     draft.drop(fact.corrections)
     draft.drop(fact.merge_log)
-    return draft.replace(fact.name, in_ranges(rows, fact), fact.range_column)
+    return draft.replace(fact.name, in_ranges(rows, fact, placed), fact.range_column)
+
+
+def split_by_spread(scanned: DataFrame, fact: Fact) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of a file scan that must be gathered, and those, if any, that are placed already.
+
+    A *piece* is what one file holds of one cell. Exports in id order have large pieces, which make
+    good files in the tasks that read them. The pieces are counted, so any order of rows will do.
+    """
+    piece = F.xxhash64(F.input_file_name(), fact.ranges.cell(fact.range_id))
+    marked = scanned.withColumn("piece", piece)
+    large = (
+        marked.groupBy("piece", F.spark_partition_id().alias("task"))
+        .count()
+        .withColumn("task_rows", F.sum("count").over(Window.partitionBy("task")))
+        .groupBy("piece")
+        .agg(F.avg("count").alias("file_rows"), F.max("task_rows").alias("task_rows"))
+        .where(f"file_rows >= {SMALL_FILE_ROWS} AND task_rows <= {MOST_SORTED_ROWS}")
+        .select("piece")
+        .collect()
+    )
+    if not large:
+        return scanned, None
+    listed = F.broadcast(local_frame(scanned.sparkSession, large, "piece bigint"))
+    scattered, placed = (marked.join(listed, "piece", how) for how in ("left_anti", "left_semi"))
+    return scattered.drop("piece"), placed.drop("piece")
 
 
 def in_ranges(rows: DataFrame, fact: Fact, placed: DataFrame | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from basketry.functions.constraints import is_complete
 from basketry.operators.sieve import Sieve
 from basketry.operators.tables import partitions_in, union_all
 from basketry.operators.versions import newer_than, newest, overlay
-from basketry.plans.load import in_ranges, warehouse_with_fact
+from basketry.plans.load import SMALL_FILE_ROWS, in_ranges, warehouse_with_fact
 from basketry.schemas import FACT_LINE, FACT_ORDER, LINE_FEED, MESSAGE_VERSION, ORDER_FEED, Fact
 from basketry.session import in_parallel
 from basketry.sources.feeds import daily_deliveries, read_feed
@@ -27,8 +27,6 @@ from basketry.sources.warehouse import Warehouse
 
 # Once corrections reach this share of a fact's rows, folding them costs less than carrying them.
 FOLD_AT_SHARE = 0.1
-# A fold also merges the files that it rewrites if they hold fewer rows than this on average.
-SMALL_FILE_ROWS = 50_000
 
 
 def merge_deliveries(
